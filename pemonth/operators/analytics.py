@@ -260,3 +260,172 @@ def touched_months(ticks: DataFrame, cutoff) -> DataFrame:
     return recent.groupBy("ticker", month_start(F.to_date("ts")).alias("date")).agg(
         F.count(F.lit(1)).alias("rows"), F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables (views named like the landed tables) that
+# state the same results independently. Decimal rounding is done in integer
+# hundredths so no tie is decided by a binary fraction.
+
+YOY_CHANGE_SQL = r"""
+WITH j AS (
+  SELECT a.ticker, a.date, a.close AS price, a.pe_ratio AS pe_current, b.pe_ratio AS pe_1y_ago,
+         CAST((a.pe_ratio - b.pe_ratio) * 100 AS HUGEINT) * 10000 AS n,
+         CAST(b.pe_ratio * 100 AS HUGEINT) AS d
+  FROM valuations a
+  LEFT JOIN valuations b ON b.ticker = a.ticker AND b.date = CAST(a.date - INTERVAL 1 YEAR AS DATE)
+)
+SELECT ticker, date, price, pe_current, pe_1y_ago,
+       CAST(CASE WHEN d <> 0 THEN sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) END
+            * 0.01 AS DECIMAL(16,2)) AS pe_change_pct
+FROM j
+ORDER BY ticker, date DESC
+"""
+
+RECENT_YOY_SQL = r"""
+WITH j AS (
+  SELECT a.ticker, a.date, a.close AS price, a.pe_ratio AS pe_current, b.pe_ratio AS pe_1y_ago,
+         CAST((a.pe_ratio - b.pe_ratio) * 100 AS HUGEINT) * 10000 AS n,
+         CAST(b.pe_ratio * 100 AS HUGEINT) AS d
+  FROM valuations a
+  LEFT JOIN valuations b ON b.ticker = a.ticker AND b.date = CAST(a.date - INTERVAL 1 YEAR AS DATE)
+)
+SELECT ticker, date, price, pe_current, pe_1y_ago,
+       CAST(CASE WHEN d <> 0 THEN sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) END
+            * 0.01 AS DECIMAL(16,2)) AS pe_change_pct
+FROM j
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) <= 24
+ORDER BY ticker, date DESC
+"""
+
+YEARLY_RATIO_STATS_SQL = r"""
+WITH g AS (
+  SELECT ticker, CAST(year(date) AS INTEGER) AS year,
+         sum(CAST(pe_ratio * 100 AS HUGEINT)) AS s, count(pe_ratio) AS c,
+         min(pe_ratio) AS min_pe, max(pe_ratio) AS max_pe
+  FROM valuations GROUP BY 1, 2
+)
+SELECT ticker, year,
+       CAST(CASE WHEN c > 0 THEN sign(s) * ((2 * abs(s) + c) // (2 * c)) END * 0.01 AS DECIMAL(8,2)) AS avg_pe,
+       min_pe, max_pe
+FROM g
+ORDER BY ticker, year DESC
+"""
+
+RATIO_PERCENTILE_SQL = r"""
+SELECT ticker, date, pe_ratio,
+       percent_rank() OVER (PARTITION BY ticker ORDER BY pe_ratio ASC NULLS LAST) * 100 AS pe_percentile
+FROM valuations
+ORDER BY ticker, date DESC
+"""
+
+LATEST_SNAPSHOT_SQL = r"""
+SELECT * FROM valuations
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) = 1
+"""
+
+LAST_N_MONTHS_SQL = r"""
+SELECT ticker, date, close, pe_ratio FROM valuations
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) <= 12
+ORDER BY ticker, date DESC
+"""
+
+MISSING_RATIO_MONTHS_SQL = r"""
+SELECT ticker, count(*) AS missing, list(date ORDER BY date) AS months
+FROM valuations WHERE pe_ratio IS NULL GROUP BY ticker
+"""
+
+RATIO_COVERAGE_SQL = r"""
+SELECT ticker, count(pe_ratio) AS with_ratio, count(*) AS total FROM valuations GROUP BY ticker
+"""
+
+SOURCE_COUNTS_SQL = r"""
+SELECT ticker, pe_source, count(*) AS n FROM valuations GROUP BY ticker, pe_source ORDER BY ticker, n DESC
+"""
+
+IMPLIED_EPS_SQL = r"""
+WITH q AS (
+  SELECT ticker, date, eps_ttm AS stored_eps, pe_ratio,
+         abs(CAST(close * 100 AS HUGEINT)) * 10000 AS n, sign(close) AS sg,
+         CAST(pe_ratio * 100 AS HUGEINT) AS d
+  FROM valuations
+), r AS (
+  SELECT *, CASE WHEN pe_ratio > 0 THEN
+           sg * (n // d + CASE WHEN 2 * (n % d) > d THEN 1
+                               WHEN 2 * (n % d) = d THEN (n // d) % 2 ELSE 0 END) END AS e
+  FROM q
+)
+SELECT ticker, date, CAST(e AS DOUBLE) / 10000 AS eps_ttm, stored_eps,
+       (CAST(e * 0.0001 AS DECIMAL(38,4)) IS DISTINCT FROM stored_eps) AS differs
+FROM r
+"""
+
+STORE_INTEGRITY_AUDIT_SQL = r"""
+WITH q AS (
+  SELECT *, count(*) OVER (PARTITION BY ticker, date) AS key_rows, count(*) OVER (PARTITION BY id) AS id_rows,
+         abs(CAST(close * 100 AS HUGEINT)) * 10000 AS n, sign(close) AS sg, CAST(pe_ratio * 100 AS HUGEINT) AS d
+  FROM valuations
+), r AS (
+  SELECT *, CASE WHEN pe_ratio > 0 THEN
+           sg * (n // d + CASE WHEN 2 * (n % d) > d THEN 1
+                               WHEN 2 * (n % d) = d THEN (n // d) % 2 ELSE 0 END) END AS e
+  FROM q
+)
+SELECT id, ticker, date, 'duplicate_key' AS rule FROM r WHERE key_rows > 1
+UNION ALL SELECT id, ticker, date, 'duplicate_id' FROM r WHERE id_rows > 1
+UNION ALL SELECT id, ticker, date, 'null_required' FROM r
+  WHERE date IS NULL OR ticker IS NULL OR close IS NULL OR updated_at IS NULL
+UNION ALL SELECT id, ticker, date, 'not_month_start' FROM r WHERE day(date) <> 1
+UNION ALL SELECT id, ticker, date, 'eps_mismatch' FROM r
+  WHERE CAST(e * 0.0001 AS DECIMAL(38,4)) IS DISTINCT FROM eps_ttm
+"""
+
+CALENDAR_GAPS_SQL = r"""
+WITH ext AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM valuations GROUP BY ticker),
+m AS (
+  SELECT ticker, CAST(unnest(generate_series(date_trunc('month', lo) + INTERVAL 1 MONTH, hi, INTERVAL 1 MONTH)) AS DATE) AS date, hi
+  FROM ext WHERE date_trunc('month', lo) + INTERVAL 1 MONTH <= hi
+)
+SELECT ticker, date FROM m
+WHERE date < hi AND NOT EXISTS (SELECT 1 FROM valuations v WHERE v.ticker = m.ticker AND v.date = m.date)
+"""
+
+YEARLY_COVERAGE_SQL = r"""
+WITH ext AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM valuations GROUP BY ticker),
+months AS (
+  SELECT ticker, CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS DATE) AS m, hi
+  FROM ext
+),
+expected AS (SELECT ticker, year(m) AS year, count(*) AS expected FROM months WHERE m <= hi GROUP BY 1, 2),
+years AS (SELECT ticker, unnest(generate_series(year(lo), year(hi))) AS year FROM ext),
+stored AS (SELECT ticker, year(date) AS year, count(*) AS stored, count(pe_ratio) AS with_ratio FROM valuations GROUP BY 1, 2)
+SELECT y.ticker, CAST(y.year AS INTEGER) AS year, CAST(coalesce(e.expected, 0) AS INTEGER) AS expected,
+       coalesce(s.stored, 0) AS stored, coalesce(s.with_ratio, 0) AS with_ratio
+FROM years y
+LEFT JOIN expected e ON e.ticker = y.ticker AND e.year = y.year
+LEFT JOIN stored s ON s.ticker = y.ticker AND s.year = y.year
+"""
+
+VALUATION_DASHBOARD_SQL = r"""
+WITH pct AS (
+  SELECT ticker, date, percent_rank() OVER (PARTITION BY ticker ORDER BY pe_ratio ASC NULLS LAST) * 100 AS pe_percentile
+  FROM valuations
+), latest AS (
+  SELECT * FROM valuations QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) = 1
+), yoy AS (
+  SELECT l.ticker, b.pe_ratio AS pe_1y_ago,
+         CAST((l.pe_ratio - b.pe_ratio) * 100 AS HUGEINT) * 10000 AS n, CAST(b.pe_ratio * 100 AS HUGEINT) AS d
+  FROM latest l LEFT JOIN valuations b ON b.ticker = l.ticker AND b.date = CAST(l.date - INTERVAL 1 YEAR AS DATE)
+), yr AS (
+  SELECT ticker, year(date) AS year, sum(CAST(pe_ratio * 100 AS HUGEINT)) AS s, count(pe_ratio) AS c
+  FROM valuations GROUP BY 1, 2
+)
+SELECT l.ticker, l.date, l.close, l.pe_ratio, l.eps_ttm, l.pe_source, p.pe_percentile, y.pe_1y_ago,
+       CAST(CASE WHEN y.d <> 0 THEN sign(y.n) * sign(y.d) * ((2 * abs(y.n) + abs(y.d)) // (2 * abs(y.d))) END
+            * 0.01 AS DECIMAL(16,2)) AS pe_change_pct,
+       CAST(CASE WHEN yr.c > 0 THEN sign(yr.s) * ((2 * abs(yr.s) + yr.c) // (2 * yr.c)) END * 0.01 AS DECIMAL(8,2)) AS avg_pe
+FROM latest l
+LEFT JOIN pct p ON p.ticker = l.ticker AND p.date = l.date
+LEFT JOIN yoy y ON y.ticker = l.ticker
+LEFT JOIN yr ON yr.ticker = l.ticker AND yr.year = year(l.date)
+"""

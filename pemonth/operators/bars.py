@@ -171,3 +171,89 @@ def vendor_window(bars: DataFrame, params: RunParams) -> DataFrame:
     """Normalized vendor bars whose month lies in the trailing window."""
     start = params.window_start.replace(day=1)
     return bars.where(F.col("date").between(F.lit(start), F.lit(params.month)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state the same results.
+
+MONTHLY_BARS_SQL = r"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, seq
+           ORDER BY landed_at DESC, price DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+  FROM ticks
+), c AS (SELECT * FROM r WHERE rn = 1 AND price IS NOT NULL AND NOT isnan(price))
+SELECT ticker, CAST(date_trunc('month', ts) AS DATE) AS date,
+       first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, seq) AS close, CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume
+FROM c GROUP BY 1, 2
+"""
+
+PRICE_HISTORY_SCAN_SQL = r"""
+WITH w AS (
+  SELECT * FROM ticks
+  WHERE ticker IN (SELECT ticker FROM listings)
+    AND ts >= TIMESTAMP '2006-06-20 00:00:00' AND ts < TIMESTAMP '2026-06-21 00:00:00'
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, seq
+           ORDER BY landed_at DESC, price DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+  FROM w
+), c AS (SELECT * FROM r WHERE rn = 1 AND price IS NOT NULL AND NOT isnan(price))
+SELECT ticker, CAST(date_trunc('month', ts) AS DATE) AS date,
+       first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, seq) AS close, CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume
+FROM c GROUP BY 1, 2
+"""
+
+TICK_QUARANTINE_SQL = r"""
+WITH r AS (
+  SELECT t.*, l.ticker IS NOT NULL AS listed,
+         row_number() OVER (PARTITION BY t.ticker, t.seq
+           ORDER BY t.landed_at DESC, t.price DESC NULLS LAST, t.volume DESC NULLS LAST) AS rn
+  FROM ticks t LEFT JOIN listings l ON l.ticker = t.ticker
+), q AS (
+  SELECT ticker, ts, seq, price, volume, landed_at,
+         CASE WHEN rn > 1 THEN 'repeat'
+              WHEN price IS NULL OR isnan(price) THEN 'bad_price'
+              WHEN NOT listed THEN 'unlisted'
+              WHEN ts < TIMESTAMP '2006-06-20 00:00:00' OR ts >= TIMESTAMP '2026-06-21 00:00:00' THEN 'outside_window'
+         END AS reason
+  FROM r
+)
+SELECT * FROM q WHERE reason IS NOT NULL
+"""
+
+NORMALIZE_BARS_SQL = r"""
+WITH k AS (
+  SELECT b.*, CAST(date_trunc('month', timezone(l.tz, b.date)) AS DATE) AS m
+  FROM vendor_bars b JOIN listings l ON l.ticker = b.ticker
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, m ORDER BY fetched_at DESC,
+           CASE WHEN isnan(close) THEN NULL ELSE close END DESC NULLS LAST,
+           open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
+           dividends DESC NULLS LAST, stock_splits DESC NULLS LAST) AS rn
+  FROM k
+)
+SELECT ticker, m AS date,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       coalesce(TRY_CAST(trunc(CASE WHEN isnan(volume) THEN NULL ELSE volume END) AS BIGINT), 0) AS volume
+FROM r WHERE rn = 1
+"""
+
+VENDOR_BAR_QUARANTINE_SQL = r"""
+WITH k AS (
+  SELECT b.*, l.tz, CAST(date_trunc('month', timezone(l.tz, b.date)) AS DATE) AS m
+  FROM vendor_bars b LEFT JOIN listings l ON l.ticker = b.ticker
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, m ORDER BY fetched_at DESC,
+           CASE WHEN isnan(close) THEN NULL ELSE close END DESC NULLS LAST,
+           open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
+           dividends DESC NULLS LAST, stock_splits DESC NULLS LAST) AS rn
+  FROM k
+)
+SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits, fetched_at,
+       CASE WHEN tz IS NULL THEN 'unlisted' ELSE 'superseded' END AS reason
+FROM r WHERE tz IS NULL OR rn > 1
+"""

@@ -138,3 +138,86 @@ def ratio_restatements(history: DataFrame) -> DataFrame:
         .select("ticker", "date", "versions", "first_ratio",
                 F.col("k.pe_ratio").alias("kept_ratio"), F.col("k.pe_source").alias("kept_source"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state the same results.
+
+CLEAN_RATIOS_SQL = r"""
+SELECT ticker, line_no, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date,
+       CAST(trim(pe_ratio) AS DOUBLE) AS pe_ratio, NULLIF(pe_source, '') AS pe_source
+FROM ratio_history
+WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  AND regexp_full_match(pe_ratio, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+"""
+
+_FLAGGED = r"""
+f AS (
+  SELECT *, (date IS NULL OR regexp_full_match(date, '\s*')) AS blank,
+         coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  AND try_strptime(date, '%Y-%m-%d') IS NOT NULL, false) AS vdate,
+         coalesce(regexp_full_match(pe_ratio, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*'), false) AS vratio
+  FROM ratio_history
+), v AS (
+  SELECT ticker, count(*) AS primary_rows, count(*) FILTER (WHERE vdate AND vratio) AS valid_rows,
+         count(*) FILTER (WHERE NOT blank AND NOT vdate) AS malformed_dates
+  FROM f GROUP BY ticker
+), used AS (SELECT ticker FROM v WHERE malformed_dates = 0 AND valid_rows > 0)
+"""
+
+RATIO_HISTORY_LOAD_SQL = "WITH" + _FLAGGED + r""",
+p AS (
+  SELECT ticker, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, CAST(trim(pe_ratio) AS DOUBLE) AS pe_ratio,
+         NULLIF(pe_source, '') AS pe_source, line_no
+  FROM f WHERE vdate AND vratio AND ticker IN (SELECT ticker FROM used)
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY line_no DESC) = 1
+), fb AS (
+  SELECT ticker, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, max(pe_ratio) AS pe_ratio
+  FROM ratio_fallback
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+    AND NOT isnan(pe_ratio) AND ticker NOT IN (SELECT ticker FROM used)
+  GROUP BY 1, 2
+)
+SELECT ticker, date, pe_ratio, pe_source FROM p
+UNION ALL SELECT ticker, date, pe_ratio, 'nse_official_seed' FROM fb
+"""
+
+RATIO_SOURCE_VERDICT_SQL = "WITH" + _FLAGGED + r""",
+t AS (SELECT ticker FROM listings UNION SELECT ticker FROM ratio_history UNION SELECT ticker FROM ratio_fallback),
+fb AS (SELECT ticker, count(*) AS fallback_rows FROM ratio_fallback GROUP BY ticker)
+SELECT t.ticker,
+       CASE WHEN u.ticker IS NOT NULL THEN 'primary' WHEN coalesce(fb.fallback_rows, 0) > 0 THEN 'fallback' ELSE 'none' END AS choice,
+       CASE WHEN u.ticker IS NOT NULL THEN 'used' WHEN coalesce(v.primary_rows, 0) = 0 THEN 'no_file'
+            WHEN v.malformed_dates > 0 THEN 'malformed_date' ELSE 'no_valid_rows' END AS reason,
+       coalesce(v.primary_rows, 0) AS primary_rows, coalesce(v.valid_rows, 0) AS valid_rows,
+       coalesce(v.malformed_dates, 0) AS malformed_dates, coalesce(fb.fallback_rows, 0) AS fallback_rows
+FROM t LEFT JOIN v ON v.ticker = t.ticker LEFT JOIN used u ON u.ticker = t.ticker LEFT JOIN fb ON fb.ticker = t.ticker
+"""
+
+RATIO_QUARANTINE_SQL = "WITH" + _FLAGGED + r""",
+r AS (
+  SELECT f.*, f.ticker IN (SELECT ticker FROM used) AS use_file,
+         row_number() OVER (PARTITION BY f.ticker, CASE WHEN vdate AND vratio THEN try_strptime(date, '%Y-%m-%d') END
+                            ORDER BY line_no DESC) AS rn
+  FROM f
+), q AS (
+  SELECT ticker, line_no, date, pe_ratio, pe_source,
+         CASE WHEN NOT use_file THEN 'file_unused' WHEN blank THEN 'blank_date' WHEN NOT vratio THEN 'bad_ratio'
+              WHEN rn > 1 THEN 'superseded' END AS reason
+  FROM r
+)
+SELECT * FROM q WHERE reason IS NOT NULL
+"""
+
+RATIO_RESTATEMENTS_SQL = r"""
+WITH c AS (
+  SELECT ticker, line_no, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date,
+         CAST(trim(pe_ratio) AS DOUBLE) AS pe_ratio, NULLIF(pe_source, '') AS pe_source
+  FROM ratio_history
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+    AND regexp_full_match(pe_ratio, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+)
+SELECT ticker, date, count(*) AS versions, arg_min(pe_ratio, line_no) AS first_ratio,
+       arg_max(pe_ratio, line_no) AS kept_ratio, arg_max(pe_source, line_no) AS kept_source
+FROM c GROUP BY ticker, date HAVING count(*) > 1
+"""

@@ -173,3 +173,12 @@ __all__ = [
     "LIVE_SOURCE", "UNAVAILABLE", "usable_responses", "snapshot_entries", "snapshot_ratio_extract",
     "live_ratio_snapshot", "monthly_live_ratios", "response_audit", "reply_reason", "month_start",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the landed replies that states the same result.
+
+USABLE_RESPONSES_SQL = r"""
+SELECT * FROM responses
+WHERE status < 400 AND (contains(content_type, 'json') OR contains(content_type, 'javascript'))
+"""

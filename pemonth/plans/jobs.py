@@ -300,3 +300,50 @@ def yearly_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def valuation_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return analytics.valuation_dashboard(_landed_store(spark, root))
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_source(root: str, name: str) -> str:
+    """A landed table as a file-stream source (a file or a folder of files)."""
+    return f"{root.rstrip('/')}/{name}.parquet*"
+
+
+def streaming_monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    from pemonth.schemas import BARS
+    from pemonth.sources.store import VersionedTable
+    from pemonth.streaming.ticks import maintain_monthly_bars
+
+    work = new_location(spark, "bars-stream")
+    table = VersionedTable(spark, f"{work}/bars", BARS)
+    return maintain_monthly_bars(spark, _stream_source(root, "ticks"), work, table)
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from pemonth.streaming.ticks import incremental_refresh as run_stream
+
+    work = new_location(spark, "refresh-stream")
+    target = refresh.store_for(spark, "valuations")
+    inputs = refresh.RunInputs.landed(spark, root)
+    return run_stream(spark, _stream_source(root, "ticks"), work, target, inputs, _p(spark),
+                      initial=_landed_store(spark, root))
+
+
+def streaming_live_ratio(spark: SparkSession, root: str) -> DataFrame:
+    from pemonth.sources.store import VersionedTable
+    from pemonth.streaming.replies import maintain_live_ratios
+
+    work = new_location(spark, "live-stream")
+    table = VersionedTable(spark, f"{work}/live", None)
+    return maintain_live_ratios(spark, _stream_source(root, "responses"), work, table, Landed(spark, root).listings)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+TOUCHED_MONTHS_SQL = r"""
+SELECT ticker, CAST(date_trunc('month', ts) AS DATE) AS date, count(*) AS rows,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       CAST(date_trunc('month', ts) AS DATE) < DATE '2026-06-01' AS late
+FROM ticks WHERE landed_at >= TIMESTAMPTZ '2026-06-01 06:00:00+00'
+GROUP BY 1, 2
+"""
