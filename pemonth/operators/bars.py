@@ -6,9 +6,12 @@ Plan shape for the print rollup, the hot path at scale:
       -> partial agg(ticker, month) -> exchange(ticker, month) -> final agg
 
 The first exchange spreads even a very hot ticker, because ``seq`` is part of
-its key. The month rollup is a hash aggregate with a map-side partial step, so
-each task sends at most one partial row per (ticker, month) it saw, and a ticker
-holding a third of all prints still ends in small final groups.
+its key; the copy choice runs after that exchange on one local sort, with no
+sort of the raw prints before it. The month rollup is a hash aggregate with a
+map-side partial step (its open/close order is one packed decimal key, which a
+hash aggregation buffer can hold), so each task sends at most one partial row
+per (ticker, month) it saw, and a ticker holding a third of all prints still
+ends in small final groups.
 """
 
 from __future__ import annotations
@@ -35,17 +38,31 @@ def counted_prints(ticks: DataFrame) -> DataFrame:
     so this is a keyed reduction, not a sort."""
     best = F.max(F.struct("landed_at", "price", "volume", "ts")).alias("c")
     return (
-        ticks.groupBy("ticker", "seq").agg(best)
+        ticks.repartition("ticker", "seq").groupBy("ticker", "seq").agg(best)
         .select("ticker", "seq", "c.ts", "c.price", "c.volume", "c.landed_at")
     )
 
 
+def print_order(ts: str = "ts", seq: str = "seq"):
+    """(ts, seq) packed into one decimal(38,0) that sorts like the pair:
+    wall-clock microseconds (computed without any time zone) times 10^20 plus
+    seq shifted to be non-negative (it stays below 2^64 < 10^20)."""
+    t = F.col(ts)
+    micros = (
+        F.unix_date(F.to_date(t)).cast("decimal(38,0)") * F.lit(86_400_000_000).cast("decimal(38,0)")
+        + (F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000).cast("decimal(38,0)")
+        + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("decimal(38,0)")
+    )
+    shift = F.lit("9223372036854775808").cast("decimal(38,0)")
+    return micros * F.lit("100000000000000000000").cast("decimal(38,0)") + (F.col(seq).cast("decimal(38,0)") + shift)
+
+
 def rollup_months(prints: DataFrame) -> DataFrame:
     """Monthly OHLCV from counted prints with a usable price.
 
     open/close are the prices of the first/last print by (ts, seq); high/low the
     extremes; volume the total with NULL counted as 0."""
-    order = F.struct("ts", "seq")
+    order = print_order()
     return (
         prints.where(_valid_price())
         .groupBy("ticker", month_start(F.to_date("ts")).alias("date"))
