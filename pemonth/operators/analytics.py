@@ -429,3 +429,20 @@ LEFT JOIN pct p ON p.ticker = l.ticker AND p.date = l.date
 LEFT JOIN yoy y ON y.ticker = l.ticker
 LEFT JOIN yr ON yr.ticker = l.ticker AND yr.year = year(l.date)
 """
+
+
+def _bar_reconciliation_sql() -> str:
+    from pemonth.operators.bars import NORMALIZED_BARS_CTE, print_bars_cte
+
+    return "WITH" + print_bars_cte("bars") + "," + NORMALIZED_BARS_CTE + r"""
+SELECT coalesce(p.ticker, v.ticker) AS ticker, coalesce(p.date, v.date) AS date,
+       p.ticker IS NOT NULL AS in_prints, v.ticker IS NOT NULL AS in_vendor,
+       p.close AS close_prints, v.close AS close_vendor,
+       CASE WHEN p.close IS NOT NULL AND v.close IS NOT NULL AND v.close <> 0
+            THEN (p.close - v.close) / v.close * 100 END AS close_diff_pct,
+       p.volume AS volume_prints, v.volume AS volume_vendor
+FROM bars p FULL OUTER JOIN normalized v ON v.ticker = p.ticker AND v.date = p.date
+"""
+
+
+BAR_RECONCILIATION_SQL = _bar_reconciliation_sql()

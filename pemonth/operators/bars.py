@@ -193,33 +193,28 @@ def vendor_window(bars: DataFrame, params: RunParams) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the landed tables that state the same results.
 
-MONTHLY_BARS_SQL = r"""
-WITH r AS (
+def print_bars_cte(name: str, where: str = "") -> str:
+    """A CTE ``name`` of monthly bars from the ticks rows passing ``where``."""
+    return f"""
+{name}_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY ticker, seq
            ORDER BY landed_at DESC, price DESC NULLS LAST, volume DESC NULLS LAST) AS rn
-  FROM ticks
-), c AS (SELECT * FROM r WHERE rn = 1 AND price IS NOT NULL AND NOT isnan(price))
-SELECT ticker, CAST(date_trunc('month', ts) AS DATE) AS date,
-       first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
-       last(price ORDER BY ts, seq) AS close, CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume
-FROM c GROUP BY 1, 2
-"""
+  FROM ticks {where}
+), {name} AS (
+  SELECT ticker, CAST(date_trunc('month', ts) AS DATE) AS date,
+         first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+         last(price ORDER BY ts, seq) AS close, CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume
+  FROM {name}_ranked WHERE rn = 1 AND price IS NOT NULL AND NOT isnan(price)
+  GROUP BY 1, 2
+)"""
 
-PRICE_HISTORY_SCAN_SQL = r"""
-WITH w AS (
-  SELECT * FROM ticks
-  WHERE ticker IN (SELECT ticker FROM listings)
-    AND ts >= TIMESTAMP '2006-06-20 00:00:00' AND ts < TIMESTAMP '2026-06-21 00:00:00'
-), r AS (
-  SELECT *, row_number() OVER (PARTITION BY ticker, seq
-           ORDER BY landed_at DESC, price DESC NULLS LAST, volume DESC NULLS LAST) AS rn
-  FROM w
-), c AS (SELECT * FROM r WHERE rn = 1 AND price IS NOT NULL AND NOT isnan(price))
-SELECT ticker, CAST(date_trunc('month', ts) AS DATE) AS date,
-       first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
-       last(price ORDER BY ts, seq) AS close, CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume
-FROM c GROUP BY 1, 2
-"""
+
+WINDOW_FILTER = """WHERE ticker IN (SELECT ticker FROM listings)
+    AND ts >= TIMESTAMP '2006-06-20 00:00:00' AND ts < TIMESTAMP '2026-06-21 00:00:00'"""
+
+MONTHLY_BARS_SQL = "WITH" + print_bars_cte("bars") + "\nSELECT * FROM bars"
+
+PRICE_HISTORY_SCAN_SQL = "WITH" + print_bars_cte("bars", WINDOW_FILTER) + "\nSELECT * FROM bars"
 
 TICK_QUARANTINE_SQL = r"""
 WITH r AS (
@@ -239,25 +234,27 @@ WITH r AS (
 SELECT * FROM q WHERE reason IS NOT NULL
 """
 
-NORMALIZE_BARS_SQL = r"""
-WITH k AS (
+NORMALIZED_BARS_CTE = r"""
+vendor_keyed AS (
   SELECT b.*, CAST(date_trunc('month', timezone(l.tz, b.date)) AS DATE) AS m
   FROM vendor_bars b JOIN listings l ON l.ticker = b.ticker
-), r AS (
+), vendor_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY ticker, m ORDER BY fetched_at DESC,
            CASE WHEN isnan(close) THEN NULL ELSE close END DESC NULLS LAST,
            open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
            dividends DESC NULLS LAST, stock_splits DESC NULLS LAST) AS rn
-  FROM k
-)
-SELECT ticker, m AS date,
-       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-       coalesce(TRY_CAST(trunc(CASE WHEN isnan(volume) THEN NULL ELSE volume END) AS BIGINT), 0) AS volume
-FROM r WHERE rn = 1
-"""
+  FROM vendor_keyed
+), normalized AS (
+  SELECT ticker, m AS date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         coalesce(TRY_CAST(trunc(CASE WHEN isnan(volume) THEN NULL ELSE volume END) AS BIGINT), 0) AS volume
+  FROM vendor_ranked WHERE rn = 1
+)"""
+
+NORMALIZE_BARS_SQL = "WITH" + NORMALIZED_BARS_CTE + "\nSELECT * FROM normalized"
 
 VENDOR_BAR_QUARANTINE_SQL = r"""
 WITH k AS (

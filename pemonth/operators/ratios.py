@@ -165,22 +165,24 @@ f AS (
 ), used AS (SELECT ticker FROM v WHERE malformed_dates = 0 AND valid_rows > 0)
 """
 
-RATIO_HISTORY_LOAD_SQL = "WITH" + _FLAGGED + r""",
-p AS (
+HISTORY_CTE = _FLAGGED + r""",
+primary_rows AS (
   SELECT ticker, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, CAST(trim(pe_ratio) AS DOUBLE) AS pe_ratio,
          NULLIF(pe_source, '') AS pe_source, line_no
   FROM f WHERE vdate AND vratio AND ticker IN (SELECT ticker FROM used)
   QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY line_no DESC) = 1
-), fb AS (
+), fallback_rows AS (
   SELECT ticker, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, max(pe_ratio) AS pe_ratio
   FROM ratio_fallback
   WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
     AND NOT isnan(pe_ratio) AND ticker NOT IN (SELECT ticker FROM used)
   GROUP BY 1, 2
-)
-SELECT ticker, date, pe_ratio, pe_source FROM p
-UNION ALL SELECT ticker, date, pe_ratio, 'nse_official_seed' FROM fb
-"""
+), history AS (
+  SELECT ticker, date, pe_ratio, pe_source FROM primary_rows
+  UNION ALL SELECT ticker, date, pe_ratio, 'nse_official_seed' FROM fallback_rows
+)"""
+
+RATIO_HISTORY_LOAD_SQL = "WITH" + HISTORY_CTE + "\nSELECT * FROM history"
 
 RATIO_SOURCE_VERDICT_SQL = "WITH" + _FLAGGED + r""",
 t AS (SELECT ticker FROM listings UNION SELECT ticker FROM ratio_history UNION SELECT ticker FROM ratio_fallback),

@@ -182,3 +182,84 @@ USABLE_RESPONSES_SQL = r"""
 SELECT * FROM responses
 WHERE status < 400 AND (contains(content_type, 'json') OR contains(content_type, 'javascript'))
 """
+
+_TAKEN = r"""(json_type(e -> '$.{k}') IS NOT NULL AND json_type(e -> '$.{k}') <> 'NULL'
+      AND NOT (json_type(e -> '$.{k}') = 'VARCHAR' AND (e ->> '$.{k}') = '')
+      AND NOT (json_type(e -> '$.{k}') = 'BOOLEAN' AND (e ->> '$.{k}') = 'false')
+      AND NOT (json_type(e -> '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(e ->> '$.{k}' AS DOUBLE) = 0))"""
+
+_EXTRACT = r"""
+u AS (
+  SELECT resp_id, fetched_at, json_extract(body, '$.data') AS data
+  FROM responses
+  WHERE status < 400 AND (contains(content_type, 'json') OR contains(content_type, 'javascript'))
+    AND json_valid(body)
+), ex AS (
+  SELECT resp_id, fetched_at, pos, json_extract(data, pos) AS e
+  FROM (SELECT *, unnest(range(CAST(json_array_length(data) AS BIGINT))) AS pos FROM u WHERE json_type(data) = 'ARRAY')
+), named AS (
+  SELECT resp_id, fetched_at, pos,
+         upper(CASE WHEN json_type(e -> '$.indexSymbol') = 'VARCHAR' AND (e ->> '$.indexSymbol') <> '' THEN e ->> '$.indexSymbol'
+                    WHEN json_type(e -> '$.index') = 'VARCHAR' AND (e ->> '$.index') <> '' THEN e ->> '$.index' END) AS name,
+         CASE WHEN """ + _TAKEN.format(k="pe") + r""" THEN e -> '$.pe'
+              WHEN """ + _TAKEN.format(k="trailingPE") + r""" THEN e -> '$.trailingPE'
+              WHEN """ + _TAKEN.format(k="PE") + r""" THEN e -> '$.PE' END AS r
+  FROM ex
+), first_field AS (
+  SELECT resp_id, fetched_at, name, arg_min(r, pos) FILTER (WHERE r IS NOT NULL) AS r
+  FROM named WHERE name IS NOT NULL GROUP BY resp_id, fetched_at, name
+), valued AS (
+  SELECT resp_id, fetched_at, name,
+         CASE json_type(r)
+           WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(r ->> '$', '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                                    THEN TRY_CAST(trim(r ->> '$') AS DOUBLE) END
+           WHEN 'BOOLEAN' THEN 1.0
+           WHEN 'BIGINT' THEN CAST(r AS DOUBLE) WHEN 'UBIGINT' THEN CAST(r AS DOUBLE) WHEN 'DOUBLE' THEN CAST(r AS DOUBLE)
+         END AS v
+  FROM first_field
+), extracted AS (
+  SELECT x.resp_id, x.fetched_at, l.ticker, CASE WHEN isfinite(x.v) THEN x.v END AS pe_ratio,
+         CASE WHEN isfinite(x.v) THEN 'nse_live' ELSE 'unavailable' END AS pe_source
+  FROM valued x JOIN listings l ON l.symbol = x.name
+)
+"""
+
+SNAPSHOT_RATIO_EXTRACT_SQL = "WITH" + _EXTRACT + "SELECT * FROM extracted"
+
+LIVE_CTE = _EXTRACT + r""",
+live AS (
+  SELECT ticker, DATE '2026-06-01' AS date, pe_ratio, pe_source, resp_id FROM extracted
+  WHERE fetched_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND fetched_at <= TIMESTAMPTZ '2026-06-20 06:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, resp_id DESC) = 1
+)"""
+
+LIVE_RATIO_SNAPSHOT_SQL = "WITH" + LIVE_CTE + "\nSELECT * FROM live"
+
+MONTHLY_LIVE_RATIOS_SQL = "WITH" + _EXTRACT + r"""
+SELECT ticker, CAST(date_trunc('month', timezone('UTC', fetched_at)) AS DATE) AS date, pe_ratio, pe_source, resp_id
+FROM extracted
+QUALIFY row_number() OVER (PARTITION BY ticker, date_trunc('month', timezone('UTC', fetched_at))
+                           ORDER BY fetched_at DESC, resp_id DESC) = 1
+"""
+
+RESPONSE_AUDIT_SQL = "WITH" + _EXTRACT + r""",
+per_reply AS (
+  SELECT resp_id, count(DISTINCT ticker) AS matched,
+         count(DISTINCT ticker) FILTER (WHERE pe_source = 'nse_live') AS valued
+  FROM extracted GROUP BY resp_id
+), classified AS (
+  SELECT resp_id, fetched_at,
+         coalesce(status < 400 AND (contains(content_type, 'json') OR contains(content_type, 'javascript')), false) AS usable,
+         CASE WHEN status >= 400 THEN 'http_error'
+              WHEN NOT coalesce(contains(content_type, 'json') OR contains(content_type, 'javascript'), false) THEN 'not_json'
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'unparseable'
+              WHEN coalesce(json_type(json_extract(body, '$.data')), '') <> 'ARRAY' THEN 'no_data'
+              ELSE 'ok' END AS reason,
+         body
+  FROM responses
+)
+SELECT c.resp_id, c.fetched_at, c.usable, c.reason,
+       CASE WHEN c.reason = 'ok' THEN CAST(json_array_length(json_extract(c.body, '$.data')) AS INTEGER) END AS entries,
+       coalesce(p.matched, 0) AS matched, coalesce(p.valued, 0) AS valued
+FROM classified c LEFT JOIN per_reply p ON p.resp_id = c.resp_id
+"""

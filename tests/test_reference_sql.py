@@ -3,7 +3,7 @@ on the regular tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from pemonth.operators import analytics, bars, ratios, snapshots
+from pemonth.operators import analytics, bars, ratios, snapshots, valuation
 from pemonth.plans import jobs
 from tests.frames import assert_same_rows, data_dir, duck, rows_of_duck
 
@@ -33,7 +33,20 @@ CASES = {
     "ratio_quarantine": (jobs.ratio_quarantine, ratios.RATIO_QUARANTINE_SQL),
     "ratio_restatements": (jobs.ratio_restatements, ratios.RATIO_RESTATEMENTS_SQL),
     "usable_responses": (jobs.usable_responses, snapshots.USABLE_RESPONSES_SQL),
+    "snapshot_ratio_extract": (jobs.snapshot_ratio_extract, snapshots.SNAPSHOT_RATIO_EXTRACT_SQL),
+    "live_ratio_snapshot": (jobs.live_ratio_snapshot, snapshots.LIVE_RATIO_SNAPSHOT_SQL),
+    "monthly_live_ratios": (jobs.monthly_live_ratios, snapshots.MONTHLY_LIVE_RATIOS_SQL),
+    "response_audit": (jobs.response_audit, snapshots.RESPONSE_AUDIT_SQL),
     "touched_months": (jobs.touched_months, jobs.TOUCHED_MONTHS_SQL),
+    "overlay_live": (jobs.overlay_live, valuation.OVERLAY_LIVE_SQL),
+    "live_overrides": (jobs.live_overrides, valuation.LIVE_OVERRIDES_SQL),
+    "valuation_table": (jobs.valuation_table, valuation.VALUATION_TABLE_SQL),
+    "run_preview": (jobs.run_preview, valuation.RUN_PREVIEW_SQL),
+    "unmatched_ratios": (jobs.unmatched_ratios, valuation.UNMATCHED_RATIOS_SQL),
+    "refresh_report": (jobs.refresh_report, valuation.REFRESH_REPORT_SQL),
+    "series_extent": (jobs.series_extent, valuation.SERIES_EXTENT_SQL),
+    "monthly_valuation_yoy": (jobs.monthly_valuation_yoy, valuation.MONTHLY_VALUATION_YOY_SQL),
+    "bar_reconciliation": (jobs.bar_reconciliation, analytics.BAR_RECONCILIATION_SQL),
 }
 
 # latest_snapshot picks one of several rows sharing a key's newest date, and
