@@ -162,3 +162,16 @@ SELECT c.ticker, c.date, c.close, c.pe_ratio,
        CASE WHEN p.pe_ratio <> 0 THEN round((c.pe_ratio - p.pe_ratio) / p.pe_ratio * 100, 2) END AS pe_change_pct
 FROM cur c LEFT JOIN cur p ON p.ticker = c.ticker AND p.date = CAST(c.date - INTERVAL 1 YEAR AS DATE)
 """
+
+RECORDS_EXPORT_SQL = _stage_ctes() + r"""
+SELECT strftime(date, '%Y-%m-%d') AS date, ticker,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       coalesce(volume, 0) AS volume,
+       CASE WHEN isnan(pe_ratio) THEN NULL ELSE pe_ratio END AS pe_ratio,
+       CASE WHEN isnan(eps_ttm) THEN NULL ELSE eps_ttm END AS eps_ttm,
+       pe_source, strftime(timezone('UTC', updated_at), '%Y-%m-%dT%H:%M:%S') || '+00:00' AS updated_at
+FROM built
+"""

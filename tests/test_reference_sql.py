@@ -47,6 +47,9 @@ CASES = {
     "series_extent": (jobs.series_extent, valuation.SERIES_EXTENT_SQL),
     "monthly_valuation_yoy": (jobs.monthly_valuation_yoy, valuation.MONTHLY_VALUATION_YOY_SQL),
     "bar_reconciliation": (jobs.bar_reconciliation, analytics.BAR_RECONCILIATION_SQL),
+    "records_export": (jobs.records_export, valuation.RECORDS_EXPORT_SQL),
+    "streaming_monthly_bars": (jobs.streaming_monthly_bars, bars.MONTHLY_BARS_SQL),
+    "streaming_live_ratio": (jobs.streaming_live_ratio, snapshots.MONTHLY_LIVE_RATIOS_SQL),
 }
 
 # latest_snapshot picks one of several rows sharing a key's newest date, and
