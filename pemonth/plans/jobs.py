@@ -18,7 +18,7 @@ from pemonth.functions import utc_instant
 from pemonth.operators import analytics, bars as bar_ops, ratios, snapshots, store, valuation
 from pemonth.params import RunParams
 from pemonth.plans import refresh
-from pemonth.session import new_location
+from pemonth.session import materialize, new_location
 from pemonth.sources.landed import Landed
 
 # The previous run of the monthly job: prints landed since then are "touched".
@@ -41,7 +41,7 @@ def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def price_history_scan(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
-    b = bar_ops.price_history_scan(t.ticks, t.listings, _p(spark)).checkpoint()
+    b = materialize(bar_ops.price_history_scan(t.ticks, t.listings, _p(spark)), "bars")
     return bar_ops.require_rows(b, "print")
 
 
@@ -218,7 +218,7 @@ def full_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_change_set(spark: SparkSession, root: str) -> DataFrame:
     inputs = refresh.RunInputs.landed(spark, root)
-    built = refresh.build_rows(inputs, _p(spark)).checkpoint()
+    built = materialize(refresh.build_rows(inputs, _p(spark)), "built")
     updates = store.conform_to_table(store.passing_rows(built, store.constraint_violations(built)))
     return store.change_set(_landed_store(spark, root), updates)
 

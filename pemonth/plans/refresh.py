@@ -7,8 +7,8 @@
                                                                     |
                       stored table (newest version) -- keyed upsert +--> next version
 
-Bars and built rows are written to the shared checkpoint folder once
-(``checkpoint``), which cuts the lineage: the emptiness check, the constraint
+Bars and built rows are written once as Parquet in the shared folder
+(``materialize``), which cuts the lineage: the emptiness check, the constraint
 check, the upsert, the export and the report all read that copy instead of
 re-scanning the prints, and a lost executor recomputes from it, not from the scan.
 """
@@ -24,7 +24,7 @@ from pemonth.functions import nan_to_null, utc_instant
 from pemonth.operators import analytics, bars as bar_ops, ratios, snapshots, store, valuation
 from pemonth.params import RunParams
 from pemonth.schemas import EXPORT_RECORD, VALUATIONS
-from pemonth.session import new_location, shared_dir
+from pemonth.session import materialize, new_location, shared_dir
 from pemonth.sources.landed import Landed
 from pemonth.sources.store import VersionedTable
 
@@ -67,7 +67,7 @@ def bars_for_run(inputs: RunInputs, params: RunParams, prices: str = "prints",
         b = bar_ops.vendor_window(bar_ops.normalize_bars(inputs.vendor_bars, inputs.listings), params)
     else:
         raise ValueError(f"unknown price source {prices!r}")
-    b = b.checkpoint()
+    b = materialize(b, "bars")
     return bar_ops.require_rows(b, "price bar")
 
 
@@ -108,7 +108,7 @@ def write_validated(spark: SparkSession, built: DataFrame, target: VersionedTabl
                     run_dir: str, keep_known_ratio: bool = False, replace: bool = False,
                     export: bool = True) -> RunResult:
     """Check, quarantine, convert and merge built rows; publish the next version."""
-    built = built.checkpoint()
+    built = materialize(built, "built")
     violations = store.constraint_violations(built)
     bad = store.quarantined_rows(built, violations)
     bad.write.mode("overwrite").parquet(f"{run_dir}/quarantine")

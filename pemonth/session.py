@@ -32,3 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's output under the shared folder."""
     return f"{shared_dir(spark)}/pemonth/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan a single time
+    and keeps the copy columnar, so later scans prune columns and push filters."""
+    spark = df.sparkSession
+    path = new_location(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -72,9 +72,8 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/{folder}")
-        rows = self.spark.read.parquet(f"{self.path}/{folder}").count()
         commit = self.spark.createDataFrame(
-            [(version, folder, rows, dt.datetime.now(dt.timezone.utc))], _COMMIT
+            [(version, folder, None, dt.datetime.now(dt.timezone.utc))], _COMMIT
         )
         commit.coalesce(1).write.mode("append").json(self._commits)
         return version

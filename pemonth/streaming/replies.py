@@ -39,13 +39,14 @@ def maintain_live_ratios(spark: SparkSession, source: str, work: str, table: Ver
                          listings: DataFrame, files_per_batch: int | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
+        batch.persist()
         reason = snapshots.reply_reason()
         batch.select("*", reason.alias("reason")).where(F.col("reason") != "ok") \
             .write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
         fresh = newest_per_month(snapshots.snapshot_ratio_extract(batch, listings))
         merged = fresh if not table.exists() else newest_per_month_merge(table.read(), fresh)
         table.publish(merged)
+        batch.unpersist()
 
     query = (read_reply_stream(spark, source, files_per_batch).writeStream
              .foreachBatch(handle)

@@ -2,8 +2,8 @@
 
 Each micro-batch (``foreachBatch``) does three things:
 
-1. lands its prints under ``<work>/landed/batch_id=<id>/month=<month>``,
-   overwriting that batch's folder, so a retried batch writes the same files;
+1. lands its prints under ``<work>/landed/month=<month>/batch_id=<id>``,
+   overwriting that batch's folders, so a retried batch writes the same files;
 2. collects the (ticker, month) keys it touches;
 3. recomputes exactly those months from every print landed so far (a semi-join
    on the touched keys, pruned to the touched month folders) and upserts them.
@@ -25,6 +25,7 @@ from pemonth.functions import month_start
 from pemonth.operators import bars as bar_ops
 from pemonth.params import RunParams
 from pemonth.schemas import BARS, TICKS, VALUATIONS
+from pemonth.session import materialize
 from pemonth.sources.store import VersionedTable
 
 KEY = ["ticker", "date"]
@@ -39,27 +40,45 @@ def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int | No
 
 
 class PrintLanding:
-    """The landed prints, kept as Parquet partitioned by batch and month."""
+    """The landed prints, kept as Parquet under ``month=<month>/batch_id=<id>``.
+
+    Month comes first so that recomputing a month lists and reads only that
+    month's folders, however many batches have landed elsewhere."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write one batch (idempotent per batch id); returns its touched keys."""
-        rows = batch.withColumn("month", month_start(F.to_date("ts")))
-        rows.write.mode("overwrite").partitionBy("month").parquet(f"{self.path}/batch_id={batch_id}")
-        return self.spark.read.parquet(f"{self.path}/batch_id={batch_id}").select(
-            "ticker", F.col("month").alias("date")).distinct()
-
-    def prints_of(self, keys: DataFrame) -> DataFrame:
-        """Every landed print of the given (ticker, month) keys."""
-        schema = StructType(TICKS.fields + [StructField("batch_id", LongType()), StructField("month", DateType())])
-        landed = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+    def land(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch; a retried batch overwrites exactly its own folders."""
+        rows = batch.withColumn("month", month_start(F.to_date("ts"))).withColumn("batch_id", F.lit(batch_id))
+        # Range partitioning keeps each month in a few contiguous tasks (few
+        # files per month) while still splitting a hot ticker's month.
+        rows = rows.repartitionByRange("month", "ticker", "seq")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month", "batch_id").parquet(self.path))
+
+    def prints_of(self, keys: DataFrame, months: list) -> DataFrame:
+        """Every landed print of the given (ticker, date) keys, reading only the
+        folders of ``months`` (the distinct months among the keys)."""
+        schema = StructType(TICKS.fields + [StructField("month", DateType()), StructField("batch_id", LongType())])
+        if not months:
+            return self.spark.createDataFrame([], TICKS)
+        paths = [f"{self.path}/month={m.isoformat()}" for m in months]
+        landed = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         k = keys.select("ticker", F.col("date").alias("month"))
         return landed.join(k, ["ticker", "month"], "left_semi").select(*[f.name for f in TICKS.fields])
 
 
+def touched_keys(batch: DataFrame) -> tuple[DataFrame, list]:
+    """The (ticker, month) keys a batch touches, and their distinct months.
+    The month list is bounded by the calendar, not by the data."""
+    keys = batch.select("ticker", month_start(F.to_date("ts")).alias("date")).distinct()
+    keys = materialize(keys, "touched")
+    months = sorted(r.date for r in keys.select("date").distinct().collect())
+    return keys, months
+
+
 def upsert_months(current: DataFrame | None, fresh: DataFrame, touched: DataFrame) -> DataFrame:
     """Replace the touched (ticker, month) rows of ``current`` with ``fresh``.
     A touched month whose prints are all unusable disappears."""
@@ -75,10 +94,13 @@ def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: Ve
     landing = PrintLanding(spark, f"{work}/landed")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = landing.land(batch, batch_id).checkpoint()
-        fresh = bar_ops.monthly_bars(landing.prints_of(touched))
+        batch.persist()
+        landing.land(batch, batch_id)
+        touched, months = touched_keys(batch)
+        fresh = bar_ops.monthly_bars(landing.prints_of(touched, months))
         current = table.read() if table.exists() else None
         table.publish(upsert_months(current, fresh, touched))
+        batch.unpersist()
 
     query = (read_tick_stream(spark, source, files_per_batch).writeStream
              .foreachBatch(handle)
@@ -104,17 +126,19 @@ def incremental_refresh(spark: SparkSession, source: str, work: str, table: Vers
     from pemonth.plans.refresh import ratios_for_run
 
     landing = PrintLanding(spark, f"{work}/landed")
-    ratios = ratios_for_run(inputs, params).checkpoint()
+    ratios = materialize(ratios_for_run(inputs, params), "ratios")
     listed = inputs.listings.select("ticker").distinct()
     start = F.lit(params.window_start).cast("timestamp_ntz")
     end = F.lit(params.as_of).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = landing.land(batch, batch_id)
-        prints = landing.prints_of(touched).where((F.col("ts") >= start) & (F.col("ts") < end)) \
-            .join(listed, "ticker", "left_semi")
+        batch.persist()
+        landing.land(batch, batch_id)
+        in_window = batch.where((F.col("ts") >= start) & (F.col("ts") < end)).join(listed, "ticker", "left_semi")
+        touched, months = touched_keys(in_window)
+        prints = landing.prints_of(touched, months).where((F.col("ts") >= start) & (F.col("ts") < end))
         fresh = bar_ops.monthly_bars(prints)
-        built = valuation.valuation_table(fresh, ratios, params).checkpoint()
+        built = materialize(valuation.valuation_table(fresh, ratios, params), "built")
         violations = store.constraint_violations(built)
         store.quarantined_rows(built, violations).write.mode("overwrite") \
             .parquet(f"{work}/quarantine/batch_id={batch_id}")
@@ -123,6 +147,7 @@ def incremental_refresh(spark: SparkSession, source: str, work: str, table: Vers
         if current is None:
             current = spark.createDataFrame([], VALUATIONS)
         table.publish(store.keyed_upsert(current, updates))
+        batch.unpersist()
 
     query = (read_tick_stream(spark, source, files_per_batch).writeStream
              .foreachBatch(handle)
