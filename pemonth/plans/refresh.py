@@ -52,8 +52,11 @@ class RunInputs:
             self.ratio_history, self.ratio_fallback, self.responses.where(F.col("fetched_at") <= cut))
 
 
-def ratios_for_run(inputs: RunInputs, params: RunParams) -> DataFrame:
-    history = ratios.ratio_history_load(inputs.ratio_history, inputs.ratio_fallback)
+def ratios_for_run(inputs: RunInputs, params: RunParams, history: DataFrame | None = None) -> DataFrame:
+    """History with the run's live ratios laid over it (``history`` may be
+    given when several runs share one history)."""
+    if history is None:
+        history = ratios.ratio_history_load(inputs.ratio_history, inputs.ratio_fallback)
     live = snapshots.live_ratio_snapshot(inputs.responses, inputs.listings, params)
     return valuation.overlay_live(history, live)
 
@@ -72,10 +75,10 @@ def bars_for_run(inputs: RunInputs, params: RunParams, prices: str = "prints",
 
 
 def build_rows(inputs: RunInputs, params: RunParams, prices: str = "prints",
-               bounded_below: bool = True) -> DataFrame:
+               bounded_below: bool = True, history: DataFrame | None = None) -> DataFrame:
     """The valuation rows the run writes (eleven columns)."""
     b = bars_for_run(inputs, params, prices, bounded_below)
-    return valuation.valuation_table(b, ratios_for_run(inputs, params), params)
+    return valuation.valuation_table(b, ratios_for_run(inputs, params, history), params)
 
 
 def records_export(built: DataFrame, path: str, batch_size: int = 500) -> DataFrame:
@@ -106,7 +109,7 @@ class RunResult:
 
 def write_validated(spark: SparkSession, built: DataFrame, target: VersionedTable, initial: DataFrame | None,
                     run_dir: str, keep_known_ratio: bool = False, replace: bool = False,
-                    export: bool = True) -> RunResult:
+                    export: bool = True, report: bool = True) -> RunResult:
     """Check, quarantine, convert and merge built rows; publish the next version."""
     built = materialize(built, "built")
     violations = store.constraint_violations(built)
@@ -122,20 +125,22 @@ def write_validated(spark: SparkSession, built: DataFrame, target: VersionedTabl
             current = spark.createDataFrame([], VALUATIONS)
         merged = store.keyed_upsert(current, updates, keep_known_ratio=keep_known_ratio)
     target.publish(merged)
-    report = analytics.refresh_report(built)
-    report.write.mode("overwrite").parquet(f"{run_dir}/report")
+    figures = None
+    if report:
+        analytics.refresh_report(built).write.mode("overwrite").parquet(f"{run_dir}/report")
+        figures = spark.read.parquet(f"{run_dir}/report")
     records = records_export(built, f"{run_dir}/records") if export else None
-    return RunResult(target.read(), spark.read.parquet(f"{run_dir}/quarantine"),
-                     spark.read.parquet(f"{run_dir}/report"), records, run_dir)
+    return RunResult(target.read(), spark.read.parquet(f"{run_dir}/quarantine"), figures, records, run_dir)
 
 
 def monthly_refresh(spark: SparkSession, inputs: RunInputs, target: VersionedTable,
                     params: RunParams, initial: DataFrame | None = None, prices: str = "prints",
-                    keep_known_ratio: bool = False, export: bool = True) -> RunResult:
+                    keep_known_ratio: bool = False, export: bool = True, report: bool = True,
+                    history: DataFrame | None = None) -> RunResult:
     """One monthly run into ``target``; ``initial`` seeds an empty target."""
     run_dir = new_location(spark, "run")
-    built = build_rows(inputs, params, prices)
-    return write_validated(spark, built, target, initial, run_dir, keep_known_ratio, export=export)
+    built = build_rows(inputs, params, prices, history=history)
+    return write_validated(spark, built, target, initial, run_dir, keep_known_ratio, export=export, report=report)
 
 
 def full_history_rebuild(spark: SparkSession, inputs: RunInputs, target: VersionedTable,
@@ -153,10 +158,13 @@ def replay_months(spark: SparkSession, inputs: RunInputs, target: VersionedTable
     each run seeing only data landed by its run time."""
     import datetime as dt
 
+    # The ratio files are seen whole by every run, so their history is shared.
+    history = materialize(ratios.ratio_history_load(inputs.ratio_history, inputs.ratio_fallback), "history")
     for d in run_dates:
         ts = dt.datetime(d.year, d.month, d.day, 6, 0, tzinfo=dt.timezone.utc)
         p = params.with_as_of(d, ts)
-        monthly_refresh(spark, inputs.seen_at(ts), target, p, initial=initial, export=False)
+        monthly_refresh(spark, inputs.seen_at(ts), target, p, initial=initial, export=False, report=False,
+                        history=history)
     return target.read()
 
 

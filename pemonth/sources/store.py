@@ -29,6 +29,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._head: tuple[int, str] | None = None
 
     @property
     def _commits(self) -> str:
@@ -42,14 +43,19 @@ class VersionedTable:
                 return None
             raise
 
-    def latest(self) -> tuple[int, str] | None:
+    def latest(self, refresh: bool = False) -> tuple[int, str] | None:
+        """Newest committed (version, folder). The answer is remembered; a
+        writer that publishes through this object keeps it current."""
+        if self._head is not None and not refresh:
+            return self._head
         log = self._log()
         if log is None:
             return None
         row = log.agg(F.max_by(F.struct("version", "folder"), "version").alias("v")).first()
         if row is None or row.v is None:
             return None
-        return int(row.v.version), row.v.folder
+        self._head = (int(row.v.version), row.v.folder)
+        return self._head
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -65,7 +71,7 @@ class VersionedTable:
 
     def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns the version."""
-        head = self.latest()
+        head = self.latest(refresh=True)
         version = 1 if head is None else head[0] + 1
         folder = f"v{version:08d}"
         writer = df.write.mode("overwrite")
@@ -76,4 +82,5 @@ class VersionedTable:
             [(version, folder, None, dt.datetime.now(dt.timezone.utc))], _COMMIT
         )
         commit.coalesce(1).write.mode("append").json(self._commits)
+        self._head = (version, folder)
         return version
