@@ -100,12 +100,15 @@ def snapshot_ratio_extract(responses: DataFrame, listings: DataFrame) -> DataFra
     first matching entry that has an accepted ratio field ('nse_live'), or NULL
     and 'unavailable' when none has one or that value is unreadable."""
     entries = snapshot_entries(usable_responses(responses)).where(F.col("name").isNotNull())
+    # Each entry's accepted field is read as a number before the reduction, so
+    # the per-reply step is a hash aggregate over (double, int) buffers; an
+    # unreadable value stays NULL and still ends the scan by its position.
     decided = F.when(F.col("ratio_field").isNotNull(), F.col("pos"))
     per_name = entries.groupBy("resp_id", "fetched_at", "name").agg(
-        F.min_by(F.col("ratio_field"), decided).alias("ratio_field"),
+        F.min_by(_ratio_value(F.col("ratio_field")), decided).alias("value"),
     )
     symbols = listings.select(F.col("symbol").alias("name"), "ticker")
-    value = _ratio_value(F.col("ratio_field"))
+    value = F.col("value")
     return per_name.join(symbols, "name").select(
         "resp_id", "fetched_at", "ticker",
         value.alias("pe_ratio"),
