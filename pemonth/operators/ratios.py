@@ -140,6 +140,24 @@ def ratio_restatements(history: DataFrame) -> DataFrame:
     )
 
 
+def ratio_source_drift(history: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Months where a ticker has both a published ratio (the kept line of its
+    clean rows, whether or not the file is used) and a fallback ratio, with the
+    published value's deviation from the curated one in percent."""
+    published = (
+        clean_ratios(history).groupBy("ticker", "date")
+        .agg(F.max_by(F.struct("pe_ratio", "pe_source"), "line_no").alias("p"))
+        .select("ticker", "date", F.col("p.pe_ratio").alias("published_ratio"),
+                F.col("p.pe_source").alias("published_source"))
+    )
+    curated = clean_fallback(fallback).select("ticker", "date", F.col("pe_ratio").alias("fallback_ratio"))
+    pub, cur = F.col("published_ratio"), F.col("fallback_ratio")
+    return published.join(curated, ["ticker", "date"]).select(
+        "ticker", "date", "published_ratio", "published_source", "fallback_ratio",
+        F.when(cur != 0, F.round((pub - cur) / cur * F.lit(100.0), 2)).alias("drift_pct"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the landed tables that state the same results.
 
@@ -223,3 +241,25 @@ SELECT ticker, date, count(*) AS versions, arg_min(pe_ratio, line_no) AS first_r
        arg_max(pe_ratio, line_no) AS kept_ratio, arg_max(pe_source, line_no) AS kept_source
 FROM c GROUP BY ticker, date HAVING count(*) > 1
 """
+
+RATIO_SOURCE_DRIFT_SQL = r"""
+WITH c AS (
+  SELECT ticker, line_no, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date,
+         CAST(trim(pe_ratio) AS DOUBLE) AS pe_ratio, NULLIF(pe_source, '') AS pe_source
+  FROM ratio_history
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+    AND regexp_full_match(pe_ratio, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+), p AS (
+  SELECT ticker, date, arg_max(pe_ratio, line_no) AS published_ratio, arg_max(pe_source, line_no) AS published_source
+  FROM c GROUP BY 1, 2
+), fb AS (
+  SELECT ticker, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, max(pe_ratio) AS fallback_ratio
+  FROM ratio_fallback
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+    AND NOT isnan(pe_ratio)
+  GROUP BY 1, 2
+)
+SELECT p.ticker, p.date, p.published_ratio, p.published_source, fb.fallback_ratio,
+       CASE WHEN fb.fallback_ratio <> 0 THEN round((p.published_ratio - fb.fallback_ratio) / fb.fallback_ratio * 100, 2) END AS drift_pct
+FROM p JOIN fb ON fb.ticker = p.ticker AND fb.date = p.date
+"""

@@ -178,6 +178,20 @@ __all__ = [
 ]
 
 
+def live_capture_rate(responses: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per listed ticker and UTC month in which usable replies mentioned it: how
+    many usable replies were fetched that month, how many mentioned the ticker
+    and how many of those gave it a value. Watches the service's coverage."""
+    usable = usable_responses(responses).withColumn("date", utc_month("fetched_at"))
+    per_month = usable.groupBy("date").agg(F.count(F.lit(1)).alias("replies"))
+    rows = snapshot_ratio_extract(responses, listings).withColumn("date", utc_month("fetched_at"))
+    per_ticker = rows.groupBy("ticker", "date").agg(
+        F.count_distinct("resp_id").alias("mentioned"),
+        F.count_distinct(F.when(F.col("pe_source") == LIVE_SOURCE, F.col("resp_id"))).alias("valued"),
+    )
+    return per_ticker.join(per_month, "date").select("ticker", "date", "replies", "mentioned", "valued")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement over the landed replies that states the same result.
 
@@ -266,3 +280,17 @@ SELECT c.resp_id, c.fetched_at, c.usable, c.reason,
        coalesce(p.matched, 0) AS matched, coalesce(p.valued, 0) AS valued
 FROM classified c LEFT JOIN per_reply p ON p.resp_id = c.resp_id
 """
+
+LIVE_CAPTURE_RATE_SQL = "WITH" + _EXTRACT + r""",
+per_month AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', fetched_at)) AS DATE) AS date, count(*) AS replies
+  FROM responses
+  WHERE status < 400 AND (contains(content_type, 'json') OR contains(content_type, 'javascript'))
+  GROUP BY 1
+), per_ticker AS (
+  SELECT ticker, CAST(date_trunc('month', timezone('UTC', fetched_at)) AS DATE) AS date,
+         count(DISTINCT resp_id) AS mentioned, count(DISTINCT resp_id) FILTER (WHERE pe_source = 'nse_live') AS valued
+  FROM extracted GROUP BY 1, 2
+)
+SELECT t.ticker, t.date, m.replies, t.mentioned, t.valued FROM per_ticker t JOIN per_month m ON m.date = t.date
+"""

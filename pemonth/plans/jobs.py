@@ -102,6 +102,10 @@ def ratio_restatements(spark: SparkSession, root: str) -> DataFrame:
     return ratios.ratio_restatements(Landed(spark, root).ratio_history)
 
 
+def ratio_source_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    return ratios.ratio_source_drift(t.ratio_history, t.ratio_fallback)
+
 # ------------------------------------------------------------------ live ratios
 
 def usable_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +143,10 @@ def live_overrides(spark: SparkSession, root: str) -> DataFrame:
     return valuation.live_overrides(history, live)
 
 
+def live_capture_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    return snapshots.live_capture_rate(t.responses, t.listings)
+
 # ------------------------------------------------------------------ build stage
 
 def valuation_table(spark: SparkSession, root: str) -> DataFrame:

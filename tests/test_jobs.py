@@ -127,3 +127,45 @@ def test_full_rebuild_replaces_the_table(spark, root):
     old_only = Landed(spark, root).valuations.join(out, ["ticker", "date"], "left_anti")
     assert old_only.count() >= 0
     assert out.where(F.col("updated_at") != F.lit("2026-06-20T06:00:00Z").cast("timestamp")).count() == 0
+
+
+def test_sketched_percentile_stays_within_one_point(spark):
+    table = Landed(spark, data_dir("sf0.01")).valuations
+    from pemonth.operators import analytics
+
+    exact = analytics.ratio_percentile(table).select("ticker", "date", F.col("pe_percentile").alias("e"))
+    approx = analytics.approx_ratio_percentile(table).select("ticker", "date", F.col("pe_percentile").alias("a"))
+    worst = exact.join(approx, ["ticker", "date"]).agg(F.max(F.abs(F.col("e") - F.col("a")))).first()[0]
+    assert worst <= 1.0
+
+
+def test_empty_price_window_fails_and_leaves_the_table(spark, root):
+    import datetime as dt
+
+    inputs = refresh.RunInputs.landed(spark, root)
+    target = refresh.store_for(spark, "valuations")
+    initial = Landed(spark, root).valuations
+    refresh.monthly_refresh(spark, inputs, target, RunParams(), initial=initial, export=False)
+    before = target.latest(refresh=True)
+    early = RunParams(dt.date(1900, 1, 31), dt.datetime(1900, 1, 31, 6, tzinfo=dt.timezone.utc), 20)
+    with pytest.raises(bar_ops.EmptyPriceWindow):
+        refresh.monthly_refresh(spark, inputs, target, early, initial=initial, export=False)
+    assert target.latest(refresh=True) == before
+
+
+def test_quarantine_and_change_set_agree_with_the_upsert(spark, root):
+    from pemonth.operators import store
+
+    inputs = refresh.RunInputs.landed(spark, data_dir("odd"))
+    built = refresh.build_rows(inputs, RunParams())
+    violations = store.constraint_violations(built)
+    passing = store.passing_rows(built, violations)
+    bad = store.quarantined_rows(built, violations)
+    assert passing.count() + bad.count() == built.count()
+    updates = store.conform_to_table(passing)
+    stored = Landed(spark, data_dir("odd")).valuations
+    changes = {r.action: r.n for r in store.change_set(stored, updates).groupBy("action")
+               .agg(F.count(F.lit(1)).alias("n")).collect()}
+    merged = store.keyed_upsert(stored, updates)
+    assert changes.get("insert", 0) + changes.get("keep", 0) + changes.get("update", 0) \
+        + changes.get("unchanged", 0) == merged.select("ticker", "date").distinct().count()

@@ -50,6 +50,8 @@ CASES = {
     "records_export": (jobs.records_export, valuation.RECORDS_EXPORT_SQL),
     "streaming_monthly_bars": (jobs.streaming_monthly_bars, bars.MONTHLY_BARS_SQL),
     "streaming_live_ratio": (jobs.streaming_live_ratio, snapshots.MONTHLY_LIVE_RATIOS_SQL),
+    "ratio_source_drift": (jobs.ratio_source_drift, ratios.RATIO_SOURCE_DRIFT_SQL),
+    "live_capture_rate": (jobs.live_capture_rate, snapshots.LIVE_CAPTURE_RATE_SQL),
 }
 
 # latest_snapshot picks one of several rows sharing a key's newest date, and
