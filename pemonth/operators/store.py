@@ -97,7 +97,11 @@ def keyed_upsert(stored: DataFrame, updates: DataFrame, keep_known_ratio: bool =
     the stored maximum. With ``keep_known_ratio`` a NULL update ratio keeps the
     stored ratio and source, and EPS is recomputed from the update's close.
     Applying the same updates twice gives the same table as once."""
-    old = stored.select(*KEY, "id", F.col("pe_ratio").alias("_old_pe"), F.col("pe_source").alias("_old_src"))
+    # One stored row per key answers for it (the lowest id if a key repeats),
+    # so an updated key always comes out as a single row.
+    first = F.min_by(F.struct("id", "pe_ratio", "pe_source"), "id")
+    old = stored.groupBy(*KEY).agg(first.alias("_o")).select(
+        *KEY, F.col("_o.id").alias("id"), F.col("_o.pe_ratio").alias("_old_pe"), F.col("_o.pe_source").alias("_old_src"))
     merged = updates.join(old, KEY, "left")
     if keep_known_ratio:
         keep = F.col("pe_ratio").isNull() & F.col("_old_pe").isNotNull()
