@@ -123,7 +123,9 @@ def keyed_upsert(stored: DataFrame, updates: DataFrame, keep_known_ratio: bool =
 def change_set(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """What an upsert would do to each key: insert, keep, unchanged or update,
     with the compared columns that change, in table order."""
-    a = stored.select(*KEY, *[F.col(c).alias(f"s_{c}") for c in COMPARED], F.lit(True).alias("_s"))
+    first = F.min_by(F.struct(*COMPARED), "id")
+    one = stored.groupBy(*KEY).agg(first.alias("_o")).select(*KEY, "_o.*")
+    a = one.select(*KEY, *[F.col(c).alias(f"s_{c}") for c in COMPARED], F.lit(True).alias("_s"))
     b = updates.select(*KEY, *[F.col(c).alias(f"u_{c}") for c in COMPARED], F.lit(True).alias("_u"))
     j = a.join(b, KEY, "full")
     diffs = F.array(*[F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"u_{c}")), F.lit(c)) for c in COMPARED])
