@@ -29,9 +29,12 @@ def change_pct_double(now, before):
     return F.when(before != 0, F.round((now - before) / before * F.lit(100.0), 2))
 
 
-def yoy_change(table: DataFrame) -> DataFrame:
+def yoy_change(table: DataFrame, tickers: list[str] | None = None) -> DataFrame:
     """Each stored row against the same ticker's row exactly one calendar year
-    earlier (a date match, so a missing month is never bridged)."""
+    earlier (a date match, so a missing month is never bridged). ``tickers``
+    restricts the answer; the filter reaches both sides of the self-join."""
+    if tickers is not None:
+        table = table.where(F.col("ticker").isin(list(tickers)))
     a = table.select("ticker", "date", F.col("close").alias("price"), F.col("pe_ratio").alias("pe_current"),
                      F.add_months("date", -12).alias("_prev"))
     b = table.select("ticker", F.col("date").alias("_prev"), F.col("pe_ratio").alias("pe_1y_ago"))
@@ -41,6 +44,14 @@ def yoy_change(table: DataFrame) -> DataFrame:
     )
 
 
+def register_views(table: DataFrame, prefix: str = "valuations") -> None:
+    """Temp views for SQL users: ``<prefix>`` itself, ``<prefix>_latest`` (the
+    newest row per ticker) and ``<prefix>_yoy`` (year-over-year change)."""
+    table.createOrReplaceTempView(prefix)
+    latest_snapshot(table).createOrReplaceTempView(f"{prefix}_latest")
+    yoy_change(table).createOrReplaceTempView(f"{prefix}_yoy")
+
+
 def newest_rows(df: DataFrame, n: int) -> DataFrame:
     """Per ticker, the n rows with the greatest dates. Spark plans this as a
     per-partition group limit before the exchange, so only n rows per ticker

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pemonth.functions import is_blank, is_iso_date, is_plain_decimal, parse_iso_date, parse_plain_decimal
+from pemonth.operators.rows import keep_last
 
 FALLBACK_SOURCE = "nse_official_seed"
 
@@ -96,12 +97,8 @@ def ratio_history_load(history: DataFrame, fallback: DataFrame) -> DataFrame:
     """Per ticker, its cleaned published history if usable, else its fallback.
     One row per (ticker, date); in a used file the largest line_no wins."""
     used = file_verdicts(history).where("use_file").select("ticker")
-    primary = (
-        clean_ratios(history).join(used, "ticker", "left_semi")
-        .groupBy("ticker", "date")
-        .agg(F.max_by(F.struct("pe_ratio", "pe_source"), "line_no").alias("r"))
-        .select("ticker", "date", "r.pe_ratio", "r.pe_source")
-    )
+    primary = keep_last(clean_ratios(history).join(used, "ticker", "left_semi"), ["ticker", "date"], ["line_no"]) \
+        .select("ticker", "date", "pe_ratio", "pe_source")
     secondary = clean_fallback(fallback).join(used, "ticker", "left_anti")
     return primary.unionByName(secondary.select("ticker", "date", "pe_ratio", "pe_source"))
 

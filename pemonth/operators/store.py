@@ -81,6 +81,22 @@ def conform_to_table(built: DataFrame, keep_raw_close: bool = False) -> DataFram
     )
 
 
+def sanitize_nulls(df: DataFrame) -> DataFrame:
+    """NaN becomes NULL in every floating column; ``volume`` becomes a whole
+    number, 0 when missing or not numeric, with fractions cut off."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name == "volume":
+            as_double = nan_to_null(c.try_cast("double"))
+            cols.append(F.coalesce(as_double.try_cast("long"), F.lit(0).cast("long")).alias(f.name))
+        elif f.dataType.typeName() in ("double", "float"):
+            cols.append(nan_to_null(c).alias(f.name))
+        else:
+            cols.append(c)
+    return df.select(*cols)
+
+
 def assign_new_ids(rows: DataFrame, floor) -> DataFrame:
     """Ids for keys that have none: unique and above ``floor`` (a Column or int).
     ``monotonically_increasing_id`` is unique across partitions with no shuffle

@@ -43,16 +43,27 @@ def attach_ratio(bars: DataFrame, ratios: DataFrame) -> DataFrame:
     return bars.join(ratios, ["ticker", "date"], "left")
 
 
+def implied_eps(df: DataFrame) -> DataFrame:
+    """Adds ``eps_ttm``: close / pe_ratio from the unrounded doubles, half even
+    to 4 places, only where the ratio is positive."""
+    return df.withColumn("eps_ttm", eps_from_doubles("close", "pe_ratio"))
+
+
+def stamp_provenance(df: DataFrame, params: RunParams) -> DataFrame:
+    """A missing source becomes 'unavailable', every row gets the run's UTC
+    timestamp, and the columns take the order the run writes."""
+    return df.withColumn("pe_source", F.coalesce("pe_source", F.lit(UNAVAILABLE))) \
+        .withColumn("updated_at", utc_instant(params.run_ts)).select(*BUILT_COLUMNS)
+
+
 def valuation_table(bars: DataFrame, ratios: DataFrame, params: RunParams) -> DataFrame:
     """Monthly bars with ratio, implied EPS, provenance and the run timestamp,
-    in the eleven-column order the run writes."""
-    joined = attach_ratio(bars, ratios)
-    return joined.select(
-        "date", "ticker", "open", "high", "low", "close", "volume", "pe_ratio",
-        eps_from_doubles("close", "pe_ratio").alias("eps_ttm"),
-        F.coalesce("pe_source", F.lit(UNAVAILABLE)).alias("pe_source"),
-        utc_instant(params.run_ts).alias("updated_at"),
-    ).select(*BUILT_COLUMNS)
+    as one lazy plan: attach, derive, stamp."""
+    return (
+        attach_ratio(bars, ratios)
+        .transform(implied_eps)
+        .transform(lambda df: stamp_provenance(df, params))
+    )
 
 
 def unmatched_ratios(ratios: DataFrame, bars: DataFrame) -> DataFrame:

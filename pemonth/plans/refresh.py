@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pemonth.functions import nan_to_null, utc_instant
+from pemonth.functions import utc_instant
 from pemonth.operators import analytics, bars as bar_ops, ratios, snapshots, store, valuation
 from pemonth.params import RunParams
 from pemonth.schemas import EXPORT_RECORD, VALUATIONS
@@ -84,12 +84,9 @@ def build_rows(inputs: RunInputs, params: RunParams, prices: str = "prints",
 def records_export(built: DataFrame, path: str, batch_size: int = 500) -> DataFrame:
     """Write built rows as JSON Lines, at most ``batch_size`` records per file,
     every key present and NULLs explicit; returns the records read back."""
-    rec = built.select(
-        F.date_format("date", "yyyy-MM-dd").alias("date"), "ticker",
-        *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")],
-        F.coalesce(F.col("volume").cast("long"), F.lit(0).cast("long")).alias("volume"),
-        nan_to_null("pe_ratio").alias("pe_ratio"), nan_to_null("eps_ttm").alias("eps_ttm"),
-        "pe_source",
+    rec = store.sanitize_nulls(built).select(
+        F.date_format("date", "yyyy-MM-dd").alias("date"), "ticker", "open", "high", "low", "close", "volume",
+        "pe_ratio", "eps_ttm", "pe_source",
         F.date_format(F.convert_timezone(None, F.lit("UTC"), "updated_at"),
                       "yyyy-MM-dd'T'HH:mm:ss'+00:00'").alias("updated_at"),
     )
