@@ -2,16 +2,18 @@
 
 Plan shape for the print rollup, the hot path at scale:
 
-    scan(ticks, pushed window filter) -> exchange(ticker, seq) -> pick counted copy
+    scan(ticks, pushed window filter) -> partial copy choice(ticker, seq)
+      -> exchange(ticker, seq) -> final copy choice
       -> partial agg(ticker, month) -> exchange(ticker, month) -> final agg
 
-The first exchange spreads even a very hot ticker, because ``seq`` is part of
-its key; the copy choice runs after that exchange on one local sort, with no
-sort of the raw prints before it. The month rollup is a hash aggregate with a
-map-side partial step (its open/close order is one packed decimal key, which a
-hash aggregation buffer can hold), so each task sends at most one partial row
-per (ticker, month) it saw, and a ticker holding a third of all prints still
-ends in small final groups.
+Both reductions run partly before their exchange, so a hot key never reaches
+one task whole. The first exchange spreads even a very hot ticker, because
+``seq`` is part of its key, and a print re-delivered very many times collapses
+to one row per map task before it is shuffled. The month rollup is a hash
+aggregate (its open/close order is one packed decimal key, which a hash
+aggregation buffer can hold), so each task sends at most one partial row per
+(ticker, month) it saw, and a ticker holding a third of all prints still ends
+in small final groups.
 """
 
 from __future__ import annotations
@@ -35,10 +37,11 @@ def _valid_price(c: str = "price"):
 def counted_prints(ticks: DataFrame) -> DataFrame:
     """One row per (ticker, seq): the copy with the latest landed_at, then the
     larger price, then the larger volume (NULLs lowest). Copies repeat a print,
-    so this is a keyed reduction, not a sort."""
+    so this is a keyed reduction with a map-side partial step: however many
+    copies a print has, each task ships at most one of them."""
     best = F.max(F.struct("landed_at", "price", "volume", "ts")).alias("c")
     return (
-        ticks.repartition("ticker", "seq").groupBy("ticker", "seq").agg(best)
+        ticks.groupBy("ticker", "seq").agg(best)
         .select("ticker", "seq", "c.ts", "c.price", "c.volume", "c.landed_at")
     )
 
@@ -111,24 +114,42 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def tick_quarantine(ticks: DataFrame, listings: DataFrame, params: RunParams) -> DataFrame:
-    """Every print the price stage does not count, with the first reason that
-    applies: repeat, bad_price, unlisted, outside_window."""
+def _repeat_flag(ticks: DataFrame) -> tuple[DataFrame, object]:
+    """Marks every copy other than the counted one.
+
+    With a row identity (``_file``, ``_row`` from the scan) the counted copy of
+    each print is found by a keyed reduction with a map-side partial step and
+    joined back; adaptive execution splits a hot (ticker, seq) on the large
+    side of that join, so a print with a third of all copies is still spread
+    over many tasks. Frames without an identity rank copies with a window."""
+    if "_row" in ticks.columns and "_file" in ticks.columns:
+        order = F.struct("landed_at", "price", "volume", "_file", "_row")
+        winners = ticks.groupBy("ticker", "seq").agg(F.max(order).alias("_w"))
+        joined = ticks.join(winners, ["ticker", "seq"], "left")
+        same = (F.col("_file") == F.col("_w._file")) & (F.col("_row") == F.col("_w._row"))
+        return joined, ~same
     w = Window.partitionBy("ticker", "seq").orderBy(
         F.col("landed_at").desc_nulls_last(), F.col("price").desc_nulls_last(),
         F.col("volume").desc_nulls_last())
+    return ticks, F.row_number().over(w) > 1
+
+
+def tick_quarantine(ticks: DataFrame, listings: DataFrame, params: RunParams) -> DataFrame:
+    """Every print the price stage does not count, with the first reason that
+    applies: repeat, bad_price, unlisted, outside_window."""
+    flagged, repeat = _repeat_flag(ticks)
     listed = listings.select("ticker", F.lit(True).alias("_listed")).distinct()
     start = F.lit(params.window_start).cast("timestamp_ntz")
     end = F.lit(params.as_of).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
     reason = (
-        F.when(F.row_number().over(w) > 1, "repeat")
+        F.when(repeat, "repeat")
         .when(~_valid_price(), "bad_price")
         .when(F.col("_listed").isNull(), "unlisted")
         .when((F.col("ts") < start) | (F.col("ts") >= end), "outside_window")
     )
     cols = ["ticker", "ts", "seq", "price", "volume", "landed_at"]
     return (
-        ticks.join(listed, "ticker", "left")
+        flagged.join(listed, "ticker", "left")
         .select(*cols, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

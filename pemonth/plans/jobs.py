@@ -19,7 +19,7 @@ from pemonth.operators import analytics, bars as bar_ops, ratios, snapshots, sto
 from pemonth.params import RunParams
 from pemonth.plans import refresh
 from pemonth.session import materialize, new_location
-from pemonth.sources.landed import Landed
+from pemonth.sources.landed import Landed, read_landed
 
 # The previous run of the monthly job: prints landed since then are "touched".
 TOUCH_CUTOFF = dt.datetime(2026, 6, 1, 6, 0, tzinfo=dt.timezone.utc)
@@ -52,8 +52,9 @@ def normalize_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
+    ticks = read_landed(spark, root, "ticks", with_row_identity=True)
     path = new_location(spark, "tick-quarantine")
-    bar_ops.tick_quarantine(t.ticks, t.listings, _p(spark)).write.parquet(path)
+    bar_ops.tick_quarantine(ticks, t.listings, _p(spark)).write.parquet(path)
     return spark.read.parquet(path)
 
 

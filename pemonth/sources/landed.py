@@ -8,6 +8,7 @@ the scan (column pruning) and keeps filters pushed down to the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pemonth.schemas import LANDED
 
@@ -16,9 +17,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table, read with its fixed schema."""
-    return spark.read.schema(LANDED[name]).parquet(table_path(root, name))
+def read_landed(spark: SparkSession, root: str, name: str, with_row_identity: bool = False) -> DataFrame:
+    """One landed table, read with its fixed schema. ``with_row_identity`` adds
+    ``_file`` and ``_row`` (the file and row position of each row), which tell
+    identical rows apart without any extra pass over the data."""
+    df = spark.read.schema(LANDED[name]).parquet(table_path(root, name))
+    if with_row_identity:
+        df = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return df
 
 
 class Landed:

@@ -261,3 +261,19 @@ def test_upsert_replaces_nulls_keeps_ids_and_repeats_cleanly(spark):
     assert sorted(map(key, twice.collect())) == sorted(map(key, once.collect()))
     kept = {r.date.month: r for r in store.keyed_upsert(old, up, keep_known_ratio=True).collect()}
     assert kept[3].pe_ratio == Decimal("21.50") and kept[3].pe_source == "s" and kept[3].eps_ttm == Decimal("4.6512")
+
+
+def test_a_print_with_thousands_of_copies(spark, tmp_path):
+    from pemonth.sources.landed import read_landed
+
+    base = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [("^AX50", dt.datetime(2024, 3, 4, 10), 7, 10.0, 1, base + dt.timedelta(seconds=i % 500)) for i in range(3000)]
+    rows += [("^AX50", dt.datetime(2024, 3, 4, 10), 7, 12.0, None, base + dt.timedelta(seconds=499))]
+    rows += [("^AX50", dt.datetime(2024, 3, 5, 10), 8, 11.0, 2, base)]
+    spark.createDataFrame(rows, TICKS).repartition(7).write.parquet(str(tmp_path / "ticks.parquet"))
+    ticks = read_landed(spark, str(tmp_path), "ticks", with_row_identity=True)
+    got = bars.monthly_bars(ticks.drop("_file", "_row")).collect()
+    assert [(r.open, r.high, r.low, r.close, r.volume) for r in got] == [(12.0, 12.0, 11.0, 11.0, 2)]
+    q = bars.tick_quarantine(ticks, listings(spark), PARAMS)
+    assert q.where("reason = 'repeat'").count() == 3000
+    assert q.where("seq = 8").count() == 0
