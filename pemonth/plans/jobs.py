@@ -36,21 +36,29 @@ def _order(df: DataFrame, *cols) -> DataFrame:
 # ------------------------------------------------------------------ prices
 
 def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly open, high, low, close and volume per ticker from every print (repeats counted once,
+    unusable prices ignored)."""
     return bar_ops.monthly_bars(Landed(spark, root).ticks)
 
 
 def price_history_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bars of listed tickers from prints in the trailing window ending at as_of; fails when
+    the window holds no usable print."""
     t = Landed(spark, root)
     b = materialize(bar_ops.price_history_scan(t.ticks, t.listings, _p(spark)), "bars")
     return bar_ops.require_rows(b, "print")
 
 
 def normalize_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Clean vendor monthly bars: month in the exchange's zone, NaN as NULL, whole volume, one bar
+    per month."""
     t = Landed(spark, root)
     return bar_ops.normalize_bars(t.vendor_bars, t.listings)
 
 
 def tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every print the price stage does not count, with its reason (repeat, bad_price, unlisted,
+    outside_window), written apart."""
     t = Landed(spark, root)
     ticks = read_landed(spark, root, "ticks", with_row_identity=True)
     path = new_location(spark, "tick-quarantine")
@@ -59,6 +67,7 @@ def tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_bar_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every vendor bar normalization does not take, with its reason (unlisted, superseded), written apart."""
     t = Landed(spark, root)
     path = new_location(spark, "vendor-quarantine")
     bar_ops.vendor_bar_quarantine(t.vendor_bars, t.listings).write.parquet(path)
@@ -66,11 +75,15 @@ def vendor_bar_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bars rolled up from prints against the vendor's bars, month by month, with the close
+    difference in percent."""
     t = Landed(spark, root)
-    return analytics.bar_reconciliation(bar_ops.monthly_bars(t.ticks), bar_ops.normalize_bars(t.vendor_bars, t.listings))
+    vendor = bar_ops.normalize_bars(t.vendor_bars, t.listings)
+    return analytics.bar_reconciliation(bar_ops.monthly_bars(t.ticks), vendor)
 
 
 def touched_months(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker-months that received prints since the previous run, late corrections to old months flagged."""
     cutoff = TOUCH_CUTOFF
     month = dt.date(cutoff.year, cutoff.month, 1)
     return analytics.touched_months(Landed(spark, root).ticks, utc_instant(cutoff)).withColumn(
@@ -80,64 +93,77 @@ def touched_months(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ ratios
 
 def clean_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Published ratio lines whose date and ratio both parse; dates as written, repeats kept."""
     return ratios.clean_ratios(Landed(spark, root).ratio_history)
 
 
 def ratio_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, its cleaned published history when the file is usable, else its fallback history."""
     t = Landed(spark, root)
     return ratios.ratio_history_load(t.ratio_history, t.ratio_fallback)
 
 
 def ratio_source_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, which history the run uses (primary, fallback, none), why, and the counts behind it."""
     t = Landed(spark, root)
     return ratios.ratio_source_verdict(t.ratio_history, t.ratio_fallback, t.listings)
 
 
 def ratio_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Published lines the history stage drops, with their reason, written apart."""
     path = new_location(spark, "ratio-quarantine")
     ratios.ratio_quarantine(Landed(spark, root).ratio_history).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def ratio_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Published months that occur more than once, with the first and the kept value."""
     return ratios.ratio_restatements(Landed(spark, root).ratio_history)
 
 
 def ratio_source_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Months with both a published and a fallback ratio, and how far the published one drifts in percent."""
     t = Landed(spark, root)
     return ratios.ratio_source_drift(t.ratio_history, t.ratio_fallback)
 
 # ------------------------------------------------------------------ live ratios
 
 def usable_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot replies with no HTTP error and a JSON or script content type."""
     return snapshots.usable_responses(Landed(spark, root).responses)
 
 
 def snapshot_ratio_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Per usable reply and listed instrument it mentions, the first usable ratio under the field aliases."""
     t = Landed(spark, root)
     return snapshots.snapshot_ratio_extract(t.responses, t.listings)
 
 
 def live_ratio_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's live ratio from the newest reply fetched in the as_of month up to the run time."""
     t = Landed(spark, root)
     return snapshots.live_ratio_snapshot(t.responses, t.listings, _p(spark))
 
 
 def monthly_live_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """The live ratio series: per ticker and UTC month, the newest reply's ratio."""
     t = Landed(spark, root)
     return snapshots.monthly_live_ratios(t.responses, t.listings)
 
 
 def response_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every reply classified: usable, reason, entries, instruments matched and valued."""
     t = Landed(spark, root)
     return snapshots.response_audit(t.responses, t.listings)
 
 
 def overlay_live(spark: SparkSession, root: str) -> DataFrame:
+    """The run's ratio history with the live current-month ratios laid over it."""
     return refresh.ratios_for_run(refresh.RunInputs.landed(spark, root), _p(spark))
 
 
 def live_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Where the live ratio replaced or added the current month, with the value it displaced."""
     t = Landed(spark, root)
     history = ratios.ratio_history_load(t.ratio_history, t.ratio_fallback)
     live = snapshots.live_ratio_snapshot(t.responses, t.listings, _p(spark))
@@ -145,21 +171,25 @@ def live_overrides(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_capture_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and UTC month: usable replies fetched, replies that mentioned it, replies that valued it."""
     t = Landed(spark, root)
     return snapshots.live_capture_rate(t.responses, t.listings)
 
 # ------------------------------------------------------------------ build stage
 
 def valuation_table(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship: the run's monthly rows with ratio, implied EPS, provenance and run timestamp."""
     return refresh.build_rows(refresh.RunInputs.landed(spark, root), _p(spark))
 
 
 def run_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's five newest built rows, oldest first."""
     built = valuation_table(spark, root)
     return _order(analytics.newest_rows(built, 5), "ticker", "date")
 
 
 def unmatched_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Ratio rows that attach to no bar (mid_month or no_bar), so they never reach the table."""
     inputs = refresh.RunInputs.landed(spark, root)
     params = _p(spark)
     bars = refresh.bars_for_run(inputs, params)
@@ -167,20 +197,25 @@ def unmatched_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_valuation_yoy(spark: SparkSession, root: str) -> DataFrame:
+    """Bars from all prints with their history ratio, implied EPS and the change against a year earlier."""
     t = Landed(spark, root)
     history = ratios.ratio_history_load(t.ratio_history, t.ratio_fallback)
     return valuation.monthly_valuation_yoy(bar_ops.monthly_bars(t.ticks), history)
 
 
 def refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """The run's figures per ticker: bars, ratio coverage, first and last month, missing months,
+    rows per source."""
     return analytics.refresh_report(valuation_table(spark, root))
 
 
 def records_export(spark: SparkSession, root: str) -> DataFrame:
+    """The built rows written as JSON Lines files of at most 500 records, read back."""
     return refresh.records_export(valuation_table(spark, root), new_location(spark, "records"))
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Built rows of the vendor-bar run that the stored table would refuse, one row per rule and column."""
     inputs = refresh.RunInputs.landed(spark, root)
     built = refresh.build_rows(inputs, _p(spark), prices="vendor")
     return store.constraint_violations(built)
@@ -193,6 +228,7 @@ def _landed_store(spark: SparkSession, root: str):
 
 
 def valuation_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the run's rows, quarantine what breaks constraints, upsert the rest into the stored table."""
     inputs = refresh.RunInputs.landed(spark, root)
     target = refresh.store_for(spark, "valuations")
     return refresh.monthly_refresh(spark, inputs, target, _p(spark), initial=_landed_store(spark, root),
@@ -200,6 +236,7 @@ def valuation_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_upsert_keep_known_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """The upsert, keeping a stored ratio (and recomputing EPS) where the update has none."""
     inputs = refresh.RunInputs.landed(spark, root)
     target = refresh.store_for(spark, "valuations")
     return refresh.monthly_refresh(spark, inputs, target, _p(spark), initial=_landed_store(spark, root),
@@ -207,12 +244,14 @@ def keyed_upsert_keep_known_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_valuation_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly run: build, validate, upsert, export records and write the run report."""
     inputs = refresh.RunInputs.landed(spark, root)
     target = refresh.store_for(spark, "valuations")
     return refresh.monthly_refresh(spark, inputs, target, _p(spark), initial=_landed_store(spark, root)).table
 
 
 def vendor_bar_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly run with prices from the vendor's monthly bars instead of prints."""
     inputs = refresh.RunInputs.landed(spark, root)
     target = refresh.store_for(spark, "valuations")
     return refresh.monthly_refresh(spark, inputs, target, _p(spark), initial=_landed_store(spark, root),
@@ -220,12 +259,14 @@ def vendor_bar_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the stored table from every landed print up to as_of and replace it whole."""
     inputs = refresh.RunInputs.landed(spark, root)
     target = refresh.store_for(spark, "valuations")
     return refresh.full_history_rebuild(spark, inputs, target, _p(spark)).table
 
 
 def upsert_change_set(spark: SparkSession, root: str) -> DataFrame:
+    """What the upsert would do to each key (insert, update, unchanged, keep) and which columns change."""
     inputs = refresh.RunInputs.landed(spark, root)
     built = materialize(refresh.build_rows(inputs, _p(spark)), "built")
     updates = store.conform_to_table(store.passing_rows(built, store.constraint_violations(built)))
@@ -233,6 +274,7 @@ def upsert_change_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_run_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the last twelve monthly runs in order, each seeing only data landed by its run time."""
     inputs = refresh.RunInputs.landed(spark, root)
     target = refresh.store_for(spark, "valuations")
     last = _p(spark).month
@@ -244,38 +286,47 @@ def monthly_run_replay(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ stored-table analytics
 
 def yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored month's ratio against the same month a year earlier, with the change in percent."""
     return _order(analytics.yoy_change(_landed_store(spark, root)), "ticker", F.col("date").desc())
 
 
 def recent_yoy(spark: SparkSession, root: str) -> DataFrame:
+    """The 24 newest rows of the year-over-year comparison per ticker."""
     return _order(analytics.recent_yoy(_landed_store(spark, root), 24), "ticker", F.col("date").desc())
 
 
 def yearly_ratio_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Average, lowest and highest ratio per ticker and calendar year."""
     return _order(analytics.yearly_ratio_stats(_landed_store(spark, root)), "ticker", F.col("year").desc())
 
 
 def ratio_percentile(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored month's ratio percentile against the ticker's whole history (0 to 100)."""
     return _order(analytics.ratio_percentile(_landed_store(spark, root)), "ticker", F.col("date").desc())
 
 
 def approx_ratio_percentile(spark: SparkSession, root: str) -> DataFrame:
+    """The same percentile from a per-ticker quantile sketch, within a stated error, for very long series."""
     return _order(analytics.approx_ratio_percentile(_landed_store(spark, root)), "ticker", F.col("date").desc())
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored row per ticker, all columns."""
     return analytics.latest_snapshot(_landed_store(spark, root))
 
 
 def last_n_months(spark: SparkSession, root: str) -> DataFrame:
+    """Close and ratio of each ticker's 12 newest stored months."""
     return _order(analytics.last_n_months(_landed_store(spark, root), 12), "ticker", F.col("date").desc())
 
 
 def missing_ratio_months(spark: SparkSession, root: str) -> DataFrame:
+    """Stored months with a price but no ratio, counted and listed per ticker."""
     return analytics.missing_ratio_months(_landed_store(spark, root))
 
 
 def series_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, first and last date of each ticker's bars, ratio history and stored rows."""
     t = Landed(spark, root)
     params = _p(spark)
     b = bar_ops.price_history_scan(t.ticks, t.listings, params)
@@ -284,30 +335,37 @@ def series_extent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ratio_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Stored months with a ratio, out of all stored months, per ticker."""
     return analytics.ratio_coverage(_landed_store(spark, root))
 
 
 def source_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows per provenance label per ticker, most frequent first."""
     return _order(analytics.source_counts(_landed_store(spark, root)), "ticker", F.col("n").desc())
 
 
 def implied_eps(spark: SparkSession, root: str) -> DataFrame:
+    """Implied EPS recomputed exactly from stored close and ratio, flagging stored values that differ."""
     return analytics.implied_eps(_landed_store(spark, root))
 
 
 def store_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows breaking the table's own rules: keys, ids, required values, month starts, EPS."""
     return analytics.store_integrity_audit(_landed_store(spark, root))
 
 
 def calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months missing between each ticker's first and last stored month."""
     return analytics.calendar_gaps(_landed_store(spark, root))
 
 
 def yearly_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and year: months expected, stored, and stored with a ratio."""
     return analytics.yearly_coverage(_landed_store(spark, root))
 
 
 def valuation_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, the newest stored row with percentile, year-over-year change and the year's average."""
     return analytics.valuation_dashboard(_landed_store(spark, root))
 
 
@@ -319,6 +377,7 @@ def _stream_source(root: str, name: str) -> str:
 
 
 def streaming_monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain the monthly bars from a stream of landing prints (late and repeated prints included)."""
     from pemonth.schemas import BARS
     from pemonth.sources.store import VersionedTable
     from pemonth.streaming.ticks import maintain_monthly_bars
@@ -329,6 +388,8 @@ def streaming_monthly_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the stored table current from a stream of landing prints, upserting the months each
+    batch touches."""
     from pemonth.streaming.ticks import incremental_refresh as run_stream
 
     work = new_location(spark, "refresh-stream")
@@ -339,6 +400,8 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_live_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain the live ratio per ticker and month from a stream of landing replies, quarantining
+    bad ones."""
     from pemonth.sources.store import VersionedTable
     from pemonth.streaming.replies import maintain_live_ratios
 
