@@ -102,8 +102,9 @@ def approx_ratio_percentile(table: DataFrame, grid: int = 200, accuracy: int = 1
     sorted in one task). A row's count of smaller values is read off the cut
     points: c lies in [(j - 1) m / G, j m / G) where j is the number of cut
     points below the value and m the non-NULL count, and the midpoint is used.
-    The error is at most (0.5 / G + 1 / accuracy) * 100 * n / (n - 1) points,
-    0.26 points for n >= 2 with the defaults. NULL ratios are exact (c = m)."""
+    The error is at most (0.5 / G + 1 / accuracy) * 100 * n / (n - 1) points:
+    with the defaults 0.52 points for two rows, falling toward 0.26 for long
+    series. NULL ratios are exact (c = m)."""
     pe = F.col("pe_ratio").cast("double")
     qs = [i / grid for i in range(grid + 1)]
     sketch = table.groupBy("ticker").agg(
