@@ -105,14 +105,22 @@ def assign_new_ids(rows: DataFrame, floor) -> DataFrame:
     return rows.withColumn("id", F.coalesce(F.col("id"), floor + 1 + F.monotonically_increasing_id()))
 
 
-def keyed_upsert(stored: DataFrame, updates: DataFrame, keep_known_ratio: bool = False) -> DataFrame:
+def id_floor(table: DataFrame) -> int:
+    """The largest id in use (0 for an empty table): new ids go above it."""
+    top = table.agg(F.max("id").alias("m")).first()
+    return int(top.m) if top is not None and top.m is not None else 0
+
+
+def keyed_upsert(stored: DataFrame, updates: DataFrame, keep_known_ratio: bool = False,
+                 floor: int | None = None) -> DataFrame:
     """Merge converted updates into the stored table by (ticker, date).
 
     Keys without an update keep every value. An updated key takes all supplied
     columns, NULLs included, and keeps its id; a new key gets a fresh id above
     the stored maximum. With ``keep_known_ratio`` a NULL update ratio keeps the
     stored ratio and source, and EPS is recomputed from the update's close.
-    Applying the same updates twice gives the same table as once."""
+    Applying the same updates twice gives the same table as once. When
+    ``stored`` is only part of a table, pass the whole table's ``floor``."""
     # One stored row per key answers for it (the lowest id if a key repeats),
     # so an updated key always comes out as a single row.
     first = F.min_by(F.struct("id", "pe_ratio", "pe_source"), "id")
@@ -129,9 +137,7 @@ def keyed_upsert(stored: DataFrame, updates: DataFrame, keep_known_ratio: bool =
             F.when(keep, eps_from_doubles(close, F.col("_old_pe").cast("double")).try_cast(EPS))
             .otherwise(F.col("eps_ttm")).alias("eps_ttm"),
         )
-    top = stored.agg(F.max("id").alias("m")).first()
-    floor = int(top.m) if top is not None and top.m is not None else 0
-    with_ids = assign_new_ids(merged, floor)
+    with_ids = assign_new_ids(merged, id_floor(stored) if floor is None else floor)
     untouched = stored.join(updates.select(*KEY), KEY, "left_anti")
     return untouched.select(*STORED_COLUMNS).unionByName(with_ids.select(*STORED_COLUMNS))
 

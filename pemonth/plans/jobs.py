@@ -378,12 +378,10 @@ def _stream_source(root: str, name: str) -> str:
 
 def streaming_monthly_bars(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the monthly bars from a stream of landing prints (late and repeated prints included)."""
-    from pemonth.schemas import BARS
-    from pemonth.sources.store import VersionedTable
-    from pemonth.streaming.ticks import maintain_monthly_bars
+    from pemonth.streaming.ticks import bars_table, maintain_monthly_bars
 
     work = new_location(spark, "bars-stream")
-    table = VersionedTable(spark, f"{work}/bars", BARS)
+    table = bars_table(spark, f"{work}/bars")
     return maintain_monthly_bars(spark, _stream_source(root, "ticks"), work, table)
 
 
@@ -403,10 +401,10 @@ def streaming_live_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the live ratio per ticker and month from a stream of landing replies, quarantining
     bad ones."""
     from pemonth.sources.store import VersionedTable
-    from pemonth.streaming.replies import maintain_live_ratios
+    from pemonth.streaming.replies import HELD, maintain_live_ratios
 
     work = new_location(spark, "live-stream")
-    table = VersionedTable(spark, f"{work}/live", None)
+    table = VersionedTable(spark, f"{work}/live", HELD)
     return maintain_live_ratios(spark, _stream_source(root, "responses"), work, table, Landed(spark, root).listings)
 
 

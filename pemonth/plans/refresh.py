@@ -165,7 +165,12 @@ def replay_months(spark: SparkSession, inputs: RunInputs, target: VersionedTable
     return target.read()
 
 
+def stored_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored valuation table at ``path``, one folder per year."""
+    return VersionedTable(spark, path, VALUATIONS, partition_by=F.year("date"))
+
+
 def store_for(spark: SparkSession, name: str) -> VersionedTable:
-    """A fresh versioned table under the shared folder."""
+    """A fresh stored valuation table under the shared folder."""
     shared_dir(spark)
-    return VersionedTable(spark, new_location(spark, name), VALUATIONS)
+    return stored_table(spark, new_location(spark, name))

@@ -1,35 +1,42 @@
 """A published table made of immutable versions.
 
-Every publish writes a complete new version folder, then appends one commit
-record naming it. Readers take the newest committed version, so they see the old
-table or the new one and never a half-written mix, and a write never overwrites
-the folder the same plan is reading. A publish that dies before its commit
-leaves an orphan folder that no reader will pick; re-running it is safe.
-This assumes a single writer per table.
+Every publish writes new data folders, then appends one commit record that
+lists the folders making up the new version. Readers take the newest committed
+version, so they see the old table or the new one and never a half-written mix,
+and a write never overwrites a folder that a plan may be reading. A publish
+that dies before its commit leaves orphan folders that no reader will pick;
+re-running it is safe. This assumes a single writer per table.
+
+With ``partition_by`` (a column expression such as the year of ``date``) each
+version lists one folder per partition value. A publish that names the
+partitions it replaces rewrites only those and reuses the other folders of
+the previous version, so an upsert touching one month rewrites one year.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampType
 
 _COMMIT = StructType([
     StructField("version", LongType()),
-    StructField("folder", StringType()),
-    StructField("rows", LongType()),
+    StructField("folders", MapType(StringType(), StringType())),
     StructField("committed_at", TimestampType()),
 ])
+_WHOLE = "*"  # partition key of an unpartitioned table's single folder
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None,
+                 partition_by: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._head: tuple[int, str] | None = None
+        self.partition_by = partition_by
+        self._head: tuple[int, dict[str, str]] | None = None
 
     @property
     def _commits(self) -> str:
@@ -43,44 +50,71 @@ class VersionedTable:
                 return None
             raise
 
-    def latest(self, refresh: bool = False) -> tuple[int, str] | None:
-        """Newest committed (version, folder). The answer is remembered; a
-        writer that publishes through this object keeps it current."""
+    def latest(self, refresh: bool = False) -> tuple[int, dict[str, str]] | None:
+        """Newest committed (version, partition -> folder). The answer is
+        remembered; a writer that publishes through this object keeps it current."""
         if self._head is not None and not refresh:
             return self._head
         log = self._log()
         if log is None:
             return None
-        row = log.agg(F.max_by(F.struct("version", "folder"), "version").alias("v")).first()
+        row = log.agg(F.max_by(F.struct("version", "folders"), "version").alias("v")).first()
         if row is None or row.v is None:
             return None
-        self._head = (int(row.v.version), row.v.folder)
+        self._head = (int(row.v.version), dict(row.v.folders or {}))
         return self._head
 
     def exists(self) -> bool:
         return self.latest() is not None
 
-    def read(self) -> DataFrame:
+    def partitions(self) -> set[str]:
+        head = self.latest()
+        return set() if head is None else {k for k in head[1] if k != _WHOLE}
+
+    def read(self, partitions: set[str] | None = None) -> DataFrame:
+        """The newest version, or only the given partitions of it."""
         head = self.latest()
         if head is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        reader = self.spark.read
+        folders = [f for k, f in head[1].items() if partitions is None or k in partitions]
+        reader = self.spark.read.option("recursiveFileLookup", True)
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(f"{self.path}/{head[1]}")
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return reader.parquet(*[f"{self.path}/{f}" for f in folders])
+
+    def _written_partitions(self, root: str) -> set[str]:
+        """Partition values a write produced, read from its folder names."""
+        try:
+            parts = self.spark.read.parquet(f"{self.path}/{root}").select("_part").distinct().collect()
+        except Exception as exc:  # an empty write leaves no data files
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc):
+                return set()
+            raise
+        return {str(r._part) for r in parts}
 
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and commit it; returns the version."""
+    def publish(self, df: DataFrame, replaces: set[str] | None = None) -> int:
+        """Write ``df`` as the next version and commit it; returns the version.
+
+        Unpartitioned, or with ``replaces`` None, ``df`` is the whole table.
+        Otherwise ``df`` holds the full new content of the partitions named in
+        ``replaces`` and every other partition is carried over unchanged."""
         head = self.latest(refresh=True)
         version = 1 if head is None else head[0] + 1
-        folder = f"v{version:08d}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{folder}")
-        commit = self.spark.createDataFrame(
-            [(version, folder, None, dt.datetime.now(dt.timezone.utc))], _COMMIT
-        )
+        root = f"v{version:08d}"
+        if self.partition_by is None:
+            df.write.mode("overwrite").parquet(f"{self.path}/{root}")
+            folders = {_WHOLE: root}
+        else:
+            keyed = df.withColumn("_part", self.partition_by.cast("string"))
+            keyed.write.mode("overwrite").partitionBy("_part").parquet(f"{self.path}/{root}")
+            written = self._written_partitions(root)
+            folders = {} if head is None or replaces is None else \
+                {k: f for k, f in head[1].items() if k not in replaces and k != _WHOLE}
+            folders.update({p: f"{root}/_part={p}" for p in written})
+        commit = self.spark.createDataFrame([(version, folders, dt.datetime.now(dt.timezone.utc))], _COMMIT)
         commit.coalesce(1).write.mode("append").json(self._commits)
-        self._head = (version, folder)
+        self._head = (version, folders)
         return version
+

@@ -87,6 +87,16 @@ def upsert_months(current: DataFrame | None, fresh: DataFrame, touched: DataFram
     return current.join(touched, KEY, "left_anti").unionByName(fresh.select(*current.columns))
 
 
+def years_of(months: list) -> set[str]:
+    """Partition values (years, as text) of a list of month dates."""
+    return {str(m.year) for m in months}
+
+
+def bars_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The maintained bars table at ``path``, one folder per year."""
+    return VersionedTable(spark, path, BARS, partition_by=F.year("date"))
+
+
 def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: VersionedTable,
                           files_per_batch: int | None = None, checkpoint: str | None = None):
     """Run the bars maintainer over everything landed now (``availableNow``),
@@ -98,8 +108,12 @@ def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: Ve
         landing.land(batch, batch_id)
         touched, months = touched_keys(batch)
         fresh = bar_ops.monthly_bars(landing.prints_of(touched, months))
-        current = table.read() if table.exists() else None
-        table.publish(upsert_months(current, fresh, touched))
+        years = years_of(months)
+        if table.exists():
+            # Only the years this batch touched are read and rewritten.
+            table.publish(upsert_months(table.read(years), fresh, touched), replaces=years)
+        else:
+            table.publish(fresh)
         batch.unpersist()
 
     query = (read_tick_stream(spark, source, files_per_batch).writeStream
@@ -143,10 +157,15 @@ def incremental_refresh(spark: SparkSession, source: str, work: str, table: Vers
         store.quarantined_rows(built, violations).write.mode("overwrite") \
             .parquet(f"{work}/quarantine/batch_id={batch_id}")
         updates = store.conform_to_table(store.passing_rows(built, violations))
-        current = table.read() if table.exists() else initial
-        if current is None:
-            current = spark.createDataFrame([], VALUATIONS)
-        table.publish(store.keyed_upsert(current, updates))
+        if table.exists():
+            # Only the years this batch touched are read and rewritten; ids go
+            # above the largest id anywhere in the table.
+            years = years_of(months)
+            floor = store.id_floor(table.read().select("id"))
+            table.publish(store.keyed_upsert(table.read(years), updates, floor=floor), replaces=years)
+        else:
+            current = initial if initial is not None else spark.createDataFrame([], VALUATIONS)
+            table.publish(store.keyed_upsert(current, updates))
         batch.unpersist()
 
     query = (read_tick_stream(spark, source, files_per_batch).writeStream

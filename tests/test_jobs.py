@@ -47,7 +47,7 @@ def root():
 def test_streamed_bars_equal_batch_bars_across_batches_and_restart(spark, root):
     staging, landing, work = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
     files = split_into_files(f"{root}/ticks.parquet", "landed_at", 5, staging)
-    table = VersionedTable(spark, f"{work}/bars", BARS)
+    table = tick_stream.bars_table(spark, f"{work}/bars")
     for f in files[:2]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
     tick_stream.maintain_monthly_bars(spark, landing, work, table, files_per_batch=1)
@@ -63,7 +63,7 @@ def test_incremental_refresh_equals_one_monthly_refresh(spark, root):
     inputs = refresh.RunInputs.landed(spark, root)
     params = RunParams()
     initial = Landed(spark, root).valuations
-    table = VersionedTable(spark, f"{work}/valuations", VALUATIONS)
+    table = refresh.stored_table(spark, f"{work}/valuations")
     for f in files[:1]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
     tick_stream.incremental_refresh(spark, landing, work, table, inputs, params, initial, files_per_batch=1)
@@ -84,7 +84,7 @@ def test_streamed_live_ratios_equal_batch(spark, root):
     for f in files:
         os.link(f, os.path.join(landing, os.path.basename(f)))
     t = Landed(spark, root)
-    table = VersionedTable(spark, f"{work}/live")
+    table = VersionedTable(spark, f"{work}/live", reply_stream.HELD)
     out = reply_stream.maintain_live_ratios(spark, landing, work, table, t.listings, files_per_batch=1)
     cols = ["ticker", "date", "pe_ratio", "pe_source", "resp_id"]
     same_rows(out, snapshots.monthly_live_ratios(t.responses, t.listings), cols)

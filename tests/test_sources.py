@@ -60,3 +60,41 @@ def test_missing_header_field_makes_the_file_unusable(spark):
         fh.write("pe_source,pe_ratio,date\r\nofficial,\"21.5\",2024-01-01\r\n")
     got = {(r.ticker, r.line_no, r.date, r.pe_ratio, r.pe_source) for r in read_ratio_files(spark, folder).collect()}
     assert got == {("X.OX", 2, None, None, None), ("^IDX", 2, "2024-01-01", "21.5", "official")}
+
+
+def test_versioned_table_replaces_only_named_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from pemonth.sources.store import VersionedTable
+
+    schema = "ticker string, date date, v long"
+    t = VersionedTable(spark, str(tmp_path / "t"), schema, partition_by=F.year("date"))
+    assert not t.exists()
+    rows = [("A", dt.date(2023, 1, 1), 1), ("A", dt.date(2024, 1, 1), 2), ("B", dt.date(2025, 1, 1), 3)]
+    t.publish(spark.createDataFrame(rows, schema))
+    first = t.latest()
+    assert t.partitions() == {"2023", "2024", "2025"}
+    # Replace 2024 with new content and empty 2025; 2023 is carried over untouched.
+    t.publish(spark.createDataFrame([("A", dt.date(2024, 1, 1), 20)], schema), replaces={"2024", "2025"})
+    assert sorted(tuple(r) for r in t.read().collect()) == [("A", dt.date(2023, 1, 1), 1), ("A", dt.date(2024, 1, 1), 20)]
+    assert t.latest()[1]["2023"] == first[1]["2023"]
+    assert [tuple(r) for r in t.read({"2024"}).collect()] == [("A", dt.date(2024, 1, 1), 20)]
+    # A reader that opens the table afresh sees the same committed version.
+    again = VersionedTable(spark, str(tmp_path / "t"), schema, partition_by=F.year("date"))
+    assert again.latest() == t.latest()
+
+
+def test_unfinished_publish_is_invisible(spark, tmp_path):
+    import datetime as dt
+
+    from pemonth.sources.store import VersionedTable
+
+    schema = "ticker string, date date, v long"
+    t = VersionedTable(spark, str(tmp_path / "t"), schema)
+    t.publish(spark.createDataFrame([("A", dt.date(2024, 1, 1), 1)], schema))
+    # Data written without its commit record, as a publish that stopped midway leaves it.
+    spark.createDataFrame([("A", dt.date(2024, 1, 1), 99)], schema).write.parquet(str(tmp_path / "t" / "v00000002"))
+    fresh = VersionedTable(spark, str(tmp_path / "t"), schema)
+    assert [r.v for r in fresh.read().collect()] == [1]
