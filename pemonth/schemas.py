@@ -6,8 +6,6 @@ silently changing results.
 """
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -142,7 +140,7 @@ LANDED = {
 }
 
 __all__ = [
-    "ArrayType", "BooleanType", "LANDED", "LISTINGS", "TICKS", "VENDOR_BARS",
+    "LANDED", "LISTINGS", "TICKS", "VENDOR_BARS",
     "RATIO_HISTORY", "RATIO_FALLBACK", "RESPONSES", "VALUATIONS", "BARS",
     "STORED_COLUMNS", "BAR_COLUMNS", "BUILT_COLUMNS", "EXPORT_RECORD",
     "PRICE", "RATIO", "EPS",
