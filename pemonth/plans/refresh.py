@@ -112,7 +112,8 @@ def write_validated(spark: SparkSession, built: DataFrame, target: VersionedTabl
     violations = store.constraint_violations(built)
     bad = store.quarantined_rows(built, violations)
     bad.write.mode("overwrite").parquet(f"{run_dir}/quarantine")
-    updates = store.conform_to_table(store.passing_rows(built, violations), keep_raw_close=keep_known_ratio)
+    passing = store.passing_rows(built, violations)
+    updates = store.conform_to_table(passing, keep_raw_close=keep_known_ratio)
     if replace:
         merged = store.assign_new_ids(updates.withColumn("id", F.lit(None).cast("long")), 0)
         merged = merged.select(*[f.name for f in VALUATIONS.fields])
@@ -126,7 +127,7 @@ def write_validated(spark: SparkSession, built: DataFrame, target: VersionedTabl
     if report:
         analytics.refresh_report(built).write.mode("overwrite").parquet(f"{run_dir}/report")
         figures = spark.read.parquet(f"{run_dir}/report")
-    records = records_export(built, f"{run_dir}/records") if export else None
+    records = records_export(passing, f"{run_dir}/records") if export else None
     return RunResult(target.read(), spark.read.parquet(f"{run_dir}/quarantine"), figures, records, run_dir)
 
 

@@ -104,7 +104,11 @@ def test_monthly_refresh_is_idempotent(spark, root):
     second = refresh.monthly_refresh(spark, inputs, target, params, initial=initial).table
     assert sorted(once, key=sort_key) == sorted(rows_of_spark(second), key=sort_key)
     assert first.table.groupBy("ticker", "date").count().where("count > 1").count() == 0
-    assert first.records.count() == refresh.build_rows(inputs, params).count()
+    built = refresh.build_rows(inputs, params)
+    from pemonth.operators import store
+
+    written = store.passing_rows(built, store.constraint_violations(built)).count()
+    assert first.records.count() == written == built.count() - first.quarantine.count()
 
 
 def test_export_files_hold_at_most_500_records_with_explicit_nulls(spark, root):
