@@ -86,3 +86,96 @@ def test_upsert_matches_a_plain_merge(spark, scale, keep_known, prices):
     run_ts = dt.datetime(2026, 6, 20, 6)  # collected in the UTC session zone
     updated = {(r.ticker, r.date) for r in built} - bad
     assert all(v["updated_at"] == run_ts for k in updated for _, v in got[k])
+
+
+def table_by_key(rows):
+    out = {}
+    for r in rows:
+        out.setdefault((r.ticker, r.date), []).append((r.id, {f: getattr(r, f) for f in FIELDS}))
+    return out
+
+
+def test_full_rebuild_is_the_converted_passing_rows(spark):
+    from pemonth.operators import store
+
+    root = data_dir("sf0.001")
+    inputs = refresh.RunInputs.landed(spark, root)
+    built = refresh.build_rows(inputs, RunParams(), bounded_below=False).collect()
+    bad = {(r.ticker, r.date) for r in store.constraint_violations(spark.createDataFrame(built)).collect()}
+    want = {(r.ticker, r.date): convert(r) for r in built if (r.ticker, r.date) not in bad}
+    for v in want.values():
+        v.pop("_close")
+    got = table_by_key(refresh.full_history_rebuild(spark, inputs, refresh.store_for(spark, "v"), RunParams())
+                       .table.collect())
+    assert {k: [v for _, v in rows] for k, rows in got.items()} == {k: [v] for k, v in want.items()}
+    ids = [i for rows in got.values() for i, _ in rows]
+    assert len(ids) == len(set(ids))
+
+
+def test_replay_is_a_fold_of_each_runs_written_rows(spark):
+    from pemonth.operators import store
+
+    root = data_dir("sf0.001")
+    inputs = refresh.RunInputs.landed(spark, root)
+    stored = Landed(spark, root).valuations.collect()
+    state = {(r.ticker, r.date): (r.id, {f: getattr(r, f) for f in FIELDS}) for r in stored}
+    dates = [dt.date(2025 + (m < 7), m, 1) for m in list(range(7, 13)) + list(range(1, 7))]
+    for d in dates:
+        ts = dt.datetime(d.year, d.month, d.day, 6, tzinfo=dt.timezone.utc)
+        built = refresh.build_rows(inputs.seen_at(ts), RunParams().with_as_of(d, ts)).collect()
+        bad = {(r.ticker, r.date) for r in store.constraint_violations(spark.createDataFrame(built)).collect()}
+        for r in built:
+            k = (r.ticker, r.date)
+            if k not in bad:
+                new = convert(r)
+                new.pop("_close")
+                state[k] = (state[k][0] if k in state else None, new)
+    target = refresh.store_for(spark, "v")
+    got = table_by_key(refresh.replay_months(spark, inputs, target, Landed(spark, root).valuations, dates,
+                                             RunParams()).collect())
+    assert got.keys() == state.keys()
+    for k, (wid, wv) in state.items():
+        [(gid, gv)] = got[k]
+        assert gv == wv, (k, gv, wv)
+        if wid is not None:
+            assert gid == wid
+    ids = [i for rows in got.values() for i, _ in rows]
+    assert len(ids) == len(set(ids))
+
+
+def brute_violations(rows):
+    """Constraint rules evaluated row by row in plain Python."""
+    limits = {"open": (12, 2), "high": (12, 2), "low": (12, 2), "close": (12, 2), "pe_ratio": (8, 2), "eps_ttm": (10, 4)}
+    out = set()
+    seen = {}
+    for r in rows:
+        seen[(r.ticker, r.date)] = seen.get((r.ticker, r.date), 0) + 1
+    for (t, d), n in seen.items():
+        if n > 1:
+            out.add((t, d, "duplicate_key", None))
+    for r in rows:
+        for c in ("date", "ticker"):
+            if getattr(r, c) is None:
+                out.add((r.ticker, r.date, "null_required", c))
+        if r.close is None or r.close != r.close:
+            out.add((r.ticker, r.date, "null_required", "close"))
+        if r.date is not None and r.date.day != 1:
+            out.add((r.ticker, r.date, "not_month_start", "date"))
+        for c, (p, sc) in limits.items():
+            v = getattr(r, c)
+            if v is None or v != v:
+                continue
+            q = to_decimal(v, sc)
+            if abs(q) >= Decimal(10) ** (p - sc):
+                out.add((r.ticker, r.date, "overflow", c))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_constraint_violations_match_a_row_by_row_check(spark, scale):
+    from pemonth.operators import store
+
+    inputs = refresh.RunInputs.landed(spark, data_dir(scale))
+    built = refresh.build_rows(inputs, RunParams(), prices="vendor").collect()
+    got = {(r.ticker, r.date, r.rule, r.col) for r in store.constraint_violations(spark.createDataFrame(built)).collect()}
+    assert got == brute_violations(built)
