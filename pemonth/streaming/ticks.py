@@ -2,7 +2,7 @@
 
 Each micro-batch (``foreachBatch``) does three things:
 
-1. lands its prints under ``<work>/landed/month=<month>/batch_id=<id>``,
+1. lands its prints under ``<work>/landed/year=<year>/batch_id=<id>``,
    overwriting that batch's folders, so a retried batch writes the same files;
 2. collects the (ticker, month) keys it touches;
 3. recomputes exactly those months from every print landed so far (a semi-join
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from pemonth.functions import month_start
 from pemonth.operators import bars as bar_ops
@@ -40,10 +40,12 @@ def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int | No
 
 
 class PrintLanding:
-    """The landed prints, kept as Parquet under ``month=<month>/batch_id=<id>``.
+    """The landed prints, kept as Parquet under ``year=<year>/batch_id=<id>``.
 
-    Month comes first so that recomputing a month lists and reads only that
-    month's folders, however many batches have landed elsewhere."""
+    Files are clustered by month (range-partitioned, then sorted), and each row
+    keeps its ``month``, so recomputing a month lists only that year's folders
+    and skips other months' row groups by their statistics. Year folders keep
+    the file count low even when late prints keep adding to old months."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -51,21 +53,24 @@ class PrintLanding:
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch; a retried batch overwrites exactly its own folders."""
-        rows = batch.withColumn("month", month_start(F.to_date("ts"))).withColumn("batch_id", F.lit(batch_id))
-        # Range partitioning keeps each month in a few contiguous tasks (few
-        # files per month) while still splitting a hot ticker's month.
-        rows = rows.repartitionByRange("month", "ticker", "seq")
+        month = month_start(F.to_date("ts"))
+        rows = batch.select("*", month.alias("month"), F.year(month).alias("year"), F.lit(batch_id).alias("batch_id"))
+        # Range partitioning keeps each month in a few contiguous tasks while
+        # still splitting a hot ticker's month; the sort clusters row groups.
+        rows = rows.repartitionByRange("month", "ticker", "seq").sortWithinPartitions("month", "ticker")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("month", "batch_id").parquet(self.path))
+             .partitionBy("year", "batch_id").parquet(self.path))
 
     def prints_of(self, keys: DataFrame, months: list) -> DataFrame:
         """Every landed print of the given (ticker, date) keys, reading only the
-        folders of ``months`` (the distinct months among the keys)."""
-        schema = StructType(TICKS.fields + [StructField("month", DateType()), StructField("batch_id", LongType())])
+        folders of the years of ``months`` (the distinct months among the keys)."""
         if not months:
             return self.spark.createDataFrame([], TICKS)
-        paths = [f"{self.path}/month={m.isoformat()}" for m in months]
-        landed = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        schema = StructType(TICKS.fields + [StructField("month", DateType()), StructField("year", IntegerType()),
+                                            StructField("batch_id", LongType())])
+        paths = [f"{self.path}/year={y}" for y in sorted({m.year for m in months})]
+        landed = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths) \
+            .where(F.col("month").isin(list(months)))
         k = keys.select("ticker", F.col("date").alias("month"))
         return landed.join(k, ["ticker", "month"], "left_semi").select(*[f.name for f in TICKS.fields])
 
