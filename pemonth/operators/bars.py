@@ -85,26 +85,27 @@ def monthly_bars(ticks: DataFrame) -> DataFrame:
     return rollup_months(counted_prints(ticks))
 
 
-def window_prints(ticks: DataFrame, listings: DataFrame, params: RunParams,
-                  bounded_below: bool = True) -> DataFrame:
-    """Prints of listed tickers whose local date lies in the trailing window.
-
-    The bounds are plain comparisons on the raw ``ts`` column, so they reach the
-    Parquet scan as pushed filters. The listing semi-join is planned by Spark,
-    which broadcasts the listings only when their measured size is under the
-    broadcast threshold."""
+def window_prints(ticks: DataFrame, params: RunParams, bounded_below: bool = True) -> DataFrame:
+    """Prints whose local date lies in the trailing window. The bounds are plain
+    comparisons on the raw ``ts`` column, so they reach the Parquet scan as
+    pushed filters."""
     end = F.lit(params.as_of).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
     cond = F.col("ts") < end
     if bounded_below:
         cond = cond & (F.col("ts") >= F.lit(params.window_start).cast("timestamp_ntz"))
-    listed = listings.select("ticker").distinct()
-    return ticks.where(cond).join(listed, "ticker", "left_semi")
+    return ticks.where(cond)
 
 
 def price_history_scan(ticks: DataFrame, listings: DataFrame, params: RunParams,
                        bounded_below: bool = True) -> DataFrame:
-    """Monthly bars of listed tickers in the trailing window ending at as_of."""
-    return monthly_bars(window_prints(ticks, listings, params, bounded_below))
+    """Monthly bars of listed tickers in the trailing window ending at as_of.
+
+    Bars are keyed by ticker, so keeping listed tickers after the rollup gives
+    the same rows as filtering the prints, while the join then runs on monthly
+    grain: the prints are never shuffled or matched against the listings, however
+    many instruments are listed."""
+    listed = listings.select("ticker").distinct()
+    return monthly_bars(window_prints(ticks, params, bounded_below)).join(listed, "ticker", "left_semi")
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:

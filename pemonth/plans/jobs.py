@@ -44,9 +44,7 @@ def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
 def price_history_scan(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bars of listed tickers from prints in the trailing window ending at as_of; fails when
     the window holds no usable print."""
-    t = Landed(spark, root)
-    b = materialize(bar_ops.price_history_scan(t.ticks, t.listings, _p(spark)), "bars")
-    return bar_ops.require_rows(b, "print")
+    return refresh.bars_for_run(refresh.RunInputs.landed(spark, root), _p(spark))
 
 
 def normalize_bars(spark: SparkSession, root: str) -> DataFrame:

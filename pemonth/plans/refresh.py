@@ -65,7 +65,10 @@ def bars_for_run(inputs: RunInputs, params: RunParams, prices: str = "prints",
                  bounded_below: bool = True) -> DataFrame:
     """Monthly bars of the run, checkpointed; fails when the window is empty."""
     if prices == "prints":
-        b = bar_ops.price_history_scan(inputs.ticks, inputs.listings, params, bounded_below)
+        # The rollup is written first and the listing filter applied to that
+        # copy, so the prints never meet the listings, however many there are.
+        rolled = materialize(bar_ops.monthly_bars(bar_ops.window_prints(inputs.ticks, params, bounded_below)), "bars")
+        b = rolled.join(inputs.listings.select("ticker").distinct(), "ticker", "left_semi")
     elif prices == "vendor":
         b = bar_ops.vendor_window(bar_ops.normalize_bars(inputs.vendor_bars, inputs.listings), params)
     else:

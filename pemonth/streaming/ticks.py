@@ -153,10 +153,10 @@ def incremental_refresh(spark: SparkSession, source: str, work: str, table: Vers
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         landing.land(batch, batch_id)
-        in_window = batch.where((F.col("ts") >= start) & (F.col("ts") < end)).join(listed, "ticker", "left_semi")
-        touched, months = touched_keys(in_window)
+        touched, months = touched_keys(batch.where((F.col("ts") >= start) & (F.col("ts") < end)))
         prints = landing.prints_of(touched, months).where((F.col("ts") >= start) & (F.col("ts") < end))
-        fresh = bar_ops.monthly_bars(prints)
+        # Listed tickers are kept after the rollup, on monthly grain.
+        fresh = materialize(bar_ops.monthly_bars(prints), "fresh").join(listed, "ticker", "left_semi")
         built = materialize(valuation.valuation_table(fresh, ratios, params), "built")
         violations = store.constraint_violations(built)
         store.quarantined_rows(built, violations).write.mode("overwrite") \
