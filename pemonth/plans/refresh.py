@@ -70,10 +70,10 @@ def bars_for_run(inputs: RunInputs, params: RunParams, prices: str = "prints",
         rolled = materialize(bar_ops.monthly_bars(bar_ops.window_prints(inputs.ticks, params, bounded_below)), "bars")
         b = rolled.join(inputs.listings.select("ticker").distinct(), "ticker", "left_semi")
     elif prices == "vendor":
-        b = bar_ops.vendor_window(bar_ops.normalize_bars(inputs.vendor_bars, inputs.listings), params)
+        b = materialize(bar_ops.vendor_window(bar_ops.normalize_bars(inputs.vendor_bars, inputs.listings), params),
+                        "bars")
     else:
         raise ValueError(f"unknown price source {prices!r}")
-    b = materialize(b, "bars")
     return bar_ops.require_rows(b, "price bar")
 
 

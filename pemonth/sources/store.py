@@ -16,6 +16,7 @@ the previous version, so an upsert touching one month rewrites one year.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,14 +86,10 @@ class VersionedTable:
         return reader.parquet(*[f"{self.path}/{f}" for f in folders])
 
     def _written_partitions(self, root: str) -> set[str]:
-        """Partition values a write produced, read from its folder names."""
-        try:
-            parts = self.spark.read.parquet(f"{self.path}/{root}").select("_part").distinct().collect()
-        except Exception as exc:  # an empty write leaves no data files
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc):
-                return set()
-            raise
-        return {str(r._part) for r in parts}
+        """Partition values a write produced, taken from the names of the files
+        it left (a file listing; no data is read)."""
+        files = self.spark.read.schema("_unused int").parquet(f"{self.path}/{root}").inputFiles()
+        return {m.group(1) for f in files if (m := re.search(r"/_part=([^/]+)/", f))}
 
     def publish(self, df: DataFrame, replaces: set[str] | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns the version.

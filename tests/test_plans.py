@@ -87,4 +87,5 @@ def test_refresh_inputs_cut_lineage(spark):
     inputs = refresh.RunInputs.landed(spark, data_dir("sf0.001"))
     b = refresh.bars_for_run(inputs, RunParams())
     text = plan_text(b)
-    assert "ticks.parquet" not in text and "Exchange" not in text
+    # The prints are gone from the plan: it starts from the written rollup.
+    assert "ticks.parquet" not in text and "SortAggregate" not in text
