@@ -173,3 +173,18 @@ def test_quarantine_and_change_set_agree_with_the_upsert(spark, root):
     merged = store.keyed_upsert(stored, updates)
     assert changes.get("insert", 0) + changes.get("keep", 0) + changes.get("update", 0) \
         + changes.get("unchanged", 0) == merged.select("ticker", "date").distinct().count()
+
+
+def test_live_ratio_stream_resumes_after_a_restart(spark, root):
+    staging, landing, work = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    files = split_into_files(f"{root}/responses.parquet", "resp_id", 3, staging)
+    t = Landed(spark, root)
+    table = VersionedTable(spark, f"{work}/live", reply_stream.HELD)
+    os.link(files[0], os.path.join(landing, os.path.basename(files[0])))
+    reply_stream.maintain_live_ratios(spark, landing, work, table, t.listings, files_per_batch=1)
+    for f in files[1:]:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    restarted = VersionedTable(spark, f"{work}/live", reply_stream.HELD)
+    out = reply_stream.maintain_live_ratios(spark, landing, work, restarted, t.listings, files_per_batch=1)
+    cols = ["ticker", "date", "pe_ratio", "pe_source", "resp_id"]
+    same_rows(out, snapshots.monthly_live_ratios(t.responses, t.listings), cols)
