@@ -13,7 +13,8 @@ to one row per map task before it is shuffled. The month rollup is a hash
 aggregate (its open/close order is one packed decimal key, which a hash
 aggregation buffer can hold), so each task sends at most one partial row per
 (ticker, month) it saw, and a ticker holding a third of all prints still ends
-in small final groups.
+in small final groups. Listed tickers are kept after the rollup, on monthly
+grain, so the prints never meet the listings.
 """
 
 from __future__ import annotations
