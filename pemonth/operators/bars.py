@@ -196,14 +196,23 @@ def normalize_bars(vendor_bars: DataFrame, listings: DataFrame) -> DataFrame:
 
 def vendor_bar_quarantine(vendor_bars: DataFrame, listings: DataFrame) -> DataFrame:
     """Vendor bars that normalization does not take: unlisted, or superseded by
-    the winning row of the same ticker and local month."""
+    the winning row of the same ticker and local month.
+
+    With a row identity (``_file``, ``_row``) the winner of each month is found
+    by a keyed reduction and joined back, so a month fetched very many times is
+    still spread over tasks; frames without one rank rows with a window."""
     keyed = _vendor_local_month(vendor_bars, listings)
-    w = Window.partitionBy("ticker", "_month").orderBy(*[k.desc_nulls_last() for k in _vendor_rank_key()])
-    reason = (
-        F.when(F.col("tz").isNull(), "unlisted")
-        .when(F.row_number().over(w) > 1, "superseded")
-    )
-    cols = [c for c in vendor_bars.columns]
+    keys = _vendor_rank_key()
+    if "_row" in vendor_bars.columns and "_file" in vendor_bars.columns:
+        order = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)], F.col("_file"), F.col("_row"))
+        winners = keyed.where(F.col("tz").isNotNull()).groupBy("ticker", "_month").agg(F.max(order).alias("_w"))
+        keyed = keyed.join(winners, ["ticker", "_month"], "left")
+        superseded = ~((F.col("_file") == F.col("_w._file")) & (F.col("_row") == F.col("_w._row")))
+    else:
+        w = Window.partitionBy("ticker", "_month").orderBy(*[k.desc_nulls_last() for k in keys])
+        superseded = F.row_number().over(w) > 1
+    reason = F.when(F.col("tz").isNull(), "unlisted").when(superseded, "superseded")
+    cols = [c for c in vendor_bars.columns if c not in ("_file", "_row")]
     return keyed.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

@@ -67,8 +67,9 @@ def tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def vendor_bar_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every vendor bar normalization does not take, with its reason (unlisted, superseded), written apart."""
     t = Landed(spark, root)
+    vendor = read_landed(spark, root, "vendor_bars", with_row_identity=True)
     path = new_location(spark, "vendor-quarantine")
-    bar_ops.vendor_bar_quarantine(t.vendor_bars, t.listings).write.parquet(path)
+    bar_ops.vendor_bar_quarantine(vendor, t.listings).write.parquet(path)
     return spark.read.parquet(path)
 
 
