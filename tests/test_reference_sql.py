@@ -54,16 +54,9 @@ CASES = {
     "live_capture_rate": (jobs.live_capture_rate, snapshots.LIVE_CAPTURE_RATE_SQL),
 }
 
-# latest_snapshot picks one of several rows sharing a key's newest date, and
-# any of them is right; repeated keys only occur in the odd copy.
-AMBIGUOUS_ON_REPEATED_KEYS = {"latest_snapshot"}
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, scale):
-    if scale == "odd" and name in AMBIGUOUS_ON_REPEATED_KEYS:
-        pytest.skip("several rows are equally right")
     root = data_dir(scale)
     job, sql = CASES[name]
     cols, want = rows_of_duck(duck(root), sql)
