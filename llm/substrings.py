@@ -89,7 +89,8 @@ def _candidates(blocks: list[int] | None, words: int, size: int) -> np.ndarray:
 
 
 def _firsts(docs: DataFrame, size: int) -> DataFrame:
-    """(doc, tie, places): the candidate windows whose words occur nowhere earlier."""
+    """(doc, firsts): the candidate windows whose words occur nowhere earlier, each as its
+    start below the text's tie."""
     count = bucket_count(docs.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,20 +105,20 @@ def _firsts(docs: DataFrame, size: int) -> DataFrame:
                 if not len(at):
                     continue
                 one, two = (window_hashes(words, size, lane)[at] for lane in (0, 1))
-                columns = {"one": one, "two": two.astype("<u4"), "doc": part.column("doc").to_numpy()[row], "tie": part.column("tie").to_numpy()[row], "place": (at - first[row]).astype("<i4")}
+                columns = {"one": one, "two": two.astype("<u4"), "doc": part.column("doc").to_numpy()[row], "place": part.column("tie").to_numpy()[row] << 32 | at - first[row]}
                 yield deal((two >> np.uint64(32)).astype(np.int64) % count, count, columns)
 
     def choose(group: pa.Table) -> pa.Table:
-        kinds = {"one": "<u8", "two": "<u4", "doc": "<i8", "tie": "<i8", "place": "<i4"}
-        one, two, doc, tie, place = (gathered(group, c, kind) for c, kind in kinds.items())
-        order = np.lexsort((place, tie, doc, two, one))
+        kinds = {"one": "<u8", "two": "<u4", "doc": "<i8", "place": "<i8"}
+        one, two, doc, place = (gathered(group, c, kind) for c, kind in kinds.items())
+        order = np.lexsort((place, doc, two, one))
         one, two = one[order], two[order]
         new = order[np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])]]
-        return pa.table({"doc": doc[new], "tie": tie[new], "place": place[new]})
+        return pa.table({"doc": doc[new], "place": place[new]})
 
-    sent = docs.mapInArrow(send, "bucket int, one binary, two binary, doc binary, tie binary, place binary")
-    firsts = sent.groupBy("bucket").applyInArrow(choose, "doc long, tie long, place int")
-    return firsts.groupBy("doc", "tie").agg(F.collect_set("place").alias("places"))
+    sent = docs.mapInArrow(send, "bucket int, one binary, two binary, doc binary, place binary")
+    firsts = sent.groupBy("bucket").applyInArrow(choose, "doc long, place long")
+    return firsts.groupBy("doc").agg(F.collect_set("place").alias("firsts"))
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -134,17 +135,17 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     lowest = F.lit(-(2**63))
     docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), lowest).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     hits = materialize(_hits(docs, size // 2), "repeat-hits")
-    found = docs.join(hits, "doc", "left").select("doc_id", "doc", F.xxhash64("text").alias("tie"), "text", "blocks")
-    whole = found.join(_firsts(found.drop("doc_id"), size), ["doc", "tie"], "left")
+    found = docs.join(hits, "doc", "left").select("doc_id", "doc", F.pmod(F.xxhash64("text"), F.lit(1 << 31)).alias("tie"), "text", "blocks")
+    whole = found.join(_firsts(found.drop("doc_id"), size), "doc", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
                 data, starts, ends, _, first, _ = _texts(part)
                 removed, texts = [], []
-                for k, (blocks, places) in enumerate(zip(part.column("blocks").to_pylist(), part.column("places").to_pylist())):
+                for k, (blocks, firsts, tie) in enumerate(zip(*(part.column(c).to_pylist() for c in ("blocks", "firsts", "tie")))):
                     a, b = first[k], first[k + 1]
-                    again = np.setdiff1d(_candidates(blocks, int(b - a), size), np.array(places or [], np.int64))
+                    again = np.setdiff1d(_candidates(blocks, int(b - a), size), np.array(firsts or [], np.int64) - (tie << 32))
                     steps = np.zeros(b - a + 1, np.int64)
                     np.add.at(steps, again, 1)
                     np.add.at(steps, again + size, -1)
@@ -155,7 +156,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept_text"])
 
     schema = found.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text")).schema
-    return whole.select("doc_id", "text", "blocks", "places").mapInArrow(cut, schema)
+    return whole.select("doc_id", "tie", "text", "blocks", "firsts").mapInArrow(cut, schema)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
