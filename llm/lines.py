@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.packed import bucket_count, deal, gathered
+from llm.packed import bucket_count, deal, gathered, unpacked
 from llm.words import ALPHANUMERIC, LOWER, mix, pieces, text_buffer, word_hashes, word_spans
 from pemonth.session import materialize
 
@@ -81,7 +81,7 @@ def word_ranks(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield deal(np.arange(COUNT_SLOTS) >> 12, COUNT_SLOTS >> 12, {"counts": total})
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.int64) for x in group.column("counts").to_pylist())
+        total = sum(unpacked(x, "<i8") for x in group.column("counts").to_pylist())
         return pa.table({"bucket": group.column("bucket")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     kind = "bucket int, counts binary"
@@ -97,27 +97,49 @@ def _slots(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
     return (mix(mix(doc.view(np.uint64)) + line.view(np.uint64)) & np.uint64(WANTED_BITS - 1)).astype(np.int64)
 
 
-def line_table(lines: DataFrame) -> np.ndarray:
-    """A bit table that holds the lines (doc, line), and by chance some others."""
+def _word_slots(words: np.ndarray) -> np.ndarray:
+    return (mix(words) & np.uint64(WANTED_BITS - 1)).astype(np.int64)
+
+
+def bit_table(rows: DataFrame, slots) -> np.ndarray:
+    """A table with a bit for each slot that `slots` finds in a batch of rows."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = np.unique(_slots(batch.column("doc").to_numpy(), batch.column("line").to_numpy()))
-            bits = np.int64(1) << (slots & 63)
-            first = np.flatnonzero(np.r_[True, np.diff(slots >> 6) != 0][: len(slots)])
-            yield pa.RecordBatch.from_arrays([pa.array((slots >> 6)[first], pa.int64()), pa.array(np.bitwise_or.reduceat(bits, first) if len(slots) else bits)], names=["at", "bits"])
+            found = np.unique(slots(batch))
+            first = np.flatnonzero(np.diff(found >> 6, prepend=-1))
+            bits = np.bitwise_or.reduceat(np.int64(1) << (found & 63), first) if len(found) else found
+            yield pa.RecordBatch.from_arrays([pa.array((found >> 6)[first], pa.int64()), pa.array(bits, pa.int64())], names=["at", "bits"])
 
-    rows = lines.select("doc", "line").mapInArrow(mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    rows = rows.mapInArrow(mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
     table = np.zeros(WANTED_BITS // 64, np.int64)
     table[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return table
 
 
-def _in_table(table: np.ndarray, doc: np.ndarray, line: np.ndarray) -> np.ndarray:
-    slots = _slots(doc, line)
+def line_table(lines: DataFrame) -> np.ndarray:
+    """A bit table that holds the lines (doc, line), and by chance some others."""
+    return bit_table(lines.select("doc", "line"), lambda batch: _slots(batch.column("doc").to_numpy(), batch.column("line").to_numpy()))
+
+
+def prefix_table(sets: DataFrame) -> np.ndarray:
+    """A bit table that holds the prefix words of the lines' sets, and by chance some others."""
+
+    def slots(batch: pa.RecordBatch) -> np.ndarray:
+        sets = [np.frombuffer(x, np.uint64) for x in batch.column("words").to_pylist()]
+        return _word_slots(np.concatenate([np.empty(0, np.uint64), *(x[: _prefix(np.array(len(x)))] for x in sets)]))
+
+    return bit_table(sets.select("words"), slots)
+
+
+def _has(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (table[slots >> 6] >> (slots & 63)) & 1 == 1
 
 
+def _prefix(size: np.ndarray) -> np.ndarray:
+    return size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
+
+
 def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Id of the document, number of the line, first word and words of all judged lines. A
     line's number begins with its document's tie."""
@@ -133,8 +155,8 @@ def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray) -> Iterator
 def candidates(docs: DataFrame, ranks, asked=None) -> DataFrame:
     """Pairs of a line and an earlier one that may be alike: (doc, line, other_doc,
     other_line, distance, found). For each of its prefix words a line gets its closest
-    candidate and the number found until one was close enough; lines in the table `asked`
-    get all of them."""
+    candidate and the number found until one was close enough. With `asked`, a table of lines
+    and one of words, those lines get all of them, and no other words are looked at."""
     count = bucket_count(docs.sparkSession)
     kinds = {"key": "<u8", "doc": "<i8", "line": "<i8", "size": "<i4", "place": "<i4", "parity": "<u8", "ask": "u1"}
 
@@ -142,12 +164,15 @@ def candidates(docs: DataFrame, ranks, asked=None) -> DataFrame:
         rank, tiles = ranks.value
         for doc, line, first, words in _each_line(batches, rank):
             size = np.diff(first)
-            prefix = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
+            prefix = _prefix(size)
             own = np.repeat(np.arange(len(size)), prefix)
             place = np.arange(len(own)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
             word = words[first[own] + place]
+            if asked is not None:
+                use = _has(asked.value[1], _word_slots(word))
+                own, place, word = own[use], place[use], word[use]
             parity = np.bitwise_xor.reduceat(np.uint64(1) << (mix(words) & np.uint64(63)), first[:-1])
-            ask = np.ones(len(size), bool) if asked is None else _in_table(asked.value, doc, line)
+            ask = np.ones(len(size), bool) if asked is None else _has(asked.value[0], _slots(doc, line))
             # Lines of a very common word are dealt to tiles, and every two tiles meet.
             many = tiles[((word & _WORD) >> np.uint64(18)).astype(np.int64)].astype(np.int64)
             copy = np.repeat(np.arange(len(own)), many)
@@ -166,30 +191,37 @@ def candidates(docs: DataFrame, ranks, asked=None) -> DataFrame:
         age[np.lexsort((line, doc))] = np.arange(len(key))
         best, partner, found = np.full(len(key), 999), np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
         pairs = []
-        sides = {side: np.flatnonzero(ask) for side in (-1, 1)}
-        step = 0
-        while len(sides[-1]) or len(sides[1]):
-            step += 1
-            for side, open_ in sides.items():
-                a = open_[(open_ + side * step >= 0) & (open_ + side * step < len(key))]
-                b = a + side * step
-                low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-                near = (key[a] == key[b]) & (low >= SIMILARITY * high - 1e-9)
-                a, b, low = a[near], b[near], low[near]
-                both = size[a] + size[b]
-                need = np.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9).astype(np.int64)
-                distance = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int64)
-                fits = (age[b] < age[a]) & ((doc[a] != doc[b]) | (line[a] != line[b])) & (distance <= both - 2 * need)
-                fits &= np.minimum(size[a] - place[a], size[b] - place[b]) >= need
-                x, y, distance = a[fits], b[fits], distance[fits]
-                found[x] += 1
-                if asked is not None:
-                    pairs.append(np.stack([x, y, distance]))
-                    sides[side] = a
-                    continue
-                closer = distance < best[x]
-                best[x[closer]], partner[x[closer]] = distance[closer], y[closer]
-                sides[side] = a[best[a] > (both - 2 * need) // 2]
+
+        def compare(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            """Note which b may be like the a beside it; which a have partners left beyond b."""
+            near = (key[a] == key[b]) & (np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9)
+            a, b = a[near], b[near]
+            both = size[a] + size[b]
+            need = np.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9).astype(np.int64)
+            distance = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int64)
+            fits = (age[b] < age[a]) & ((doc[a] != doc[b]) | (line[a] != line[b])) & (distance <= both - 2 * need)
+            fits &= np.minimum(size[a] - place[a], size[b] - place[b]) >= need
+            x, y, distance = a[fits], b[fits], distance[fits]
+            np.add.at(found, x, 1)
+            if asked is not None:
+                pairs.append(np.stack([x, y, distance]))
+                return a
+            nearest = np.lexsort((distance, x))
+            nearest = nearest[np.diff(x[nearest], prepend=-1) != 0]
+            nearest = nearest[distance[nearest] < best[x[nearest]]]
+            best[x[nearest]], partner[x[nearest]] = distance[nearest], y[nearest]
+            return a[best[a] > (both - 2 * need) // 2]
+
+        for side in (-1, 1):
+            left, step = np.flatnonzero(ask & (best > 0)), 0
+            while len(left) > 16:
+                step += 1
+                left = left[(left + side * step >= 0) & (left + side * step < len(key))]
+                left = compare(left, left + side * step)
+            for a in left.tolist():  # the few without a match meet all others of their word at once
+                end = np.searchsorted(key, key[a], "left" if side < 0 else "right")
+                b = np.arange(end, a - step) if side < 0 else np.arange(a + step + 1, end)
+                compare(np.full(len(b), a), b)
         if asked is None:
             x = np.flatnonzero(found)
             pairs = [np.stack([x, partner[x], best[x]])]
@@ -200,14 +232,15 @@ def candidates(docs: DataFrame, ranks, asked=None) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(match, "doc long, line long, other_doc long, other_line long, distance long, found long")
 
 
-def alike(docs: DataFrame, pairs: DataFrame, ranks) -> DataFrame:
-    """The lines (doc, line) of those pairs whose word sets have the wanted similarity."""
+def alike(docs: DataFrame, pairs: DataFrame, ranks) -> tuple[DataFrame, DataFrame]:
+    """The lines (doc, line) of those pairs whose word sets have the wanted similarity, and
+    the sets (doc, line, words) of all lines in the pairs."""
     other = pairs.select(F.col("other_doc").alias("doc"), F.col("other_line").alias("line"))
     table = docs.sparkSession.sparkContext.broadcast(line_table(pairs.select("doc", "line").union(other)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, line, first, words in _each_line(batches, ranks.value[0]):
-            at = np.flatnonzero(_in_table(table.value, doc, line))
+            at = np.flatnonzero(_has(table.value, _slots(doc, line)))
             packed = pa.array([words[first[k] : first[k + 1]].tobytes() for k in at.tolist()], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(line[at]), packed], names=["doc", "line", "words"])
 
@@ -223,20 +256,43 @@ def alike(docs: DataFrame, pairs: DataFrame, ranks) -> DataFrame:
     found = materialize(docs.mapInArrow(sets, "doc long, line long, words binary"), "line-sets")
     others = found.select(F.col("doc").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("other_words"))
     joined = pairs.select("doc", "line", "other_doc", "other_line").join(found, ["doc", "line"]).join(others, ["other_doc", "other_line"])
-    return joined.select("doc", "line", "words", "other_words").mapInArrow(verify, "doc long, line long").distinct()
+    return joined.select("doc", "line", "words", "other_words").mapInArrow(verify, "doc long, line long").distinct(), found
+
+
+def closest(pairs: DataFrame) -> DataFrame:
+    """Of each line's candidates the closest, and how many were found for it."""
+    count = bucket_count(pairs.sparkSession)
+    names = ["doc", "line", "other_doc", "other_line", "distance", "found"]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = {c: batch.column(c).to_numpy() for c in names}
+            yield deal(_slots(values["doc"], values["line"]) % count, count, values)
+
+    def choose(group: pa.Table) -> pa.Table:
+        values = {c: gathered(group, c, "<i8") for c in names}
+        order = np.lexsort([values[c] for c in ("other_line", "other_doc", "distance", "line", "doc")])
+        values = {c: v[order] for c, v in values.items()}
+        first = np.flatnonzero((np.diff(values["doc"], prepend=-1) != 0) | (np.diff(values["line"], prepend=-1) != 0) | (np.arange(len(order)) == 0))
+        total = np.add.reduceat(values["found"], first) if len(first) else values["found"]
+        return pa.table({c: v[first] for c, v in values.items() if c in names[:4]} | {"found": total})
+
+    sent = pairs.mapInArrow(send, "bucket int, " + ", ".join(f"{c} binary" for c in names))
+    return sent.groupBy("bucket").applyInArrow(choose, ", ".join(f"{c} long" for c in (*names[:4], "found")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc, line) of each line with an earlier one like it, for docs (doc, tie, text)."""
-    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
-    closest = candidates(docs, ranks).groupBy("doc", "line").agg(F.min(F.struct("distance", "other_doc", "other_line")).alias("best"), F.sum("found").alias("found"))
-    first = materialize(closest.select("doc", "line", "best.other_doc", "best.other_line", "found"), "line-pairs")
-    sure = materialize(alike(docs, first, ranks), "lines-alike")
-    open_ = first.join(sure, ["doc", "line"], "left_anti").select("doc", "line")
-    asked = docs.sparkSession.sparkContext.broadcast(line_table(open_))
-    rest = candidates(docs, ranks, asked).join(open_, ["doc", "line"], "left_semi")
-    rest = materialize(rest.select("doc", "line", "other_doc", "other_line").distinct(), "line-pairs")
-    return sure.union(alike(docs, rest, ranks))
+    context = docs.sparkSession.sparkContext
+    ranks = context.broadcast(word_ranks(docs))
+    first = materialize(closest(candidates(docs, ranks)), "line-pairs")
+    sure, sets = alike(docs, first, ranks)
+    sure = materialize(sure, "lines-alike")
+    left = materialize(sets.join(first.where("found > 1"), ["doc", "line"], "left_semi").join(sure, ["doc", "line"], "left_anti"), "lines-left")
+    asked = context.broadcast((line_table(left), prefix_table(left)))
+    rest = candidates(docs, ranks, asked).select("doc", "line", "other_doc", "other_line")
+    rest = materialize(rest.join(left, ["doc", "line"], "left_semi").distinct(), "line-pairs")
+    return sure.union(alike(docs, rest, ranks)[0])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -254,12 +310,22 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     tie = F.pmod(F.xxhash64("text"), F.lit(1 << 20)).alias("_tie")
     keyed = docs.select("*", doc, tie)
     again = repeated_lines(keyed.select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), "text"))
-    numbers = again.groupBy(F.col("doc").alias("_doc"), F.shiftright("line", 32).alias("_tie")).agg(F.sort_array(F.collect_set(F.col("line").bitwiseAND(F.lit((1 << 32) - 1)))).alias("removed_lines"))
-    lines = F.split("text", "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("removed_lines", k.cast("long"))), "\n")
-    out = keyed.join(numbers, ["_doc", "_tie"], "left").withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-    out = out.withColumn("text", F.when(F.col("removed_lines").isNotNull(), kept).otherwise(F.col("text")))
-    return out.select(*docs.columns, "n_lines", F.coalesce("removed_lines", F.array().cast("array<bigint>")).alias("removed_lines"))
+    number = F.col("line").bitwiseAND(F.lit((1 << 32) - 1))
+    numbers = again.groupBy(F.col("doc").alias("_doc"), F.shiftright("line", 32).alias("_tie")).agg(F.sort_array(F.collect_set(number)).alias("removed_lines"))
+    found = keyed.join(numbers, ["_doc", "_tie"], "left").select(*docs.columns, F.lit(0).cast("long").alias("n_lines"), F.coalesce("removed_lines", F.array().cast("array<bigint>")).alias("removed_lines"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, counts = [], []
+            for text, gone in zip(batch.column("text").to_pylist(), batch.column("removed_lines").to_pylist()):
+                lines, gone = (text or "").split("\n"), set(gone)
+                texts.append("\n".join(x for k, x in enumerate(lines) if k not in gone) if gone else text)
+                counts.append(len(lines) if text is not None else 0)
+            new = {"text": pa.array(texts, batch.column("text").type), "n_lines": pa.array(counts, pa.int64())}
+            names = batch.schema.names
+            yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in names], names=names)
+
+    return found.mapInArrow(cut, found.schema)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

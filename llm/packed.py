@@ -14,18 +14,31 @@ def bucket_count(spark: SparkSession) -> int:
 
 def deal(buckets: np.ndarray, count: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row for each bucket that has values: its number and, for each column, its values
-    as bytes, in their given order."""
+    as bytes, in their given order. The first bytes of all values come first, then the second
+    ones, and so on; bytes that hardly change then lie together and compress away."""
     order = np.argsort(buckets.astype(np.uint16 if count <= 1 << 16 else np.int64), kind="stable")
     edges = np.concatenate([[0], np.cumsum(np.bincount(buckets, minlength=count))])
     full = np.flatnonzero(np.diff(edges))
     edges = np.append(edges[full], len(order))
     out = [pa.array(full, pa.int32())]
+    size = np.diff(edges)
+    stride = np.repeat(size, size)
     for values in columns.values():
-        offsets = (edges * values.itemsize).astype(np.int32)
-        out.append(pa.Array.from_buffers(pa.binary(), len(full), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values[order]))]))
+        width = values.itemsize
+        at = np.arange(len(order)) + np.repeat(edges[:-1] * (width - 1), size)
+        planes, given = np.empty(len(order) * width, np.uint8), np.ascontiguousarray(values[order]).view(np.uint8)
+        for k in range(width):
+            planes[at + k * stride] = given[k::width]
+        offsets = (edges * width).astype(np.int32)
+        out.append(pa.Array.from_buffers(pa.binary(), len(full), [None, pa.py_buffer(offsets), pa.py_buffer(planes)]))
     return pa.RecordBatch.from_arrays(out, names=["bucket", *columns])
 
 
+def unpacked(value: bytes, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(value, np.uint8).reshape(width, -1).T).view(kind)[:, 0]
+
+
 def gathered(table: pa.Table, column: str, kind: str) -> np.ndarray:
     """A packed column's values from all rows of a group."""
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype=kind)
+    return np.concatenate([np.empty(0, kind), *(unpacked(x, kind) for x in table.column(column).to_pylist())])
