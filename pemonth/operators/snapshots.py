@@ -23,6 +23,7 @@ LIVE_SOURCE = "nse_live"
 UNAVAILABLE = "unavailable"
 NAME_FIELDS = ("indexSymbol", "index")  # where an entry names its instrument, in order
 RATIO_FIELDS = ("pe", "trailingPE", "PE")  # where an entry gives its ratio, in order
+LARGE_BODY = 8 << 20  # bytes from which a reply may not fit into one variant
 
 
 def is_usable(status="status", content_type="content_type"):
@@ -78,13 +79,23 @@ def _ratio_value(v):
     return F.when(~F.isnan(number) & (F.abs(number) != float("inf")), number)
 
 
+def _large_data():
+    """The ``data`` array of a reply that is too large for one variant, entry by entry."""
+    whole = (F.octet_length("body") > LARGE_BODY) & F.col("body").rlike(r"\}\s*\z")
+    return F.when(whole, F.from_json("body", "data array<variant>")["data"])
+
+
+def _repeated_keys_allowed(replies: DataFrame) -> DataFrame:
+    """Entries may repeat a key; the last one counts, as in other JSON readers."""
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return replies
+
+
 def snapshot_entries(replies: DataFrame) -> DataFrame:
     """One row per entry of each reply's top-level ``data`` array, in order:
     resp_id, fetched_at, pos, name, and the first accepted ratio field (if any)."""
-    parsed = replies.select(
-        "resp_id", "fetched_at",
-        F.expr("try_variant_get(try_parse_json(body), '$.data', 'array<variant>')").alias("data"),
-    )
+    data = F.expr("try_variant_get(try_parse_json(body), '$.data', 'array<variant>')")
+    parsed = _repeated_keys_allowed(replies).select("resp_id", "fetched_at", F.coalesce(data, _large_data()).alias("data"))
     exploded = parsed.select("resp_id", "fetched_at", F.posexplode("data").alias("pos", "e"))
     pick = None
     for name in reversed(RATIO_FIELDS):
@@ -148,6 +159,7 @@ def reply_reason():
     return (
         F.when(F.col("status") >= 400, "http_error")
         .when(~is_usable(), "not_json")
+        .when(parsed.isNull() & _large_data().isNotNull(), "ok")
         .when(parsed.isNull(), "unparseable")
         .when(~data_kind.startswith("ARRAY").eqNullSafe(True), "no_data")
         .otherwise("ok")

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from pemonth.schemas import LANDED
 
+#: How far behind the newest file a stream still reads one. Spark's own limit is a week, and
+#: copied files keep their old timestamps.
+ANY_AGE = "36500d"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

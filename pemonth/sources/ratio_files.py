@@ -5,19 +5,22 @@ Each file has a header naming at least ``date``, ``pe_ratio`` and
 stage does all parsing and validation. Line numbers are kept exactly (the
 header is line 1), because a date repeated later in a file restates it.
 
-A file is read whole (one row per file, then split into lines). A history file
-holds one instrument's months, so a file is small and bounded; Spark spreads
-the files across tasks.
+A file is read whole and parsed by Python's csv module, which keeps quoted line
+breaks and any number of columns. A history file holds one instrument's months,
+so a file is small and bounded; Spark spreads the files across tasks.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIELDS = ("date", "pe_ratio", "pe_source")
-_MAX_FIELDS = 16
-_LINE_SCHEMA = ", ".join(f"c{i} string" for i in range(_MAX_FIELDS))
 
 
 def ticker_from_name(name_col, suffix: str = ".csv"):
@@ -27,26 +30,32 @@ def ticker_from_name(name_col, suffix: str = ".csv"):
     return F.regexp_replace(decoded, f"{suffix.replace('.', '[.]')}$", "")
 
 
-def read_ratio_files(spark: SparkSession, path: str, suffix: str = ".csv") -> DataFrame:
+def _records(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in files:
+        rows = []
+        for ticker, text in zip(batch["ticker"], batch["value"]):
+            reader = csv.reader(io.StringIO(text, newline=""))
+            header = [name.strip() for name in next(reader, [])]
+            places = [header.index(name) if name in header else None for name in FIELDS]
+            line = reader.line_num + 1
+            for record in reader:
+                if record:
+                    taken = [record[k] or None if k is not None and k < len(record) else None for k in places]
+                    rows.append((ticker, line, *(taken if None not in places else [None] * len(FIELDS))))
+                line = reader.line_num + 1
+        yield pd.DataFrame(rows, columns=["ticker", "line_no", *FIELDS])
+
+
+def read_ratio_files(spark: SparkSession, path: str, suffix: str = ".csv", in_folders: bool = False) -> DataFrame:
     """Rows ``ticker, line_no, date, pe_ratio, pe_source`` from CSV files under
-    ``path`` (a folder or glob). A file whose header lacks one of the three
-    fields is unreadable as a history: its lines come with all three fields
-    NULL, so the history stage finds no valid row in it and falls back."""
-    files = (
-        spark.read.text(path, wholetext=True)
-        .select(ticker_from_name(F.col("_metadata.file_name"), suffix).alias("ticker"), "value")
-    )
-    lines = files.select(
-        "ticker", F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")).alias("pos", "line"))
-    header = lines.where(F.col("pos") == 0).select(
-        "ticker", F.from_csv("line", _LINE_SCHEMA).alias("h"))
-    positions = header.select("ticker", *[
-        F.coalesce(*[F.when(F.trim(F.col(f"h.c{i}")) == name, F.lit(i)) for i in range(_MAX_FIELDS)]).alias(f"_{name}")
-        for name in FIELDS])
-    body = lines.where((F.col("pos") > 0) & (F.col("line") != "")).select(
-        "ticker", (F.col("pos") + 1).cast("long").alias("line_no"), F.from_csv("line", _LINE_SCHEMA).alias("r"))
-    fields = F.array(*[F.col(f"r.c{i}") for i in range(_MAX_FIELDS)])
-    complete = F.col("_date").isNotNull() & F.col("_pe_ratio").isNotNull() & F.col("_pe_source").isNotNull()
-    return body.join(positions, "ticker").select(
-        "ticker", "line_no",
-        *[F.when(complete, F.element_at(fields, F.col(f"_{name}") + 1)).alias(name) for name in FIELDS])
+    ``path`` (a folder or glob), each named for its instrument; with ``in_folders``
+    each lies in a folder ``ticker=<code>`` instead. An empty field is NULL. A file
+    whose header lacks one of the three fields is unreadable as a history: its lines
+    come with all three fields NULL, so the history stage finds no valid row in it
+    and falls back."""
+    if in_folders:
+        files = spark.read.schema("value string, ticker string").text(path, wholetext=True)
+    else:
+        name = ticker_from_name(F.col("_metadata.file_name"), suffix)
+        files = spark.read.text(path, wholetext=True).select(name.alias("ticker"), "value")
+    return files.select("ticker", "value").mapInPandas(_records, "ticker string, line_no long, date string, pe_ratio string, pe_source string")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pemonth.functions import utc_month
 from pemonth.operators import snapshots
 from pemonth.schemas import RESPONSES
+from pemonth.sources.landed import ANY_AGE
 from pemonth.sources.store import VersionedTable
 
 KEY = ["ticker", "date"]
@@ -23,7 +24,7 @@ HELD = "ticker string, date date, pe_ratio double, pe_source string, resp_id big
 
 
 def read_reply_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RESPONSES)
+    reader = spark.readStream.schema(RESPONSES).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)

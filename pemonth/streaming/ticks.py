@@ -26,6 +26,7 @@ from pemonth.operators import bars as bar_ops
 from pemonth.params import RunParams
 from pemonth.schemas import BARS, TICKS, VALUATIONS
 from pemonth.session import materialize
+from pemonth.sources.landed import ANY_AGE
 from pemonth.sources.store import VersionedTable
 
 KEY = ["ticker", "date"]
@@ -33,7 +34,7 @@ KEY = ["ticker", "date"]
 
 def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed print files as a stream (oldest files first)."""
-    reader = spark.readStream.schema(TICKS).option("latestFirst", False)
+    reader = spark.readStream.schema(TICKS).option("latestFirst", False).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)

@@ -128,8 +128,8 @@ def test_export_files_hold_at_most_500_records_with_explicit_nulls(spark, root):
 def test_full_rebuild_replaces_the_table(spark, root):
     out = jobs.full_history_rebuild(spark, root)
     assert out.select("id").distinct().count() == out.count()
-    old_only = Landed(spark, root).valuations.join(out, ["ticker", "date"], "left_anti")
-    assert old_only.count() >= 0
+    with_prints = Landed(spark, root).ticks.select("ticker").distinct()
+    assert out.join(with_prints, "ticker", "left_anti").isEmpty()
     assert out.where(F.col("updated_at") != F.lit("2026-06-20T06:00:00Z").cast("timestamp")).count() == 0
 
 
