@@ -60,6 +60,29 @@ def newest_rows(df: DataFrame, n: int) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def valuation_bands(table: DataFrame) -> DataFrame:
+    """Each stored month's ratio against the mean and sample standard deviation of the
+    60 calendar months that end with it, by the months that are there."""
+    month = F.year("date") * 12 + F.month("date")
+    window = Window.partitionBy("ticker").orderBy(month).rangeBetween(-59, 0)
+    ratio = F.col("pe_ratio").cast("double")
+    spread = F.when(F.count(ratio).over(window) > 1, F.when(F.min(ratio).over(window) == F.max(ratio).over(window), 0.0).otherwise(F.stddev_samp(ratio).over(window)))
+    bands = table.select("ticker", "date", "pe_ratio", F.avg(ratio).over(window).alias("pe_mean"), spread.alias("pe_stddev"))
+    return bands.withColumn("deviations", F.when(F.col("pe_stddev") > 0, (ratio - F.col("pe_mean")) / F.col("pe_stddev")))
+
+
+def market_valuation(table: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per kind of instrument and month: how many are stored, how many have a positive
+    ratio, their median, and the ratio of a basket with as much money in each."""
+    ratio = F.when(F.col("pe_ratio") > 0, F.col("pe_ratio").cast("double"))
+    return table.join(listings.select("ticker", "kind"), "ticker").groupBy("kind", "date").agg(
+        F.count("*").alias("instruments"),
+        F.count(ratio).alias("with_ratio"),
+        F.median(ratio).alias("median_pe"),
+        (F.count(ratio) / F.sum(1 / ratio)).alias("combined_pe"),
+    )
+
+
 def recent_yoy(table: DataFrame, n: int = 24) -> DataFrame:
     return newest_rows(yoy_change(table), n)
 

@@ -363,6 +363,17 @@ def yearly_coverage(spark: SparkSession, root: str) -> DataFrame:
     return analytics.yearly_coverage(_landed_store(spark, root))
 
 
+def valuation_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored month's ratio against its trailing five-year mean, in standard deviations."""
+    return analytics.valuation_bands(Landed(spark, root).valuations)
+
+
+def market_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Median and combined ratio of all indices and of all equities, month by month."""
+    t = Landed(spark, root)
+    return analytics.market_valuation(t.valuations, t.listings)
+
+
 def valuation_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker, the newest stored row with percentile, year-over-year change and the year's average."""
     return analytics.valuation_dashboard(_landed_store(spark, root))
