@@ -8,7 +8,7 @@ expressed as joins on the key; Spark plans them as sort-merge joins on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pemonth.functions import eps_from_doubles, month_start, nan_to_null
@@ -97,12 +97,17 @@ def sanitize_nulls(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def assign_new_ids(rows: DataFrame, floor) -> DataFrame:
-    """Ids for keys that have none: unique and above ``floor`` (a Column or int).
-    ``monotonically_increasing_id`` is unique across partitions with no shuffle
-    and no single-task numbering step."""
-    floor = F.lit(floor) if isinstance(floor, int) else floor
-    return rows.withColumn("id", F.coalesce(F.col("id"), floor + 1 + F.monotonically_increasing_id()))
+def assign_new_ids(rows: DataFrame, floor: int) -> DataFrame:
+    """Ids for keys that have none: the numbers that follow ``floor``, by date and
+    ticker, without gaps. Rows are numbered within their month, after the count of new
+    rows in earlier months; only those counts, one for each month, meet in one task."""
+    new = F.col("id").isNull()
+    earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.where(new).groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("date", new).orderBy("ticker"))
+    return rows.withColumn("_place", place).join(offsets, "date", "left") \
+        .withColumn("id", F.coalesce("id", F.lit(floor) + F.col("_offset") + F.col("_place"))).drop("_place", "_offset")
 
 
 def id_floor(table: DataFrame) -> int:
@@ -112,21 +117,26 @@ def id_floor(table: DataFrame) -> int:
 
 
 def keyed_upsert(stored: DataFrame, updates: DataFrame, keep_known_ratio: bool = False,
-                 floor: int | None = None) -> DataFrame:
+                 given: DataFrame | None = None) -> DataFrame:
     """Merge converted updates into the stored table by (ticker, date).
 
     Keys without an update keep every value. An updated key takes all supplied
     columns, NULLs included, and keeps its id; a new key gets a fresh id above
     the stored maximum. With ``keep_known_ratio`` a NULL update ratio keeps the
     stored ratio and source, and EPS is recomputed from the update's close.
-    Applying the same updates twice gives the same table as once. When
-    ``stored`` is only part of a table, pass the whole table's ``floor``."""
+    Applying the same updates twice gives the same table as once. Keys that are
+    new to ``stored`` but have an id in the table ``given`` keep that one."""
     # One stored row per key answers for it (the lowest id if a key repeats),
     # so an updated key always comes out as a single row.
     first = F.min_by(F.struct("id", "pe_ratio", "pe_source"), "id")
     old = stored.groupBy(*KEY).agg(first.alias("_o")).select(
         *KEY, F.col("_o.id").alias("id"), F.col("_o.pe_ratio").alias("_old_pe"), F.col("_o.pe_source").alias("_old_src"))
     merged = updates.join(old, KEY, "left")
+    floor = id_floor(stored)
+    if given is not None:
+        ids = given.groupBy(*KEY).agg(F.min("id").alias("_given"))
+        merged = merged.join(ids, KEY, "left").withColumn("id", F.coalesce("id", "_given")).drop("_given")
+        floor = max(floor, id_floor(given))
     if keep_known_ratio:
         keep = F.col("pe_ratio").isNull() & F.col("_old_pe").isNotNull()
         close = F.col("_close_raw") if "_close_raw" in updates.columns else F.col("close").cast("double")
@@ -137,7 +147,7 @@ def keyed_upsert(stored: DataFrame, updates: DataFrame, keep_known_ratio: bool =
             F.when(keep, eps_from_doubles(close, F.col("_old_pe").cast("double")).try_cast(EPS))
             .otherwise(F.col("eps_ttm")).alias("eps_ttm"),
         )
-    with_ids = assign_new_ids(merged, id_floor(stored) if floor is None else floor)
+    with_ids = assign_new_ids(merged, floor)
     untouched = stored.join(updates.select(*KEY), KEY, "left_anti")
     return untouched.select(*STORED_COLUMNS).unionByName(with_ids.select(*STORED_COLUMNS))
 

@@ -36,6 +36,11 @@ class RunParams:
         except ValueError:  # 29 February into a non-leap year
             return dt.date(y, 2, 28)
 
+    @property
+    def previous_run(self) -> dt.datetime:
+        """The scheduled run before this one: the 1st of the as_of month, 06:00 UTC."""
+        return dt.datetime.combine(self.month, dt.time(6), dt.timezone.utc)
+
     def with_as_of(self, as_of: dt.date, run_ts: dt.datetime) -> "RunParams":
         return replace(self, as_of=as_of, run_ts=run_ts)
 

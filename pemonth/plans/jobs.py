@@ -21,9 +21,6 @@ from pemonth.plans import refresh
 from pemonth.session import materialize, new_location
 from pemonth.sources.landed import Landed, read_landed
 
-# The previous run of the monthly job: prints landed since then are "touched".
-TOUCH_CUTOFF = dt.datetime(2026, 6, 1, 6, 0, tzinfo=dt.timezone.utc)
-
 
 def _p(spark: SparkSession) -> RunParams:
     return RunParams.from_session(spark)
@@ -83,10 +80,9 @@ def bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def touched_months(spark: SparkSession, root: str) -> DataFrame:
     """Ticker-months that received prints since the previous run, late corrections to old months flagged."""
-    cutoff = TOUCH_CUTOFF
-    month = dt.date(cutoff.year, cutoff.month, 1)
-    return analytics.touched_months(Landed(spark, root).ticks, utc_instant(cutoff)).withColumn(
-        "late", F.col("date") < F.lit(month))
+    params = _p(spark)
+    touched = analytics.touched_months(Landed(spark, root).ticks, utc_instant(params.previous_run))
+    return touched.withColumn("late", F.col("date") < F.lit(params.month))
 
 
 # ------------------------------------------------------------------ ratios
@@ -199,7 +195,8 @@ def monthly_valuation_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Bars from all prints with their history ratio, implied EPS and the change against a year earlier."""
     t = Landed(spark, root)
     history = ratios.ratio_history_load(t.ratio_history, t.ratio_fallback)
-    return valuation.monthly_valuation_yoy(bar_ops.monthly_bars(t.ticks), history)
+    # The bars meet themselves a year on; written once, the prints are rolled up once.
+    return valuation.monthly_valuation_yoy(materialize(bar_ops.monthly_bars(t.ticks), "bars"), history)
 
 
 def refresh_report(spark: SparkSession, root: str) -> DataFrame:
@@ -382,8 +379,9 @@ def valuation_dashboard(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 def _stream_source(root: str, name: str) -> str:
-    """A landed table as a file-stream source (a file or a folder of files)."""
-    return f"{root.rstrip('/')}/{name}.parquet*"
+    """A landed table as a file-stream source (a file or a folder of files). A stream takes a
+    single file only by a pattern; this one matches the exact name."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def streaming_monthly_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pemonth.functions import utc_instant
 from pemonth.operators import analytics, bars as bar_ops, ratios, snapshots, store, valuation
 from pemonth.params import RunParams
 from pemonth.schemas import EXPORT_RECORD, VALUATIONS
-from pemonth.session import materialize, new_location, shared_dir
+from pemonth.session import materialize, new_location, rewrite, shared_dir
 from pemonth.sources.landed import Landed
 from pemonth.sources.store import VersionedTable
 
@@ -109,10 +109,13 @@ class RunResult:
 
 def write_validated(spark: SparkSession, built: DataFrame, target: VersionedTable, initial: DataFrame | None,
                     run_dir: str, keep_known_ratio: bool = False, replace: bool = False,
-                    export: bool = True, report: bool = True) -> RunResult:
-    """Check, quarantine, convert and merge built rows; publish the next version."""
-    built = materialize(built, "built")
-    violations = store.constraint_violations(built)
+                    export: bool = True, report: bool = True, rebase: bool = False) -> RunResult:
+    """Check, quarantine, convert and merge built rows; publish the next version.
+
+    Rows are merged into the newest version of ``target``, or with ``rebase`` into
+    ``initial`` again, keeping the ids that the newest version gave."""
+    built = rewrite(built, f"{run_dir}/built")
+    violations = rewrite(store.constraint_violations(built), f"{run_dir}/violations")
     bad = store.quarantined_rows(built, violations)
     bad.write.mode("overwrite").parquet(f"{run_dir}/quarantine")
     passing = store.passing_rows(built, violations)
@@ -121,10 +124,12 @@ def write_validated(spark: SparkSession, built: DataFrame, target: VersionedTabl
         merged = store.assign_new_ids(updates.withColumn("id", F.lit(None).cast("long")), 0)
         merged = merged.select(*[f.name for f in VALUATIONS.fields])
     else:
-        current = target.read() if target.exists() else initial
+        newest = target.read() if target.exists() else None
+        current = initial if rebase or newest is None else newest
         if current is None:
             current = spark.createDataFrame([], VALUATIONS)
-        merged = store.keyed_upsert(current, updates, keep_known_ratio=keep_known_ratio)
+        merged = store.keyed_upsert(current, updates, keep_known_ratio=keep_known_ratio,
+                                    given=newest if rebase else None)
     target.publish(merged)
     figures = None
     if report:

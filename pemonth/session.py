@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,7 +40,21 @@ def materialize(df, purpose: str):
 
     This cuts the lineage like a checkpoint, but computes the plan a single time
     and keeps the copy columnar, so later scans prune columns and push filters."""
-    spark = df.sparkSession
-    path = new_location(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return rewrite(df, new_location(df.sparkSession, purpose))
+
+
+def rewrite(df: DataFrame, path: str) -> DataFrame:
+    """``materialize`` into a folder of the running job, in place of the copy it wrote
+    there before: a job of many steps keeps one copy, not one for each step."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, schema, source: str = "parquet") -> DataFrame | None:
+    """What lies at ``path``, or None where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).format(source).load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

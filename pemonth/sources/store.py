@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampType
 
+from pemonth.session import read_written
+
 _COMMIT = StructType([
     StructField("version", LongType()),
     StructField("folders", MapType(StringType(), StringType())),
@@ -43,26 +45,23 @@ class VersionedTable:
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT).json(self._commits)
-        except Exception as exc:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def _newest_commit(self) -> str | None:
+        """The file of the newest commit, found by the folder names alone, so that one
+        small file is read however many versions were published."""
+        log = read_written(self.spark, self._commits, _COMMIT, "json")
+        files = [] if log is None else log.inputFiles()
+        return max(files, key=lambda f: int(re.search(r"/commit=(\d+)/", f).group(1)), default=None)
 
     def latest(self, refresh: bool = False) -> tuple[int, dict[str, str]] | None:
         """Newest committed (version, partition -> folder). The answer is
         remembered; a writer that publishes through this object keeps it current."""
         if self._head is not None and not refresh:
             return self._head
-        log = self._log()
-        if log is None:
-            return None
-        row = log.agg(F.max_by(F.struct("version", "folders"), "version").alias("v")).first()
-        if row is None or row.v is None:
+        newest = self._newest_commit()
+        if newest is None:
             return None
-        self._head = (int(row.v.version), dict(row.v.folders or {}))
+        row = self.spark.read.schema(_COMMIT).json(newest).first()
+        self._head = (int(row.version), dict(row.folders or {}))
         return self._head
 
     def exists(self) -> bool:
@@ -104,14 +103,16 @@ class VersionedTable:
             df.write.mode("overwrite").parquet(f"{self.path}/{root}")
             folders = {_WHOLE: root}
         else:
-            keyed = df.withColumn("_part", self.partition_by.cast("string"))
+            # Rows of a partition come together before the write, so that it holds few files;
+            # adaptive execution splits a large one again.
+            keyed = df.withColumn("_part", self.partition_by.cast("string")).hint("rebalance", F.col("_part"))
             keyed.write.mode("overwrite").partitionBy("_part").parquet(f"{self.path}/{root}")
             written = self._written_partitions(root)
             folders = {} if head is None or replaces is None else \
                 {k: f for k, f in head[1].items() if k not in replaces and k != _WHOLE}
             folders.update({p: f"{root}/_part={p}" for p in written})
         commit = self.spark.createDataFrame([(version, folders, dt.datetime.now(dt.timezone.utc))], _COMMIT)
-        commit.coalesce(1).write.mode("append").json(self._commits)
+        commit.coalesce(1).write.json(f"{self._commits}/commit={version:08d}")
         self._head = (version, folders)
         return version
 

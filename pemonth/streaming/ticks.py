@@ -1,56 +1,71 @@
 """Prints that keep landing: maintained monthly bars and incremental refresh.
 
-Each micro-batch (``foreachBatch``) does three things:
+Each micro-batch (``foreachBatch``) does four things:
 
 1. lands its prints under ``<work>/landed/year=<year>/batch_id=<id>``,
    overwriting that batch's folders, so a retried batch writes the same files;
-2. collects the (ticker, month) keys it touches;
-3. recomputes exactly those months from every print landed so far (a semi-join
-   on the touched keys, pruned to the touched month folders) and upserts them.
-
-No watermark is set: a print landed years late still corrects its month, and a
-(ticker, seq) whose copies land in different batches counts once, because the
-month is always recomputed from all its landed copies. The streaming
-checkpoint records which files were consumed, so a restart neither loses nor
-repeats prints; a batch re-run after a crash recomputes the same values.
+2. looks among all landed prints for other copies of its own, and keeps every copy
+   of a print that lies in several months apart, under ``<work>/moved``;
+3. collects the (ticker, month) keys it can change: the months of its prints and
+   of their other copies;
+4. recomputes exactly those months from the prints landed in them plus the moved
+   ones, and upserts them.
+
+No watermark is set: a print landed years late still corrects its month. A
+(ticker, seq) counts once whatever batches and months its copies land in, because
+every recomputed month sees all copies that could count in its place. The
+streaming checkpoint records which files were consumed, so a restart neither loses
+nor repeats prints; a batch re-run after a crash recomputes the same values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from pemonth.functions import month_start
-from pemonth.operators import bars as bar_ops
+from pemonth.operators import bars as bar_ops, valuation
 from pemonth.params import RunParams
+from pemonth.plans import refresh
 from pemonth.schemas import BARS, TICKS, VALUATIONS
-from pemonth.session import materialize
+from pemonth.session import materialize, new_location, read_written, rewrite
 from pemonth.sources.landed import ANY_AGE
 from pemonth.sources.store import VersionedTable
 
 KEY = ["ticker", "date"]
+PRINT = ["ticker", "seq"]
+LANDED_PRINTS = StructType(TICKS.fields + [
+    StructField("month", DateType()), StructField("year", IntegerType()), StructField("batch_id", LongType())])
+
+#: Input bytes one batch takes at most (at least one file). It bounds what a first run over years
+#: of files holds at once; the rest follows in the next batches.
+BATCH_BYTES = 256 << 30
 
 
 def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed print files as a stream (oldest files first)."""
+    """Landed print files as a stream (oldest files first), in batches of at most
+    ``BATCH_BYTES``, or of ``files_per_batch`` files where that is given."""
     reader = spark.readStream.schema(TICKS).option("latestFirst", False).option("maxFileAge", ANY_AGE)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
 
 
 class PrintLanding:
-    """The landed prints, kept as Parquet under ``year=<year>/batch_id=<id>``.
+    """The landed prints, kept as Parquet under ``landed/year=<year>/batch_id=<id>``.
 
     Files are clustered by month (range-partitioned, then sorted), and each row
     keeps its ``month``, so recomputing a month lists only that year's folders
     and skips other months' row groups by their statistics. Year folders keep
     the file count low even when late prints keep adding to old months."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = f"{work.rstrip('/')}/landed"
+        self.moved_path = f"{work.rstrip('/')}/moved"
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch; a retried batch overwrites exactly its own folders."""
@@ -61,67 +76,91 @@ class PrintLanding:
         rows = rows.repartitionByRange("month", "ticker", "seq").sortWithinPartitions("month", "ticker")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year", "batch_id").parquet(self.path))
+        self._keep_moved(batch_id)
+
+    def _keep_moved(self, batch_id: int) -> None:
+        """Write every copy of those of the batch's prints that have copies in several
+        months. Other batches are searched by the range of the batch's sequence numbers
+        first, which skips row groups, then by the prints themselves."""
+        prints = self.prints()
+        copies = prints
+        if batch_id > 0:
+            own = prints.where(F.col("batch_id") == batch_id)
+            low, high = own.agg(F.min("seq"), F.max("seq")).first()
+            copies = prints.where(F.col("seq").between(low, high)).join(own.select(*PRINT).distinct(), PRINT, "left_semi")
+        several = copies.groupBy(*PRINT).agg(F.min("month").alias("first"), F.max("month").alias("last")) \
+            .where("first < last").select(*PRINT)
+        prints.join(several, PRINT, "left_semi").drop("batch_id", "year").write.mode("overwrite") \
+            .parquet(f"{self.moved_path}/batch_id={batch_id}")
+
+    def prints(self) -> DataFrame | None:
+        """Every landed print, or None before the first batch."""
+        return read_written(self.spark, self.path, LANDED_PRINTS)
+
+    def touched_by(self, batch_id: int) -> DataFrame:
+        """The (ticker, date) keys of the months whose bars a batch can change."""
+        moved = self.spark.read.schema(LANDED_PRINTS).parquet(self.moved_path)
+        both = self.prints().select("ticker", "month", "batch_id").unionByName(moved.select("ticker", "month", "batch_id"))
+        return both.where(F.col("batch_id") == batch_id).select("ticker", F.col("month").alias("date")).distinct()
 
     def prints_of(self, keys: DataFrame, months: list) -> DataFrame:
         """Every landed print of the given (ticker, date) keys, reading only the
-        folders of the years of ``months`` (the distinct months among the keys)."""
-        if not months:
-            return self.spark.createDataFrame([], TICKS)
-        schema = StructType(TICKS.fields + [StructField("month", DateType()), StructField("year", IntegerType()),
-                                            StructField("batch_id", LongType())])
+        folders of the years of ``months`` (the distinct months among the keys), and
+        every moved print."""
         paths = [f"{self.path}/year={y}" for y in sorted({m.year for m in months})]
-        landed = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths) \
+        landed = self.spark.read.schema(LANDED_PRINTS).option("basePath", self.path).parquet(*paths) \
             .where(F.col("month").isin(list(months)))
         k = keys.select("ticker", F.col("date").alias("month"))
-        return landed.join(k, ["ticker", "month"], "left_semi").select(*[f.name for f in TICKS.fields])
-
+        moved = self.spark.read.schema(LANDED_PRINTS).parquet(self.moved_path)
+        return landed.join(k, ["ticker", "month"], "left_semi").select(*TICKS.names) \
+            .unionByName(moved.select(*TICKS.names))
 
-def touched_keys(batch: DataFrame) -> tuple[DataFrame, list]:
-    """The (ticker, month) keys a batch touches, and their distinct months.
-    The month list is bounded by the calendar, not by the data."""
-    keys = batch.select("ticker", month_start(F.to_date("ts")).alias("date")).distinct()
-    keys = materialize(keys, "touched")
-    months = sorted(r.date for r in keys.select("date").distinct().collect())
-    return keys, months
 
-
-def upsert_months(current: DataFrame | None, fresh: DataFrame, touched: DataFrame) -> DataFrame:
+def upsert_months(current: DataFrame, fresh: DataFrame, touched: DataFrame) -> DataFrame:
     """Replace the touched (ticker, month) rows of ``current`` with ``fresh``.
     A touched month whose prints are all unusable disappears."""
-    if current is None:
-        return fresh
     return current.join(touched, KEY, "left_anti").unionByName(fresh.select(*current.columns))
 
 
-def years_of(months: list) -> set[str]:
-    """Partition values (years, as text) of a list of month dates."""
-    return {str(m.year) for m in months}
-
-
 def bars_table(spark: SparkSession, path: str) -> VersionedTable:
     """The maintained bars table at ``path``, one folder per year."""
     return VersionedTable(spark, path, BARS, partition_by=F.year("date"))
 
 
 def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: VersionedTable,
-                          files_per_batch: int | None = None, checkpoint: str | None = None):
+                          files_per_batch: int | None = None, checkpoint: str | None = None,
+                          window: RunParams | None = None, after_batch: Callable[[], None] | None = None) -> DataFrame:
     """Run the bars maintainer over everything landed now (``availableNow``),
-    then return the bars table. Restarting with the same ``work`` folder resumes."""
-    landing = PrintLanding(spark, f"{work}/landed")
+    then return the bars table. Restarting with the same ``work`` folder resumes.
+
+    With ``window`` only prints in that run's price window count; an empty ``table``
+    is first filled from the prints landed earlier, so each window can have its own.
+    ``after_batch`` is called once the table holds a batch."""
+    landing = PrintLanding(spark, work)
+    scratch = new_location(spark, "touched")
+
+    def rollup(prints: DataFrame) -> DataFrame:
+        return bar_ops.monthly_bars(prints if window is None else bar_ops.window_prints(prints, window))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         landing.land(batch, batch_id)
-        touched, months = touched_keys(batch)
-        fresh = bar_ops.monthly_bars(landing.prints_of(touched, months))
-        years = years_of(months)
         if table.exists():
-            # Only the years this batch touched are read and rewritten.
-            table.publish(upsert_months(table.read(years), fresh, touched), replaces=years)
+            touched = rewrite(landing.touched_by(batch_id), scratch)
+            # Distinct months are bounded by the calendar, not by the data.
+            months = [r.date for r in touched.select("date").distinct().collect()]
+            if months:
+                # Only the years this batch touched are read and rewritten.
+                years = {str(m.year) for m in months}
+                fresh = rollup(landing.prints_of(touched, months)).join(touched, KEY, "left_semi")
+                table.publish(upsert_months(table.read(years), fresh, touched), replaces=years)
         else:
-            table.publish(fresh)
-        batch.unpersist()
+            table.publish(rollup(landing.prints()))
+        if after_batch:
+            after_batch()
 
+    earlier = None if table.exists() else landing.prints()
+    if earlier is not None:
+        table.publish(rollup(earlier))
     query = (read_tick_stream(spark, source, files_per_batch).writeStream
              .foreachBatch(handle)
              .option("checkpointLocation", checkpoint or f"{work}/_stream")
@@ -133,52 +172,30 @@ def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: Ve
 
 
 def incremental_refresh(spark: SparkSession, source: str, work: str, table: VersionedTable,
-                        inputs, params: RunParams, initial: DataFrame | None,
-                        files_per_batch: int | None = None, checkpoint: str | None = None):
+                        inputs: refresh.RunInputs, params: RunParams, initial: DataFrame | None,
+                        files_per_batch: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Keep the stored valuation table current from landing prints.
 
-    Each batch recomputes the bars of the listed (ticker, month) keys it
-    touches inside the price window, builds their valuation rows against the
-    run's ratios, quarantines rows that break table constraints and upserts the
-    rest by (ticker, date). After all landed prints are processed the table
+    Each batch brings the bars of the price window up to date, builds the valuation
+    rows from them and the run's ratios, quarantines rows that break table constraints
+    and merges the rest into ``initial``, the table as it was before the stream began
+    (pass the same one on every run). So a month that lost its last usable print goes
+    back to what it was, and rows keep the ids that earlier batches gave them. A run
+    without new prints still merges once, as replies may have landed. The table then
     equals one monthly refresh over the same inputs."""
-    from pemonth.operators import store, valuation
-    from pemonth.plans.refresh import ratios_for_run
-
-    landing = PrintLanding(spark, f"{work}/landed")
-    ratios = materialize(ratios_for_run(inputs, params), "ratios")
+    bars = bars_table(spark, f"{work}/bars-{params.window_start}-{params.as_of}")
+    ratios = materialize(refresh.ratios_for_run(inputs, params), "ratios")
     listed = inputs.listings.select("ticker").distinct()
-    start = F.lit(params.window_start).cast("timestamp_ntz")
-    end = F.lit(params.as_of).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        landing.land(batch, batch_id)
-        touched, months = touched_keys(batch.where((F.col("ts") >= start) & (F.col("ts") < end)))
-        prints = landing.prints_of(touched, months).where((F.col("ts") >= start) & (F.col("ts") < end))
-        # Listed tickers are kept after the rollup, on monthly grain.
-        fresh = materialize(bar_ops.monthly_bars(prints), "fresh").join(listed, "ticker", "left_semi")
-        built = materialize(valuation.valuation_table(fresh, ratios, params), "built")
-        violations = store.constraint_violations(built)
-        store.quarantined_rows(built, violations).write.mode("overwrite") \
-            .parquet(f"{work}/quarantine/batch_id={batch_id}")
-        updates = store.conform_to_table(store.passing_rows(built, violations))
-        if table.exists():
-            # Only the years this batch touched are read and rewritten; ids go
-            # above the largest id anywhere in the table.
-            years = years_of(months)
-            floor = store.id_floor(table.read().select("id"))
-            table.publish(store.keyed_upsert(table.read(years), updates, floor=floor), replaces=years)
-        else:
-            current = initial if initial is not None else spark.createDataFrame([], VALUATIONS)
-            table.publish(store.keyed_upsert(current, updates))
-        batch.unpersist()
-
-    query = (read_tick_stream(spark, source, files_per_batch).writeStream
-             .foreachBatch(handle)
-             .option("checkpointLocation", checkpoint or f"{work}/_stream")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if not table.exists():
-        table.publish(initial if initial is not None else spark.createDataFrame([], VALUATIONS))
+    before = initial if initial is not None else spark.createDataFrame([], VALUATIONS)
+    run_dir = new_location(spark, "refresh")
+    merges = []
+
+    def merge() -> None:
+        built = valuation.valuation_table(bars.read().join(listed, "ticker", "left_semi"), ratios, params)
+        refresh.write_validated(spark, built, table, before, run_dir, rebase=True, export=False, report=False)
+        merges.append(table.latest())
+
+    maintain_monthly_bars(spark, source, work, bars, files_per_batch, checkpoint, window=params, after_batch=merge)
+    if not merges:
+        merge()
     return table.read()
