@@ -60,6 +60,24 @@ def newest_rows(df: DataFrame, n: int) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def returns_after_valuation(table: DataFrame) -> DataFrame:
+    """Price returns over the next one, three and five years by how dear the month was:
+    each ticker's months with a positive ratio fall into fifths of its own history, 1 the
+    cheapest (equal ratios share one). A return needs the stored row exactly that many
+    years on; gaps are not bridged."""
+    by_ticker = Window.partitionBy("ticker")
+    cheaper = F.rank().over(by_ticker.orderBy("pe_ratio")) - 1
+    fifth = (F.floor(cheaper * 5 / F.count(F.lit(1)).over(by_ticker)) + 1).cast("int")
+    bought = table.where("pe_ratio > 0").select("ticker", "date", F.col("close").cast("double").alias("paid"), fifth.alias("fifth"))
+    held = bought.where("paid != 0").withColumn("years", F.explode(F.array(F.lit(1), F.lit(3), F.lit(5)))) \
+        .withColumn("date", F.add_months("date", F.col("years") * 12))
+    later = table.select("ticker", "date", F.col("close").cast("double").alias("later"))
+    gain = held.join(later, ["ticker", "date"]).withColumn("gain", (F.col("later") - F.col("paid")) / F.col("paid") * 100)
+    return gain.where("gain IS NOT NULL").groupBy("ticker", "fifth", "years").agg(
+        F.count(F.lit(1)).alias("months"), F.avg("gain").alias("mean_return"), F.min("gain").alias("worst_return"),
+        F.max("gain").alias("best_return"), F.avg((F.col("gain") > 0).cast("double")).alias("gain_share"))
+
+
 def valuation_bands(table: DataFrame) -> DataFrame:
     """Each stored month's ratio against the mean and sample standard deviation of the
     60 calendar months that end with it, by the months that are there."""
@@ -302,6 +320,23 @@ def touched_months(ticks: DataFrame, cutoff) -> DataFrame:
 # state the same results independently. Decimal rounding is done in integer
 # hundredths so no tie is decided by a binary fraction.
 
+RETURNS_AFTER_VALUATION_SQL = r"""
+WITH bought AS (
+  SELECT v.ticker, v.date, CAST(v.close AS DOUBLE) AS paid,
+         CAST(5 * (SELECT count(*) FROM valuations o WHERE o.ticker = v.ticker AND o.pe_ratio > 0 AND o.pe_ratio < v.pe_ratio)
+              // count(*) OVER (PARTITION BY v.ticker) + 1 AS INTEGER) AS fifth
+  FROM valuations v WHERE v.pe_ratio > 0
+), gains AS (
+  SELECT b.ticker, b.fifth, y.years, (CAST(l.close AS DOUBLE) - paid) / paid * 100 AS gain
+  FROM bought b CROSS JOIN (VALUES (1), (3), (5)) y(years)
+  JOIN valuations l ON l.ticker = b.ticker AND l.date = b.date + to_years(y.years)
+  WHERE paid <> 0 AND l.close IS NOT NULL
+)
+SELECT ticker, fifth, years, count(*) AS months, avg(gain) AS mean_return, min(gain) AS worst_return,
+       max(gain) AS best_return, avg(CASE WHEN gain > 0 THEN 1.0 ELSE 0.0 END) AS gain_share
+FROM gains GROUP BY 1, 2, 3
+"""
+
 YOY_CHANGE_SQL = r"""
 WITH j AS (
   SELECT a.ticker, a.date, a.close AS price, a.pe_ratio AS pe_current, b.pe_ratio AS pe_1y_ago,

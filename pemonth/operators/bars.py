@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pemonth.functions import local_wall_clock, month_start, nan_to_null
+from pemonth.functions import local_wall_clock, month_start, nan_to_null, utc_month
 from pemonth.params import RunParams
 from pemonth.schemas import BAR_COLUMNS
 
@@ -86,6 +86,41 @@ def monthly_bars(ticks: DataFrame) -> DataFrame:
     return rollup_months(counted_prints(ticks))
 
 
+def late_print_impact(ticks: DataFrame) -> DataFrame:
+    """Each month's bar as its scheduled run saw it (the 1st of the next month, 06:00
+    UTC) against the bar from everything landed since: added, withdrawn, revised or same.
+
+    The prints are read once. Copies of a print first reduce to the best one between any
+    two runs; each of those counts until the next one landed. So one rollup forms both
+    bars, however late the copies are."""
+    seen_by = utc_month(F.col("landed_at") - F.expr("INTERVAL '6:00:00.000001' HOUR TO SECOND"))
+    best = F.max(F.struct("landed_at", "price", "volume", "ts")).alias("c")
+    copies = ticks.groupBy("ticker", "seq", seen_by.alias("seen")).agg(best)
+    replaced = F.lead("seen").over(Window.partitionBy("ticker", "seq").orderBy("seen"))
+    prints = copies.withColumn("replaced", replaced) \
+        .select("ticker", "seq", "c.ts", "c.price", "c.volume", "seen", "replaced",
+                month_start(F.to_date("c.ts")).alias("date")).where(_valid_price())
+    order = print_order()
+    shown = {
+        "first": (F.col("seen") <= F.col("date")) & (F.col("replaced").isNull() | (F.col("replaced") > F.col("date"))),
+        "final": F.col("replaced").isNull(),
+    }
+    figures = []
+    for bar, counts in shown.items():
+        price, at = F.when(counts, F.col("price")), F.when(counts, order)
+        figures += [F.min_by(price, at).alias(f"{bar}_open"), F.max(price).alias(f"{bar}_high"),
+                    F.min(price).alias(f"{bar}_low"), F.max_by(price, at).alias(f"{bar}_close"),
+                    F.sum(F.when(counts, F.coalesce("volume", F.lit(0)))).cast("long").alias(f"{bar}_volume")]
+    both = prints.groupBy("ticker", "date").agg(*figures)
+    same = [F.col(f"first_{c}") == F.col(f"final_{c}") for c in BAR_COLUMNS[2:]]
+    change = (
+        F.when(F.col("first_close").isNull(), "added").when(F.col("final_close").isNull(), "withdrawn")
+        .when(same[0] & same[1] & same[2] & same[3] & same[4], "same").otherwise("revised")
+    )
+    return both.where("first_close IS NOT NULL OR final_close IS NOT NULL").select(
+        "ticker", "date", "first_close", "first_volume", "final_close", "final_volume", change.alias("change"))
+
+
 def window_prints(ticks: DataFrame, params: RunParams, bounded_below: bool = True) -> DataFrame:
     """Prints whose local date lies in the trailing window. The bounds are plain
     comparisons on the raw ``ts`` column, so they reach the Parquet scan as
@@ -248,6 +283,27 @@ MONTHLY_BARS_SQL = "WITH" + print_bars_cte("bars") + "\nSELECT * FROM bars"
 
 PRICE_HISTORY_SCAN_SQL = "WITH" + print_bars_cte("bars", WINDOW_FILTER) + "\nSELECT * FROM bars"
 
+LATE_PRINT_IMPACT_SQL = "WITH" + print_bars_cte("final") + r""",
+runs AS (
+  SELECT DISTINCT CAST(date_trunc('month', ts) AS DATE) AS date,
+         CAST(date_trunc('month', ts) + INTERVAL 1 MONTH + INTERVAL 6 HOUR AS TIMESTAMPTZ) AS run_at FROM ticks
+), seen AS (
+  SELECT r.date AS run, t.*, row_number() OVER (PARTITION BY r.date, ticker, seq
+           ORDER BY landed_at DESC, price DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+  FROM ticks t JOIN runs r ON t.landed_at <= r.run_at
+), first_bars AS (
+  SELECT ticker, run AS date, first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+         last(price ORDER BY ts, seq) AS close, CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume
+  FROM seen WHERE rn = 1 AND price IS NOT NULL AND NOT isnan(price) AND CAST(date_trunc('month', ts) AS DATE) = run
+  GROUP BY 1, 2
+)
+SELECT ticker, date, a.close AS first_close, a.volume AS first_volume, b.close AS final_close, b.volume AS final_volume,
+       CASE WHEN a.close IS NULL THEN 'added' WHEN b.close IS NULL THEN 'withdrawn'
+            WHEN (a.open, a.high, a.low, a.close, a.volume) = (b.open, b.high, b.low, b.close, b.volume) THEN 'same'
+            ELSE 'revised' END AS change
+FROM first_bars a FULL JOIN final b USING (ticker, date)
+"""
+
 TICK_QUARANTINE_SQL = r"""
 WITH r AS (
   SELECT t.*, l.ticker IS NOT NULL AS listed,

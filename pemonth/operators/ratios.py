@@ -103,6 +103,15 @@ def ratio_history_load(history: DataFrame, fallback: DataFrame) -> DataFrame:
     return primary.unionByName(secondary.select("ticker", "date", "pe_ratio", "pe_source"))
 
 
+def ratio_history_extend(history: DataFrame, live: DataFrame, month) -> DataFrame:
+    """A loaded history with the live ratios of finished months (before ``month``) that it
+    lacks; a month it has is never replaced. A ticker without history gets its live months."""
+    finished = live.where((F.col("date") < F.lit(month)) & (F.col("pe_ratio") != 0))
+    added = finished.join(history, ["ticker", "date"], "left_anti")
+    columns = ["ticker", "date", "pe_ratio", "pe_source"]
+    return history.select(*columns).unionByName(added.select(*columns))
+
+
 def ratio_quarantine(history: DataFrame) -> DataFrame:
     """Published lines the history stage drops, with the first reason that
     applies: file_unused, blank_date, bad_ratio, superseded."""

@@ -20,6 +20,7 @@ from pemonth.params import RunParams
 from pemonth.plans import refresh
 from pemonth.session import materialize, new_location
 from pemonth.sources.landed import Landed, read_landed
+from pemonth.sources.ratio_files import write_ratio_files
 
 
 def _p(spark: SparkSession) -> RunParams:
@@ -78,6 +79,11 @@ def bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return analytics.bar_reconciliation(bar_ops.monthly_bars(t.ticks), vendor)
 
 
+def late_print_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's bar as its scheduled run saw it against the bar from all prints landed since."""
+    return bar_ops.late_print_impact(Landed(spark, root).ticks)
+
+
 def touched_months(spark: SparkSession, root: str) -> DataFrame:
     """Ticker-months that received prints since the previous run, late corrections to old months flagged."""
     params = _p(spark)
@@ -116,6 +122,17 @@ def ratio_restatements(spark: SparkSession, root: str) -> DataFrame:
     return ratios.ratio_restatements(Landed(spark, root).ratio_history)
 
 
+def ratio_history_extend(spark: SparkSession, root: str) -> DataFrame:
+    """The run's ratio history plus the live ratios of finished months it lacks, also written as one
+    CSV file per ticker for later runs to load."""
+    t = Landed(spark, root)
+    live = snapshots.monthly_live_ratios(t.responses, t.listings)
+    history = materialize(ratios.ratio_history_load(t.ratio_history, t.ratio_fallback), "history")
+    extended = materialize(ratios.ratio_history_extend(history, live, _p(spark).month), "extended-history")
+    write_ratio_files(extended, new_location(spark, "ratio-files"))
+    return extended
+
+
 def ratio_source_drift(spark: SparkSession, root: str) -> DataFrame:
     """Months with both a published and a fallback ratio, and how far the published one drifts in percent."""
     t = Landed(spark, root)
@@ -360,6 +377,11 @@ def yearly_coverage(spark: SparkSession, root: str) -> DataFrame:
     return analytics.yearly_coverage(_landed_store(spark, root))
 
 
+def returns_after_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Price returns over the next one, three and five years, by how dear the month was for its ticker."""
+    return analytics.returns_after_valuation(_landed_store(spark, root))
+
+
 def valuation_bands(spark: SparkSession, root: str) -> DataFrame:
     """Each stored month's ratio against its trailing five-year mean, in standard deviations."""
     return analytics.valuation_bands(Landed(spark, root).valuations)
@@ -416,6 +438,18 @@ def streaming_live_ratio(spark: SparkSession, root: str) -> DataFrame:
     return maintain_live_ratios(spark, _stream_source(root, "responses"), work, table, Landed(spark, root).listings)
 
 
+def live_record_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts from a stream of landing replies: live ratios above or below all of an instrument's
+    stored history."""
+    from pemonth.sources.store import VersionedTable
+    from pemonth.streaming.replies import ALERTS, maintain_record_alerts
+
+    work = new_location(spark, "alert-stream")
+    table = VersionedTable(spark, f"{work}/alerts", ALERTS)
+    t = Landed(spark, root)
+    return maintain_record_alerts(spark, _stream_source(root, "responses"), work, table, t.listings, t.valuations)
+
+
 # ------------------------------------------------------------------ reference SQL
 
 TOUCHED_MONTHS_SQL = r"""

@@ -16,6 +16,10 @@ from pemonth.schemas import LANDED
 #: copied files keep their old timestamps.
 ANY_AGE = "36500d"
 
+#: Input bytes one stream batch takes at most (at least one file). It bounds what a first run over
+#: years of files holds at once; the rest follows in the next batches.
+BATCH_BYTES = 256 << 30
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -46,6 +46,15 @@ def _records(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["ticker", "line_no", *FIELDS])
 
 
+def write_ratio_files(ratios: DataFrame, path: str) -> None:
+    """One CSV file for each ticker, in a folder ``ticker=<code>``, dates ascending.
+    Ratios are plain decimals without exponent that read back as the same number."""
+    plain = F.call_function("format_number", F.col("pe_ratio"), F.lit("0." + "#" * 340))
+    rows = ratios.select("ticker", F.date_format("date", "yyyy-MM-dd").alias("date"), plain.alias("pe_ratio"), "pe_source")
+    (rows.repartition("ticker").sortWithinPartitions("ticker", "date").write.partitionBy("ticker")
+         .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+
+
 def read_ratio_files(spark: SparkSession, path: str, suffix: str = ".csv", in_folders: bool = False) -> DataFrame:
     """Rows ``ticker, line_no, date, pe_ratio, pe_source`` from CSV files under
     ``path`` (a folder or glob), each named for its instrument; with ``in_folders``

@@ -32,7 +32,7 @@ from pemonth.params import RunParams
 from pemonth.plans import refresh
 from pemonth.schemas import BARS, TICKS, VALUATIONS
 from pemonth.session import materialize, new_location, read_written, rewrite
-from pemonth.sources.landed import ANY_AGE
+from pemonth.sources.landed import ANY_AGE, BATCH_BYTES
 from pemonth.sources.store import VersionedTable
 
 KEY = ["ticker", "date"]
@@ -40,10 +40,6 @@ PRINT = ["ticker", "seq"]
 LANDED_PRINTS = StructType(TICKS.fields + [
     StructField("month", DateType()), StructField("year", IntegerType()), StructField("batch_id", LongType())])
 
-#: Input bytes one batch takes at most (at least one file). It bounds what a first run over years
-#: of files holds at once; the rest follows in the next batches.
-BATCH_BYTES = 256 << 30
-
 
 def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed print files as a stream (oldest files first), in batches of at most

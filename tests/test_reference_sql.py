@@ -37,6 +37,8 @@ CASES = {
     "live_ratio_snapshot": (jobs.live_ratio_snapshot, snapshots.LIVE_RATIO_SNAPSHOT_SQL),
     "monthly_live_ratios": (jobs.monthly_live_ratios, snapshots.MONTHLY_LIVE_RATIOS_SQL),
     "response_audit": (jobs.response_audit, snapshots.RESPONSE_AUDIT_SQL),
+    "late_print_impact": (jobs.late_print_impact, bars.LATE_PRINT_IMPACT_SQL),
+    "returns_after_valuation": (jobs.returns_after_valuation, analytics.RETURNS_AFTER_VALUATION_SQL),
     "touched_months": (jobs.touched_months, jobs.TOUCHED_MONTHS_SQL),
     "overlay_live": (jobs.overlay_live, valuation.OVERLAY_LIVE_SQL),
     "live_overrides": (jobs.live_overrides, valuation.LIVE_OVERRIDES_SQL),
