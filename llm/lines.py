@@ -5,6 +5,9 @@ which four fifths of the words agree then share a word among their first few. Su
 words are the keys of the join. Lengths, the place of the shared word and a 64-bit parity of
 each set turn most pairs away, and the rest are decided by their full sets.
 
+Lines with the same set are found first, by a digest of it. All but the earliest of them go,
+and only that one takes part in the join: whatever is like one of them is like all.
+
 A line needs one earlier match to be removed. So its closest candidate is tried first, and
 only where that one fails are all others tried. No step forms every pair of a group of copies.
 """
@@ -27,11 +30,13 @@ SIMILARITY = 0.8
 MIN_WORDS = 5
 #: Slots of the table of word counts, bits of the table of wanted lines. Both are fixed, so
 #: both may be broadcast; when they fill up, order and filter get coarser and results stay.
-COUNT_SLOTS, WANTED_BITS = 1 << 18, 1 << 26
+COUNT_SLOTS, WANTED_BITS = 1 << 22, 1 << 26
 #: A word with more than this share of all words has its lines dealt to tiles.
 TILE_SHARE = 1 / 500
-_SLOT = np.uint64(64 - 18)
-_WORD = np.uint64((1 << 36) - 1)
+#: A word is its rank, 8 bits, and 36 bits of its hash, of which the first give its slot.
+_RANK, _HASH, _SLOT = np.uint64(36), np.uint64((1 << 36) - 1), np.uint64(36 - 22)
+#: Bytes of a word in a stored set, and the rank of words that one line alone has.
+WORD_BYTES, ONCE = 6, 5
 
 
 def line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -52,8 +57,9 @@ def line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 def line_sets(hashes: np.ndarray, line: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each judged line's different words, rare ones first: (lines, first word of each and the
-    end, words). A word is its rank, 8 bits, and 36 bits of its hash, so words sort by rarity."""
-    words = ranks[(hashes >> _SLOT).astype(np.int64)].astype(np.uint64) << np.uint64(36) | hashes >> np.uint64(28)
+    end, words). Words sort by their ranks."""
+    words = hashes >> np.uint64(28)
+    words |= ranks[(words >> _SLOT).astype(np.int64)].astype(np.uint64) << _RANK
     at = 0
     while at < len(line):
         to = int(np.searchsorted(line, line[at] + (1 << 19)))
@@ -68,29 +74,54 @@ def line_sets(hashes: np.ndarray, line: np.ndarray, ranks: np.ndarray) -> Iterat
         at = to
 
 
-def word_ranks(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For each slot of word hashes, how common its words are: a rank on a log scale, and the
-    number of tiles that their lines are dealt to."""
+def line_digests(docs: DataFrame) -> DataFrame:
+    """One reading of all texts: rows (one, two, doc, line) with the 128-bit digest of each
+    judged line's set, and rows (bucket, slots, counts) with the lines that have each word."""
+    names = ["bucket", "slots", "counts", "one", "two", "doc", "line"]
+    schema = pa.schema([pa.field(n, k) for n, k in zip(names, [pa.int32(), pa.binary(), pa.binary(), *[pa.int64()] * 4])])
+
+    def rows(values: dict[str, pa.Array], n: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([values.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNT_SLOTS, np.int64)
-        for batch in batches:
-            for part in pieces(batch, "text"):
-                hashes = line_words(part.column("text"))[0]
-                total += np.bincount((hashes >> _SLOT).astype(np.int64), minlength=COUNT_SLOTS)
-        yield deal(np.arange(COUNT_SLOTS) >> 12, COUNT_SLOTS >> 12, {"counts": total})
+        for doc, line, first, words in _each_line(batches, np.zeros(COUNT_SLOTS, np.uint8)):
+            total += np.bincount((words >> _SLOT).astype(np.int64), minlength=COUNT_SLOTS)
+            digests = [np.add.reduceat(mix(words + np.uint64(k << 40)), first[:-1]).view(np.int64) for k in (1, 2)]
+            yield rows({c: pa.array(v) for c, v in zip(names[3:], (*digests, doc, line))}, len(doc))
+        used = np.flatnonzero(total)
+        packed = deal(used >> 16, COUNT_SLOTS >> 16, {"slots": used.astype("<u2"), "counts": total[used]})
+        yield rows(dict(zip(names, packed.columns)), packed.num_rows)
+
+    kind = "bucket int, slots binary, counts binary, one long, two long, doc long, line long"
+    return materialize(docs.mapInArrow(read, kind), "line-digests")
+
+
+def word_ranks(digests: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot of word hashes, how common its words are: a rank on a log scale, and the
+    number of tiles that their lines are dealt to."""
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(unpacked(x, "<i8") for x in group.column("counts").to_pylist())
+        total = np.zeros(1 << 16, np.int64)
+        for slots, counts in zip(group.column("slots").to_pylist(), group.column("counts").to_pylist()):
+            total[unpacked(slots, "<u2")] += unpacked(counts, "<i8")
         return pa.table({"bucket": group.column("bucket")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    kind = "bucket int, counts binary"
-    rows = docs.select("text").mapInArrow(count, kind).groupBy("bucket").applyInArrow(add, kind).collect()
+    packed = digests.where("bucket is not null").select("bucket", "slots", "counts")
     counts = np.zeros(COUNT_SLOTS, np.int64)
-    for row in rows:
-        counts[row.bucket << 12 : (row.bucket + 1) << 12] = np.frombuffer(row.counts, np.int64)
+    for row in packed.groupBy("bucket").applyInArrow(add, "bucket int, counts binary").collect():
+        counts[row.bucket << 16 : (row.bucket + 1) << 16] = np.frombuffer(row.counts, np.int64)
     tiles = np.ceil(counts / max(counts.sum() * TILE_SHARE, 1000)).clip(1)
-    return np.minimum(np.log2(counts + 1) * 5, 255).astype(np.uint8), tiles.astype(np.int32)
+    return np.minimum(np.log2(counts + 1) * 5, 255).astype(np.uint8), tiles.astype(np.uint16)
+
+
+def same_sets(digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest line (doc, line) of each set, and all later lines of the same sets."""
+    lines = digests.where("bucket is null").select("one", "two", "doc", "line")
+    sets = lines.groupBy("one", "two").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
+    sets = materialize(sets, "line-firsts")
+    later = lines.join(sets.where("n > 1").drop("n"), ["one", "two"]).where(F.struct("doc", "line") > F.col("first"))
+    return sets.select("first.doc", "first.line"), later.select("doc", "line")
 
 
 def _slots(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
@@ -126,8 +157,8 @@ def prefix_table(sets: DataFrame) -> np.ndarray:
     """A bit table that holds the prefix words of the lines' sets, and by chance some others."""
 
     def slots(batch: pa.RecordBatch) -> np.ndarray:
-        sets = [np.frombuffer(x, np.uint64) for x in batch.column("words").to_pylist()]
-        return _word_slots(np.concatenate([np.empty(0, np.uint64), *(x[: _prefix(np.array(len(x)))] for x in sets)]))
+        words, line, first = _stored(batch.column("words"))
+        return _word_slots(words[np.arange(len(words)) - first[line] < _prefix(np.diff(first))[line]])
 
     return bit_table(sets.select("words"), slots)
 
@@ -140,41 +171,55 @@ def _prefix(size: np.ndarray) -> np.ndarray:
     return size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
 
 
-def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Id of the document, number of the line, first word and words of all judged lines. A
-    line's number begins with its document's tie."""
+def _stored(sets: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of stored sets, each word's set, and the first word of each set and the end."""
+    data, offsets = text_buffer(sets)
+    words = np.zeros((len(data) // WORD_BYTES, 8), np.uint8)
+    words[:, :WORD_BYTES] = data.reshape(-1, WORD_BYTES)
+    first = offsets // WORD_BYTES
+    return words.view("<u8")[:, 0], np.repeat(np.arange(len(sets)), np.diff(first)), first
+
+
+def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Id of the document, number of the line, first word and words of all judged lines, or of
+    those in the table `wanted`. A line's number begins with its document's tie."""
     for batch in batches:
         for part in pieces(batch, "text"):
             hashes, line, row, number = line_words(part.column("text"))
-            doc, tie = part.column("doc").to_numpy()[row], part.column("tie").to_numpy()[row]
+            doc, number = part.column("doc").to_numpy()[row], part.column("tie").to_numpy()[row] << 32 | number
+            if wanted is not None:
+                use = _has(wanted, _slots(doc, number))[line]
+                hashes, line = hashes[use], line[use]
             for lines, first, words in line_sets(hashes, line, ranks):
                 if len(lines):
-                    yield doc[lines], tie[lines] << 32 | number[lines], first, words
+                    yield doc[lines], number[lines], first, words
 
 
-def candidates(docs: DataFrame, ranks, asked=None) -> DataFrame:
-    """Pairs of a line and an earlier one that may be alike: (doc, line, other_doc,
-    other_line, distance, found). For each of its prefix words a line gets its closest
-    candidate and the number found until one was close enough. With `asked`, a table of lines
-    and one of words, those lines get all of them, and no other words are looked at."""
+def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
+    """Pairs of lines that may be alike, the other one earlier: (doc, line, other_doc,
+    other_line, distance, found). Only lines of the table `firsts` take part. For each of its
+    prefix words a line gets its closest candidate and the number found until one was close
+    enough. With `asked`, a table of lines and one of words, those lines get all of them, and
+    no other words are looked at."""
     count = bucket_count(docs.sparkSession)
-    kinds = {"key": "<u8", "doc": "<i8", "line": "<i8", "size": "<i4", "place": "<i4", "parity": "<u8", "ask": "u1"}
+    kinds = {"key": "<u4", "doc": "<i8", "line": "<i8", "size": "<i4", "place": "<i4", "parity": "<u8", "ask": "u1"}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, tiles = ranks.value
-        for doc, line, first, words in _each_line(batches, rank):
+        for doc, line, first, words in _each_line(batches, rank, firsts.value):
             size = np.diff(first)
             prefix = _prefix(size)
             own = np.repeat(np.arange(len(size)), prefix)
             place = np.arange(len(own)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
             word = words[first[own] + place]
+            use = word >> _RANK > ONCE
             if asked is not None:
-                use = _has(asked.value[1], _word_slots(word))
-                own, place, word = own[use], place[use], word[use]
+                use &= _has(asked.value[1], _word_slots(word))
+            own, place, word = own[use], place[use], word[use]
             parity = np.bitwise_xor.reduceat(np.uint64(1) << (mix(words) & np.uint64(63)), first[:-1])
             ask = np.ones(len(size), bool) if asked is None else _has(asked.value[0], _slots(doc, line))
             # Lines of a very common word are dealt to tiles, and every two tiles meet.
-            many = tiles[((word & _WORD) >> np.uint64(18)).astype(np.int64)].astype(np.int64)
+            many = tiles[((word & _HASH) >> _SLOT).astype(np.int64)].astype(np.int64)
             copy = np.repeat(np.arange(len(own)), many)
             other = np.arange(len(copy)) - np.repeat(np.cumsum(many) - many, many)
             mine = ((mix(doc.view(np.uint64) + line.view(np.uint64)) >> np.uint64(20)).astype(np.int64)[own] % many)[copy]
@@ -239,19 +284,21 @@ def alike(docs: DataFrame, pairs: DataFrame, ranks) -> tuple[DataFrame, DataFram
     table = docs.sparkSession.sparkContext.broadcast(line_table(pairs.select("doc", "line").union(other)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, line, first, words in _each_line(batches, ranks.value[0]):
-            at = np.flatnonzero(_has(table.value, _slots(doc, line)))
-            packed = pa.array([words[first[k] : first[k + 1]].tobytes() for k in at.tolist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(line[at]), packed], names=["doc", "line", "words"])
+        for doc, line, first, words in _each_line(batches, ranks.value[0], table.value):
+            data = np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
+            offsets = (first * WORD_BYTES).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(line), packed], names=["doc", "line", "words"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("words").to_pylist(), batch.column("other_words").to_pylist()):
-                one, two = (np.frombuffer(x, np.uint64) for x in (one, two))
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(common >= SIMILARITY * (len(one) + len(two) - common) - 1e-9)
-            yield batch.select(["doc", "line"]).filter(pa.array(keep, pa.bool_()))
+            for part in pieces(batch, "words"):
+                (one, own, first), (two, other, second) = _stored(part.column("words")), _stored(part.column("other_words"))
+                words = np.sort(np.concatenate([own.astype(np.uint64) << np.uint64(44) | one, other.astype(np.uint64) << np.uint64(44) | two]))
+                both = words[1:][words[1:] == words[:-1]] >> np.uint64(44)
+                common = np.bincount(both.astype(np.int64), minlength=part.num_rows)
+                keep = common >= SIMILARITY * (np.diff(first) + np.diff(second) - common) - 1e-9
+                yield part.select(["doc", "line"]).filter(pa.array(keep))
 
     found = materialize(docs.mapInArrow(sets, "doc long, line long, words binary"), "line-sets")
     others = found.select(F.col("doc").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("other_words"))
@@ -284,15 +331,18 @@ def closest(pairs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc, line) of each line with an earlier one like it, for docs (doc, tie, text)."""
     context = docs.sparkSession.sparkContext
-    ranks = context.broadcast(word_ranks(docs))
-    first = materialize(closest(candidates(docs, ranks)), "line-pairs")
+    digests = line_digests(docs)
+    ranks = context.broadcast(word_ranks(digests))
+    firsts, later = same_sets(digests)
+    firsts = context.broadcast(line_table(firsts))
+    first = materialize(closest(candidates(docs, ranks, firsts)), "line-pairs")
     sure, sets = alike(docs, first, ranks)
     sure = materialize(sure, "lines-alike")
     left = materialize(sets.join(first.where("found > 1"), ["doc", "line"], "left_semi").join(sure, ["doc", "line"], "left_anti"), "lines-left")
     asked = context.broadcast((line_table(left), prefix_table(left)))
-    rest = candidates(docs, ranks, asked).select("doc", "line", "other_doc", "other_line")
+    rest = candidates(docs, ranks, firsts, asked).select("doc", "line", "other_doc", "other_line")
     rest = materialize(rest.join(left, ["doc", "line"], "left_semi").distinct(), "line-pairs")
-    return sure.union(alike(docs, rest, ranks)[0])
+    return later.union(sure).union(alike(docs, rest, ranks)[0])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
