@@ -33,6 +33,8 @@ MIN_WORDS = 5
 COUNT_SLOTS, WANTED_BITS = 1 << 22, 1 << 26
 #: A word with more than this share of all words has its lines dealt to tiles.
 TILE_SHARE = 1 / 500
+#: A word of no more lines than this is never dealt.
+COMMON = 1000
 #: A word is its rank, 8 bits, and 36 bits of its hash, of which the first give its slot.
 _RANK, _HASH, _SLOT = np.uint64(36), np.uint64((1 << 36) - 1), np.uint64(36 - 22)
 #: Bytes of a word in a stored set, and the rank of words that one line alone has.
@@ -105,14 +107,18 @@ def word_ranks(digests: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros(1 << 16, np.int64)
         for slots, counts in zip(group.column("slots").to_pylist(), group.column("counts").to_pylist()):
             total[unpacked(slots, "<u2")] += unpacked(counts, "<i8")
-        return pa.table({"bucket": group.column("bucket")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        many = np.flatnonzero(total > COMMON)
+        values = {"ranks": np.minimum(np.log2(total + 1) * 5, 255).astype(np.uint8), "slots": many, "counts": total[many]}
+        return pa.table({"bucket": group.column("bucket")[:1], "total": [total.sum()]} | {c: pa.array([v.tobytes()], pa.binary()) for c, v in values.items()})
 
     packed = digests.where("bucket is not null").select("bucket", "slots", "counts")
-    counts = np.zeros(COUNT_SLOTS, np.int64)
-    for row in packed.groupBy("bucket").applyInArrow(add, "bucket int, counts binary").collect():
-        counts[row.bucket << 16 : (row.bucket + 1) << 16] = np.frombuffer(row.counts, np.int64)
-    tiles = np.ceil(counts / max(counts.sum() * TILE_SHARE, 1000)).clip(1)
-    return np.minimum(np.log2(counts + 1) * 5, 255).astype(np.uint8), tiles.astype(np.uint16)
+    rows = packed.groupBy("bucket").applyInArrow(add, "bucket int, total long, ranks binary, slots binary, counts binary").collect()
+    ranks, tiles = np.zeros(COUNT_SLOTS, np.uint8), np.ones(COUNT_SLOTS, np.uint16)
+    share = max(sum(row.total for row in rows) * TILE_SHARE, COMMON)
+    for row in rows:
+        ranks[row.bucket << 16 : (row.bucket + 1) << 16] = np.frombuffer(row.ranks, np.uint8)
+        tiles[(row.bucket << 16) + np.frombuffer(row.slots, np.int64)] = np.ceil(np.frombuffer(row.counts, np.int64) / share)
+    return ranks, tiles
 
 
 def same_sets(digests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -136,15 +142,25 @@ def bit_table(rows: DataFrame, slots) -> np.ndarray:
     """A table with a bit for each slot that `slots` finds in a batch of rows."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(WANTED_BITS // 64, np.int64)
         for batch in batches:
             found = np.unique(slots(batch))
             first = np.flatnonzero(np.diff(found >> 6, prepend=-1))
-            bits = np.bitwise_or.reduceat(np.int64(1) << (found & 63), first) if len(found) else found
-            yield pa.RecordBatch.from_arrays([pa.array((found >> 6)[first], pa.int64()), pa.array(bits, pa.int64())], names=["at", "bits"])
-
-    rows = rows.mapInArrow(mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+            if len(found):
+                table[(found >> 6)[first]] |= np.bitwise_or.reduceat(np.int64(1) << (found & 63), first)
+        used = np.flatnonzero(table)
+        yield deal(used >> 14, len(table) >> 14, {"at": (used & 16383).astype("<u2"), "bits": table[used]})
+
+    def join(group: pa.Table) -> pa.Table:
+        table = np.zeros(1 << 14, np.int64)
+        for at, bits in zip(group.column("at").to_pylist(), group.column("bits").to_pylist()):
+            table[unpacked(at, "<u2")] |= unpacked(bits, "<i8")
+        return pa.table({"bucket": group.column("bucket")[:1], "bits": pa.array([table.tobytes()], pa.binary())})
+
+    parts = rows.mapInArrow(mark, "bucket int, at binary, bits binary").groupBy("bucket").applyInArrow(join, "bucket int, bits binary")
     table = np.zeros(WANTED_BITS // 64, np.int64)
-    table[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    for row in parts.collect():
+        table[row.bucket << 14 : (row.bucket + 1) << 14] = np.frombuffer(row.bits, np.int64)
     return table
 
 
