@@ -375,10 +375,20 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_doc")
     tie = F.pmod(F.xxhash64("text"), F.lit(1 << 20)).alias("_tie")
     keyed = docs.select("*", doc, tie)
-    again = repeated_lines(keyed.select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), "text"))
+    again = materialize(repeated_lines(keyed.select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), "text")), "repeated-lines")
+    losing = docs.sparkSession.sparkContext.broadcast(bit_table(again.select("doc"), lambda batch: _word_slots(batch.column("doc").to_numpy().view(np.uint64))))
     number = F.col("line").bitwiseAND(F.lit((1 << 32) - 1))
     numbers = again.groupBy(F.col("doc").alias("_doc"), F.shiftright("line", 32).alias("_tie")).agg(F.sort_array(F.collect_set(number)).alias("removed_lines"))
-    found = keyed.join(numbers, ["_doc", "_tie"], "left").select(*docs.columns, F.lit(0).cast("long").alias("n_lines"), F.coalesce("removed_lines", F.array().cast("array<bigint>")).alias("removed_lines"))
+    none = F.array().cast("array<bigint>")
+
+    def part(lost: bool):
+        """Takes the documents that may lose lines, or the others, which need no shuffle."""
+
+        def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(_has(losing.value, _word_slots(batch.column("_doc").to_numpy().view(np.uint64))) == lost))
+
+        return take
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -391,7 +401,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             names = batch.schema.names
             yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in names], names=names)
 
-    return found.mapInArrow(cut, found.schema)
+    def counted(rows: DataFrame, numbers) -> DataFrame:
+        return rows.select(*docs.columns, F.lit(0).cast("long").alias("n_lines"), numbers.alias("removed_lines"), "_doc")
+
+    whole = counted(keyed, none)
+    whole = whole.mapInArrow(lambda batches: cut(part(False)(batches)), whole.schema)
+    found = counted(keyed.mapInArrow(part(True), keyed.schema).join(numbers, ["_doc", "_tie"], "left"), F.coalesce("removed_lines", none))
+    return whole.union(found.mapInArrow(cut, found.schema)).drop("_doc")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
