@@ -2,7 +2,7 @@
 
 A line is the set of its words. Its words are ordered from rare to common; two lines of
 which four fifths of the words agree then share a word among their first few. Such prefix
-words are the keys of the join. Lengths, the place of the shared word and a 64-bit parity of
+words are the keys of the join. Lengths, the place of the shared word and a 128-bit parity of
 each set turn most pairs away, and the rest are decided by their full sets.
 
 Lines with the same set are found first, by a digest of it. All but the earliest of them go,
@@ -218,7 +218,7 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
     enough. With `asked`, a table of lines and one of words, those lines get all of them, and
     no other words are looked at."""
     count = bucket_count(docs.sparkSession)
-    kinds = {"key": "<u4", "doc": "<i8", "line": "<i8", "size": "<i4", "place": "<i4", "parity": "<u8", "ask": "u1"}
+    kinds = {"key": "<u4", "doc": "<i8", "line": "<i8", "size": "<i4", "place": "<i4", "parity": "<u8", "ask": "u1", "parity2": "<u8"}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, tiles = ranks.value
@@ -232,7 +232,9 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
             if asked is not None:
                 use &= _has(asked.value[1], _word_slots(word))
             own, place, word = own[use], place[use], word[use]
-            parity = np.bitwise_xor.reduceat(np.uint64(1) << (mix(words) & np.uint64(63)), first[:-1])
+            spot = mix(words)
+            bits, half = np.uint64(1) << (spot & np.uint64(63)), spot >> np.uint64(6) & np.uint64(1)
+            parity, parity2 = (np.bitwise_xor.reduceat(bits * (half == k), first[:-1]) for k in (0, 1))
             ask = np.ones(len(size), bool) if asked is None else _has(asked.value[0], _slots(doc, line))
             # Lines of a very common word are dealt to tiles, and every two tiles meet.
             many = tiles[((word & _HASH) >> _SLOT).astype(np.int64)].astype(np.int64)
@@ -241,13 +243,13 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
             mine = ((mix(doc.view(np.uint64) + line.view(np.uint64)) >> np.uint64(20)).astype(np.int64)[own] % many)[copy]
             meeting = (np.minimum(mine, other) << 10 | np.maximum(mine, other)).astype(np.uint64)
             own, place, key = own[copy], place[copy], mix(word[copy] ^ meeting << np.uint64(44))
-            values = (key, doc[own], line[own], size[own], place, parity[own], ask[own])
+            values = (key, doc[own], line[own], size[own], place, parity[own], ask[own], parity2[own])
             yield deal((key >> np.uint64(40)).astype(np.int64) % count, count, {c: v.astype(kind) for (c, kind), v in zip(kinds.items(), values)})
 
     def match(group: pa.Table) -> pa.Table:
         arrays = [gathered(group, c, kind) for c, kind in kinds.items()]
         order = np.lexsort((arrays[2], arrays[1], arrays[5], arrays[3], arrays[0]))
-        key, doc, line, size, place, parity, ask = (x[order] for x in arrays)
+        key, doc, line, size, place, parity, ask, parity2 = (x[order] for x in arrays)
         age = np.empty(len(key), np.int64)
         age[np.lexsort((line, doc))] = np.arange(len(key))
         best, partner, found = np.full(len(key), 999), np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
@@ -259,7 +261,7 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
             a, b = a[near], b[near]
             both = size[a] + size[b]
             need = np.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9).astype(np.int64)
-            distance = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int64)
+            distance = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int64) + np.bitwise_count(parity2[a] ^ parity2[b])
             fits = (age[b] < age[a]) & ((doc[a] != doc[b]) | (line[a] != line[b])) & (distance <= both - 2 * need)
             fits &= np.minimum(size[a] - place[a], size[b] - place[b]) >= need
             x, y, distance = a[fits], b[fits], distance[fits]
