@@ -26,8 +26,6 @@ from llm.words import ALPHANUMERIC, LOWER, mix, pieces, text_buffer, word_hashes
 from pemonth.session import materialize
 
 SIMILARITY = 0.8
-#: Lines of fewer different words are too common by chance to be judged.
-MIN_WORDS = 5
 #: Slots of the table of word counts, bits of the table of wanted lines. Both are fixed, so
 #: both may be broadcast; when they fill up, order and filter get coarser and results stay.
 COUNT_SLOTS, WANTED_BITS = 1 << 22, 1 << 26
@@ -57,28 +55,29 @@ def line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return word_hashes(LOWER[data], starts, ends), np.searchsorted(begins, starts, side="right") - 1, row, number
 
 
-def line_sets(hashes: np.ndarray, line: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each judged line's different words, rare ones first: (lines, first word of each and the
-    end, words). Words sort by their ranks."""
-    words = hashes >> np.uint64(28)
-    words |= ranks[(words >> _SLOT).astype(np.int64)].astype(np.uint64) << _RANK
+def line_sets(hashes: np.ndarray, line: np.ndarray, ranks: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each line's different words: (lines, first word of each and the end, words). With ranks,
+    words are short and sort by them, rare ones first; without, they are whole hashes."""
+    words = hashes >> np.uint64(20 if ranks is None else 28)
+    if ranks is not None:
+        words |= ranks[(words >> _SLOT).astype(np.int64)].astype(np.uint64) << _RANK
     at = 0
     while at < len(line):
         to = int(np.searchsorted(line, line[at] + (1 << 19)))
-        keys = np.sort((line[at:to] - line[at]).astype(np.uint64) << np.uint64(44) | words[at:to])
-        keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
+        keys = (line[at:to] - line[at]).astype(np.uint64) << np.uint64(44) | words[at:to]
+        order = np.argsort(keys) if ranks is None else None
+        keys = np.sort(keys) if ranks is not None else keys[order]
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        keys = keys[new]
         own = (keys >> np.uint64(44)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-        size = np.diff(np.append(first, len(own)))
-        judged = size >= MIN_WORDS
-        keep = np.repeat(judged, size)
-        yield own[first[judged]] + line[at], np.r_[0, np.cumsum(size[judged])], keys[keep] & np.uint64((1 << 44) - 1)
+        yield own[first] + line[at], np.append(first, len(own)), keys & np.uint64((1 << 44) - 1) if ranks is not None else hashes[at:to][order[new]]
         at = to
 
 
 def line_digests(docs: DataFrame) -> DataFrame:
     """One reading of all texts: rows (one, two, doc, line) with the 128-bit digest of each
-    judged line's set, and rows (bucket, slots, counts) with the lines that have each word."""
+    line's set of words, and rows (bucket, slots, counts) with the lines that have each word."""
     names = ["bucket", "slots", "counts", "one", "two", "doc", "line"]
     schema = pa.schema([pa.field(n, k) for n, k in zip(names, [pa.int32(), pa.binary(), pa.binary(), *[pa.int64()] * 4])])
 
@@ -87,8 +86,8 @@ def line_digests(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNT_SLOTS, np.int64)
-        for doc, line, first, words in _each_line(batches, np.zeros(COUNT_SLOTS, np.uint8)):
-            total += np.bincount((words >> _SLOT).astype(np.int64), minlength=COUNT_SLOTS)
+        for doc, line, first, words in _each_line(batches, None):
+            total += np.bincount((words >> np.uint64(64 - 22)).astype(np.int64), minlength=COUNT_SLOTS)
             digests = [np.add.reduceat(mix(words + np.uint64(k << 40)), first[:-1]).view(np.int64) for k in (1, 2)]
             yield rows({c: pa.array(v) for c, v in zip(names[3:], (*digests, doc, line))}, len(doc))
         used = np.flatnonzero(total)
@@ -196,8 +195,8 @@ def _stored(sets: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.view("<u8")[:, 0], np.repeat(np.arange(len(sets)), np.diff(first)), first
 
 
-def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
-    """Id of the document, number of the line, first word and words of all judged lines, or of
+def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray | None, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Id of the document, number of the line, first word and words of all lines that have words, or of
     those in the table `wanted`. A line's number begins with its document's tie."""
     for batch in batches:
         for part in pieces(batch, "text"):
@@ -228,7 +227,8 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
             own = np.repeat(np.arange(len(size)), prefix)
             place = np.arange(len(own)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
             word = words[first[own] + place]
-            use = word >> _RANK > ONCE
+            # A set of so few words that one more or less makes it another is like no other set.
+            use = (word >> _RANK > ONCE) & (SIMILARITY * (size[own] + 1) <= size[own] + 1e-9)
             if asked is not None:
                 use &= _has(asked.value[1], _word_slots(word))
             own, place, word = own[use], place[use], word[use]
@@ -370,8 +370,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Lines are alike if at least four fifths of their different words are common to both;
     words are lower-cased (A-Z) runs of letters, digits and characters beyond ASCII. Earlier
     is a smaller doc_id or, in a document, a line above; a removed line still counts as
-    earlier. Lines of fewer than MIN_WORDS different words stay, and so do null and empty
-    texts. Rows that share a doc_id are ordered by a hash of their texts; rows equal in both
+    earlier. Lines without words stay, and so do null and empty texts. Rows that share a doc_id are ordered by a hash of their texts; rows equal in both
     are one document. Rows without a doc_id come first."""
     docs = docs.drop("n_lines", "removed_lines")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_doc")

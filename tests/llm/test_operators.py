@@ -103,7 +103,7 @@ def test_repeated_lines(docs, rows):
         gone = []
         for n, line in enumerate((text or "").split("\n")):
             words = set(plain_words(line))
-            if len(words) >= lines.MIN_WORDS:
+            if words:
                 if any(len(words & other) >= 0.8 * len(words | other) for other in before):
                     gone.append(n)
                 before.append(words)
@@ -114,6 +114,12 @@ def test_repeated_lines(docs, rows):
     assert lines.drop_repeated_lines(docs).columns == docs.columns
 
 
+def test_short_lines_repeat_too(spark):
+    texts = ["All rights reserved.\nMenu\n--", "Menu\none two three four five\nall rights RESERVED", "--\none two three four\none two three\nMenu bar"]
+    kept = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, list(r.removed_lines)) for r in kept) == [(0, []), (1, [0, 2]), (2, [1])]
+
+
 def test_near_duplicates(docs, rows):
     prints = []
     for _, text in rows:
