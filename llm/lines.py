@@ -213,8 +213,8 @@ def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray | None, want
 def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
     """Pairs of lines that may be alike, the other one earlier: (doc, line, other_doc,
     other_line, distance, found). Only lines of the table `firsts` take part. For each of its
-    prefix words a line gets its closest candidate and the number found until one was close
-    enough. With `asked`, a table of lines and one of words, those lines get all of them, and
+    prefix words a line gets its closest candidate and the number found, which is more than one
+    if the search ended before all were looked at. With `asked`, a table of lines and one of words, those lines get all of them, and
     no other words are looked at."""
     count = bucket_count(docs.sparkSession)
     kinds = {"key": "<u4", "doc": "<i8", "line": "<i8", "size": "<i4", "place": "<i4", "parity": "<u8", "ask": "u1", "parity2": "<u8"}
@@ -273,7 +273,9 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
             nearest = nearest[np.diff(x[nearest], prepend=-1) != 0]
             nearest = nearest[distance[nearest] < best[x[nearest]]]
             best[x[nearest]], partner[x[nearest]] = distance[nearest], y[nearest]
-            return a[best[a] > (both - 2 * need) // 2]
+            close = best[a] <= (both - 2 * need) // 2
+            found[a[close]] += 1  # for those not looked at
+            return a[~close]
 
         for side in (-1, 1):
             left, step = np.flatnonzero(ask & (best > 0)), 0

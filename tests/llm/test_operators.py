@@ -120,6 +120,15 @@ def test_short_lines_repeat_too(spark):
     assert sorted((r.doc_id, list(r.removed_lines)) for r in kept) == [(0, []), (1, [0, 2]), (2, [1])]
 
 
+def test_lines_whose_closest_candidate_is_not_alike(spark):
+    """Some of the many swapped words look like the word they replace; the longer line counts."""
+    swaps = [f"swap{k}" for k in range(256)]
+    texts = [f"rare{k} b c d e y\nrare{k} b c d {swap}\nrare{k} b c d e" for k, swap in enumerate(swaps)]
+    common = [" ".join([*swaps, f"filler{k}"]) for k in range(8)]
+    kept = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts + common)), "doc_id long, text string")).collect()
+    assert {r.doc_id: list(r.removed_lines) for r in kept if r.doc_id < 256} == {k: [2] for k in range(256)}
+
+
 def test_near_duplicates(docs, rows):
     prints = []
     for _, text in rows:
