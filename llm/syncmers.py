@@ -2,8 +2,9 @@
 
 A run of K words is an anchor if, of the S-word runs inside it, the one with the smallest
 hash lies at an edge. Whether it is one depends on its own words alone, so an edit moves no
-anchor elsewhere, and equal passages have equal anchors at equal distances. A fingerprint
-holds the smallest anchor hashes of a text.
+anchor elsewhere, and equal passages have equal anchors at equal distances. Of two runs that
+follow each other at least one is an anchor, and the first and the last run of a text always
+are, so every word lies in one. A fingerprint holds all anchors of a text and their places.
 
 Everything here is a column expression and runs inside the JVM.
 """
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 
 #: Words of an anchor and of the runs inside it. Three such runs fit: two edges, one middle.
 K, S = 4, 2
-#: Anchor hashes in a fingerprint.
-KEPT = 64
 #: Ranges of ids that texts are sorted in.
 RANGES = 256
 
@@ -28,43 +27,59 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def anchors(text: Column | str) -> Column:
-    """The hashes of a text's anchors, in their order. Words are runs without white space;
-    a text of fewer than K words has one anchor for all of them, one without words none."""
+def fingerprint(text: Column | str) -> Column:
+    """A text's anchors in their order, each with its hash and the number of its first word,
+    from 0. Words are runs without white space; a text of fewer than K words has one anchor for
+    all of them, one without words none."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
-    none = F.array().cast("array<bigint>")
+    anchor = lambda hashed, at: F.struct(hashed.alias("hash"), at.cast("int").alias("at"))
 
     def closed(runs: Column) -> Column:
         middle, last = F.slice(runs, 2, F.size(runs)), F.slice(runs, 3, F.size(runs))
         triples = F.arrays_zip(runs.alias("a"), middle.alias("b"), last.alias("c"))
         inner = F.slice(triples, 1, F.size(runs) - 2)
-        edge = F.filter(inner, lambda t: t["b"] >= F.least(t["a"], t["c"]))
-        return F.transform(edge, lambda t: F.xxhash64(t["a"], t["c"]))
+        edge = lambda t, at: (t["b"] >= F.least(t["a"], t["c"])) | (at == 0) | (at == F.size(runs) - 3)
+        return F.array_compact(F.transform(inner, lambda t, at: F.when(edge(t, at), anchor(F.xxhash64(t["a"], t["c"]), at))))
 
     def cut(words: Column) -> Column:
         runs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda x, y: F.xxhash64(x, y))
-        return F.when(F.size(words) >= K, _let(runs, closed)).when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(none)
+        none = F.array().cast("array<struct<hash:bigint,at:int>>")
+        return F.when(F.size(words) >= K, _let(runs, closed)).when(F.size(words) > 0, F.array(anchor(F.xxhash64(words), F.lit(0)))).otherwise(none)
 
     return _let(words, cut)
 
 
-def fingerprint(text: Column | str) -> Column:
-    """The KEPT smallest distinct anchor hashes, ascending."""
-    return F.slice(F.array_distinct(F.sort_array(anchors(text))), 1, KEPT)
+def _steps(prints: Column) -> Column:
+    """A hash for each anchor, of itself, the one before it and their distance, ascending."""
 
+    def step(prints: Column) -> Column:
+        before = lambda at: F.get(prints, at - 1)
+        return F.transform(prints, lambda x, at: F.xxhash64(before(at)["hash"], x["at"] - before(at)["at"], x["hash"]))
+
+    return F.sort_array(_let(prints, step))
 
-def likeness(one: Column, other: Column) -> Column:
-    """The share of anchors that two texts have in common, 0 to 1, told from fingerprints:
-    twice the common ones over the sum of both. Two texts without words are alike."""
-    both = F.slice(F.sort_array(F.array_union(one, other)), 1, KEPT)
-    common = lambda union: F.size(F.array_intersect(F.array_intersect(one, other), union)) / F.greatest(F.size(union), F.lit(1))
-    shared = _let(both, common)
-    return F.when((F.size(one) == 0) & (F.size(other) == 0), 1.0).otherwise(2 * shared / (1 + shared))
 
+def _common(one: Column, other: Column) -> Column:
+    """How many values two ascending arrays have in common, repeated ones as often as both
+    have them: one walk along both."""
 
-def as_text(prints: Column) -> Column:
-    """A fingerprint as hexadecimal digits, 16 for each hash."""
-    return F.lower(F.array_join(F.transform(prints, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
+    def walk(at: Column, _: Column) -> Column:
+        x, y = F.get(one, at["one"]), F.get(other, at["other"])
+        go = lambda a, b, c: F.struct((at["one"] + a).alias("one"), (at["other"] + b).alias("other"), (at["n"] + c).alias("n"))
+        return F.when(x == y, go(1, 1, 1)).when(x < y, go(1, 0, 0)).otherwise(go(0, 1, 0))
+
+    start = F.struct(*(F.lit(0).alias(c) for c in ("one", "other", "n")))
+    return F.aggregate(F.sequence(F.lit(1), F.size(one) + F.size(other)), start, walk, lambda at: at["n"])
+
+
+def likeness(one: Column, other: Column) -> Column:
+    """The share of anchors that match in two texts, 0 to 1: twice the matching ones over the
+    sum of both. An anchor matches if the other text has it at the same distance from the same
+    anchor before it. So a passage counts wherever it stands, and each cut or seam costs a
+    little. Two texts without words are alike."""
+    common = _let(_steps(one), lambda x: _let(_steps(other), lambda y: _common(x, y)))
+    total = F.size(one) + F.size(other)
+    return F.when(total == 0, 1.0).otherwise(2 * common / total)
 
 
 def with_next(docs: DataFrame, columns: list[str], order: str = "doc_id") -> DataFrame:
@@ -98,10 +113,10 @@ def edited_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, n_chars, text, prints, edited, next_prints): each text beside one whose last
     quarter of characters is replaced by as many from the start of the next document."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = with_next(docs.withColumn("prints", fingerprint("text")), ["text", "prints"])
+    both = with_next(docs, ["text"])
     quarter = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - quarter), F.substr("next_text", F.lit(1), quarter))
-    return both.select("doc_id", F.length("text").cast("long").alias("n_chars"), "prints", edited.alias("edited"), "next_prints")
+    return both.select("doc_id", F.length("text").cast("long").alias("n_chars"), fingerprint("text").alias("prints"), edited.alias("edited"), fingerprint("next_text").alias("next_prints"))
 
 
 def fingerprint_stability(spark: SparkSession, root: str) -> DataFrame:
@@ -113,8 +128,10 @@ def fingerprint_stability(spark: SparkSession, root: str) -> DataFrame:
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("prints")).alias("fingerprint"),
-        as_text(F.col("edited_prints")).alias("edited_fingerprint"),
+        F.col("prints.hash").alias("fingerprint"),
+        F.col("prints.at").alias("places"),
+        F.col("edited_prints.hash").alias("edited_fingerprint"),
+        F.col("edited_prints.at").alias("edited_places"),
         likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
         likeness(F.col("prints"), F.col("next_prints")).alias("near_next"),
     )

@@ -212,6 +212,25 @@ def test_fingerprints_of_edited_and_equal_texts(docs, rows):
         assert texts[k].next_prints == texts[(k + 1) % len(rows)].prints
 
 
+def test_likeness_counts_all_of_long_texts_in_their_order(spark):
+    words = [f"w{k}" for k in range(4000)]
+    half, other = words[:2000], [f"x{k}" for k in range(2000)]
+    texts = {
+        "same": (words, 1, 1),
+        "one word": ([*half, "new", *words[2001:]], 0.99, 0.9999),
+        "first word": (["new", *words[1:]], 0.99, 0.9999),
+        "order": (words[2000:] + half, 0.99, 0.9999),
+        "half": (other + half, 0.45, 0.55),
+        "twice": (words + words, 0.66, 0.67),
+        "none": (other, 0, 0),
+    }
+    pairs = spark.createDataFrame([(k, " ".join(words), " ".join(t)) for k, (t, _, _) in texts.items()], "name string, one string, other string")
+    prints = pairs.select("name", syncmers.fingerprint("one").alias("one"), syncmers.fingerprint("other").alias("other"))
+    for row in prints.select("name", syncmers.likeness(prints.one, prints.other).alias("likeness")).collect():
+        _, least, most = texts[row.name]
+        assert least <= row.likeness <= most, row
+
+
 def test_urls(spark):
     made = {
         "HTTP://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
