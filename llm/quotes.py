@@ -7,12 +7,14 @@ own words, and the messages put in order of reply without the quotations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pemonth.session import materialize
 
 _MARKS = r"^((?:\s?>)+)\s?"
+#: Ranges of ids that messages with the same words are looked up in.
+RANGES = 256
 
 
 def quote_levels(text: Column | str) -> Column:
@@ -40,24 +42,50 @@ def _keys(passage: Column, context: Column, lines: Column) -> Column:
     )
 
 
+def id_range(messages: DataFrame) -> Column:
+    """The number of a message's range of ids; all ranges have about as many messages."""
+    bounds = messages.agg(F.percentile_approx("message_id", [k / RANGES for k in range(1, RANGES)], 10_000)).first()[0]
+    bounds = F.array(*map(F.lit, sorted(set(bounds or [])))).cast("array<bigint>")
+    return F.size(F.filter(bounds, lambda b: b <= F.col("message_id")))
+
+
+def nearest_earlier(passages: DataFrame) -> DataFrame:
+    """Add `parent_id` to rows (message_id, range, key, level): the largest smaller id of a row
+    with the same key and level 0, or null. Each range of ids is searched by itself, and begins
+    with the last such row of the ranges before, so a key with many rows is many tasks' work."""
+    own = F.when(F.col("level") == 0, F.col("message_id"))
+    ranges = passages.groupBy("key", "range").agg(F.max(own).alias("last"))
+    before = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.select(F.max("last").over(before).alias("message_id"), "range", "key", F.lit(0).alias("level")).where("message_id is not null")
+    # Of equal ids, those that look for a parent come first.
+    earlier = Window.partitionBy("key", "range").orderBy("message_id", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return passages.unionByName(carried).withColumn("parent_id", F.max(own).over(earlier))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id, text) of every message: which earlier one it quotes, or null,
     and its own words.
 
     A quotation belongs to the message that has its words and quotes the same before them;
     else to one with the same words; else to one that has its longest line. Of several the
-    one with the smallest id counts, so a text with many copies forms no pairs. A message
-    quotes only messages with smaller ids. Null texts are empty; rows that repeat an id are
-    one message; rows without an id are left as they are, without a parent."""
+    nearest earlier one counts. A message quotes only
+    messages with smaller ids. Null texts are empty; rows that repeat an id are one message;
+    rows without an id are left as they are, without a parent."""
     levels = messages.select(F.col("message_id").cast("long").alias("message_id"), quote_levels("text").alias("levels"))
-    parts = levels.select("message_id", *(_at(F.col("levels"), k).alias(f"level{k}") for k in range(3)))
+    parts = levels.select("message_id", F.array(*(F.struct(F.lit(k).alias("level"), _at(F.col("levels"), k).alias("words")) for k in range(3))).alias("passages"))
     parts = materialize(parts, "messages")
-    own = _keys(F.col("level0"), F.col("level1"), F.split("level0", "\n"))
-    index = parts.select("message_id", F.explode(own).alias("key")).groupBy("key").agg(F.min("message_id").alias("parent_id"))
-    longest = F.array_max(F.transform(F.split("level1", "\n"), lambda x: F.struct(F.length(x), x.alias("line"))))["line"]
-    quoted = parts.select("message_id", F.explode(_keys(F.col("level1"), F.col("level2"), F.array(longest))).alias("key"))
-    links = quoted.join(index, "key").where("parent_id < message_id").groupBy("message_id").agg(F.min(F.struct("key.kind", "parent_id"))["parent_id"].alias("parent_id"))
-    return parts.join(links, "message_id", "left").select("message_id", "parent_id", F.trim(F.col("level0")).alias("text"))
+    following = F.get("passages", F.col("at") + 1)
+    context = F.coalesce(F.when(following["level"] == F.col("level") + 1, following["words"]), F.lit(""))
+    each = parts.where("message_id is not null").withColumn("range", id_range(parts))
+    each = each.select("*", F.posexplode("passages").alias("at", "passage")).select("*", "passage.*").withColumn("context", context)
+    lines = F.split("words", "\n")
+    longest = F.array_max(F.transform(lines, lambda x: F.struct(F.length(x), x.alias("line"))))["line"]
+    lines = F.when(F.col("level") == 0, lines).otherwise(F.array(longest))
+    keys = each.select("message_id", "range", F.explode(_keys(F.col("words"), F.col("context"), lines)).alias("key"), "level")
+    found = nearest_earlier(keys.where("level < 2")).where("level > 0 and parent_id is not null")
+    best = F.max(F.struct(-F.col("level"), -F.col("key.kind"), "parent_id"))["parent_id"]
+    links = found.groupBy("message_id").agg(best.alias("parent_id"))
+    return parts.join(links, "message_id", "left").select("message_id", "parent_id", F.trim(F.col("passages")[0]["words"]).alias("text"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

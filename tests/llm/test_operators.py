@@ -264,3 +264,10 @@ def test_conversations_from_quotations(spark):
         (1, 0, 1, None), (1, 1, 2, 1), (1, 1, 6, 1), (1, 2, 5, 2), (7, 0, 7, None), (8, 0, 8, None),
     ]
     assert [r.text for r in found][1:4] == ["Yes.", "Rather at one.", "Good."]
+
+
+def test_conversations_that_open_with_the_same_words(spark):
+    # Mail made up for the test.
+    mail = [(10 * k + n, text) for k in range(1, 400) for n, text in enumerate(["Hello.", "> Hello.\nHow can I help?", ">> Hello.\n> How can I help?\nNot at all."])]
+    found = quotes.link_replies(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {k: k - 1 if k % 10 else None for k, _ in mail}
