@@ -28,18 +28,19 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def _at(levels: Column, level: int) -> Column:
+def _at(levels: Column, level: Column) -> Column:
     return F.array_join(F.transform(F.filter(levels, lambda x: x["level"] == level), lambda x: x["line"]), "\n")
 
 
 def _keys(passage: Column, context: Column, lines: Column) -> Column:
-    """What a passage is found by, best first: with the quotation above it, alone, by line."""
+    """What a passage is found by, best first: with the quotation above it, alone, by line.
+    One without words is found by the quotation above it."""
     key = lambda kind, *parts: F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), *parts).alias("hash"))
-    whole = F.array(key(0, normalised(passage), normalised(context)), key(1, normalised(passage)))
+    both = F.array(key(0, normalised(passage), normalised(context)))
     lines = F.filter(F.transform(lines, lambda x: normalised(x)), lambda x: x != "")
-    return F.when(normalised(passage) == "", F.array().cast("array<struct<kind:int,hash:bigint>>")).otherwise(
-        F.concat(whole, F.transform(lines, lambda x: key(2, x)))
-    )
+    none = F.array().cast("array<struct<kind:int,hash:bigint>>")
+    empty = F.when(normalised(context) == "", none).otherwise(both)
+    return F.when(normalised(passage) == "", empty).otherwise(F.concat(both, F.array(key(1, normalised(passage))), F.transform(lines, lambda x: key(2, x))))
 
 
 def id_range(messages: DataFrame) -> Column:
@@ -68,11 +69,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     A quotation belongs to the message that has its words and quotes the same before them;
     else to one with the same words; else to one that has its longest line. Of several the
-    nearest earlier one counts. A message quotes only
+    nearest earlier one counts. Where the answered message is
+    not found, that of the next deeper quotation is the parent. A message quotes only
     messages with smaller ids. Null texts are empty; rows that repeat an id are one message;
     rows without an id are left as they are, without a parent."""
     levels = messages.select(F.col("message_id").cast("long").alias("message_id"), quote_levels("text").alias("levels"))
-    parts = levels.select("message_id", F.array(*(F.struct(F.lit(k).alias("level"), _at(F.col("levels"), k).alias("words")) for k in range(3))).alias("passages"))
+    passage = lambda k: F.struct(k.alias("level"), _at(F.col("levels"), k).alias("words"))
+    present = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0)), F.col("levels.level"))))
+    parts = levels.select("message_id", F.transform(present, passage).alias("passages"))
     parts = materialize(parts, "messages")
     following = F.get("passages", F.col("at") + 1)
     context = F.coalesce(F.when(following["level"] == F.col("level") + 1, following["words"]), F.lit(""))
@@ -82,7 +86,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     longest = F.array_max(F.transform(lines, lambda x: F.struct(F.length(x), x.alias("line"))))["line"]
     lines = F.when(F.col("level") == 0, lines).otherwise(F.array(longest))
     keys = each.select("message_id", "range", F.explode(_keys(F.col("words"), F.col("context"), lines)).alias("key"), "level")
-    found = nearest_earlier(keys.where("level < 2")).where("level > 0 and parent_id is not null")
+    found = nearest_earlier(keys).where("level > 0 and parent_id is not null")
     best = F.max(F.struct(-F.col("level"), -F.col("key.kind"), "parent_id"))["parent_id"]
     links = found.groupBy("message_id").agg(best.alias("parent_id"))
     return parts.join(links, "message_id", "left").select("message_id", "parent_id", F.trim(F.col("passages")[0]["words"]).alias("text"))

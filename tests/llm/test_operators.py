@@ -271,3 +271,16 @@ def test_conversations_that_open_with_the_same_words(spark):
     mail = [(10 * k + n, text) for k in range(1, 400) for n, text in enumerate(["Hello.", "> Hello.\nHow can I help?", ">> Hello.\n> How can I help?\nNot at all."])]
     found = quotes.link_replies(spark.createDataFrame(mail, "message_id long, text string")).collect()
     assert {r.message_id: r.parent_id for r in found} == {k: k - 1 if k % 10 else None for k, _ in mail}
+
+
+def test_replies_to_missing_and_empty_messages(spark):
+    # Mail made up for the test.
+    mail = [
+        (1, "Who has the key?"),
+        (3, ">> Who has the key?\n> A message that is gone.\nI do."),
+        (4, ">>> Who has the key?\n>> Gone as well.\n> Gone, too.\nNot me."),
+        (5, "> Who has the key?\n"),
+        (6, ">> Who has the key?\n> \nYou sent nothing."),
+    ]
+    found = quotes.link_replies(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 3: 1, 4: 1, 5: 1, 6: 5}
