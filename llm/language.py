@@ -21,9 +21,9 @@ from llm.words import pieces, text_buffer
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-#: Snippets learned from for each language, at most; the languages learned, at most.
-SAMPLE = 1000
-LANGUAGES = 200
+#: Snippets learned from for each language, and for all together where languages are many;
+#: a language always has FEWEST, or all that there are.
+SAMPLE, TOGETHER, FEWEST = 1000, 200_000, 20
 UNKNOWN = "und"
 
 #: Letters in lower case, bytes beyond ASCII as they are, all else as one blank.
@@ -128,19 +128,24 @@ def train(rows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
     return net
 
 
-def learn(docs: DataFrame, per_language: int = SAMPLE) -> Network:
-    """Train on labelled texts that are not held out: of each language about
-    `per_language` snippets, picked by a hash of their text, of four windows each. The
-    sample is bounded; it is all that reaches the driver."""
+def snippets(docs: DataFrame, per_language: int = SAMPLE) -> DataFrame:
+    """(lang, text): of each language about `per_language` different snippets of four windows
+    each, picked by their hash, from labelled texts that are not held out. Copies count once."""
     known = docs.where("lang is not null and text is not null").where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    languages = sorted(row["lang"] for row in counts.collect())
+    known = known.select("lang", F.substring("text", 1, 4 * WINDOW).alias("text")).withColumn("hash", F.xxhash64("text"))
+    counts = known.select("lang", "hash").distinct().groupBy("lang").count().collect()
+    per_language = min(per_language, max(TOGETHER // max(len(counts), 1), FEWEST))
+    counts = docs.sparkSession.createDataFrame(counts, "lang string, count long")
+    share = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    return known.join(F.broadcast(counts), "lang").where(share * F.col("count") < per_language).select("lang", "text").distinct()
+
+
+def learn(docs: DataFrame, per_language: int = SAMPLE) -> Network:
+    """Train on snippets of every language. They are all that reaches the driver."""
+    sample = snippets(docs, per_language).toPandas().sort_values(["lang", "text"])
+    languages = sorted(set(sample.lang))
     if not languages:
         return train(np.full((1, WINDOW + _EDGE), 32, np.uint8), np.zeros(1, np.int64), [UNKNOWN])
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    picked = known.join(F.broadcast(counts), "lang").where(share * F.col("count") < per_language)
-    sample = picked.select("lang", F.substring("text", 1, 4 * WINDOW).alias("text")).limit(2 * per_language * len(languages)).toPandas()
-    sample = sample.sort_values(["lang", "text"])
     rows, owner = windows(*text_buffer(pa.array(sample.text, pa.string())))
     return train(rows, np.searchsorted(languages, sample.lang)[owner], languages)
 

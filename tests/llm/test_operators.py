@@ -284,3 +284,11 @@ def test_replies_to_missing_and_empty_messages(spark):
     ]
     found = quotes.link_replies(spark.createDataFrame(mail, "message_id long, text string")).collect()
     assert {r.message_id: r.parent_id for r in found} == {1: None, 3: 1, 4: 1, 5: 1, 6: 5}
+
+
+def test_every_language_is_learned_and_copies_count_once(spark):
+    made = [(k, f"l{k % 250:03}", f"word{k % 250} text{k}") for k in range(2500)] + [(k, "l000", "a copy") for k in range(3000, 6000)]
+    docs = spark.createDataFrame(made, "doc_id long, lang string, text string")
+    assert language.learn(docs, 5).languages == [f"l{k:03}" for k in range(250)]
+    found = [tuple(r) for r in language.snippets(docs).collect()]
+    assert len(found) == len(set(found)) and found.count(("l000", "a copy")) == 1
