@@ -35,6 +35,13 @@ def split_url(url: Column | str) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
+def model_text(url: Column | str) -> Column:
+    """What the models read: all behind `://`, A-Z lower-cased in the host, the rest in lower
+    case; empty without `://` and for null."""
+    rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1), F.lit(""))
+    return F.concat(split_url(url)[0], F.lower(rest))
+
+
 def rule_of(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; null if none does."""
     ordered = sorted(rules, key=lambda r: -len(r[1] + r[2]))
@@ -78,12 +85,12 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     score reaches the threshold: the place between the scores of accepted and rejected URLs
     that lies as many standard deviations from the one mean as from the other.
 
-    Null and broken URLs have an empty host and path and the score 0. If the rules accept or
+    Null URLs and those without `://` have an empty host and path and the score 0. If the rules accept or
     reject nothing at all, the threshold is 0. Repeated rows are judged alike."""
     host, path = split_url("url")
     pages = pages.drop("host", "path", "rule", "verdict", "score").withColumns({"host": host, "path": path})
     rule, verdict = rule_of(F.col("host"), F.col("path"), rules)
-    text = F.concat("host", F.lower("path")).alias("_text")
+    text = model_text("url").alias("_text")
     urls = pages.select(text, verdict.alias("_rule_verdict")).groupBy("_text").agg(
         F.first("_rule_verdict", ignorenulls=True).alias("known"), *(F.sum((F.col("_rule_verdict") == c).cast("long")).alias(c) for c in _CLASSES)
     )

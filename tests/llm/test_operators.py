@@ -292,3 +292,11 @@ def test_every_language_is_learned_and_copies_count_once(spark):
     assert language.learn(docs, 5).languages == [f"l{k:03}" for k in range(250)]
     found = [tuple(r) for r in language.snippets(docs).collect()]
     assert len(found) == len(set(found)) and found.count(("l000", "a copy")) == 1
+
+
+def test_urls_that_differ_in_their_query_alone(spark):
+    made = ["http://a.example.net/en/1?view=page", "http://a.example.net/de/1?track=zzz", "http://c.info/x?view=page", "http://c.info/x?track=zzz", "http://c.info/x#zzz"]
+    pages = spark.createDataFrame(list(enumerate(made)), "page_id long, url string")
+    scores = {r.page_id: r.score for r in urls.judge_urls(pages).collect()}
+    assert len({scores[k] for k in (2, 3, 4)}) == 3
+    assert scores[2] > scores[3]
