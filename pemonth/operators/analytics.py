@@ -80,9 +80,9 @@ def returns_after_valuation(table: DataFrame) -> DataFrame:
 
 def valuation_bands(table: DataFrame) -> DataFrame:
     """Each stored month's ratio against the mean and sample standard deviation of the
-    60 calendar months that end with it, by the months that are there."""
-    month = F.year("date") * 12 + F.month("date")
-    window = Window.partitionBy("ticker").orderBy(month).rangeBetween(-59, 0)
+    five years that end with its own date, by the rows that are there."""
+    day = (F.year("date") * 12 + F.month("date")) * 32 + F.day("date")
+    window = Window.partitionBy("ticker").orderBy(day).rangeBetween(1 - 60 * 32, 0)
     ratio = F.col("pe_ratio").cast("double")
     spread = F.when(F.count(ratio).over(window) > 1, F.when(F.min(ratio).over(window) == F.max(ratio).over(window), 0.0).otherwise(F.stddev_samp(ratio).over(window)))
     bands = table.select("ticker", "date", "pe_ratio", F.avg(ratio).over(window).alias("pe_mean"), spread.alias("pe_stddev"))

@@ -52,8 +52,10 @@ def _entry_name(entry: str):
 
 
 def _taken(v):
-    """A ratio field counts when present and not null, empty text, false or zero."""
+    """A ratio field counts when present and not null, false, zero, or an empty text, array
+    or object."""
     kind = F.schema_of_variant(v)
+    empty_list = kind.startswith("ARRAY") & (F.try_variant_get(v, "$", "string") == "[]")
     as_double = F.try_variant_get(v, "$", "double")
     is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     falsy = (
@@ -61,6 +63,7 @@ def _taken(v):
         | ((kind == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
         | ((kind == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
         | (is_number & (as_double == 0))
+        | empty_list | (kind == "OBJECT<>")
     )
     return v.isNotNull() & ~falsy.eqNullSafe(True)
 
@@ -79,6 +82,19 @@ def _ratio_value(v):
     return F.when(~F.isnan(number) & (F.abs(number) != float("inf")), number)
 
 
+def _parsed():
+    """The body as a variant; NULL if it is not one valid JSON value. A parser stops behind
+    the first value, so the body is read as the first of a list whose second element, the
+    body's own hash, only comes through if nothing else follows."""
+    pair = F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64("body"), F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def _data():
+    """The entries of the body's top-level ``data`` array."""
+    return F.coalesce(F.try_variant_get(_parsed(), "$.data", "array<variant>"), _large_data())
+
+
 def _large_data():
     """The ``data`` array of a reply that is too large for one variant, entry by entry."""
     whole = (F.octet_length("body") > LARGE_BODY) & F.col("body").rlike(r"\}\s*\z")
@@ -86,7 +102,8 @@ def _large_data():
 
 
 def _repeated_keys_allowed(replies: DataFrame) -> DataFrame:
-    """Entries may repeat a key; the last one counts, as in other JSON readers."""
+    """Objects may repeat a key; the last one counts, as in other JSON readers. Spark takes
+    this from the session when a query runs, so the setting has to stay."""
     replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return replies
 
@@ -94,8 +111,7 @@ def _repeated_keys_allowed(replies: DataFrame) -> DataFrame:
 def snapshot_entries(replies: DataFrame) -> DataFrame:
     """One row per entry of each reply's top-level ``data`` array, in order:
     resp_id, fetched_at, pos, name, and the first accepted ratio field (if any)."""
-    data = F.expr("try_variant_get(try_parse_json(body), '$.data', 'array<variant>')")
-    parsed = _repeated_keys_allowed(replies).select("resp_id", "fetched_at", F.coalesce(data, _large_data()).alias("data"))
+    parsed = _repeated_keys_allowed(replies).select("resp_id", "fetched_at", _data().alias("data"))
     exploded = parsed.select("resp_id", "fetched_at", F.posexplode("data").alias("pos", "e"))
     pick = None
     for name in reversed(RATIO_FIELDS):
@@ -152,18 +168,18 @@ def monthly_live_ratios(responses: DataFrame, listings: DataFrame) -> DataFrame:
         "ticker", "date", "w.pe_ratio", "w.pe_source", "w.resp_id")
 
 
-def reply_reason():
-    """Why a reply is not usable; 'ok' for a usable reply with a data array."""
-    parsed = F.try_parse_json("body")
-    data_kind = F.schema_of_variant(F.try_variant_get(parsed, "$.data", "variant"))
-    return (
+def classified(replies: DataFrame) -> DataFrame:
+    """The replies with ``reason``, why each is not usable ('ok' for a usable one with a data
+    array), and ``entries``, the length of that array."""
+    parsed = _repeated_keys_allowed(replies).withColumn("_body", F.when(is_usable(), _parsed())).withColumn("_data", F.when(is_usable(), _data()))
+    reason = (
         F.when(F.col("status") >= 400, "http_error")
         .when(~is_usable(), "not_json")
-        .when(parsed.isNull() & _large_data().isNotNull(), "ok")
-        .when(parsed.isNull(), "unparseable")
-        .when(~data_kind.startswith("ARRAY").eqNullSafe(True), "no_data")
-        .otherwise("ok")
+        .when(F.col("_data").isNotNull(), "ok")
+        .when(F.col("_body").isNull(), "unparseable")
+        .otherwise("no_data")
     )
+    return parsed.withColumns({"reason": reason, "entries": F.size("_data")}).drop("_body", "_data")
 
 
 def response_audit(responses: DataFrame, listings: DataFrame) -> DataFrame:
@@ -172,12 +188,9 @@ def response_audit(responses: DataFrame, listings: DataFrame) -> DataFrame:
         F.count_distinct("ticker").alias("matched"),
         F.count_distinct(F.when(F.col("pe_source") == LIVE_SOURCE, F.col("ticker"))).alias("valued"),
     )
-    reason = reply_reason()
-    n = F.size(F.expr("try_variant_get(try_parse_json(body), '$.data', 'array<variant>')"))
     zero = F.lit(0).cast("long")
     return (
-        responses.select("resp_id", "fetched_at", is_usable().alias("usable"), reason.alias("reason"),
-                         F.when(reason == "ok", n).cast("int").alias("entries"))
+        classified(responses).select("resp_id", "fetched_at", is_usable().alias("usable"), "reason", "entries")
         .join(per_reply, "resp_id", "left")
         .select("resp_id", "fetched_at", "usable", "reason", "entries",
                 F.coalesce("matched", zero).alias("matched"), F.coalesce("valued", zero).alias("valued"))
@@ -186,7 +199,7 @@ def response_audit(responses: DataFrame, listings: DataFrame) -> DataFrame:
 
 __all__ = [
     "LIVE_SOURCE", "UNAVAILABLE", "usable_responses", "snapshot_entries", "snapshot_ratio_extract",
-    "live_ratio_snapshot", "monthly_live_ratios", "response_audit", "reply_reason", "month_start",
+    "live_ratio_snapshot", "monthly_live_ratios", "response_audit", "classified", "month_start",
 ]
 
 
@@ -214,6 +227,7 @@ WHERE status < 400 AND (contains(content_type, 'json') OR contains(content_type,
 
 _TAKEN = r"""(json_type(e -> '$.{k}') IS NOT NULL AND json_type(e -> '$.{k}') <> 'NULL'
       AND NOT (json_type(e -> '$.{k}') = 'VARCHAR' AND (e ->> '$.{k}') = '')
+      AND NOT ((e -> '$.{k}')::VARCHAR IN ('[]', '{{}}'))
       AND NOT (json_type(e -> '$.{k}') = 'BOOLEAN' AND (e ->> '$.{k}') = 'false')
       AND NOT (json_type(e -> '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(e ->> '$.{k}' AS DOUBLE) = 0))"""
 

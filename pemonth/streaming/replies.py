@@ -80,7 +80,7 @@ def maintain_live_ratios(spark: SparkSession, source: str, work: str, table: Ver
                          listings: DataFrame, files_per_batch: int | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     def found(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch.select("*", snapshots.reply_reason().alias("reason")).where(F.col("reason") != "ok") \
+        snapshots.classified(batch).where(F.col("reason") != "ok").drop("entries") \
             .write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
         return snapshots.snapshot_ratio_extract(batch, listings).withColumn("date", utc_month("fetched_at"))
 

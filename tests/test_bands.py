@@ -17,6 +17,12 @@ def test_bands_use_sixty_calendar_months(spark):
     assert found[("B", 2020, 1)] == (5.0, None, None)
 
 
+def test_bands_end_with_their_own_date(spark):
+    days = [dt.date(2015, 1, 1), dt.date(2015, 1, 2), dt.date(2020, 1, 1), dt.date(2020, 1, 15)]
+    table = spark.createDataFrame([("A", d, 2.0**k) for k, d in enumerate(days)], "ticker string, date date, pe_ratio double")
+    assert {r.date: r.pe_mean for r in analytics.valuation_bands(table).collect()} == dict(zip(days, (1.0, 1.5, 3.0, 6.0)))
+
+
 def test_market_valuation(spark):
     day = dt.date(2024, 1, 1)
     table = spark.createDataFrame([("A", day, 10.0), ("B", day, 40.0), ("C", day, -3.0), ("D", day, None), ("X", day, 9.0)], "ticker string, date date, pe_ratio double")

@@ -90,8 +90,7 @@ def test_streamed_live_ratios_equal_batch(spark, root):
     same_rows(out, snapshots.monthly_live_ratios(t.responses, t.listings), cols)
     quarantined = spark.read.parquet(f"{work}/quarantine")
     assert quarantined.where("reason = 'ok'").count() == 0
-    assert quarantined.count() == t.responses.count() - spark.read.parquet(f"{root}/responses.parquet") \
-        .where(snapshots.reply_reason() == "ok").count()
+    assert quarantined.count() == snapshots.classified(t.responses).where("reason != 'ok'").count()
 
 
 def test_monthly_refresh_is_idempotent(spark, root):

@@ -60,6 +60,29 @@ def test_all_aliases_empty_moves_to_next_entry(spark):
     assert extract(spark, body) == {"^AX50": (-12.25, "nse_live"), "BETA.OX": (None, "unavailable")}
 
 
+def test_empty_arrays_and_objects_are_skipped(spark):
+    for empty in ([], {}):
+        body = json.dumps({"data": [{"indexSymbol": "ALPHA 50", "pe": empty, "trailingPE": 12.5}]})
+        assert extract(spark, body) == {"^AX50": (12.5, "nse_live")}
+    for filled in ([None], {"a": 1}):
+        body = json.dumps({"data": [{"indexSymbol": "ALPHA 50", "pe": filled, "trailingPE": 12.5}]})
+        assert extract(spark, body) == {"^AX50": (None, "unavailable")}
+
+
+def test_text_behind_the_reply_makes_it_unparseable(spark):
+    body = json.dumps({"data": [{"indexSymbol": "ALPHA 50", "pe": 10}]})
+    bodies = [body, f" {body}\n", f"{body} oops", f"{body}] oops", f"{body}, 1", f"{body}{body}"]
+    audit = snapshots.response_audit(replies(spark, bodies), listings(spark)).orderBy("resp_id").collect()
+    assert [(r.reason, r.valued) for r in audit] == [("ok", 1)] * 2 + [("unparseable", 0)] * 4
+
+
+def test_a_repeated_key_does_not_make_a_reply_unusable(spark):
+    body = '{"data": [{"index": "BETA", "pe": 3, "pe": 4}], "data": [{"index": "BETA", "pe": 5, "pe": 6}]}'
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert [tuple(r) for r in snapshots.classified(replies(spark, [body])).select("reason", "entries").collect()] == [("ok", 1)]
+    assert extract(spark, body) == {"BETA.OX": (6.0, "nse_live")}
+
+
 def test_names_match_exactly_after_upper_casing(spark):
     body = json.dumps({"data": [{"indexSymbol": "ALPHA 50 ", "pe": 10}, {"index": "beta", "pe": 7}]})
     assert extract(spark, body) == {"BETA.OX": (7.0, "nse_live")}

@@ -46,5 +46,5 @@ def test_replies_with_repeated_keys_and_of_great_size(spark):
     listings = spark.createDataFrame([("X", "X")], "symbol string, ticker string")
     found = {r.resp_id: r.pe_ratio for r in snapshots.snapshot_ratio_extract(replies, listings).collect()}
     assert found == {0: 7.5, 1: 7.5}
-    reasons = {r.resp_id: r.reason for r in replies.select("resp_id", snapshots.reply_reason().alias("reason")).collect()}
+    reasons = {r.resp_id: r.reason for r in snapshots.classified(replies).collect()}
     assert reasons == {0: "ok", 1: "ok"}
