@@ -2,9 +2,8 @@
 
 A run of K words is an anchor if, of the S-word runs inside it, the one with the smallest
 hash lies at an edge. Whether it is one depends on its own words alone, so an edit moves no
-anchor elsewhere, and equal passages have equal anchors at equal distances. Of two runs that
-follow each other at least one is an anchor, and the first and the last run of a text always
-are, so every word lies in one. A fingerprint holds all anchors of a text and their places.
+anchor elsewhere, and equal passages have equal anchors at equal distances. About two of
+seven places are anchors. A fingerprint holds all anchors of a text and their places.
 
 Everything here is a column expression and runs inside the JVM.
 """
@@ -16,10 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Words of an anchor and of the runs inside it. Three such runs fit: two edges, one middle.
-K, S = 4, 2
-#: Ranges of ids that texts are sorted in.
-RANGES = 256
+#: Words of an anchor and of the runs inside it.
+K, S = 8, 2
+#: Ids are sorted in ranges of about so many rows, in no fewer ranges than this.
+RANGE_ROWS, RANGES = 20_000, 64
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -29,26 +28,33 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def fingerprint(text: Column | str) -> Column:
     """A text's anchors in their order, each with its hash and the number of its first word,
-    from 0. Words are runs without white space; a text of fewer than K words has one anchor for
-    all of them, one without words none."""
+    from 0. Words are runs without white space; a text without an anchor, as short ones may
+    be, has one for all its words, and one without words has none."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
     anchor = lambda hashed, at: F.struct(hashed.alias("hash"), at.cast("int").alias("at"))
+    inside = K - S + 1
 
     def closed(runs: Column) -> Column:
-        middle, last = F.slice(runs, 2, F.size(runs)), F.slice(runs, 3, F.size(runs))
-        triples = F.arrays_zip(runs.alias("a"), middle.alias("b"), last.alias("c"))
-        inner = F.slice(triples, 1, F.size(runs) - 2)
-        edge = lambda t, at: (t["b"] >= F.least(t["a"], t["c"])) | (at == 0) | (at == F.size(runs) - 3)
-        return F.array_compact(F.transform(inner, lambda t, at: F.when(edge(t, at), anchor(F.xxhash64(t["a"], t["c"]), at))))
+        def test(first: Column, at: Column) -> Column:
+            last = F.get(runs, at + inside - 1)
+            edge = F.least(first, last) <= F.array_min(F.slice(runs, at + 1, inside))
+            return F.when(edge, anchor(F.xxhash64(F.slice(runs, at + 1, inside)), at))
+
+        return F.array_compact(F.transform(F.slice(runs, 1, F.greatest(F.size(runs) - inside + 1, F.lit(0))), test))
 
     def cut(words: Column) -> Column:
-        runs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda x, y: F.xxhash64(x, y))
-        none = F.array().cast("array<struct<hash:bigint,at:int>>")
-        return F.when(F.size(words) >= K, _let(runs, closed)).when(F.size(words) > 0, F.array(anchor(F.xxhash64(words), F.lit(0)))).otherwise(none)
+        runs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda x, y: F.xxhash64(x, y))
+        whole = F.filter(F.array(anchor(F.xxhash64(words), F.lit(0))), lambda _: F.size(words) > 0)
+        return _let(_let(runs, closed), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
     return _let(words, cut)
 
 
+def as_text(prints: Column) -> Column:
+    """A fingerprint as text: for each anchor its place and its hash in hex, as in `0:9f3c 5:77ab`."""
+    return F.array_join(F.transform(prints, lambda x: F.concat(x["at"].cast("string"), F.lit(":"), F.lower(F.hex(x["hash"])))), " ")
+
+
 def _steps(prints: Column) -> Column:
     """A hash for each anchor, of itself, the one before it and their distance, ascending."""
 
@@ -87,7 +93,8 @@ def with_next(docs: DataFrame, columns: list[str], order: str = "doc_id") -> Dat
     first. Rows are sorted within ranges of ids, each a task's work; the first row of a range
     also visits the range before. Equal ids follow each other by a hash of the columns, and
     null ids come before all others."""
-    bounds = docs.agg(F.percentile_approx(order, [k / RANGES for k in range(RANGES)], 10_000).alias("b"), F.min(order).alias("low")).first()
+    ranges = max(RANGES, docs.count() // RANGE_ROWS)
+    bounds = docs.agg(F.percentile_approx(order, [k / ranges for k in range(ranges)], 20 * ranges).alias("b"), F.min(order).alias("low")).first()
     if bounds.low is None:
         bounds_list = []
     else:
@@ -128,10 +135,8 @@ def fingerprint_stability(spark: SparkSession, root: str) -> DataFrame:
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        F.col("prints.hash").alias("fingerprint"),
-        F.col("prints.at").alias("places"),
-        F.col("edited_prints.hash").alias("edited_fingerprint"),
-        F.col("edited_prints.at").alias("edited_places"),
+        as_text(F.col("prints")).alias("fingerprint"),
+        as_text(F.col("edited_prints")).alias("edited_fingerprint"),
         likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
         likeness(F.col("prints"), F.col("next_prints")).alias("near_next"),
     )
