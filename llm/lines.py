@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +40,14 @@ _RANK, _HASH, _SLOT = np.uint64(36), np.uint64((1 << 36) - 1), np.uint64(36 - 22
 WORD_BYTES, ONCE = 6, 5
 
 
-def line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, each word's line, and each line's text and number in it."""
-    data, offsets = text_buffer(column)
-    starts, ends = word_spans(LOWER[data], offsets, ALPHANUMERIC)
+def line_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte of every line, its text and its number in that text."""
     breaks = np.flatnonzero(data == 10) + 1
-    breaks = np.setdiff1d(breaks, offsets, assume_unique=False)
-    begins = np.sort(np.concatenate([offsets[:-1], breaks]), kind="stable")
-    row = np.searchsorted(offsets, begins, side="right") - 1
-    empty = np.diff(offsets) == 0
-    if empty.any():  # their offsets stand several times, for each text once
-        texts = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, side="right") - 1])
-        row = texts[np.argsort(np.concatenate([offsets[:-1], breaks]), kind="stable")]
-    number = np.arange(len(row)) - np.searchsorted(row, row)
-    return word_hashes(LOWER[data], starts, ends), np.searchsorted(begins, starts, side="right") - 1, row, number
+    breaks = breaks[~np.isin(breaks, offsets)]
+    both = np.concatenate([offsets[:-1], breaks])
+    order = np.argsort(both, kind="stable")  # empty texts share their first byte with the next one
+    row = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, side="right") - 1])[order]
+    return both[order], row, np.arange(len(row)) - np.searchsorted(row, row)
 
 
 def line_sets(hashes: np.ndarray, line: np.ndarray, ranks: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -87,7 +82,7 @@ def line_digests(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNT_SLOTS, np.int64)
         for doc, line, first, words in _each_line(batches, None):
-            total += np.bincount((words >> np.uint64(64 - 22)).astype(np.int64), minlength=COUNT_SLOTS)
+            np.add.at(total, (words >> np.uint64(64 - 22)).astype(np.int64), 1)
             digests = [np.add.reduceat(mix(words + np.uint64(k << 40)), first[:-1]).view(np.int64) for k in (1, 2)]
             yield rows({c: pa.array(v) for c, v in zip(names[3:], (*digests, doc, line))}, len(doc))
         used = np.flatnonzero(total)
@@ -199,12 +194,18 @@ def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray | None, want
     """Id of the document, number of the line, first word and words of all lines that have words, or of
     those in the table `wanted`. A line's number begins with its document's tie."""
     for batch in batches:
-        for part in pieces(batch, "text"):
-            hashes, line, row, number = line_words(part.column("text"))
+        for part in pieces(batch, "text", 1 << 20):
+            data, offsets = text_buffer(part.column("text"))
+            edges, row, number = line_places(data, offsets)
             doc, number = part.column("doc").to_numpy()[row], part.column("tie").to_numpy()[row] << 32 | number
-            if wanted is not None:
-                use = _has(wanted, _slots(doc, number))[line]
-                hashes, line = hashes[use], line[use]
+            edges = np.append(edges, len(data))
+            if wanted is not None:  # only their bytes are cut into words
+                use, size = _has(wanted, _slots(doc, number)), np.diff(edges)
+                data, edges = data[np.repeat(use, size)], np.concatenate([[0], np.cumsum(size[use])])
+                doc, number = doc[use], number[use]
+            data = LOWER[data]
+            starts, ends = word_spans(data, edges, ALPHANUMERIC)
+            hashes, line = word_hashes(data, starts, ends), np.repeat(np.arange(len(doc)), np.diff(np.searchsorted(starts, edges)))
             for lines, first, words in line_sets(hashes, line, ranks):
                 if len(lines):
                     yield doc[lines], number[lines], first, words
@@ -247,11 +248,14 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
             yield deal((key >> np.uint64(40)).astype(np.int64) % count, count, {c: v.astype(kind) for (c, kind), v in zip(kinds.items(), values)})
 
     def match(group: pa.Table) -> pa.Table:
-        arrays = [gathered(group, c, kind) for c, kind in kinds.items()]
-        order = np.lexsort((arrays[2], arrays[1], arrays[5], arrays[3], arrays[0]))
-        key, doc, line, size, place, parity, ask, parity2 = (x[order] for x in arrays)
-        age = np.empty(len(key), np.int64)
-        age[np.lexsort((line, doc))] = np.arange(len(key))
+        key = gathered(group, "key", kinds["key"])
+        slot = key & np.uint32((1 << int(4 * len(key)).bit_length()) - 1)
+        several = np.bincount(slot)[slot] > 1  # a word of one line alone joins nothing
+        arrays = [key[several]] + [gathered(group, c, kind)[several] for c, kind in list(kinds.items())[1:]]
+        oldest = np.lexsort((arrays[2], arrays[1]))
+        arrays = [x[oldest] for x in arrays]
+        age = np.lexsort((arrays[5], arrays[0].astype(np.uint64) << np.uint64(32) | arrays[3].astype(np.uint64)))
+        key, doc, line, size, place, parity, ask, parity2 = (x[age] for x in arrays)
         best, partner, found = np.full(len(key), 999), np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
         pairs = []
 
@@ -394,15 +398,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         return take
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, counts = [], []
-            for text, gone in zip(batch.column("text").to_pylist(), batch.column("removed_lines").to_pylist()):
-                lines, gone = (text or "").split("\n"), set(gone)
-                texts.append("\n".join(x for k, x in enumerate(lines) if k not in gone) if gone else text)
-                counts.append(len(lines) if text is not None else 0)
-            new = {"text": pa.array(texts, batch.column("text").type), "n_lines": pa.array(counts, pa.int64())}
-            names = batch.schema.names
-            yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in names], names=names)
+        for part in (part for batch in batches for part in pieces(batch, "text", 1 << 20)):
+            texts, gone = part.column("text"), part.column("removed_lines")
+            counts = pc.fill_null(pc.add(pc.count_substring(texts, "\n"), 1), 0).cast(pa.int64())
+            losing = pc.greater(pc.list_value_length(gone), 0)
+            shorter = []
+            for text, numbers in zip(texts.filter(losing).to_pylist(), gone.filter(losing).to_pylist()):
+                numbers = set(numbers)
+                shorter.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in numbers))
+            new = {"text": pc.replace_with_mask(texts, losing, pa.array(shorter, texts.type)), "n_lines": counts}
+            names = part.schema.names
+            yield pa.RecordBatch.from_arrays([new.get(n, part.column(n)) for n in names], names=names)
 
     def counted(rows: DataFrame, numbers) -> DataFrame:
         return rows.select(*docs.columns, F.lit(0).cast("long").alias("n_lines"), numbers.alias("removed_lines"), "_doc")
