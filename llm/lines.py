@@ -211,12 +211,17 @@ def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray | None, want
                     yield doc[lines], number[lines], first, words
 
 
+#: What is known of a pair of lines: the later one, the earlier one, how many places of their
+#: parities differ, and how many candidates the later line has.
+PAIR = ["doc", "line", "other_doc", "other_line", "distance", "found"]
+
+
 def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
-    """Pairs of lines that may be alike, the other one earlier: (doc, line, other_doc,
-    other_line, distance, found). Only lines of the table `firsts` take part. For each of its
-    prefix words a line gets its closest candidate and the number found, which is more than one
-    if the search ended before all were looked at. With `asked`, a table of lines and one of words, those lines get all of them, and
-    no other words are looked at."""
+    """Pairs of lines that may be alike. Only lines of the table `firsts` take part. For each
+    of its prefix words a line gets its closest candidate and the number found, which is more
+    than one if the search ended before all were looked at; these pairs come packed, dealt to
+    buckets by the later line. With `asked`, a table of lines and one of words, those lines get
+    all of them, a row for each, and no other words are looked at."""
     count = bucket_count(docs.sparkSession)
     kinds = {"key": "<u4", "doc": "<i8", "line": "<i8", "size": "<i4", "place": "<i4", "parity": "<u8", "ask": "u1", "parity2": "<u8"}
 
@@ -295,10 +300,14 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
             x = np.flatnonzero(found)
             pairs = [np.stack([x, partner[x], best[x]])]
         x, y, distance = np.concatenate([np.empty((3, 0), np.int64), *pairs], axis=1)
-        return pa.table({"doc": doc[x], "line": line[x], "other_doc": doc[y], "other_line": line[y], "distance": distance, "found": found[x]})
+        values = dict(zip(PAIR, (doc[x], line[x], doc[y], line[y], distance, found[x])))
+        if asked is not None:
+            return pa.table(values)
+        return pa.Table.from_batches([deal(_slots(doc[x], line[x]) % count, count, values)])
 
     sent = docs.mapInArrow(send, "bucket int, " + ", ".join(f"{c} binary" for c in kinds))
-    return sent.groupBy("bucket").applyInArrow(match, "doc long, line long, other_doc long, other_line long, distance long, found long")
+    packed = "bucket int, " + ", ".join(f"{c} binary" for c in PAIR)
+    return sent.groupBy("bucket").applyInArrow(match, packed if asked is None else ", ".join(f"{c} long" for c in PAIR))
 
 
 def alike(docs: DataFrame, pairs: DataFrame, ranks) -> tuple[DataFrame, DataFrame]:
@@ -331,25 +340,17 @@ def alike(docs: DataFrame, pairs: DataFrame, ranks) -> tuple[DataFrame, DataFram
 
 
 def closest(pairs: DataFrame) -> DataFrame:
-    """Of each line's candidates the closest, and how many were found for it."""
-    count = bucket_count(pairs.sparkSession)
-    names = ["doc", "line", "other_doc", "other_line", "distance", "found"]
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = {c: batch.column(c).to_numpy() for c in names}
-            yield deal(_slots(values["doc"], values["line"]) % count, count, values)
+    """Of each line's packed candidates the closest, and how many were found for it."""
 
     def choose(group: pa.Table) -> pa.Table:
-        values = {c: gathered(group, c, "<i8") for c in names}
+        values = {c: gathered(group, c, "<i8") for c in PAIR}
         order = np.lexsort([values[c] for c in ("other_line", "other_doc", "distance", "line", "doc")])
         values = {c: v[order] for c, v in values.items()}
         first = np.flatnonzero((np.diff(values["doc"], prepend=-1) != 0) | (np.diff(values["line"], prepend=-1) != 0) | (np.arange(len(order)) == 0))
         total = np.add.reduceat(values["found"], first) if len(first) else values["found"]
-        return pa.table({c: v[first] for c, v in values.items() if c in names[:4]} | {"found": total})
+        return pa.table({c: v[first] for c, v in values.items() if c in PAIR[:4]} | {"found": total})
 
-    sent = pairs.mapInArrow(send, "bucket int, " + ", ".join(f"{c} binary" for c in names))
-    return sent.groupBy("bucket").applyInArrow(choose, ", ".join(f"{c} long" for c in (*names[:4], "found")))
+    return pairs.groupBy("bucket").applyInArrow(choose, ", ".join(f"{c} long" for c in (*PAIR[:4], "found")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
