@@ -22,14 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.packed import bucket_count, deal, gathered, unpacked
+from llm.packed import TABLE_BITS, bit_table, bucket_count, deal, gathered, has_bit, unpacked
 from llm.words import ALPHANUMERIC, LOWER, mix, pieces, text_buffer, word_hashes, word_spans
 from pemonth.session import materialize
 
 SIMILARITY = 0.8
-#: Slots of the table of word counts, bits of the table of wanted lines. Both are fixed, so
-#: both may be broadcast; when they fill up, order and filter get coarser and results stay.
-COUNT_SLOTS, WANTED_BITS = 1 << 22, 1 << 26
+#: Slots of the table of word counts. Their number is fixed, so it may be broadcast; when it
+#: fills up, the order of words gets coarser and results stay.
+COUNT_SLOTS = 1 << 22
 #: A word with more than this share of all words has its lines dealt to tiles.
 TILE_SHARE = 1 / 500
 #: A word of no more lines than this is never dealt.
@@ -125,37 +125,11 @@ def same_sets(digests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _slots(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
-    return (mix(mix(doc.view(np.uint64)) + line.view(np.uint64)) & np.uint64(WANTED_BITS - 1)).astype(np.int64)
+    return (mix(mix(doc.view(np.uint64)) + line.view(np.uint64)) & np.uint64(TABLE_BITS - 1)).astype(np.int64)
 
 
 def _word_slots(words: np.ndarray) -> np.ndarray:
-    return (mix(words) & np.uint64(WANTED_BITS - 1)).astype(np.int64)
-
-
-def bit_table(rows: DataFrame, slots) -> np.ndarray:
-    """A table with a bit for each slot that `slots` finds in a batch of rows."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(WANTED_BITS // 64, np.int64)
-        for batch in batches:
-            found = np.unique(slots(batch))
-            first = np.flatnonzero(np.diff(found >> 6, prepend=-1))
-            if len(found):
-                table[(found >> 6)[first]] |= np.bitwise_or.reduceat(np.int64(1) << (found & 63), first)
-        used = np.flatnonzero(table)
-        yield deal(used >> 14, len(table) >> 14, {"at": (used & 16383).astype("<u2"), "bits": table[used]})
-
-    def join(group: pa.Table) -> pa.Table:
-        table = np.zeros(1 << 14, np.int64)
-        for at, bits in zip(group.column("at").to_pylist(), group.column("bits").to_pylist()):
-            table[unpacked(at, "<u2")] |= unpacked(bits, "<i8")
-        return pa.table({"bucket": group.column("bucket")[:1], "bits": pa.array([table.tobytes()], pa.binary())})
-
-    parts = rows.mapInArrow(mark, "bucket int, at binary, bits binary").groupBy("bucket").applyInArrow(join, "bucket int, bits binary")
-    table = np.zeros(WANTED_BITS // 64, np.int64)
-    for row in parts.collect():
-        table[row.bucket << 14 : (row.bucket + 1) << 14] = np.frombuffer(row.bits, np.int64)
-    return table
+    return (mix(words) & np.uint64(TABLE_BITS - 1)).astype(np.int64)
 
 
 def line_table(lines: DataFrame) -> np.ndarray:
@@ -173,10 +147,6 @@ def prefix_table(sets: DataFrame) -> np.ndarray:
     return bit_table(sets.select("words"), slots)
 
 
-def _has(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (table[slots >> 6] >> (slots & 63)) & 1 == 1
-
-
 def _prefix(size: np.ndarray) -> np.ndarray:
     return size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
 
@@ -200,7 +170,7 @@ def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray | None, want
             doc, number = part.column("doc").to_numpy()[row], part.column("tie").to_numpy()[row] << 32 | number
             edges = np.append(edges, len(data))
             if wanted is not None:  # only their bytes are cut into words
-                use, size = _has(wanted, _slots(doc, number)), np.diff(edges)
+                use, size = has_bit(wanted, _slots(doc, number)), np.diff(edges)
                 data, edges = data[np.repeat(use, size)], np.concatenate([[0], np.cumsum(size[use])])
                 doc, number = doc[use], number[use]
             data = LOWER[data]
@@ -236,12 +206,12 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
             # A set of so few words that one more or less makes it another is like no other set.
             use = (word >> _RANK > ONCE) & (SIMILARITY * (size[own] + 1) <= size[own] + 1e-9)
             if asked is not None:
-                use &= _has(asked.value[1], _word_slots(word))
+                use &= has_bit(asked.value[1], _word_slots(word))
             own, place, word = own[use], place[use], word[use]
             spot = mix(words)
             bits, half = np.uint64(1) << (spot & np.uint64(63)), spot >> np.uint64(6) & np.uint64(1)
             parity, parity2 = (np.bitwise_xor.reduceat(bits * (half == k), first[:-1]) for k in (0, 1))
-            ask = np.ones(len(size), bool) if asked is None else _has(asked.value[0], _slots(doc, line))
+            ask = np.ones(len(size), bool) if asked is None else has_bit(asked.value[0], _slots(doc, line))
             # Lines of a very common word are dealt to tiles, and every two tiles meet.
             many = tiles[((word & _HASH) >> _SLOT).astype(np.int64)].astype(np.int64)
             copy = np.repeat(np.arange(len(own)), many)
@@ -394,7 +364,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
         def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(_has(losing.value, _word_slots(batch.column("_doc").to_numpy().view(np.uint64))) == lost))
+                yield batch.filter(pa.array(has_bit(losing.value, _word_slots(batch.column("_doc").to_numpy().view(np.uint64))) == lost))
 
         return take
 
