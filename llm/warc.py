@@ -291,11 +291,14 @@ class WebArchive(DataSource):
 
 def read_archives(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The records of all archives in a folder, see SCHEMA. A revisit has the digest and length
-    of the payload that it does without."""
+    of the payload that it does without. Records without a type, which every valid one has, are
+    left out. To filter archives in two ways within one query, call this twice."""
     spark.dataSource.register(WebArchive)
     # Spark takes this from the session when a query is planned, so the setting has to stay.
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").options(**options).load(path)
+    rows = spark.read.format("warc").options(**options).load(path)
+    # A query without any filter would get those of the query before it.
+    return rows.where(F.col("record_type").isNotNull())
 
 
 def write_archives(pages: DataFrame, path: str, least: int = 0) -> None:
