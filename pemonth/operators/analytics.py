@@ -8,7 +8,7 @@ places before the final half-away-from-zero rounding, so ties are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pemonth.functions import eps_from_decimals, month_start, null_safe_differs
@@ -44,12 +44,28 @@ def yoy_change(table: DataFrame, tickers: list[str] | None = None) -> DataFrame:
     )
 
 
-def register_views(table: DataFrame, prefix: str = "valuations") -> None:
-    """Temp views for SQL users: ``<prefix>`` itself, ``<prefix>_latest`` (the
-    newest row per ticker) and ``<prefix>_yoy`` (year-over-year change)."""
-    table.createOrReplaceTempView(prefix)
-    latest_snapshot(table).createOrReplaceTempView(f"{prefix}_latest")
-    yoy_change(table).createOrReplaceTempView(f"{prefix}_yoy")
+LATEST_VIEW_SQL = """
+SELECT * EXCEPT (newest) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS newest FROM {table}
+) WHERE newest = 1
+"""
+
+YOY_VIEW_SQL = """
+SELECT a.ticker, a.date, a.close AS price, a.pe_ratio AS pe_current, b.pe_ratio AS pe_1y_ago,
+       CAST(CASE WHEN b.pe_ratio != 0 THEN
+         round((a.pe_ratio - b.pe_ratio) * 100 / CAST(b.pe_ratio AS DECIMAL(20, 2)), 2) END AS DECIMAL(16, 2)) AS pe_change_pct
+FROM {table} a LEFT JOIN {table} b ON b.ticker = a.ticker AND b.date = add_months(a.date, -12)
+"""
+
+
+def create_views(spark: SparkSession, table: str) -> tuple[str, str]:
+    """Views in the catalog over the stored table of that name, unless they exist:
+    ``<table>_latest`` and ``<table>_yoy``. They show what the table holds when asked, in any
+    session; returns their names."""
+    names = f"{table}_latest", f"{table}_yoy"
+    for name, query in zip(names, (LATEST_VIEW_SQL, YOY_VIEW_SQL)):
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query.format(table=table)}")
+    return names
 
 
 def newest_rows(df: DataFrame, n: int) -> DataFrame:

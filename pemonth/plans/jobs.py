@@ -278,6 +278,20 @@ def full_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return refresh.full_history_rebuild(spark, inputs, target, _p(spark)).table
 
 
+def sql_store_publish(spark: SparkSession, root: str, name: str = "monthly_valuations") -> DataFrame:
+    """Keep the stored table in the catalog with its two views, run the monthly refresh into it, and
+    let another session compare the views by name: year-over-year rows, the newest ones marked."""
+    target = refresh.stored_table(spark, name)
+    target.create()
+    latest, yoy = analytics.create_views(spark, name)
+    target.publish(_landed_store(spark, root))
+    refresh.monthly_refresh(spark, refresh.RunInputs.landed(spark, root), target, _p(spark), export=False)
+    reader = spark.newSession()
+    return reader.sql(f"""
+        SELECT y.ticker, y.date, y.price, y.pe_current, y.pe_1y_ago, y.pe_change_pct, l.ticker IS NOT NULL AS latest
+        FROM {yoy} y LEFT JOIN {latest} l ON l.ticker = y.ticker AND l.date = y.date""")
+
+
 def upsert_change_set(spark: SparkSession, root: str) -> DataFrame:
     """What the upsert would do to each key (insert, update, unchanged, keep) and which columns change."""
     inputs = refresh.RunInputs.landed(spark, root)
@@ -430,22 +444,22 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 def streaming_live_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the live ratio per ticker and month from a stream of landing replies, quarantining
     bad ones."""
-    from pemonth.sources.store import VersionedTable
+    from pemonth.sources.store import CatalogTable, table_name
     from pemonth.streaming.replies import HELD, maintain_live_ratios
 
     work = new_location(spark, "live-stream")
-    table = VersionedTable(spark, f"{work}/live", HELD)
+    table = CatalogTable(spark, table_name(f"{work}/live"), HELD)
     return maintain_live_ratios(spark, _stream_source(root, "responses"), work, table, Landed(spark, root).listings)
 
 
 def live_record_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts from a stream of landing replies: live ratios above or below all of an instrument's
     stored history."""
-    from pemonth.sources.store import VersionedTable
+    from pemonth.sources.store import CatalogTable, table_name
     from pemonth.streaming.replies import ALERTS, maintain_record_alerts
 
     work = new_location(spark, "alert-stream")
-    table = VersionedTable(spark, f"{work}/alerts", ALERTS)
+    table = CatalogTable(spark, table_name(f"{work}/alerts"), ALERTS)
     t = Landed(spark, root)
     return maintain_record_alerts(spark, _stream_source(root, "responses"), work, table, t.listings, t.valuations)
 

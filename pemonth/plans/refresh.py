@@ -5,7 +5,7 @@
     snapshot replies (live ratio) ---+                              |
                                                constraint check ----+--> quarantine
                                                                     |
-                      stored table (newest version) -- keyed upsert +--> next version
+                      stored table (as it is now) -- keyed upsert +--> its next state
 
 Bars and built rows are written once as Parquet in the shared folder
 (``materialize``), which cuts the lineage: the emptiness check, the constraint
@@ -24,9 +24,9 @@ from pemonth.functions import utc_instant
 from pemonth.operators import analytics, bars as bar_ops, ratios, snapshots, store, valuation
 from pemonth.params import RunParams
 from pemonth.schemas import EXPORT_RECORD, VALUATIONS
-from pemonth.session import materialize, new_location, rewrite, shared_dir
+from pemonth.session import materialize, new_location, rewrite
 from pemonth.sources.landed import Landed
-from pemonth.sources.store import VersionedTable
+from pemonth.sources.store import CatalogTable, table_name
 
 
 @dataclass
@@ -107,13 +107,13 @@ class RunResult:
     run_dir: str
 
 
-def write_validated(spark: SparkSession, built: DataFrame, target: VersionedTable, initial: DataFrame | None,
+def write_validated(spark: SparkSession, built: DataFrame, target: CatalogTable, initial: DataFrame | None,
                     run_dir: str, keep_known_ratio: bool = False, replace: bool = False,
                     export: bool = True, report: bool = True, rebase: bool = False) -> RunResult:
-    """Check, quarantine, convert and merge built rows; publish the next version.
+    """Check, quarantine, convert and merge built rows; publish them.
 
-    Rows are merged into the newest version of ``target``, or with ``rebase`` into
-    ``initial`` again, keeping the ids that the newest version gave."""
+    Rows are merged into ``target`` as it is, or with ``rebase`` into
+    ``initial`` again, keeping the ids that ``target`` has given."""
     built = rewrite(built, f"{run_dir}/built")
     violations = rewrite(store.constraint_violations(built), f"{run_dir}/violations")
     bad = store.quarantined_rows(built, violations)
@@ -139,7 +139,7 @@ def write_validated(spark: SparkSession, built: DataFrame, target: VersionedTabl
     return RunResult(target.read(), spark.read.parquet(f"{run_dir}/quarantine"), figures, records, run_dir)
 
 
-def monthly_refresh(spark: SparkSession, inputs: RunInputs, target: VersionedTable,
+def monthly_refresh(spark: SparkSession, inputs: RunInputs, target: CatalogTable,
                     params: RunParams, initial: DataFrame | None = None, prices: str = "prints",
                     keep_known_ratio: bool = False, export: bool = True, report: bool = True,
                     history: DataFrame | None = None) -> RunResult:
@@ -149,7 +149,7 @@ def monthly_refresh(spark: SparkSession, inputs: RunInputs, target: VersionedTab
     return write_validated(spark, built, target, initial, run_dir, keep_known_ratio, export=export, report=report)
 
 
-def full_history_rebuild(spark: SparkSession, inputs: RunInputs, target: VersionedTable,
+def full_history_rebuild(spark: SparkSession, inputs: RunInputs, target: CatalogTable,
                          params: RunParams) -> RunResult:
     """Rebuild from every usable print up to as_of (no lower bound) and replace
     the stored table; the old table is not read, so keys only in it disappear."""
@@ -158,7 +158,7 @@ def full_history_rebuild(spark: SparkSession, inputs: RunInputs, target: Version
     return write_validated(spark, built, target, None, run_dir, replace=True, export=False)
 
 
-def replay_months(spark: SparkSession, inputs: RunInputs, target: VersionedTable, initial: DataFrame,
+def replay_months(spark: SparkSession, inputs: RunInputs, target: CatalogTable, initial: DataFrame,
                   run_dates: list, params: RunParams) -> DataFrame:
     """Run the monthly refresh for each date in order on the previous result,
     each run seeing only data landed by its run time."""
@@ -174,12 +174,11 @@ def replay_months(spark: SparkSession, inputs: RunInputs, target: VersionedTable
     return target.read()
 
 
-def stored_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored valuation table at ``path``, one folder per year."""
-    return VersionedTable(spark, path, VALUATIONS, partition_by=F.year("date"))
+def stored_table(spark: SparkSession, name: str) -> CatalogTable:
+    """The stored valuation table of that name in the catalog."""
+    return CatalogTable(spark, name, VALUATIONS)
 
 
-def store_for(spark: SparkSession, name: str) -> VersionedTable:
-    """A fresh stored valuation table under the shared folder."""
-    shared_dir(spark)
-    return stored_table(spark, new_location(spark, name))
+def store_for(spark: SparkSession, purpose: str) -> CatalogTable:
+    """A stored valuation table of its own for one run."""
+    return stored_table(spark, table_name(new_location(spark, purpose)))

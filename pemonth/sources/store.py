@@ -1,118 +1,88 @@
-"""A published table made of immutable versions.
-
-Every publish writes new data folders, then appends one commit record that
-lists the folders making up the new version. Readers take the newest committed
-version, so they see the old table or the new one and never a half-written mix,
-and a write never overwrites a folder that a plan may be reading. A publish
-that dies before its commit leaves orphan folders that no reader will pick;
-re-running it is safe. This assumes a single writer per table.
-
-With ``partition_by`` (a column expression such as the year of ``date``) each
-version lists one folder per partition value. A publish that names the
-partitions it replaces rewrites only those and reuses the other folders of
-the previous version, so an upsert touching one month rewrites one year.
+"""Published tables in Spark's catalog.
+
+Each publish writes its rows to a new folder under the shared one and then points the table
+there, with one change of the catalog. So a reader sees the old table or the new one, never a
+half-written mix, and no write touches files that a plan may be reading. A publish that dies
+before that change leaves a folder that no reader looks at; repeating it is safe. One writer
+per table is assumed.
+
+Anyone can query the tables by name. They last as long as the catalog does: use a session
+with a metastore (``enableHiveSupport``) for them to outlast the application. A session that
+has read a table before keeps that state of it until ``REFRESH TABLE``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
+
+from pemonth.session import new_location
 
-from pemonth.session import read_written
 
-_COMMIT = StructType([
-    StructField("version", LongType()),
-    StructField("folders", MapType(StringType(), StringType())),
-    StructField("committed_at", TimestampType()),
-])
-_WHOLE = "*"  # partition key of an unpartitioned table's single folder
+def table_name(path: str) -> str:
+    """A catalog name for the table that a job keeps beside its work folder ``path``: readable,
+    and the same whenever the job resumes there."""
+    tail = re.sub(r"\W+", "_", path.rstrip("/").split("/")[-1]).strip("_")
+    return f"{tail}_{hashlib.sha256(path.rstrip('/').encode()).hexdigest()[:12]}".lower()
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None,
-                 partition_by: Column | None = None):
+class CatalogTable:
+    """The table ``name``. With ``yearly`` it is partitioned by the year of ``date``, and a
+    publish may replace some years alone; each year then changes by itself."""
+
+    def __init__(self, spark: SparkSession, name: str, schema: StructType | str, yearly: bool = False):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition_by = partition_by
-        self._head: tuple[int, dict[str, str]] | None = None
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.path}/_commits"
-
-    def _newest_commit(self) -> str | None:
-        """The file of the newest commit, found by the folder names alone, so that one
-        small file is read however many versions were published."""
-        log = read_written(self.spark, self._commits, _COMMIT, "json")
-        files = [] if log is None else log.inputFiles()
-        return max(files, key=lambda f: int(re.search(r"/commit=(\d+)/", f).group(1)), default=None)
-
-    def latest(self, refresh: bool = False) -> tuple[int, dict[str, str]] | None:
-        """Newest committed (version, partition -> folder). The answer is
-        remembered; a writer that publishes through this object keeps it current."""
-        if self._head is not None and not refresh:
-            return self._head
-        newest = self._newest_commit()
-        if newest is None:
-            return None
-        row = self.spark.read.schema(_COMMIT).json(newest).first()
-        self._head = (int(row.version), dict(row.folders or {}))
-        return self._head
+        self.name = name
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.yearly = yearly
 
     def exists(self) -> bool:
-        return self.latest() is not None
-
-    def partitions(self) -> set[str]:
-        head = self.latest()
-        return set() if head is None else {k for k in head[1] if k != _WHOLE}
-
-    def read(self, partitions: set[str] | None = None) -> DataFrame:
-        """The newest version, or only the given partitions of it."""
-        head = self.latest()
-        if head is None:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        folders = [f for k, f in head[1].items() if partitions is None or k in partitions]
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return reader.parquet(*[f"{self.path}/{f}" for f in folders])
-
-    def _written_partitions(self, root: str) -> set[str]:
-        """Partition values a write produced, taken from the names of the files
-        it left (a file listing; no data is read)."""
-        files = self.spark.read.schema("_unused int").parquet(f"{self.path}/{root}").inputFiles()
-        return {m.group(1) for f in files if (m := re.search(r"/_part=([^/]+)/", f))}
-
-    def publish(self, df: DataFrame, replaces: set[str] | None = None) -> int:
-        """Write ``df`` as the next version and commit it; returns the version.
-
-        Unpartitioned, or with ``replaces`` None, ``df`` is the whole table.
-        Otherwise ``df`` holds the full new content of the partitions named in
-        ``replaces`` and every other partition is carried over unchanged."""
-        head = self.latest(refresh=True)
-        version = 1 if head is None else head[0] + 1
-        root = f"v{version:08d}"
-        if self.partition_by is None:
-            df.write.mode("overwrite").parquet(f"{self.path}/{root}")
-            folders = {_WHOLE: root}
+        return self.spark.catalog.tableExists(self.name)
+
+    def create(self) -> None:
+        """Create the table, without rows, unless it exists."""
+        if not self.exists():
+            self.publish(self.spark.createDataFrame([], self.schema))
+
+    def read(self, years: set[int] | None = None) -> DataFrame:
+        """The table as it is now, or only the given years of it."""
+        rows = self.spark.read.table(self.name)
+        return (rows if years is None else rows.where(F.col("year").isin(*years))).select(*self.schema.names)
+
+    def publish(self, df: DataFrame, years: set[int] | None = None) -> None:
+        """Make ``df`` the table's rows, or with ``years`` those of these years."""
+        folder = new_location(self.spark, self.name)
+        df = df.select(*self.schema.names)
+        if self.yearly:
+            self._publish_years(df, folder, years)
         else:
-            # Rows of a partition come together before the write, so that it holds few files;
-            # adaptive execution splits a large one again.
-            keyed = df.withColumn("_part", self.partition_by.cast("string")).hint("rebalance", F.col("_part"))
-            keyed.write.mode("overwrite").partitionBy("_part").parquet(f"{self.path}/{root}")
-            written = self._written_partitions(root)
-            folders = {} if head is None or replaces is None else \
-                {k: f for k, f in head[1].items() if k not in replaces and k != _WHOLE}
-            folders.update({p: f"{root}/_part={p}" for p in written})
-        commit = self.spark.createDataFrame([(version, folders, dt.datetime.now(dt.timezone.utc))], _COMMIT)
-        commit.coalesce(1).write.json(f"{self._commits}/commit={version:08d}")
-        self._head = (version, folders)
-        return version
-
+            df.write.parquet(folder)
+            if self.exists():
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+            else:
+                self._register(folder)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _register(self, folder: str) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        parts = ", year INT) USING parquet PARTITIONED BY (year)" if self.yearly else ") USING parquet"
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}{parts} LOCATION '{folder}'")
+
+    def _publish_years(self, df: DataFrame, folder: str, years: set[int] | None) -> None:
+        # Rows of a year come together before the write, so that it holds few files; adaptive
+        # execution splits a large one again.
+        df.withColumn("year", F.year("date")).hint("rebalance", F.col("year")).write.partitionBy("year").parquet(folder)
+        files = self.spark.read.schema("date date").parquet(folder).inputFiles()
+        written = {int(found.group(1)) for f in files if (found := re.search(r"/year=(\d+)/", f))}
+        if not self.exists():
+            self._register(folder)
+        held = {int(r.partition.split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        for year in sorted(written):
+            change = f"PARTITION (year={year}) SET" if year in held else f"ADD PARTITION (year={year})"
+            self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION '{folder}/year={year}'")
+        for year in sorted((held if years is None else held & years) - written):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP PARTITION (year={year})")

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pemonth.functions import utc_month
 from pemonth.operators import snapshots
 from pemonth.schemas import RESPONSES
+from pemonth.session import read_written
 from pemonth.sources.landed import ANY_AGE, BATCH_BYTES
-from pemonth.sources.store import VersionedTable
+from pemonth.sources.store import CatalogTable
 
 KEY = ["ticker", "date"]
 HELD = "ticker string, date date, pe_ratio double, pe_source string, resp_id bigint, fetched_at timestamp"
@@ -62,21 +63,23 @@ def record_breaks(quotes: DataFrame, table: DataFrame) -> DataFrame:
         F.when(high, F.col("top")).otherwise(F.col("bottom")).alias("previous"))
 
 
-def _maintain(stream: DataFrame, table: VersionedTable, checkpoint: str, schema: str,
+def _maintain(stream: DataFrame, table: CatalogTable, checkpoint: str,
               found: Callable[[DataFrame, int], DataFrame], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge what is ``found`` in each batch into ``table`` until all landed files are read."""
+    if not table.exists() and read_written(stream.sparkSession, f"{checkpoint}/commits", "value string", "text") is not None:
+        raise RuntimeError(f"{table.name} is gone from the catalog, but {checkpoint} has read replies into it; start from a new folder")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = found(batch, batch_id)
         table.publish(reduce(table.read().unionByName(fresh) if table.exists() else fresh))
 
     stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start().awaitTermination()
-    if not table.exists():
-        table.publish(stream.sparkSession.createDataFrame([], schema))
+    table.create()
     return table.read()
 
 
-def maintain_live_ratios(spark: SparkSession, source: str, work: str, table: VersionedTable,
+def maintain_live_ratios(spark: SparkSession, source: str, work: str, table: CatalogTable,
                          listings: DataFrame, files_per_batch: int | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     def found(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -85,11 +88,11 @@ def maintain_live_ratios(spark: SparkSession, source: str, work: str, table: Ver
         return snapshots.snapshot_ratio_extract(batch, listings).withColumn("date", utc_month("fetched_at"))
 
     stream = read_reply_stream(spark, source, files_per_batch)
-    held = _maintain(stream, table, checkpoint or f"{work}/_stream", HELD, found, newest_held)
+    held = _maintain(stream, table, checkpoint or f"{work}/_stream", found, newest_held)
     return held.select(*KEY, "pe_ratio", "pe_source", "resp_id")
 
 
-def maintain_record_alerts(spark: SparkSession, source: str, work: str, table: VersionedTable,
+def maintain_record_alerts(spark: SparkSession, source: str, work: str, table: CatalogTable,
                            listings: DataFrame, valuations: DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """One alert for each ticker, month and record ('high' or 'low') that a live ratio broke,
     with the stored ratio that held the record before."""
@@ -97,4 +100,4 @@ def maintain_record_alerts(spark: SparkSession, source: str, work: str, table: V
         return record_breaks(snapshots.snapshot_ratio_extract(batch, listings), valuations)
 
     stream = read_reply_stream(spark, source, files_per_batch)
-    return _maintain(stream, table, f"{work}/_stream", ALERTS, found, earliest_alert)
+    return _maintain(stream, table, f"{work}/_stream", found, earliest_alert)

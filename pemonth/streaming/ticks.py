@@ -33,7 +33,7 @@ from pemonth.plans import refresh
 from pemonth.schemas import BARS, TICKS, VALUATIONS
 from pemonth.session import materialize, new_location, read_written, rewrite
 from pemonth.sources.landed import ANY_AGE, BATCH_BYTES
-from pemonth.sources.store import VersionedTable
+from pemonth.sources.store import CatalogTable, table_name
 
 KEY = ["ticker", "date"]
 PRINT = ["ticker", "seq"]
@@ -118,12 +118,12 @@ def upsert_months(current: DataFrame, fresh: DataFrame, touched: DataFrame) -> D
     return current.join(touched, KEY, "left_anti").unionByName(fresh.select(*current.columns))
 
 
-def bars_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The maintained bars table at ``path``, one folder per year."""
-    return VersionedTable(spark, path, BARS, partition_by=F.year("date"))
+def bars_table(spark: SparkSession, path: str) -> CatalogTable:
+    """The maintained bars table of the job at ``path``, partitioned by year."""
+    return CatalogTable(spark, table_name(path), BARS, yearly=True)
 
 
-def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: VersionedTable,
+def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: CatalogTable,
                           files_per_batch: int | None = None, checkpoint: str | None = None,
                           window: RunParams | None = None, after_batch: Callable[[], None] | None = None) -> DataFrame:
     """Run the bars maintainer over everything landed now (``availableNow``),
@@ -146,9 +146,9 @@ def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: Ve
             months = [r.date for r in touched.select("date").distinct().collect()]
             if months:
                 # Only the years this batch touched are read and rewritten.
-                years = {str(m.year) for m in months}
+                years = {m.year for m in months}
                 fresh = rollup(landing.prints_of(touched, months)).join(touched, KEY, "left_semi")
-                table.publish(upsert_months(table.read(years), fresh, touched), replaces=years)
+                table.publish(upsert_months(table.read(years), fresh, touched), years)
         else:
             table.publish(rollup(landing.prints()))
         if after_batch:
@@ -163,11 +163,11 @@ def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: Ve
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if not table.exists():
-        table.publish(spark.createDataFrame([], BARS))
+        table.create()
     return table.read()
 
 
-def incremental_refresh(spark: SparkSession, source: str, work: str, table: VersionedTable,
+def incremental_refresh(spark: SparkSession, source: str, work: str, table: CatalogTable,
                         inputs: refresh.RunInputs, params: RunParams, initial: DataFrame | None,
                         files_per_batch: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Keep the stored valuation table current from landing prints.
@@ -184,12 +184,13 @@ def incremental_refresh(spark: SparkSession, source: str, work: str, table: Vers
     listed = inputs.listings.select("ticker").distinct()
     before = initial if initial is not None else spark.createDataFrame([], VALUATIONS)
     run_dir = new_location(spark, "refresh")
-    merges = []
+    merges = 0
 
     def merge() -> None:
+        nonlocal merges
         built = valuation.valuation_table(bars.read().join(listed, "ticker", "left_semi"), ratios, params)
         refresh.write_validated(spark, built, table, before, run_dir, rebase=True, export=False, report=False)
-        merges.append(table.latest())
+        merges += 1
 
     maintain_monthly_bars(spark, source, work, bars, files_per_batch, checkpoint, window=params, after_batch=merge)
     if not merges:

@@ -14,7 +14,7 @@ from pemonth.params import RunParams
 from pemonth.plans import jobs, refresh
 from pemonth.schemas import BARS, VALUATIONS
 from pemonth.sources.landed import Landed
-from pemonth.sources.store import VersionedTable
+from pemonth.sources.store import CatalogTable, table_name
 from pemonth.streaming import replies as reply_stream, ticks as tick_stream
 from tests.frames import data_dir, rows_of_spark, sort_key
 
@@ -63,7 +63,7 @@ def test_incremental_refresh_equals_one_monthly_refresh(spark, root):
     inputs = refresh.RunInputs.landed(spark, root)
     params = RunParams()
     initial = Landed(spark, root).valuations
-    table = refresh.stored_table(spark, f"{work}/valuations")
+    table = refresh.stored_table(spark, table_name(f"{work}/valuations"))
     for f in files[:1]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
     tick_stream.incremental_refresh(spark, landing, work, table, inputs, params, initial, files_per_batch=1)
@@ -84,7 +84,7 @@ def test_streamed_live_ratios_equal_batch(spark, root):
     for f in files:
         os.link(f, os.path.join(landing, os.path.basename(f)))
     t = Landed(spark, root)
-    table = VersionedTable(spark, f"{work}/live", reply_stream.HELD)
+    table = CatalogTable(spark, table_name(f"{work}/live"), reply_stream.HELD)
     out = reply_stream.maintain_live_ratios(spark, landing, work, table, t.listings, files_per_batch=1)
     cols = ["ticker", "date", "pe_ratio", "pe_source", "resp_id"]
     same_rows(out, snapshots.monthly_live_ratios(t.responses, t.listings), cols)
@@ -178,12 +178,12 @@ def test_live_ratio_stream_resumes_after_a_restart(spark, root):
     staging, landing, work = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
     files = split_into_files(f"{root}/responses.parquet", "resp_id", 3, staging)
     t = Landed(spark, root)
-    table = VersionedTable(spark, f"{work}/live", reply_stream.HELD)
+    table = CatalogTable(spark, table_name(f"{work}/live"), reply_stream.HELD)
     os.link(files[0], os.path.join(landing, os.path.basename(files[0])))
     reply_stream.maintain_live_ratios(spark, landing, work, table, t.listings, files_per_batch=1)
     for f in files[1:]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
-    restarted = VersionedTable(spark, f"{work}/live", reply_stream.HELD)
+    restarted = CatalogTable(spark, table_name(f"{work}/live"), reply_stream.HELD)
     out = reply_stream.maintain_live_ratios(spark, landing, work, restarted, t.listings, files_per_batch=1)
     cols = ["ticker", "date", "pe_ratio", "pe_source", "resp_id"]
     same_rows(out, snapshots.monthly_live_ratios(t.responses, t.listings), cols)

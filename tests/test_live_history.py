@@ -8,7 +8,7 @@ import os
 from pemonth.operators import ratios
 from pemonth.schemas import RATIO_FALLBACK, RATIO_HISTORY, RESPONSES
 from pemonth.sources.ratio_files import read_ratio_files, write_ratio_files
-from pemonth.sources.store import VersionedTable
+from pemonth.sources.store import CatalogTable, table_name
 from pemonth.streaming.replies import ALERTS, maintain_record_alerts
 
 UTC = dt.timezone.utc
@@ -49,7 +49,7 @@ def test_alerts_name_the_earliest_break_whatever_the_batches(spark, tmp_path):
         ("A", dt.date(2026, 1, 1), "10.00"), ("A", dt.date(2026, 4, 1), "20.00"), ("A", dt.date(2026, 5, 1), "90.00"),
         ("A", dt.date(2025, 5, 1), "-5.00"), ("B", dt.date(2026, 4, 1), "7.10"),
     ], "ticker string, date date, pe_ratio string").selectExpr("ticker", "date", "cast(pe_ratio as decimal(8,2)) pe_ratio")
-    table = VersionedTable(spark, f"{work}/alerts", ALERTS)
+    table = CatalogTable(spark, table_name(f"{work}/alerts"), ALERTS)
 
     def run(*replies):
         spark.createDataFrame(replies, RESPONSES).coalesce(1).write.mode("append").parquet(source)

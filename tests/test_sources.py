@@ -62,39 +62,35 @@ def test_missing_header_field_makes_the_file_unusable(spark):
     assert got == {("X.OX", 2, None, None, None), ("^IDX", 2, "2024-01-01", "21.5", "official")}
 
 
-def test_versioned_table_replaces_only_named_partitions(spark, tmp_path):
+def test_yearly_table_replaces_only_named_years(spark, tmp_path):
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
-    from pemonth.sources.store import VersionedTable
+    from pemonth.sources.store import CatalogTable, table_name
 
     schema = "ticker string, date date, v long"
-    t = VersionedTable(spark, str(tmp_path / "t"), schema, partition_by=F.year("date"))
+    t = CatalogTable(spark, table_name(str(tmp_path / "t")), schema, yearly=True)
     assert not t.exists()
     rows = [("A", dt.date(2023, 1, 1), 1), ("A", dt.date(2024, 1, 1), 2), ("B", dt.date(2025, 1, 1), 3)]
     t.publish(spark.createDataFrame(rows, schema))
-    first = t.latest()
-    assert t.partitions() == {"2023", "2024", "2025"}
-    # Replace 2024 with new content and empty 2025; 2023 is carried over untouched.
-    t.publish(spark.createDataFrame([("A", dt.date(2024, 1, 1), 20)], schema), replaces={"2024", "2025"})
+    before = {f for f in t.read().inputFiles() if "year=2023" in f}
+    # Replace 2024 with new content and empty 2025; 2023 is left alone.
+    t.publish(spark.createDataFrame([("A", dt.date(2024, 1, 1), 20)], schema), {2024, 2025})
     assert sorted(tuple(r) for r in t.read().collect()) == [("A", dt.date(2023, 1, 1), 1), ("A", dt.date(2024, 1, 1), 20)]
-    assert t.latest()[1]["2023"] == first[1]["2023"]
-    assert [tuple(r) for r in t.read({"2024"}).collect()] == [("A", dt.date(2024, 1, 1), 20)]
-    # A reader that opens the table afresh sees the same committed version.
-    again = VersionedTable(spark, str(tmp_path / "t"), schema, partition_by=F.year("date"))
-    assert again.latest() == t.latest()
-
-
-def test_unfinished_publish_is_invisible(spark, tmp_path):
-    import datetime as dt
-
-    from pemonth.sources.store import VersionedTable
-
-    schema = "ticker string, date date, v long"
-    t = VersionedTable(spark, str(tmp_path / "t"), schema)
-    t.publish(spark.createDataFrame([("A", dt.date(2024, 1, 1), 1)], schema))
-    # Data written without its commit record, as a publish that stopped midway leaves it.
-    spark.createDataFrame([("A", dt.date(2024, 1, 1), 99)], schema).write.parquet(str(tmp_path / "t" / "v00000002"))
-    fresh = VersionedTable(spark, str(tmp_path / "t"), schema)
-    assert [r.v for r in fresh.read().collect()] == [1]
+    assert {f for f in t.read().inputFiles() if "year=2023" in f} == before
+    assert [tuple(r) for r in t.read({2024}).collect()] == [("A", dt.date(2024, 1, 1), 20)]
+    t.publish(spark.createDataFrame([("C", dt.date(2022, 1, 1), 5)], schema))
+    assert [tuple(r) for r in CatalogTable(spark, t.name, schema, yearly=True).read().collect()] == [("C", dt.date(2022, 1, 1), 5)]
+
+
+def test_readers_keep_the_state_they_opened(spark, tmp_path):
+    from pemonth.sources.store import CatalogTable, table_name
+
+    t = CatalogTable(spark, table_name(str(tmp_path / "t")), "v long")
+    t.create()
+    assert t.read().count() == 0
+    t.publish(spark.range(3).withColumnRenamed("id", "v"))
+    t.create()
+    opened = t.read()
+    t.publish(opened.where("v > 0"))  # rows of the table may go into the table
+    assert opened.count() == 3 and sorted(r.v for r in t.read().collect()) == [1, 2]
+    assert spark.newSession().sql(f"SELECT sum(v) FROM {t.name}").first()[0] == 3

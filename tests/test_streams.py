@@ -14,6 +14,7 @@ from pemonth.params import RunParams
 from pemonth.plans import refresh
 from pemonth.schemas import BARS, RATIO_FALLBACK, RATIO_HISTORY, RESPONSES, TICKS, VALUATIONS, VENDOR_BARS
 from pemonth.sources.landed import Landed
+from pemonth.sources.store import table_name
 from pemonth.streaming import ticks as stream
 from tests.frames import data_dir, rows_of_spark, sort_key
 from tests.test_properties import brute_force
@@ -70,7 +71,7 @@ def test_refresh_follows_withdrawn_months_and_replies_between_runs(spark, tmp_pa
                                    "id long, date date, ticker string, open int, high int, low int, close int, volume long, "
                                    "pe_ratio int, eps_ttm int, pe_source string, updated_at timestamp")
     before = before.select(*[before[f.name].cast(f.dataType) for f in VALUATIONS.fields])
-    table = refresh.stored_table(spark, f"{work}/valuations")
+    table = refresh.stored_table(spark, table_name(f"{work}/valuations"))
     params = RunParams()
 
     def run(replies):
@@ -100,7 +101,7 @@ def test_refresh_of_irregular_tables_in_batches(spark, tmp_path):
     source, work = str(tmp_path / "in"), str(tmp_path / "work")
     inputs, before = refresh.RunInputs.landed(spark, root), Landed(spark, root).valuations
     inputs.ticks.repartitionByRange(3, "landed_at").write.parquet(source)
-    table = refresh.stored_table(spark, f"{work}/valuations")
+    table = refresh.stored_table(spark, table_name(f"{work}/valuations"))
     streamed = stream.incremental_refresh(spark, source, work, table, inputs, RunParams(), before, files_per_batch=1)
     whole = refresh.monthly_refresh(spark, inputs, refresh.store_for(spark, "valuations"), RunParams(), initial=before, export=False)
     assert sorted_rows(streamed, COLS) == sorted_rows(whole.table, COLS)
@@ -127,12 +128,3 @@ def test_batches_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
     table = stream.bars_table(spark, f"{work}/bars")
     out = stream.maintain_monthly_bars(spark, source, work, table, after_batch=lambda: batches.append(1))
     assert len(batches) == 3 and out.first().volume == 3
-
-
-def test_newest_version_is_found_from_one_commit(spark, tmp_path):
-    table = stream.bars_table(spark, str(tmp_path / "bars"))
-    for k in range(3):
-        table.publish(spark.createDataFrame([("A", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, k)], BARS))
-    again = stream.bars_table(spark, str(tmp_path / "bars"))
-    assert again._newest_commit().count("commit=") == 1 and "commit=00000003" in again._newest_commit()
-    assert [r.volume for r in again.read().collect()] == [2]
