@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pemonth.functions import local_wall_clock, month_start, nan_to_null, utc_month
+from pemonth.functions import local_wall_clock, month_start, nan_to_null, utc_instant, utc_month
 from pemonth.params import RunParams
 from pemonth.schemas import BAR_COLUMNS
 
@@ -86,6 +86,38 @@ def monthly_bars(ticks: DataFrame) -> DataFrame:
     return rollup_months(counted_prints(ticks))
 
 
+def bars_of_runs(ticks: DataFrame, runs: list[RunParams]) -> DataFrame:
+    """The monthly bars (run, ticker, date, ...) that each of several runs sees, in one reading
+    of the prints; ``run`` is its place in ``runs``, which are in the order of their times.
+
+    A run sees the copies landed by its run time in its own price window. So each copy has a
+    first and a last run, and copies reduce to the best one for each such span. Prints whose
+    copies differ in it get the best copy run by run. Bars are then formed for each span, and
+    only these few rows are repeated for every run they hold."""
+    day = F.expr("INTERVAL 1 DAY")
+    first = F.size(F.filter(F.array(*(
+        (F.col("landed_at") <= utc_instant(r.run_ts)) & (F.col("ts") < F.lit(r.as_of).cast("timestamp_ntz") + day) for r in runs)), lambda x: ~x))
+    last = F.size(F.filter(F.array(*(F.col("ts") >= F.lit(r.window_start).cast("timestamp_ntz") for r in runs)), lambda x: x)) - 1
+    spans = ticks.select("*", first.alias("first"), last.alias("last")).where("first <= last") \
+        .groupBy("ticker", "seq", "first", "last").agg(F.max(F.struct("landed_at", "price", "volume", "ts")).alias("c"))
+    copies = spans.groupBy("ticker", "seq").agg(F.collect_list(F.struct("first", "last", "c")).alias("copies"))
+
+    def best(run):
+        seen = F.filter("copies", lambda x: (x["first"] <= run) & (x["last"] >= run))
+        return F.struct(run.alias("first"), run.alias("last"), F.array_max(F.transform(seen, lambda x: x["c"])).alias("c"))
+
+    each = F.transform(F.sequence(F.array_min("copies.first"), F.array_max("copies.last")), best)
+    counted = copies.select("ticker", "seq", F.explode(F.when(F.size("copies") == 1, F.col("copies")).otherwise(each)).alias("x")) \
+        .select("ticker", "seq", "x.first", "x.last", "x.c.ts", "x.c.price", "x.c.volume").where(_valid_price())
+    order = print_order()
+    parts = counted.groupBy("ticker", month_start(F.to_date("ts")).alias("date"), "first", "last").agg(
+        F.min_by("price", order).alias("open"), F.min(order).alias("opened"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"), F.max(order).alias("closed"), F.sum(F.coalesce("volume", F.lit(0))).alias("volume"))
+    return parts.withColumn("run", F.explode(F.sequence("first", "last"))).groupBy("run", "ticker", "date").agg(
+        F.min_by("open", "opened").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "closed").alias("close"), F.sum("volume").cast("long").alias("volume"))
+
+
 def late_print_impact(ticks: DataFrame) -> DataFrame:
     """Each month's bar as its scheduled run saw it (the 1st of the next month, 06:00
     UTC) against the bar from everything landed since: added, withdrawn, revised or same.

@@ -8,10 +8,12 @@ expressed as joins on the key; Spark plans them as sort-merge joins on
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pemonth.functions import eps_from_doubles, month_start, nan_to_null
+from pemonth.functions import eps_from_doubles, month_start, nan_to_null, utc_instant
 from pemonth.schemas import EPS, PRICE, RATIO, STORED_COLUMNS
 
 KEY = ["ticker", "date"]
@@ -152,6 +154,25 @@ def keyed_upsert(stored: DataFrame, updates: DataFrame, keep_known_ratio: bool =
     return untouched.select(*STORED_COLUMNS).unionByName(with_ids.select(*STORED_COLUMNS))
 
 
+def versions(tables: list[tuple[dt.datetime | None, DataFrame]]) -> DataFrame:
+    """The states of each key in a series of tables, oldest first and each with its time: one
+    row for every unbroken stretch, numbered from 1, with the time that brought it (NULL for
+    the first table) and the time that replaced it (NULL if it still holds). Of rows that
+    repeat a key the one with the lowest id counts."""
+    state = F.min_by(F.struct(*COMPARED), "id").alias("state")
+    each = None
+    for k, (ts, table) in enumerate(tables):
+        at = F.lit(None).cast("timestamp") if ts is None else utc_instant(ts)
+        rows = table.select(*KEY, "id", *COMPARED, F.lit(k).alias("run"), at.alias("valid_from"))
+        each = rows if each is None else each.unionByName(rows)
+    in_order = Window.partitionBy(*KEY).orderBy("run")
+    before = F.lag("state").over(in_order)
+    changed = F.row_number().over(in_order).eqNullSafe(1) | ~F.col("state").eqNullSafe(before)
+    stretches = each.groupBy(*KEY, "run", "valid_from").agg(state).withColumn("changed", changed).where("changed")
+    return stretches.select(*KEY, F.row_number().over(in_order).alias("version"), "valid_from",
+                            F.lead("valid_from").over(in_order).alias("valid_to"), "state.*")
+
+
 def change_set(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """What an upsert would do to each key: insert, keep, unchanged or update,
     with the compared columns that change, in table order."""

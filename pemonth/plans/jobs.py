@@ -300,8 +300,7 @@ def upsert_change_set(spark: SparkSession, root: str) -> DataFrame:
     return store.change_set(_landed_store(spark, root), updates)
 
 
-def monthly_run_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the last twelve monthly runs in order, each seeing only data landed by its run time."""
+def _replayed(spark: SparkSession, root: str) -> list[tuple[dt.datetime, DataFrame]]:
     inputs = refresh.RunInputs.landed(spark, root)
     target = refresh.store_for(spark, "valuations")
     last = _p(spark).month
@@ -310,6 +309,17 @@ def monthly_run_replay(spark: SparkSession, root: str) -> DataFrame:
     return refresh.replay_months(spark, inputs, target, _landed_store(spark, root), dates, _p(spark))
 
 
+def monthly_run_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the last twelve monthly runs in order, each seeing only data landed by its run time."""
+    return _replayed(spark, root)[-1][1]
+
+
+def valuation_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that each stored month went through in the replay of the last twelve runs, with the
+    run times between which it held."""
+    return store.versions([(None, _landed_store(spark, root)), *_replayed(spark, root)])
+
+
 # ------------------------------------------------------------------ stored-table analytics
 
 def yoy_change(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ re-scanning the prints, and a lost executor recomputes from it, not from the sca
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +78,11 @@ def bars_for_run(inputs: RunInputs, params: RunParams, prices: str = "prints",
     return bar_ops.require_rows(b, "price bar")
 
 
-def build_rows(inputs: RunInputs, params: RunParams, prices: str = "prints",
-               bounded_below: bool = True, history: DataFrame | None = None) -> DataFrame:
-    """The valuation rows the run writes (eleven columns)."""
-    b = bars_for_run(inputs, params, prices, bounded_below)
+def build_rows(inputs: RunInputs, params: RunParams, prices: str = "prints", bounded_below: bool = True,
+               history: DataFrame | None = None, bars: DataFrame | None = None) -> DataFrame:
+    """The valuation rows the run writes (eleven columns). ``bars`` may be given when
+    several runs were rolled up together."""
+    b = bars_for_run(inputs, params, prices, bounded_below) if bars is None else bar_ops.require_rows(bars, "price bar")
     return valuation.valuation_table(b, ratios_for_run(inputs, params, history), params)
 
 
@@ -142,10 +144,10 @@ def write_validated(spark: SparkSession, built: DataFrame, target: CatalogTable,
 def monthly_refresh(spark: SparkSession, inputs: RunInputs, target: CatalogTable,
                     params: RunParams, initial: DataFrame | None = None, prices: str = "prints",
                     keep_known_ratio: bool = False, export: bool = True, report: bool = True,
-                    history: DataFrame | None = None) -> RunResult:
+                    history: DataFrame | None = None, bars: DataFrame | None = None) -> RunResult:
     """One monthly run into ``target``; ``initial`` seeds an empty target."""
     run_dir = new_location(spark, "run")
-    built = build_rows(inputs, params, prices, history=history)
+    built = build_rows(inputs, params, prices, history=history, bars=bars)
     return write_validated(spark, built, target, initial, run_dir, keep_known_ratio, export=export, report=report)
 
 
@@ -159,19 +161,22 @@ def full_history_rebuild(spark: SparkSession, inputs: RunInputs, target: Catalog
 
 
 def replay_months(spark: SparkSession, inputs: RunInputs, target: CatalogTable, initial: DataFrame,
-                  run_dates: list, params: RunParams) -> DataFrame:
+                  run_dates: list[dt.date], params: RunParams) -> list[tuple[dt.datetime, DataFrame]]:
     """Run the monthly refresh for each date in order on the previous result,
-    each run seeing only data landed by its run time."""
-    import datetime as dt
-
+    each run seeing only data landed by its run time. Returns every run's time and the
+    table as it left it. The prints are read once for all runs."""
+    times = [dt.datetime(d.year, d.month, d.day, 6, 0, tzinfo=dt.timezone.utc) for d in run_dates]
+    runs = [params.with_as_of(d, ts) for d, ts in zip(run_dates, times)]
+    listed = inputs.listings.select("ticker").distinct()
+    bars = materialize(bar_ops.bars_of_runs(inputs.ticks, runs).join(listed, "ticker", "left_semi"), "bars-of-runs")
     # The ratio files are seen whole by every run, so their history is shared.
     history = materialize(ratios.ratio_history_load(inputs.ratio_history, inputs.ratio_fallback), "history")
-    for d in run_dates:
-        ts = dt.datetime(d.year, d.month, d.day, 6, 0, tzinfo=dt.timezone.utc)
-        p = params.with_as_of(d, ts)
-        monthly_refresh(spark, inputs.seen_at(ts), target, p, initial=initial, export=False, report=False,
-                        history=history)
-    return target.read()
+    tables = []
+    for k, (ts, run) in enumerate(zip(times, runs)):
+        monthly_refresh(spark, inputs.seen_at(ts), target, run, initial=initial, export=False, report=False,
+                        history=history, bars=bars.where(F.col("run") == k).drop("run"))
+        tables.append((ts, target.read()))
+    return tables
 
 
 def stored_table(spark: SparkSession, name: str) -> CatalogTable:

@@ -132,7 +132,7 @@ def test_replay_is_a_fold_of_each_runs_written_rows(spark):
                 state[k] = (state[k][0] if k in state else None, new)
     target = refresh.store_for(spark, "v")
     got = table_by_key(refresh.replay_months(spark, inputs, target, Landed(spark, root).valuations, dates,
-                                             RunParams()).collect())
+                                             RunParams())[-1][1].collect())
     assert got.keys() == state.keys()
     for k, (wid, wv) in state.items():
         [(gid, gv)] = got[k]
