@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from llm.words import pieces
+
 #: How a text is split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Characters encoded in one call. Longer texts are cut where the result cannot change.
 STRETCH = 1 << 18
+#: White space to Python, but not to the split pattern.
+_SIGNS = "\x1c\x1d\x1e\x1f"
 
 
 def read_ranks(path: str) -> bytes:
@@ -44,7 +48,7 @@ def stretches(text: str, size: int = STRETCH) -> Iterator[str]:
     at = 0
     while len(text) - at > size:
         cut = at + size
-        while cut < len(text) and not (text[cut].isspace() and not text[cut - 1].isspace()):
+        while cut < len(text) and not (text[cut].isspace() and text[cut] not in _SIGNS and not text[cut - 1].isspace()):
             cut += 1
         yield text[at:cut]
         at = cut
@@ -67,7 +71,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_one = encoding(packed.value).encode_to_numpy
-        for batch in batches:
+        for batch in (part for batch in batches for part in pieces(batch, text)):
             ids = [
                 b"".join(encode_one(part, disallowed_special=()).astype("<u4").tobytes() for part in stretches(value.as_py() or ""))
                 for value in batch.column(text)
@@ -88,7 +92,7 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_one = encoding(packed.value).decode_bytes
-        for batch in batches:
+        for batch in (part for batch in batches for part in pieces(batch, ids)):
             texts = []
             for value in batch.column(ids):
                 tokens = np.frombuffer(value.as_py() or b"", dtype="<u4")

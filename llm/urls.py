@@ -24,6 +24,8 @@ RULES = (
 ORDER = 4
 #: Characters that a model expects without having seen any.
 ALPHABET = 96
+#: Characters of a text that are cut into contexts at once.
+STRETCH = 256
 _START = "\x02"
 _CLASSES = ("allow", "block")
 
@@ -51,10 +53,12 @@ def rule_of(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
 
 
 def _grams(text: Column) -> Column:
-    """Every character with the ORDER before it; the start is padded."""
+    """Every character with the ORDER before it; the start is padded. A long text is cut into
+    overlapping stretches first, as a place in a text is found by counting from its start."""
     padded = F.concat(F.lit(_START * ORDER), text)
-    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda k: F.substr(padded, k, F.lit(ORDER + 1)))
+    starts = F.sequence(F.lit(1), F.length(padded), F.lit(STRETCH))
+    stretches = F.filter(F.transform(starts, lambda at: F.substr(padded, at, F.lit(STRETCH + ORDER))), lambda x: F.length(x) > ORDER)
+    return F.flatten(F.transform(stretches, lambda x: F.transform(F.sequence(F.lit(1), F.length(x) - ORDER), lambda k: F.substr(x, k, F.lit(ORDER + 1)))))
 
 
 def log_ratios(grams: DataFrame) -> DataFrame:
@@ -92,14 +96,15 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     rule, verdict = rule_of(F.col("host"), F.col("path"), rules)
     text = model_text("url").alias("_text")
     urls = pages.select(text, verdict.alias("_rule_verdict")).groupBy("_text").agg(
-        F.first("_rule_verdict", ignorenulls=True).alias("known"), *(F.sum((F.col("_rule_verdict") == c).cast("long")).alias(c) for c in _CLASSES)
+        F.max("_rule_verdict").alias("known"), *(F.sum((F.col("_rule_verdict") == c).cast("long")).alias(c) for c in _CLASSES)
     )
-    urls = materialize(urls.na.fill(0, list(_CLASSES)), "urls")
-    spread = urls.select("_text", *_CLASSES, F.explode(_grams(F.col("_text"))).alias("gram"))
+    urls = materialize(urls.na.fill(0, list(_CLASSES)).withColumn("url_id", F.monotonically_increasing_id()), "urls")
+    spread = urls.select("url_id", *_CLASSES, F.explode(_grams(F.col("_text"))).alias("gram"))
     grams = materialize(spread.groupBy("gram").agg(*(F.sum(c).alias(c) for c in _CLASSES)), "url-grams")
     ratios = materialize(log_ratios(grams), "url-ratios")
-    scores = spread.select("_text", "gram").join(ratios, "gram").groupBy("_text").agg(F.avg("ratio").alias("score"))
-    scored = materialize(urls.join(scores, "_text", "left").withColumn("score", F.coalesce("score", F.lit(0.0))), "url-scores")
+    # Spark would take the characters of all URLs to be as small as the URLs, and broadcast them.
+    scores = spread.select("url_id", "gram").hint("merge").join(ratios, "gram").groupBy("url_id").agg(F.avg("ratio").alias("score"))
+    scored = materialize(urls.join(scores, "url_id", "left").withColumn("score", F.coalesce("score", F.lit(0.0))), "url-scores")
     known = {r.known: (r.mean, r.spread + 1e-9) for r in scored.where("known is not null").groupBy("known").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     threshold = 0.0
     if len(known) == 2:

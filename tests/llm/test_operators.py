@@ -66,7 +66,7 @@ def test_tokens_are_those_of_the_whole_text(docs, rows, monkeypatch):
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE))
     whole = tokens.encoding(ranks)
     assert isinstance(whole, tiktoken.Encoding)
-    for text in ("it's  \n\n a\u00a0b 12!! ", "x" * 50 + "  y", " \x1c a\u2003 b"):
+    for text in ("it's  \n\n a\u00a0b 12!! ", "x" * 50 + "  y", " \x1c a\u2003 b", "ab!!\x1c\x1c!! c"):
         assert sum((whole.encode_ordinary(part) for part in tokens.stretches(text, 3)), []) == whole.encode_ordinary(text)
     found = tokens.decode(tokens.encode(docs, ranks), ranks).collect()
     texts = dict(rows)
@@ -300,3 +300,11 @@ def test_urls_that_differ_in_their_query_alone(spark):
     scores = {r.page_id: r.score for r in urls.judge_urls(pages).collect()}
     assert len({scores[k] for k in (2, 3, 4)}) == 3
     assert scores[2] > scores[3]
+
+
+def test_very_long_urls(spark):
+    long = "http://c.info/" + "abcde/" * 20_000
+    pages = spark.createDataFrame([(1, "http://a.example.net/en/abc"), (2, "http://a.net/zzz"), (3, long), (4, long + "?x")], "page_id long, url string")
+    found = {r.page_id: r for r in urls.judge_urls(pages).collect()}
+    assert found[3].verdict == "allow" and abs(found[3].score - found[4].score) < 0.01
+    assert len(found[3].path) == 120_001
