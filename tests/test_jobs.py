@@ -149,11 +149,11 @@ def test_empty_price_window_fails_and_leaves_the_table(spark, root):
     target = refresh.store_for(spark, "valuations")
     initial = Landed(spark, root).valuations
     refresh.monthly_refresh(spark, inputs, target, RunParams(), initial=initial, export=False)
-    before = target.latest(refresh=True)
+    before = target.read().inputFiles()
     early = RunParams(dt.date(1900, 1, 31), dt.datetime(1900, 1, 31, 6, tzinfo=dt.timezone.utc), 20)
     with pytest.raises(bar_ops.EmptyPriceWindow):
         refresh.monthly_refresh(spark, inputs, target, early, initial=initial, export=False)
-    assert target.latest(refresh=True) == before
+    assert target.read().inputFiles() == before
 
 
 def test_quarantine_and_change_set_agree_with_the_upsert(spark, root):
