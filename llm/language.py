@@ -130,9 +130,11 @@ def train(rows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
 
 def snippets(docs: DataFrame, per_language: int = SAMPLE) -> DataFrame:
     """(lang, text): of each language about `per_language` different snippets of four windows
-    each, picked by their hash, from labelled texts that are not held out. Copies count once."""
+    each, picked by their hash, from labelled texts that are not held out. A text's own hash
+    tells where in it the snippet begins. Copies count once."""
     known = docs.where("lang is not null and text is not null").where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
-    known = known.select("lang", F.substring("text", 1, 4 * WINDOW).alias("text")).withColumn("hash", F.xxhash64("text"))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - 4 * WINDOW, F.lit(0)) + 1).cast("int") + 1
+    known = known.select("lang", F.substr("text", start, F.lit(4 * WINDOW)).alias("text")).withColumn("hash", F.xxhash64("text"))
     counts = known.select("lang", "hash").distinct().groupBy("lang").count().collect()
     per_language = min(per_language, max(TOGETHER // max(len(counts), 1), FEWEST))
     counts = docs.sparkSession.createDataFrame(counts, "lang string, count long")
