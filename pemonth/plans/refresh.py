@@ -41,9 +41,21 @@ class RunInputs:
     responses: DataFrame
 
     @classmethod
-    def landed(cls, spark: SparkSession, root: str) -> "RunInputs":
+    def landed(cls, spark: SparkSession, root: str, tickers: list[str] | None = None) -> "RunInputs":
+        """What lies under ``root``, for all instruments or only ``tickers``; without a list,
+        the comma-separated session setting ``pemonth.tickers`` decides."""
         t = Landed(spark, root)
-        return cls(t.listings, t.ticks, t.vendor_bars, t.ratio_history, t.ratio_fallback, t.responses)
+        inputs = cls(t.listings, t.ticks, t.vendor_bars, t.ratio_history, t.ratio_fallback, t.responses)
+        chosen = tickers if tickers is not None else [x for x in (spark.conf.get("pemonth.tickers", None) or "").split(",") if x]
+        return inputs.only(chosen) if chosen or tickers is not None else inputs
+
+    def only(self, tickers: list[str]) -> "RunInputs":
+        """The inputs of a run for a few instruments. The list reaches the scans, which skip
+        the row groups of all others where files are sorted by ticker. Replies name many
+        instruments each and are matched with the listings that are left."""
+        chosen = F.col("ticker").isin(list(tickers))
+        return RunInputs(self.listings.where(chosen), self.ticks.where(chosen), self.vendor_bars.where(chosen),
+                         self.ratio_history.where(chosen), self.ratio_fallback.where(chosen), self.responses)
 
     def seen_at(self, run_ts) -> "RunInputs":
         """Only prints landed and replies fetched at or before ``run_ts``."""

@@ -89,3 +89,20 @@ def test_refresh_inputs_cut_lineage(spark):
     text = plan_text(b)
     # The prints are gone from the plan: it starts from the written rollup.
     assert "ticks.parquet" not in text and "SortAggregate" not in text
+
+
+def test_a_run_for_a_few_tickers_reads_only_theirs(spark):
+    root = data_dir("sf0.001")
+    t = Landed(spark, root)
+    few = [r.ticker for r in t.listings.orderBy("ticker").limit(2).collect()]
+    inputs = refresh.RunInputs.landed(spark, root, few)
+    assert f"In(ticker, [{','.join(few)}])" in plan_text(bars.monthly_bars(inputs.ticks))
+    sort = lambda df: sorted(map(str, df.drop("updated_at").collect()))
+    whole = refresh.build_rows(refresh.RunInputs.landed(spark, root), RunParams())
+    part = refresh.build_rows(inputs, RunParams())
+    assert sort(part) == sort(whole.where(whole.ticker.isin(few))) and part.count() > 0
+    spark.conf.set("pemonth.tickers", few[0])
+    try:
+        assert {r.ticker for r in refresh.RunInputs.landed(spark, root).listings.collect()} == {few[0]}
+    finally:
+        spark.conf.unset("pemonth.tickers")
