@@ -340,6 +340,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return later.union(sure).union(alike(docs, rest, ranks)[0])
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """The name, made longer until no column has it."""
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without lines like an earlier one, with two more columns, `n_lines` and
     `removed_lines` (numbers from 0); columns of those names are replaced.
@@ -350,13 +357,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     earlier. Lines without words stay, and so do null and empty texts. Rows that share a doc_id are ordered by a hash of their texts; rows equal in both
     are one document. Rows without a doc_id come first."""
     docs = docs.drop("n_lines", "removed_lines")
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_doc")
-    tie = F.pmod(F.xxhash64("text"), F.lit(1 << 20)).alias("_tie")
+    doc_name, tie_name = (_unused(docs, c) for c in ("_doc", "_tie"))
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias(doc_name)
+    tie = F.pmod(F.xxhash64("text"), F.lit(1 << 20)).alias(tie_name)
     keyed = docs.select("*", doc, tie)
-    again = materialize(repeated_lines(keyed.select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), "text")), "repeated-lines")
+    again = materialize(repeated_lines(keyed.select(F.col(doc_name).alias("doc"), F.col(tie_name).alias("tie"), "text")), "repeated-lines")
     losing = docs.sparkSession.sparkContext.broadcast(bit_table(again.select("doc"), lambda batch: _word_slots(batch.column("doc").to_numpy().view(np.uint64))))
     number = F.col("line").bitwiseAND(F.lit((1 << 32) - 1))
-    numbers = again.groupBy(F.col("doc").alias("_doc"), F.shiftright("line", 32).alias("_tie")).agg(F.sort_array(F.collect_set(number)).alias("removed_lines"))
+    numbers = again.groupBy(F.col("doc").alias(doc_name), F.shiftright("line", 32).alias(tie_name)).agg(F.sort_array(F.collect_set(number)).alias("removed_lines"))
     none = F.array().cast("array<bigint>")
 
     def part(lost: bool):
@@ -364,7 +372,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
         def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(has_bit(losing.value, _word_slots(batch.column("_doc").to_numpy().view(np.uint64))) == lost))
+                yield batch.filter(pa.array(has_bit(losing.value, _word_slots(batch.column(doc_name).to_numpy().view(np.uint64))) == lost))
 
         return take
 
@@ -382,12 +390,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([new.get(n, part.column(n)) for n in names], names=names)
 
     def counted(rows: DataFrame, numbers) -> DataFrame:
-        return rows.select(*docs.columns, F.lit(0).cast("long").alias("n_lines"), numbers.alias("removed_lines"), "_doc")
+        return rows.select(*docs.columns, F.lit(0).cast("long").alias("n_lines"), numbers.alias("removed_lines"), doc_name)
 
     whole = counted(keyed, none)
     whole = whole.mapInArrow(lambda batches: cut(part(False)(batches)), whole.schema)
-    found = counted(keyed.mapInArrow(part(True), keyed.schema).join(numbers, ["_doc", "_tie"], "left"), F.coalesce("removed_lines", none))
-    return whole.union(found.mapInArrow(cut, found.schema)).drop("_doc")
+    found = counted(keyed.mapInArrow(part(True), keyed.schema).join(numbers, [doc_name, tie_name], "left"), F.coalesce("removed_lines", none))
+    return whole.union(found.mapInArrow(cut, found.schema)).drop(doc_name)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -308,3 +308,10 @@ def test_very_long_urls(spark):
     found = {r.page_id: r for r in urls.judge_urls(pages).collect()}
     assert found[3].verdict == "allow" and abs(found[3].score - found[4].score) < 0.01
     assert len(found[3].path) == 120_001
+
+
+def test_lines_beside_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", 7, "x"), (2, "new\na b c d e", 8, "y")], "doc_id long, text string, _doc int, _TIE string")
+    found = lines.remove_repeated_lines(docs)
+    assert found.columns == [*docs.columns, "n_lines", "removed_lines"]
+    assert sorted(map(tuple, found.collect())) == [(1, "a b c d e", 7, "x", 1, []), (2, "new", 8, "y", 2, [1])]
