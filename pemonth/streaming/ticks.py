@@ -1,21 +1,18 @@
 """Prints that keep landing: maintained monthly bars and incremental refresh.
 
-Each micro-batch (``foreachBatch``) does four things:
-
-1. lands its prints under ``<work>/landed/year=<year>/batch_id=<id>``,
-   overwriting that batch's folders, so a retried batch writes the same files;
-2. looks among all landed prints for other copies of its own, and keeps every copy
-   of a print that lies in several months apart, under ``<work>/moved``;
-3. collects the (ticker, month) keys it can change: the months of its prints and
-   of their other copies;
-4. recomputes exactly those months from the prints landed in them plus the moved
-   ones, and upserts them.
-
-No watermark is set: a print landed years late still corrects its month. A
-(ticker, seq) counts once whatever batches and months its copies land in, because
-every recomputed month sees all copies that could count in its place. The
-streaming checkpoint records which files were consumed, so a restart neither loses
-nor repeats prints; a batch re-run after a crash recomputes the same values.
+The stream keeps one row of state for each print (ticker, seq): the copy of it that
+counts so far, and the months that its copies lie in. Each micro-batch then
+
+1. gets the new state of the prints it brought copies of, and writes it once for each of
+   their months under ``<work>/counted/year=<year>/batch_id=<id>``, overwriting that
+   batch's folders, so a retried batch writes the same files;
+2. recomputes the bars of exactly those months from what is written for them, and upserts
+   them. Of a print's rows in a month the newest counts, and only if that copy lies there.
+
+So the work of a batch follows the batch and the months it touches, not the history. No
+watermark is set: a print landed years late still corrects its month, and a (ticker, seq)
+counts once whatever batches and months its copies land in. The streaming checkpoint holds
+the state and which files were consumed, so a restart neither loses nor repeats prints.
 """
 
 from __future__ import annotations
@@ -36,9 +33,11 @@ from pemonth.sources.landed import ANY_AGE, BATCH_BYTES
 from pemonth.sources.store import CatalogTable, table_name
 
 KEY = ["ticker", "date"]
-PRINT = ["ticker", "seq"]
-LANDED_PRINTS = StructType(TICKS.fields + [
+COUNTED_PRINTS = StructType(TICKS.fields + [
     StructField("month", DateType()), StructField("year", IntegerType()), StructField("batch_id", LongType())])
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on the executors' disks: there is a row for each print, too many for their heaps.
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,66 +49,56 @@ def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int | No
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
 
 
-class PrintLanding:
-    """The landed prints, kept as Parquet under ``landed/year=<year>/batch_id=<id>``.
+def running_copies(prints: DataFrame) -> DataFrame:
+    """For each (ticker, seq) the copy that counts, as in ``counted_prints``, and the months
+    of all its copies. Over a stream this is the state; the calendar bounds a row's size,
+    however often a print is delivered."""
+    best = F.max(F.struct("landed_at", "price", "volume", "ts")).alias("c")
+    return prints.groupBy("ticker", "seq").agg(best, F.collect_set(month_start(F.to_date("ts"))).alias("months"))
 
-    Files are clustered by month (range-partitioned, then sorted), and each row
-    keeps its ``month``, so recomputing a month lists only that year's folders
-    and skips other months' row groups by their statistics. Year folders keep
-    the file count low even when late prints keep adding to old months."""
+
+class CountedPrints:
+    """The counted copies that batches have changed, kept as Parquet under
+    ``counted/year=<year>/batch_id=<id>``, each once for every month of its print.
+
+    Files are clustered by month (range-partitioned, then sorted), so recomputing a
+    month lists only that year's folders and skips other months' row groups by their
+    statistics. Year folders keep the file count low even when late prints keep adding
+    to old months."""
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
-        self.path = f"{work.rstrip('/')}/landed"
-        self.moved_path = f"{work.rstrip('/')}/moved"
+        self.path = f"{work.rstrip('/')}/counted"
+        self.scratch = new_location(spark, "batch")
 
-    def land(self, batch: DataFrame, batch_id: int) -> None:
+    def add(self, copies: DataFrame, batch_id: int) -> None:
         """Write one batch; a retried batch overwrites exactly its own folders."""
-        month = month_start(F.to_date("ts"))
-        rows = batch.select("*", month.alias("month"), F.year(month).alias("year"), F.lit(batch_id).alias("batch_id"))
+        # A plain copy first: range partitioning samples its input, which would update the state twice.
+        copies = rewrite(copies, self.scratch)
+        month = F.explode("months").alias("month")
+        rows = copies.select("ticker", "c.ts", "seq", "c.price", "c.volume", "c.landed_at", month) \
+            .select("*", F.year("month").alias("year"), F.lit(batch_id).alias("batch_id"))
         # Range partitioning keeps each month in a few contiguous tasks while
         # still splitting a hot ticker's month; the sort clusters row groups.
         rows = rows.repartitionByRange("month", "ticker", "seq").sortWithinPartitions("month", "ticker")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year", "batch_id").parquet(self.path))
-        self._keep_moved(batch_id)
-
-    def _keep_moved(self, batch_id: int) -> None:
-        """Write every copy of those of the batch's prints that have copies in several
-        months. Other batches are searched by the range of the batch's sequence numbers
-        first, which skips row groups, then by the prints themselves."""
-        prints = self.prints()
-        copies = prints
-        if batch_id > 0:
-            own = prints.where(F.col("batch_id") == batch_id)
-            low, high = own.agg(F.min("seq"), F.max("seq")).first()
-            copies = prints.where(F.col("seq").between(low, high)).join(own.select(*PRINT).distinct(), PRINT, "left_semi")
-        several = copies.groupBy(*PRINT).agg(F.min("month").alias("first"), F.max("month").alias("last")) \
-            .where("first < last").select(*PRINT)
-        prints.join(several, PRINT, "left_semi").drop("batch_id", "year").write.mode("overwrite") \
-            .parquet(f"{self.moved_path}/batch_id={batch_id}")
-
-    def prints(self) -> DataFrame | None:
-        """Every landed print, or None before the first batch."""
-        return read_written(self.spark, self.path, LANDED_PRINTS)
+
+    def all(self) -> DataFrame | None:
+        """Everything written, or None before the first batch."""
+        return read_written(self.spark, self.path, COUNTED_PRINTS)
 
     def touched_by(self, batch_id: int) -> DataFrame:
         """The (ticker, date) keys of the months whose bars a batch can change."""
-        moved = self.spark.read.schema(LANDED_PRINTS).parquet(self.moved_path)
-        both = self.prints().select("ticker", "month", "batch_id").unionByName(moved.select("ticker", "month", "batch_id"))
-        return both.where(F.col("batch_id") == batch_id).select("ticker", F.col("month").alias("date")).distinct()
-
-    def prints_of(self, keys: DataFrame, months: list) -> DataFrame:
-        """Every landed print of the given (ticker, date) keys, reading only the
-        folders of the years of ``months`` (the distinct months among the keys), and
-        every moved print."""
+        return self.all().where(F.col("batch_id") == batch_id).select("ticker", F.col("month").alias("date")).distinct()
+
+    def of(self, keys: DataFrame, months: list) -> DataFrame:
+        """What is written for the given (ticker, date) keys, reading only the folders of
+        the years of ``months`` (the distinct months among the keys)."""
         paths = [f"{self.path}/year={y}" for y in sorted({m.year for m in months})]
-        landed = self.spark.read.schema(LANDED_PRINTS).option("basePath", self.path).parquet(*paths) \
+        rows = self.spark.read.schema(COUNTED_PRINTS).option("basePath", self.path).parquet(*paths) \
             .where(F.col("month").isin(list(months)))
-        k = keys.select("ticker", F.col("date").alias("month"))
-        moved = self.spark.read.schema(LANDED_PRINTS).parquet(self.moved_path)
-        return landed.join(k, ["ticker", "month"], "left_semi").select(*TICKS.names) \
-            .unionByName(moved.select(*TICKS.names))
+        return rows.join(keys.select("ticker", F.col("date").alias("month")), ["ticker", "month"], "left_semi")
 
 
 def upsert_months(current: DataFrame, fresh: DataFrame, touched: DataFrame) -> DataFrame:
@@ -124,44 +113,51 @@ def bars_table(spark: SparkSession, path: str) -> CatalogTable:
 
 
 def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: CatalogTable,
-                          files_per_batch: int | None = None, checkpoint: str | None = None,
-                          window: RunParams | None = None, after_batch: Callable[[], None] | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, window: RunParams | None = None,
+                          after_batch: Callable[[], None] | None = None) -> DataFrame:
     """Run the bars maintainer over everything landed now (``availableNow``),
     then return the bars table. Restarting with the same ``work`` folder resumes.
 
-    With ``window`` only prints in that run's price window count; an empty ``table``
-    is first filled from the prints landed earlier, so each window can have its own.
-    ``after_batch`` is called once the table holds a batch."""
-    landing = PrintLanding(spark, work)
-    scratch = new_location(spark, "touched")
+    With ``window`` only prints in that run's price window count. Which copy of a print
+    counts then depends on the window, so each window has its own state below ``work``,
+    needs its own ``table`` and first reads the prints landed before again. ``after_batch``
+    is called once the table holds a batch.
 
-    def rollup(prints: DataFrame) -> DataFrame:
-        return bar_ops.monthly_bars(prints if window is None else bar_ops.window_prints(prints, window))
+    The state is split into ``spark.sql.shuffle.partitions`` parts, as set on the first run."""
+    if window is not None:
+        work = f"{work.rstrip('/')}/{window.window_start}-{window.as_of}"
+    counted = CountedPrints(spark, work)
+    scratch = new_location(spark, "touched")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landing.land(batch, batch_id)
+        counted.add(batch, batch_id)
         if table.exists():
-            touched = rewrite(landing.touched_by(batch_id), scratch)
+            touched = rewrite(counted.touched_by(batch_id), scratch)
             # Distinct months are bounded by the calendar, not by the data.
             months = [r.date for r in touched.select("date").distinct().collect()]
             if months:
                 # Only the years this batch touched are read and rewritten.
                 years = {m.year for m in months}
-                fresh = rollup(landing.prints_of(touched, months)).join(touched, KEY, "left_semi")
+                fresh = bar_ops.monthly_bars(counted.of(touched, months)).join(touched, KEY, "left_semi")
                 table.publish(upsert_months(table.read(years), fresh, touched), years)
         else:
-            table.publish(rollup(landing.prints()))
+            table.publish(bar_ops.monthly_bars(counted.all()))
         if after_batch:
             after_batch()
 
-    earlier = None if table.exists() else landing.prints()
-    if earlier is not None:
-        table.publish(rollup(earlier))
-    query = (read_tick_stream(spark, source, files_per_batch).writeStream
-             .foreachBatch(handle)
-             .option("checkpointLocation", checkpoint or f"{work}/_stream")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    if not table.exists() and counted.all() is not None:
+        table.publish(bar_ops.monthly_bars(counted.all()))
+    prints = read_tick_stream(spark, source, files_per_batch)
+    copies = running_copies(prints if window is None else bar_ops.window_prints(prints, window))
+    query = (copies.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", f"{work}/_stream").trigger(availableNow=True))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        running = query.start()  # takes its settings along
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    running.awaitTermination()
     if not table.exists():
         table.create()
     return table.read()
@@ -169,7 +165,7 @@ def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: Ca
 
 def incremental_refresh(spark: SparkSession, source: str, work: str, table: CatalogTable,
                         inputs: refresh.RunInputs, params: RunParams, initial: DataFrame | None,
-                        files_per_batch: int | None = None, checkpoint: str | None = None) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Keep the stored valuation table current from landing prints.
 
     Each batch brings the bars of the price window up to date, builds the valuation
@@ -192,7 +188,7 @@ def incremental_refresh(spark: SparkSession, source: str, work: str, table: Cata
         refresh.write_validated(spark, built, table, before, run_dir, rebase=True, export=False, report=False)
         merges += 1
 
-    maintain_monthly_bars(spark, source, work, bars, files_per_batch, checkpoint, window=params, after_batch=merge)
+    maintain_monthly_bars(spark, source, work, bars, files_per_batch, window=params, after_batch=merge)
     if not merges:
         merge()
     return table.read()

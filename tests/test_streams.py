@@ -128,3 +128,15 @@ def test_batches_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
     table = stream.bars_table(spark, f"{work}/bars")
     out = stream.maintain_monthly_bars(spark, source, work, table, after_batch=lambda: batches.append(1))
     assert len(batches) == 3 and out.first().volume == 3
+
+
+def test_a_batch_writes_only_the_prints_it_changes(spark, tmp_path):
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    land(spark, source, [printed("A", 4, k, 1.0 + k, 1) for k in range(50)], 0)
+    land(spark, source, [printed("A", 5, 7, 3.0, 2)], 1)
+    table = stream.bars_table(spark, f"{work}/bars")
+    out = stream.maintain_monthly_bars(spark, source, work, table, files_per_batch=1)
+    assert {r.date.month: r.volume for r in out.collect()} == {4: 49, 5: 1}
+    # The moved print is written for the month that lost it and for the one that got it.
+    written = stream.CountedPrints(spark, work).all().where("batch_id = 1")
+    assert sorted((r.month.month, r.seq, r.ts.month) for r in written.collect()) == [(4, 7, 5), (5, 7, 5)]
