@@ -216,6 +216,24 @@ def live_capture_rate(responses: DataFrame, listings: DataFrame) -> DataFrame:
     )
     return per_ticker.join(per_month, "date").select("ticker", "date", "replies", "mentioned", "valued")
 
+def unmatched_names(responses: DataFrame, listings: DataFrame) -> DataFrame:
+    """Names in usable replies that are no listed symbol: how often and when they occur, and the
+    ticker probably meant, if exactly one symbol is the same without white space."""
+
+    def bare(name: str):
+        return F.regexp_replace(F.upper(name), r"\p{IsWhite_Space}+", "")
+
+    # Entries of a reply lie in one task, so they are counted there before the shuffle.
+    found = snapshot_entries(usable_responses(responses)).where("name IS NOT NULL") \
+        .groupBy("name", "resp_id", "fetched_at").agg(F.count("*").alias("entries")) \
+        .groupBy("name").agg(F.sum("entries").alias("entries"), F.count_distinct("resp_id").alias("replies"),
+                             F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    meant = listings.groupBy(bare("symbol").alias("bare")).agg(F.count("*").alias("n"), F.first("ticker").alias("likely_ticker")).where("n = 1")
+    return found.join(listings.select(F.col("symbol").alias("name")), "name", "left_anti") \
+        .withColumn("bare", bare("name")).join(meant, "bare", "left") \
+        .select("name", "entries", "replies", "first_seen", "last_seen", "likely_ticker")
+
+
 
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement over the landed replies that states the same result.
@@ -320,3 +338,16 @@ per_month AS (
 )
 SELECT t.ticker, t.date, m.replies, t.mentioned, t.valued FROM per_ticker t JOIN per_month m ON m.date = t.date
 """
+
+UNMATCHED_NAMES_SQL = "WITH" + _EXTRACT + r""",
+found AS (
+  SELECT name, count(*) AS entries, count(DISTINCT resp_id) AS replies, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+         regexp_replace(name, '[\s\x0B\x{85}\p{Z}]+', '', 'g') AS bare
+  FROM named WHERE name IS NOT NULL AND name NOT IN (SELECT symbol FROM listings) GROUP BY name
+), symbols AS (
+  SELECT regexp_replace(upper(symbol), '[\s\x0B\x{85}\p{Z}]+', '', 'g') AS bare, min(ticker) AS ticker
+  FROM listings GROUP BY 1 HAVING count(*) = 1
+)
+SELECT f.name, f.entries, f.replies, f.first_seen, f.last_seen, s.ticker AS likely_ticker
+FROM found f LEFT JOIN symbols s ON s.bare = f.bare
+"""

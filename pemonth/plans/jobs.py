@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pemonth.functions import utc_instant
-from pemonth.operators import analytics, bars as bar_ops, ratios, snapshots, store, valuation
+from pemonth.operators import analytics, bars as bar_ops, long_run, ratios, snapshots, store, valuation
 from pemonth.params import RunParams
 from pemonth.plans import refresh
 from pemonth.session import materialize, new_location
@@ -169,6 +169,12 @@ def response_audit(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.response_audit(t.responses, t.listings)
 
 
+def unmatched_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names in the replies that match no listed symbol, with the ticker probably meant."""
+    t = Landed(spark, root)
+    return snapshots.unmatched_names(t.responses, t.listings)
+
+
 def overlay_live(spark: SparkSession, root: str) -> DataFrame:
     """The run's ratio history with the live current-month ratios laid over it."""
     return refresh.ratios_for_run(refresh.RunInputs.landed(spark, root), _p(spark))
@@ -417,6 +423,27 @@ def market_valuation(spark: SparkSession, root: str) -> DataFrame:
     return analytics.market_valuation(t.valuations, t.listings)
 
 
+def daily_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Each trading day's close over the newest earnings per share known by then."""
+    t = Landed(spark, root)
+    return long_run.daily_valuation(t.ticks, t.valuations)
+
+
+def ten_year_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored month's close over the mean earnings of the trailing ten years."""
+    return long_run.ten_year_ratio(_landed_store(spark, root))
+
+
+def price_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's price change, split into the change of earnings and that of the ratio, in log points."""
+    return long_run.price_change_drivers(_landed_store(spark, root))
+
+
+def price_declines(spark: SparkSession, root: str) -> DataFrame:
+    """Every fall of a fifth or more from a high: peak, lowest month, recovery, and the ratios at both ends."""
+    return long_run.price_declines(_landed_store(spark, root))
+
+
 def valuation_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker, the newest stored row with percentile, year-over-year change and the year's average."""
     return analytics.valuation_dashboard(_landed_store(spark, root))

@@ -3,7 +3,7 @@ on the regular tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from pemonth.operators import analytics, bars, ratios, snapshots, valuation
+from pemonth.operators import analytics, bars, long_run, ratios, snapshots, valuation
 from pemonth.plans import jobs
 from tests.frames import assert_same_rows, data_dir, duck, rows_of_duck
 
@@ -54,6 +54,11 @@ CASES = {
     "streaming_live_ratio": (jobs.streaming_live_ratio, snapshots.MONTHLY_LIVE_RATIOS_SQL),
     "ratio_source_drift": (jobs.ratio_source_drift, ratios.RATIO_SOURCE_DRIFT_SQL),
     "live_capture_rate": (jobs.live_capture_rate, snapshots.LIVE_CAPTURE_RATE_SQL),
+    "unmatched_names": (jobs.unmatched_names, snapshots.UNMATCHED_NAMES_SQL),
+    "daily_valuation": (jobs.daily_valuation, long_run.DAILY_VALUATION_SQL),
+    "ten_year_ratio": (jobs.ten_year_ratio, long_run.TEN_YEAR_RATIO_SQL),
+    "price_change_drivers": (jobs.price_change_drivers, long_run.PRICE_CHANGE_DRIVERS_SQL),
+    "price_declines": (jobs.price_declines, long_run.PRICE_DECLINES_SQL),
 }
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
