@@ -3,34 +3,33 @@
 Every document gets a 64-bit fingerprint of its word shingles. Distinct fingerprints
 are compared exactly, tile against tile, with numpy's exclusive-or and bit counts.
 A tile holds fingerprints with the same population counts in their four quarters, and
-two tiles whose counts differ by more than the radius in all are never compared.
+two tiles whose counts differ by more than the radius in all are never compared. Large
+tiles are cut into chunks. A task holds one chunk and reads those to compare with it one
+after the other, so its memory does not depend on how many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.components import components
-from llm.words import LOWER
+from llm.words import LOWER, text_buffer
 from pemonth.session import materialize
 
 SHINGLE = 3
 RADIUS = 3
 SEED = 42
-#: Fingerprints in a tile, shingles hashed at once.
-TILE = 1 << 15
+#: Fingerprints in a chunk of a tile, shingles hashed at once.
+CHUNK = 1 << 15
 STRETCH = 1 << 16
-#: Groups that the tiles are dealt to.
-GROUPS = 256
 
 
 def simhash(text: str | None, size: int = SHINGLE) -> int:
@@ -89,35 +88,62 @@ def close_pairs(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     Within a pair of tiles only links that join something new are kept: the components
     are those of all pairs within the radius, without a row for every pair of a group."""
     prints = prints.select("id", "fingerprint", _tile("fingerprint").alias("tile"))
-    present = prints.select("tile").distinct()
+    # This table has a row for each tile at most, and there are 17**4 tiles; so it may be broadcast.
+    tiles = prints.groupBy("tile").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     near = F.udf(lambda tile: _neighbours(tile, radius), "array<int>")
-    # Both tables have a row for each tile at most, and there are 17**4 tiles.
-    moves = present.select("tile", F.explode(near("tile")).alias("to")).join(F.broadcast(present.select(F.col("tile").alias("to"))), "to")
-    moves = moves.groupBy("tile").agg(F.collect_list("to").alias("to"))
-
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for tile, own in rows.groupby("tile"):
-            for k in range(0, len(own), TILE):
-                part = own.iloc[k : k + TILE]
-                out.append((tile, part.fingerprint.to_numpy().tobytes(), part.id.to_numpy().tobytes()))
-        return pd.DataFrame(out, columns=["tile", "prints", "ids"])
-
-    packed = prints.groupBy(F.pmod(F.xxhash64("tile"), F.lit(GROUPS))).applyInPandas(pack, "tile int, prints binary, ids binary")
-    sent = packed.join(F.broadcast(moves), "tile").select("tile", "prints", "ids", F.explode("to").alias("to"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [np.empty((0, 2), np.int64)]
-        for to, part in rows.groupby("to"):
-            own = part.tile == to
-            tiles = [(np.frombuffer(b"".join(part[c][k])), c) for k in (own, ~own) for c in ("prints", "ids")]
-            x, x_ids, y, y_ids = (v.view(np.uint64 if c == "prints" else np.int64) for v, c in tiles)
-            found.append(_linked(x, x_ids, x, x_ids, radius))
-            for k in range(0, len(y), 8 * TILE):
-                found.append(_linked(x, x_ids, y[k : k + 8 * TILE], y_ids[k : k + 8 * TILE], radius))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-
-    return sent.groupBy(F.pmod(F.xxhash64("to"), F.lit(GROUPS))).applyInPandas(compare, "a long, b long")
+    moves = tiles.select("tile", F.explode(near("tile")).alias("to")).join(F.broadcast(tiles.select(F.col("tile").alias("to"), "chunks")), "to")
+    moves = moves.groupBy("tile").agg(F.collect_list(F.struct("to", "chunks")).alias("moves"))
+
+    chunk = F.pmod(F.xxhash64("fingerprint"), F.col("chunks")).cast("int").alias("chunk")
+    packed = prints.join(F.broadcast(tiles), "tile").select("tile", chunk, "fingerprint", "id") \
+        .repartition("tile", "chunk").sortWithinPartitions("tile", "chunk").mapInArrow(_pack, "tile int, chunk int, prints binary, ids binary")
+    # Each pair of chunks meets once: in the later tile, or in the later chunk of one tile.
+    first = F.when(F.col("move.to") == F.col("tile"), F.col("chunk")).otherwise(0)
+    sent = packed.join(F.broadcast(moves), "tile").withColumn("move", F.explode("moves")) \
+        .select("tile", "chunk", "prints", "ids", F.col("move.to").alias("to"), F.explode(F.sequence(first, F.col("move.chunks") - 1)).alias("to_chunk"))
+    own = (F.col("tile") == F.col("to")) & (F.col("chunk") == F.col("to_chunk"))
+    met = sent.select("to", "to_chunk", own.cast("int").alias("own"), "prints", "ids").repartition("to", "to_chunk") \
+        .sortWithinPartitions("to", "to_chunk", F.desc("own"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.empty(0, np.int64)
+        key, own, own_ids, met, size = None, nothing, nothing, [], 0
+
+        def links() -> pa.RecordBatch:
+            prints, ids = (np.concatenate([nothing, *c]) for c in (zip(*met) if met else ((), ())))
+            found = _linked(own.view(np.uint64), own_ids, prints.view(np.uint64), ids, radius)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy() for c in ("to", "to_chunk", "own")])
+            (prints, at), (ids, _) = (text_buffer(batch.column(c)) for c in ("prints", "ids"))
+            edges = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0), True])
+            for a, b in pairwise(edges.tolist()):
+                part = [np.frombuffer(x[at[a] : at[b]].tobytes(), np.int64) for x in (prints, ids)]
+                # A chunk's own rows come first; it is compared with itself, too.
+                if (now := tuple(keys[:2, a])) != key:
+                    yield links()
+                    key, own, own_ids, met, size = now, nothing, nothing, [], 0
+                if keys[2, a]:
+                    own, own_ids = np.concatenate([own, part[0]]), np.concatenate([own_ids, part[1]])
+                elif size > 8 * CHUNK:
+                    yield links()
+                    met, size = [], 0
+                met.append(part)
+                size += len(part[0])
+        yield links()
+
+    return met.mapInArrow(compare, "a long, b long")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of a chunk as one row, with their values as bytes."""
+    for batch in batches:
+        tile, chunk, *values = (batch.column(c).to_numpy() for c in ("tile", "chunk", "fingerprint", "id"))
+        edges = np.flatnonzero(np.r_[len(tile) > 0, (tile[1:] != tile[:-1]) | (chunk[1:] != chunk[:-1])])
+        offsets = pa.py_buffer((np.append(edges, len(tile)) * 8).astype(np.int32))
+        bytes_of = [pa.Array.from_buffers(pa.binary(), len(edges), [None, offsets, pa.py_buffer(np.ascontiguousarray(v))]) for v in values]
+        yield pa.RecordBatch.from_arrays([pa.array(tile[edges]), pa.array(chunk[edges]), *bytes_of], names=["tile", "chunk", "prints", "ids"])
 
 
 def _linked(x: np.ndarray, x_ids: np.ndarray, y: np.ndarray, y_ids: np.ndarray, radius: int) -> np.ndarray:
