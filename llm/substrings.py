@@ -7,9 +7,10 @@ have met at least twice. Such hits are then extended: the passages around them a
 compared over their full length, and runs of repeated passages make up the maximal
 repeats that are cut out.
 
-What is shuffled are hashes, packed by bucket. A block's hits return to its document, and
-of equal passages only the first is told that it is first; a passage with a great many
-copies thus sends one answer, and no pair of copies is ever formed.
+What is shuffled are hashes, packed by bucket. A block that repeats among the texts at hand
+is a hit already, and of equal passages only the first can be first in the corpus. So each
+batch of texts sends a value to its bucket once, however many copies there are, and no pair
+of copies is ever formed.
 """
 
 from __future__ import annotations
@@ -53,10 +54,14 @@ def _hits(docs: DataFrame, block: int) -> DataFrame:
                 buckets, value = (hashes >> np.uint64(40)).astype(np.int64) % count, hashes & np.uint64((1 << 40) - 1)
                 place = at - first[owner[: len(at)]]
                 own = np.flatnonzero(whole & (place % block == 0))
-                docs_of = part.column("doc").to_numpy()[owner[own]]
-                yield _rows(deal(buckets[own], count, {"low": value[own].astype("<u4"), "high": (value[own] >> np.uint64(32)).astype("u1"), "doc": docs_of, "block": (place[own] // block).astype("<i4")}))
+                docs_of, blocks = part.column("doc").to_numpy()[owner[own]], (place[own] // block).astype("<i4")
+                every = buckets.astype(np.uint64) << np.uint64(40) | value
+                keys = np.sort(every[whole])
+                known = np.isin(every[own], keys[1:][keys[1:] == keys[:-1]])
+                yield _rows(deal(docs_of[known] % count, count, {"doc": docs_of[known], "block": blocks[known]}))
+                own, docs_of, blocks = own[~known], docs_of[~known], blocks[~known]
+                yield _rows(deal(buckets[own], count, {"low": value[own].astype("<u4"), "high": (value[own] >> np.uint64(32)).astype("u1"), "doc": docs_of, "block": blocks}))
                 # Twice is as good as often, so no more than two of a value go out.
-                keys = np.sort(buckets[whole].astype(np.uint64) << np.uint64(40) | value[whole])
                 keys = keys[np.r_[np.ones(min(2, len(keys)), bool), keys[2:] != keys[:-2]]]
                 yield _rows(deal((keys >> np.uint64(40)).astype(np.int64), count, {"low": keys.astype("<u4"), "high": (keys >> np.uint64(32)).astype("u1")}))
 
@@ -65,12 +70,14 @@ def _hits(docs: DataFrame, block: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([rows.column(n) if n in rows.schema.names else pa.nulls(len(rows), pa.binary()) for n in names], names=names)
 
     def match(group: pa.Table) -> pa.Table:
+        known = group.filter(group.column("low").is_null())
+        group = group.filter(group.column("low").is_valid())
         index = group.filter(group.column("doc").is_valid())
         probes, blocks = (gathered(t, "low", "<u4").astype(np.uint64) | gathered(t, "high", "u1").astype(np.uint64) << np.uint64(32) for t in (group.filter(group.column("doc").is_null()), index))
         probes = np.sort(probes)
         twice = np.unique(probes[1:][probes[1:] == probes[:-1]])
         hit = np.isin(blocks, twice)
-        return pa.table({"doc": gathered(index, "doc", "<i8")[hit], "block": gathered(index, "block", "<i4")[hit]})
+        return pa.table({c: np.concatenate([gathered(known, c, kind), gathered(index, c, kind)[hit]]) for c, kind in (("doc", "<i8"), ("block", "<i4"))})
 
     sent = docs.select("doc", "text").mapInArrow(probe, "bucket int, low binary, high binary, doc binary, block binary")
     hits = sent.groupBy("bucket").applyInArrow(match, "doc long, block int")
@@ -88,6 +95,13 @@ def _candidates(blocks: list[int] | None, words: int, size: int) -> np.ndarray:
     return at[hit[-(-at // block)] & hit[(at + size) // block - 1]]
 
 
+def _earliest(two: np.ndarray, one: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Where the first of each value (one, two) stands, by document and place."""
+    order = np.lexsort((place, doc, two, one))
+    one, two = one[order], two[order]
+    return order[np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])]]
+
+
 def _firsts(docs: DataFrame, size: int) -> DataFrame:
     """(doc, firsts): the candidate windows whose words occur nowhere earlier, each as its
     start below the text's tie."""
@@ -106,14 +120,13 @@ def _firsts(docs: DataFrame, size: int) -> DataFrame:
                     continue
                 one, two = (window_hashes(words, size, lane)[at] for lane in (0, 1))
                 columns = {"one": one, "two": two.astype("<u4"), "doc": part.column("doc").to_numpy()[row], "place": part.column("tie").to_numpy()[row] << 32 | at - first[row]}
-                yield deal((two >> np.uint64(32)).astype(np.int64) % count, count, columns)
+                kept = _earliest(two, *(columns[c] for c in ("one", "doc", "place")))
+                yield deal((two[kept] >> np.uint64(32)).astype(np.int64) % count, count, {c: v[kept] for c, v in columns.items()})
 
     def choose(group: pa.Table) -> pa.Table:
         kinds = {"one": "<u8", "two": "<u4", "doc": "<i8", "place": "<i8"}
         one, two, doc, place = (gathered(group, c, kind) for c, kind in kinds.items())
-        order = np.lexsort((place, doc, two, one))
-        one, two = one[order], two[order]
-        new = order[np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])]]
+        new = _earliest(two, one, doc, place)
         return pa.table({"doc": doc[new], "place": place[new]})
 
     sent = docs.mapInArrow(send, "bucket int, one binary, two binary, doc binary, place binary")
