@@ -88,19 +88,19 @@ def close_pairs(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     Within a pair of tiles only links that join something new are kept: the components
     are those of all pairs within the radius, without a row for every pair of a group."""
     prints = prints.select("id", "fingerprint", _tile("fingerprint").alias("tile"))
-    # This table has a row for each tile at most, and there are 17**4 tiles; so it may be broadcast.
+    # These tables have a row for each tile at most, and there are 17**4 tiles; so they may be broadcast.
     tiles = prints.groupBy("tile").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     near = F.udf(lambda tile: _neighbours(tile, radius), "array<int>")
-    moves = tiles.select("tile", F.explode(near("tile")).alias("to")).join(F.broadcast(tiles.select(F.col("tile").alias("to"), "chunks")), "to")
-    moves = moves.groupBy("tile").agg(F.collect_list(F.struct("to", "chunks")).alias("moves"))
+    others = F.broadcast(tiles.select(F.col("tile").alias("to"), "chunks"))
+    moves = tiles.select("tile", F.explode(near("tile")).alias("to")).join(others, "to").groupBy("tile").agg(F.collect_list("to").alias("moves"))
 
     chunk = F.pmod(F.xxhash64("fingerprint"), F.col("chunks")).cast("int").alias("chunk")
     packed = prints.join(F.broadcast(tiles), "tile").select("tile", chunk, "fingerprint", "id") \
         .repartition("tile", "chunk").sortWithinPartitions("tile", "chunk").mapInArrow(_pack, "tile int, chunk int, prints binary, ids binary")
     # Each pair of chunks meets once: in the later tile, or in the later chunk of one tile.
-    first = F.when(F.col("move.to") == F.col("tile"), F.col("chunk")).otherwise(0)
-    sent = packed.join(F.broadcast(moves), "tile").withColumn("move", F.explode("moves")) \
-        .select("tile", "chunk", "prints", "ids", F.col("move.to").alias("to"), F.explode(F.sequence(first, F.col("move.chunks") - 1)).alias("to_chunk"))
+    first = F.when(F.col("to") == F.col("tile"), F.col("chunk")).otherwise(0)
+    sent = packed.join(F.broadcast(moves), "tile").withColumn("to", F.explode("moves")).drop("moves").join(others, "to") \
+        .withColumn("to_chunk", F.explode(F.sequence(first, F.col("chunks") - 1)))
     own = (F.col("tile") == F.col("to")) & (F.col("chunk") == F.col("to_chunk"))
     met = sent.select("to", "to_chunk", own.cast("int").alias("own"), "prints", "ids").repartition("to", "to_chunk") \
         .sortWithinPartitions("to", "to_chunk", F.desc("own"))
