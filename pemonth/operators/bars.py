@@ -19,6 +19,9 @@ grain, so the prints never meet the listings.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,10 +56,10 @@ def print_order(ts: str = "ts", seq: str = "seq"):
     seq shifted to be non-negative (it stays below 2^64 < 10^20)."""
     t = F.col(ts)
     micros = (
-        F.unix_date(F.to_date(t)).cast("decimal(38,0)") * F.lit(86_400_000_000).cast("decimal(38,0)")
-        + (F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000).cast("decimal(38,0)")
-        + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("decimal(38,0)")
-    )
+        F.unix_date(F.to_date(t)).cast("long") * 86_400_000_000
+        + F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    ).cast("decimal(38,0)")
     shift = F.lit("9223372036854775808").cast("decimal(38,0)")
     return micros * F.lit("100000000000000000000").cast("decimal(38,0)") + (F.col(seq).cast("decimal(38,0)") + shift)
 
@@ -91,29 +94,33 @@ def bars_of_runs(ticks: DataFrame, runs: list[RunParams]) -> DataFrame:
     of the prints; ``run`` is its place in ``runs``, which are in the order of their times.
 
     A run sees the copies landed by its run time in its own price window. So each copy has a
-    first and a last run, and copies reduce to the best one for each such span. Prints whose
-    copies differ in it get the best copy run by run. Bars are then formed for each span, and
-    only these few rows are repeated for every run they hold."""
-    day = F.expr("INTERVAL 1 DAY")
-    first = F.size(F.filter(F.array(*(
-        (F.col("landed_at") <= utc_instant(r.run_ts)) & (F.col("ts") < F.lit(r.as_of).cast("timestamp_ntz") + day) for r in runs)), lambda x: ~x))
-    last = F.size(F.filter(F.array(*(F.col("ts") >= F.lit(r.window_start).cast("timestamp_ntz") for r in runs)), lambda x: x)) - 1
-    spans = ticks.select("*", first.alias("first"), last.alias("last")).where("first <= last") \
-        .groupBy("ticker", "seq", "first", "last").agg(F.max(F.struct("landed_at", "price", "volume", "ts")).alias("c"))
-    copies = spans.groupBy("ticker", "seq").agg(F.collect_list(F.struct("first", "last", "c")).alias("copies"))
-
-    def best(run):
-        seen = F.filter("copies", lambda x: (x["first"] <= run) & (x["last"] >= run))
-        return F.struct(run.alias("first"), run.alias("last"), F.array_max(F.transform(seen, lambda x: x["c"])).alias("c"))
-
-    each = F.transform(F.sequence(F.array_min("copies.first"), F.array_max("copies.last")), best)
-    counted = copies.select("ticker", "seq", F.explode(F.when(F.size("copies") == 1, F.col("copies")).otherwise(each)).alias("x")) \
+    first and a last run, and a print shuffles once, as one row: the best copy of those that
+    every run sees, and for each run the best of the others. Prints whose copies all have the
+    same runs stay one row, the rest get one for each run. Bars are then formed for each span
+    of runs, and only these few rows are repeated for every run they hold, where they lie."""
+    day, n = F.expr("INTERVAL 1 DAY"), len(runs)
+
+    def count(conditions):
+        return reduce(add, (c.cast("int") for c in conditions))
+
+    first = count(~((F.col("landed_at") <= utc_instant(r.run_ts)) & (F.col("ts") < F.lit(r.as_of).cast("timestamp_ntz") + day)) for r in runs)
+    last = count(F.col("ts") >= F.lit(r.window_start).cast("timestamp_ntz") for r in runs) - 1
+    spans = ticks.select("*", first.alias("first"), last.alias("last")).where("first <= last")
+    copy, always = F.struct("landed_at", "price", "volume", "ts"), (F.col("first") == 0) & (F.col("last") == n - 1)
+    some = [F.max(F.when(~always & F.lit(k).between(F.col("first"), F.col("last")), copy)).alias(f"c{k}") for k in range(n)]
+    copies = spans.groupBy("ticker", "seq").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("first").alias("first_to"), F.min("last").alias("last_from"),
+        F.max(F.when(always, copy)).alias("always"), *some)
+    best = F.array(*(F.struct(F.lit(k).alias("first"), F.lit(k).alias("last"), F.greatest("always", f"c{k}").alias("c")) for k in range(n)))
+    one = F.array(F.struct("first", "last", F.coalesce("always", *(f"c{k}" for k in range(n))).alias("c")))
+    alike = (F.col("first") == F.col("first_to")) & (F.col("last") == F.col("last_from"))
+    counted = copies.select("ticker", "seq", F.explode(F.when(alike, one).otherwise(best)).alias("x")) \
         .select("ticker", "seq", "x.first", "x.last", "x.c.ts", "x.c.price", "x.c.volume").where(_valid_price())
     order = print_order()
     parts = counted.groupBy("ticker", month_start(F.to_date("ts")).alias("date"), "first", "last").agg(
         F.min_by("price", order).alias("open"), F.min(order).alias("opened"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order).alias("close"), F.max(order).alias("closed"), F.sum(F.coalesce("volume", F.lit(0))).alias("volume"))
-    return parts.withColumn("run", F.explode(F.sequence("first", "last"))).groupBy("run", "ticker", "date").agg(
+    return parts.repartition("ticker", "date").withColumn("run", F.explode(F.sequence("first", "last"))).groupBy("run", "ticker", "date").agg(
         F.min_by("open", "opened").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
         F.max_by("close", "closed").alias("close"), F.sum("volume").cast("long").alias("volume"))
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -45,3 +46,12 @@ def test_versions_of_a_stored_month(spark):
     utc = lambda x: x and x.astimezone(UTC)
     assert sorted((r.ticker, r.version, utc(r.valid_from), utc(r.valid_to), int(r.close)) for r in found) == [
         ("A", 1, None, runs[1], 1), ("A", 2, runs[1], runs[2], 2), ("A", 3, runs[2], None, 1), ("B", 1, runs[0], None, 5)]
+
+
+def shuffles(frame) -> list[str]:
+    return re.findall(r"Exchange (\w+\([^)]*\))", frame._jdf.queryExecution().executedPlan().toString())
+
+
+def test_bars_of_runs_shuffle_prints_once(spark):
+    runs = [RunParams(dt.date(2024, m, 1), dt.datetime(2024, m, 1, 6, tzinfo=UTC), 1) for m in (1, 2, 3)]
+    assert len([x for x in shuffles(bars.bars_of_runs(spark.createDataFrame([], TICKS), runs)) if "seq" in x]) == 1
