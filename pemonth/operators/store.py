@@ -158,7 +158,8 @@ def versions(tables: list[tuple[dt.datetime | None, DataFrame]]) -> DataFrame:
     """The states of each key in a series of tables, oldest first and each with its time: one
     row for every unbroken stretch, numbered from 1, with the time that brought it (NULL for
     the first table) and the time that replaced it (NULL if it still holds). Of rows that
-    repeat a key the one with the lowest id counts."""
+    repeat a key the one with the lowest id counts. All rows of a key meet in one shuffle,
+    which serves both the choice of the row and the comparison of the states."""
     state = F.min_by(F.struct(*COMPARED), "id").alias("state")
     each = None
     for k, (ts, table) in enumerate(tables):
@@ -168,7 +169,7 @@ def versions(tables: list[tuple[dt.datetime | None, DataFrame]]) -> DataFrame:
     in_order = Window.partitionBy(*KEY).orderBy("run")
     before = F.lag("state").over(in_order)
     changed = F.row_number().over(in_order).eqNullSafe(1) | ~F.col("state").eqNullSafe(before)
-    stretches = each.groupBy(*KEY, "run", "valid_from").agg(state).withColumn("changed", changed).where("changed")
+    stretches = each.repartition(*KEY).groupBy(*KEY, "run", "valid_from").agg(state).withColumn("changed", changed).where("changed")
     return stretches.select(*KEY, F.row_number().over(in_order).alias("version"), "valid_from",
                             F.lead("valid_from").over(in_order).alias("valid_to"), "state.*")
 

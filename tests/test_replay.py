@@ -55,3 +55,8 @@ def shuffles(frame) -> list[str]:
 def test_bars_of_runs_shuffle_prints_once(spark):
     runs = [RunParams(dt.date(2024, m, 1), dt.datetime(2024, m, 1, 6, tzinfo=UTC), 1) for m in (1, 2, 3)]
     assert len([x for x in shuffles(bars.bars_of_runs(spark.createDataFrame([], TICKS), runs)) if "seq" in x]) == 1
+
+
+def test_versions_shuffle_tables_once(spark):
+    table = spark.createDataFrame([], VALUATIONS)
+    assert len(shuffles(store.versions([(None, table), (dt.datetime(2024, 1, 1, 6, tzinfo=UTC), table)]))) == 1
