@@ -34,10 +34,13 @@ from pemonth.sources.store import CatalogTable, table_name
 
 KEY = ["ticker", "date"]
 COUNTED_PRINTS = StructType(TICKS.fields + [
-    StructField("month", DateType()), StructField("year", IntegerType()), StructField("batch_id", LongType())])
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-#: Keeps state on the executors' disks: there is a row for each print, too many for their heaps.
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    StructField("place", IntegerType()), StructField("month", DateType()), StructField("year", IntegerType()), StructField("batch_id", LongType())])
+STATE_STORE = {
+    # Keeps state on the executors' disks: there is a row for each print, too many for their heaps.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # To count its rows, the store would look up each print once more when it writes it.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_tick_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -59,35 +62,34 @@ def running_copies(prints: DataFrame) -> DataFrame:
 
 class CountedPrints:
     """The counted copies that batches have changed, kept as Parquet under
-    ``counted/year=<year>/batch_id=<id>``, each once for every month of its print.
+    ``counted/year=<year>/batch_id=<id>``, each once for every month of its print, with
+    that month's ``place`` among them.
 
-    Files are clustered by month (range-partitioned, then sorted), so recomputing a
-    month lists only that year's folders and skips other months' row groups by their
-    statistics. Year folders keep the file count low even when late prints keep adding
-    to old months."""
+    The tasks that hold the state write its changes themselves, sorted by month. So a batch
+    is written once and not shuffled again, and recomputing a month lists only that year's
+    folders and skips other months' pages by their statistics."""
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
         self.path = f"{work.rstrip('/')}/counted"
-        self.scratch = new_location(spark, "batch")
 
     def add(self, copies: DataFrame, batch_id: int) -> None:
         """Write one batch; a retried batch overwrites exactly its own folders."""
-        # A plain copy first: range partitioning samples its input, which would update the state twice.
-        copies = rewrite(copies, self.scratch)
-        month = F.explode("months").alias("month")
+        # Nothing here may read the batch a second time, since that would update the state twice.
+        month = F.posexplode("months").alias("place", "month")
         rows = copies.select("ticker", "c.ts", "seq", "c.price", "c.volume", "c.landed_at", month) \
             .select("*", F.year("month").alias("year"), F.lit(batch_id).alias("batch_id"))
-        # Range partitioning keeps each month in a few contiguous tasks while
-        # still splitting a hot ticker's month; the sort clusters row groups.
-        rows = rows.repartitionByRange("month", "ticker", "seq").sortWithinPartitions("month", "ticker")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.sortWithinPartitions("year", "batch_id", "month", "ticker").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year", "batch_id").parquet(self.path))
 
     def all(self) -> DataFrame | None:
         """Everything written, or None before the first batch."""
         return read_written(self.spark, self.path, COUNTED_PRINTS)
 
+    def prints_of(self, batch_id: int) -> DataFrame:
+        """The counted copies that a batch changed, each print once."""
+        return self.all().where((F.col("batch_id") == batch_id) & (F.col("place") == 0))
+
     def touched_by(self, batch_id: int) -> DataFrame:
         """The (ticker, date) keys of the months whose bars a batch can change."""
         return self.all().where(F.col("batch_id") == batch_id).select("ticker", F.col("month").alias("date")).distinct()
@@ -140,8 +142,8 @@ def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: Ca
                 years = {m.year for m in months}
                 fresh = bar_ops.monthly_bars(counted.of(touched, months)).join(touched, KEY, "left_semi")
                 table.publish(upsert_months(table.read(years), fresh, touched), years)
-        else:
-            table.publish(bar_ops.monthly_bars(counted.all()))
+        else:  # nothing was written before, so each print has its one copy already
+            table.publish(bar_ops.rollup_months(counted.prints_of(batch_id)))
         if after_batch:
             after_batch()
 
@@ -151,12 +153,14 @@ def maintain_monthly_bars(spark: SparkSession, source: str, work: str, table: Ca
     copies = running_copies(prints if window is None else bar_ops.window_prints(prints, window))
     query = (copies.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{work}/_stream").trigger(availableNow=True))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         running = query.start()  # takes its settings along
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     running.awaitTermination()
     if not table.exists():
         table.create()

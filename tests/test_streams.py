@@ -140,3 +140,17 @@ def test_a_batch_writes_only_the_prints_it_changes(spark, tmp_path):
     # The moved print is written for the month that lost it and for the one that got it.
     written = stream.CountedPrints(spark, work).all().where("batch_id = 1")
     assert sorted((r.month.month, r.seq, r.ts.month) for r in written.collect()) == [(4, 7, 5), (5, 7, 5)]
+
+
+def test_the_first_batch_is_neither_copied_nor_reduced_again(spark, tmp_path, monkeypatch):
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    # The first print has copies in three months, of which the last one landed counts.
+    land(spark, source, [printed("A", m, 1, 1.0 * m, m, volume=m) for m in (3, 4, 5)] + [printed("A", 5, 2, 9.0, 1)], 0)
+
+    def unexpected(*_):
+        raise AssertionError("the state has reduced the prints, and they are written once")
+
+    monkeypatch.setattr(stream, "rewrite", unexpected)
+    monkeypatch.setattr(bars, "counted_prints", unexpected)
+    out = stream.maintain_monthly_bars(spark, source, work, stream.bars_table(spark, f"{work}/bars"))
+    assert [(r.date.month, r.high, r.volume) for r in out.collect()] == [(5, 9.0, 6)]
