@@ -38,7 +38,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with their packed token ids, and whether these decode to the exact text."""
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE))
-    decoded = tokens.decode(tokens.encode(docs, ranks), ranks)
+    decoded = tokens.encode_and_decode(docs, ranks)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumn("exact", exact).drop("decoded")
 

@@ -8,7 +8,7 @@ documents' words, look its hash up and compare the words of a hit.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ WINDOW = 10
 #: Benchmark runs held by a task at once. More of them are searched block by block.
 BLOCK_RUNS = 500_000
 _SLOTS = 1 << 22
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 _COUNT, _HITS, _ITEMS = "_benchmark_words", "_benchmark_hits", "_benchmark_items"
 
 
@@ -98,18 +99,20 @@ def mark_benchmark(docs: DataFrame, items: DataFrame, size: int = WINDOW, block_
     return marked.drop(*public.values()).withColumnsRenamed(public)
 
 
-def _mark(docs: DataFrame, items: DataFrame, size: int, block_runs: int) -> DataFrame:
+def _mark(docs: DataFrame, items: DataFrame, size: int, block_runs: int, then: Step | None = None) -> DataFrame:
+    """The marked documents. ``then`` works on the marked batches in the task that completes them,
+    where a step of its own would run a second Python worker beside the first."""
     runs = benchmark_runs(items, size)
     blocks = -(-runs.count() // block_runs) or 1
     out = docs.withColumns({_COUNT: F.lit(0).cast("long"), _HITS: F.array().cast("array<bigint>"), _ITEMS: F.array().cast("array<string>")})
     for block in range(blocks):
         rows = runs.where(F.pmod(F.xxhash64("run"), F.lit(blocks)) == block).collect()
         index = docs.sparkSession.sparkContext.broadcast([(bytes(r.run), r.item_id) for r in rows])
-        out = _mark_block(out if block == 0 else materialize(out, "decontaminate"), index)
+        out = _mark_block(out if block == 0 else materialize(out, "decontaminate"), index, then if block == blocks - 1 else None)
     return out
 
 
-def _mark_block(docs: DataFrame, rows) -> DataFrame:
+def _mark_block(docs: DataFrame, rows, then: Step | None) -> DataFrame:
     schema = docs.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,14 +133,13 @@ def _mark_block(docs: DataFrame, rows) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([new.get(n, part.column(n)) for n in schema.fieldNames()], names=schema.fieldNames())
 
     schema_types = {_HITS: pa.list_(pa.int64()), _ITEMS: pa.list_(pa.string())}
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run if then is None else lambda batches: then(run(batches)), schema)
 
 
 def remove_benchmark(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """Cut every benchmark passage out of the documents' texts, from its first word to
     its last. A document of which nothing but white space or signs is left goes; all
     others stay, and those without a passage are unchanged."""
-    schema = docs.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,13 +156,14 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> D
                 begin, end = starts[at[np.r_[0, edges + 1]]], ends[at[np.r_[edges, len(at) - 1]]]
                 raw = changed[k].encode()
                 changed[k] = b"".join(raw[a:b] for a, b in zip([0, *end], [*begin, len(raw)])).decode()
-            columns = [pa.array(changed, pa.string()) if changed and n == "text" else batch.column(n) for n in schema.fieldNames()]
-            out = pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
+            names = batch.schema.names
+            columns = [pa.array(changed, pa.string()) if changed and n == "text" else batch.column(n) for n in names]
+            out = pa.RecordBatch.from_arrays(columns, names=names)
             gone = np.zeros(batch.num_rows, dtype=bool)
             gone[emptied] = True
             yield out.filter(pa.array(~gone)) if emptied else out
 
-    return _mark(docs, items, size, BLOCK_RUNS).mapInArrow(run, schema)
+    return _mark(docs, items, size, BLOCK_RUNS, run).select(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +27,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 STRETCH = 1 << 18
 #: White space to Python, but not to the split pattern.
 _SIGNS = "\x1c\x1d\x1e\x1f"
+_IDS = [StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())]
+_DECODED = StructField("decoded", BinaryType())
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def read_ranks(path: str) -> bytes:
@@ -66,8 +69,12 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     tokens. A null or empty text has no tokens. Columns of those names are replaced;
     all others pass through, and each row is encoded by itself."""
     packed = docs.sparkSession.sparkContext.broadcast(ranks)
-    schema = _with(docs.schema, StructField("token_ids", BinaryType()), StructField("n_tokens", LongType()))
-    kept = schema.fieldNames()[:-2]
+    schema = _with(docs.schema, *_IDS)
+    return docs.mapInArrow(_encoder(packed, schema.fieldNames(), text), schema)
+
+
+def _encoder(packed, names: list[str], text: str) -> Step:
+    kept = names[:-2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_one = encoding(packed.value).encode_to_numpy
@@ -78,17 +85,21 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
             ]
             columns = [batch.column(name) for name in kept]
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary()), counts], names=schema.fieldNames())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary()), counts], names=names)
 
-    return docs.mapInArrow(run, schema)
+    return run
 
 
 def decode(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
     """Add `decoded`, the raw bytes that packed ids stand for. They are not read as
     UTF-8, since a token may end inside a character. Null ids give no bytes."""
     packed = docs.sparkSession.sparkContext.broadcast(ranks)
-    schema = _with(docs.schema, StructField("decoded", BinaryType()))
-    kept = schema.fieldNames()[:-1]
+    schema = _with(docs.schema, _DECODED)
+    return docs.mapInArrow(_decoder(packed, schema.fieldNames(), ids), schema)
+
+
+def _decoder(packed, names: list[str], ids: str) -> Step:
+    kept = names[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_one = encoding(packed.value).decode_bytes
@@ -97,9 +108,19 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
             for value in batch.column(ids):
                 tokens = np.frombuffer(value.as_py() or b"", dtype="<u4")
                 texts.append(b"".join(decode_one(tokens[at : at + STRETCH].tolist()) for at in range(0, len(tokens), STRETCH)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(texts, pa.binary())], names=schema.fieldNames())
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(texts, pa.binary())], names=names)
 
-    return docs.mapInArrow(run, schema)
+    return run
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """`encode`, then `decode`, in one reading of the texts. As two steps they would run two
+    Python workers in each task, and send all texts to both."""
+    packed = docs.sparkSession.sparkContext.broadcast(ranks)
+    encoded = _with(docs.schema, *_IDS)
+    schema = _with(encoded, _DECODED)
+    encoder, decoder = _encoder(packed, encoded.fieldNames(), text), _decoder(packed, schema.fieldNames(), "token_ids")
+    return docs.mapInArrow(lambda batches: decoder(encoder(batches)), schema)
 
 
 def token_digests(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
