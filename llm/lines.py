@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.packed import TABLE_BITS, bit_table, bucket_count, deal, gathered, has_bit, unpacked
-from llm.words import ALPHANUMERIC, LOWER, mix, pieces, text_buffer, word_hashes, word_spans
+from llm.words import ALPHANUMERIC, LOWER, marked_spans, mix, pieces, short_hashes, text_buffer
 from pemonth.session import materialize
 
 SIMILARITY = 0.8
@@ -39,14 +39,18 @@ _RANK, _HASH, _SLOT = np.uint64(36), np.uint64((1 << 36) - 1), np.uint64(36 - 22
 #: Bytes of a word in a stored set, and the rank of words that one line alone has.
 WORD_BYTES, ONCE = 6, 5
 
+#: Lower-cases A-Z and turns all bytes between words into zeros.
+_WORDS = np.where(ALPHANUMERIC, LOWER, 0).astype(np.uint8).tobytes()
+
 
 def line_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte of every line, its text and its number in that text."""
     breaks = np.flatnonzero(data == 10) + 1
-    breaks = breaks[~np.isin(breaks, offsets)]
-    both = np.concatenate([offsets[:-1], breaks])
+    own = np.searchsorted(offsets, breaks, side="right") - 1
+    inner = offsets[own] != breaks
+    both = np.concatenate([offsets[:-1], breaks[inner]])
     order = np.argsort(both, kind="stable")  # empty texts share their first byte with the next one
-    row = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, side="right") - 1])[order]
+    row = np.concatenate([np.arange(len(offsets) - 1), own[inner]])[order]
     return both[order], row, np.arange(len(row)) - np.searchsorted(row, row)
 
 
@@ -173,9 +177,9 @@ def _each_line(batches: Iterator[pa.RecordBatch], ranks: np.ndarray | None, want
                 use, size = has_bit(wanted, _slots(doc, number)), np.diff(edges)
                 data, edges = data[np.repeat(use, size)], np.concatenate([[0], np.cumsum(size[use])])
                 doc, number = doc[use], number[use]
-            data = LOWER[data]
-            starts, ends = word_spans(data, edges, ALPHANUMERIC)
-            hashes, line = word_hashes(data, starts, ends), np.repeat(np.arange(len(doc)), np.diff(np.searchsorted(starts, edges)))
+            data = np.frombuffer(data.tobytes().translate(_WORDS), np.uint8)
+            starts, ends = marked_spans(data != 0, edges)
+            hashes, line = short_hashes(data, starts, ends), np.repeat(np.arange(len(doc)), np.diff(np.searchsorted(starts, edges)))
             for lines, first, words in line_sets(hashes, line, ranks):
                 if len(lines):
                     yield doc[lines], number[lines], first, words
@@ -227,44 +231,48 @@ def candidates(docs: DataFrame, ranks, firsts, asked=None) -> DataFrame:
         slot = key & np.uint32((1 << int(4 * len(key)).bit_length()) - 1)
         several = np.bincount(slot)[slot] > 1  # a word of one line alone joins nothing
         arrays = [key[several]] + [gathered(group, c, kind)[several] for c, kind in list(kinds.items())[1:]]
-        oldest = np.lexsort((arrays[2], arrays[1]))
-        arrays = [x[oldest] for x in arrays]
-        age = np.lexsort((arrays[5], arrays[0].astype(np.uint64) << np.uint64(32) | arrays[3].astype(np.uint64)))
-        key, doc, line, size, place, parity, ask, parity2 = (x[age] for x in arrays)
+        order = np.lexsort((arrays[5], arrays[0].astype(np.uint64) << np.uint64(32) | arrays[3].astype(np.uint64)))
+        key, doc, line, size, place, parity, ask, parity2 = (x[order] for x in arrays)
         best, partner, found = np.full(len(key), 999), np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
+        # Lines of one word lie by size, so those of a size near enough to a line's lie in one run.
+        sizes = key.astype(np.uint64) << np.uint64(32)
+        least, most = np.ceil(SIMILARITY * size - 1e-9), np.floor((size + 1e-9) / SIMILARITY)
+        begin = np.searchsorted(sizes | size.astype(np.uint64), sizes | least.astype(np.uint64))
+        end = np.searchsorted(sizes | size.astype(np.uint64), sizes | most.astype(np.uint64), side="right")
+        reach = most.astype(np.int64) - size  # no line alike has a parity further away
+        ended = ask == 0
         pairs = []
 
-        def compare(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            """Note which b may be like the a beside it; which a have partners left beyond b."""
-            near = (key[a] == key[b]) & (np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9)
-            a, b = a[near], b[near]
-            both = size[a] + size[b]
+        def compare(a: np.ndarray, b: np.ndarray) -> None:
+            """Note which b may be like the a beside it, and which a need no others."""
+            distance = np.bitwise_count(parity[a] ^ parity[b]) + np.bitwise_count(parity2[a] ^ parity2[b])
+            near = np.flatnonzero(distance <= reach[a])
+            a, b, distance = a[near], b[near], distance[near].astype(np.int64)
+            both = size[a].astype(np.int64) + size[b]
             need = np.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9).astype(np.int64)
-            distance = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int64) + np.bitwise_count(parity2[a] ^ parity2[b])
-            fits = (age[b] < age[a]) & ((doc[a] != doc[b]) | (line[a] != line[b])) & (distance <= both - 2 * need)
-            fits &= np.minimum(size[a] - place[a], size[b] - place[b]) >= need
-            x, y, distance = a[fits], b[fits], distance[fits]
+            fits = (doc[b] < doc[a]) | (doc[b] == doc[a]) & (line[b] < line[a])
+            fits &= (distance <= both - 2 * need) & (np.minimum(size[a] - place[a], size[b] - place[b]) >= need)
+            x, y, distance, close = a[fits], b[fits], distance[fits], (both - 2 * need)[fits] // 2
             np.add.at(found, x, 1)
             if asked is not None:
                 pairs.append(np.stack([x, y, distance]))
-                return a
+                return
             nearest = np.lexsort((distance, x))
             nearest = nearest[np.diff(x[nearest], prepend=-1) != 0]
             nearest = nearest[distance[nearest] < best[x[nearest]]]
             best[x[nearest]], partner[x[nearest]] = distance[nearest], y[nearest]
-            close = best[a] <= (both - 2 * need) // 2
-            found[a[close]] += 1  # for those not looked at
-            return a[~close]
+            enough = x[nearest[distance[nearest] <= close[nearest]]]
+            found[enough] += 1  # for those not looked at
+            ended[enough] = True
 
         for side in (-1, 1):
-            left, step = np.flatnonzero(ask & (best > 0)), 0
+            left, step = np.flatnonzero(~ended), 0
             while len(left) > 16:
                 step += 1
-                left = left[(left + side * step >= 0) & (left + side * step < len(key))]
-                left = compare(left, left + side * step)
-            for a in left.tolist():  # the few without a match meet all others of their word at once
-                end = np.searchsorted(key, key[a], "left" if side < 0 else "right")
-                b = np.arange(end, a - step) if side < 0 else np.arange(a + step + 1, end)
+                left = left[(left - step >= begin[left] if side < 0 else left + step < end[left]) & ~ended[left]]
+                compare(left, left + side * step)
+            for a in left[~ended[left]].tolist():  # the few without a match meet all others of their word at once
+                b = np.arange(begin[a], a - step) if side < 0 else np.arange(a + step + 1, end[a])
                 compare(np.full(len(b), a), b)
         if asked is None:
             x = np.flatnonzero(found)

@@ -39,6 +39,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+#: Masks that keep the first bytes of eight, by their number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
@@ -89,13 +93,17 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end (exclusive) of every word; no word runs over a value's edge."""
-    if not len(data):
+    return marked_spans(table[data], offsets)
+
+
+def marked_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end (exclusive) of every word, given for each byte whether it belongs to one."""
+    if not len(inside):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    inside = table[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    edges = offsets[(offsets > 0) & (offsets < len(inside))]
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     return np.flatnonzero(first), np.flatnonzero(last) + 1
@@ -118,6 +126,20 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def short_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Another 64-bit hash of each span's bytes, of which none may be zero. It takes eight
+    bytes at once, which is faster where most spans are short."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    size = ends - starts
+    out = mix(eights[starts] & _FIRST_BYTES[np.minimum(size, 8)])
+    more = np.flatnonzero(size > 8)
+    for at in range(8, 64, 8):
+        out[more] = mix(out[more] ^ eights[starts[more] + at] & _FIRST_BYTES[np.minimum(size[more] - at, 8)])
+        more = more[size[more] > at + 8]
+    out[more] = word_hashes(data, starts[more], ends[more])
+    return out
+
+
 def window_hashes(words: np.ndarray, size: int, lane: int = 0) -> np.ndarray:
     """A 64-bit hash of every run of `size` word hashes, one for each start. The two
     lanes are independent; together they make a 128-bit hash."""

@@ -3,7 +3,7 @@ fingerprints are made up for the tests."""
 
 import random
 
-from llm import simhash, substrings
+from llm import lines, simhash, substrings
 
 
 def test_links_between_chunks_of_a_tile(spark, monkeypatch):
@@ -52,3 +52,22 @@ def test_passages_with_copies_in_all_batches(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
     found = {r.doc_id: r.n_removed for r in substrings.remove_repeats(docs).collect()}
     assert [found[k] for k in range(len(texts))] == removed_words(texts, 20)
+
+
+def test_lines_of_many_sizes_that_share_their_words(spark):
+    draw = random.Random(9)
+    words = [f"w{k}" for k in range(90)]
+    bases = [draw.sample(words, draw.randint(4, 40)) for _ in range(60)]
+    texts, before, expected = [], [], []
+    for _ in range(700):
+        line = list(draw.choice(bases))
+        for _ in range(draw.randint(0, len(line) // 4)):
+            line[draw.randrange(len(line))] = draw.choice(words)
+        line = set(line + draw.sample(words, draw.randint(0, 3)))
+        texts.append(" ".join(sorted(line)))
+        expected.append([0] if any(len(line & x) >= 0.8 * len(line | x) for x in before) else [])
+        before.append(line)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: list(r.removed_lines) for r in lines.remove_repeated_lines(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == expected
+    assert 100 < sum(map(len, expected)) < 600
